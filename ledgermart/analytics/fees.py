@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.analytics.volume import COIN_DAY
@@ -20,6 +20,7 @@ OUTLIER_FACTOR = 20
 
 _FEE_QUANTILES = {"p50_fee_usd": 0.5, "p90_fee_usd": 0.9, "p99_fee_usd": 0.99}
 _QUANTILE_ACCURACY = 10_000
+_EXACT_AS_DOUBLE = 10**13
 
 
 def mean_fees(transactions: DataFrame) -> DataFrame:
@@ -32,12 +33,30 @@ def mean_fees(transactions: DataFrame) -> DataFrame:
 
 
 def monthly_fee_quantiles(transactions: DataFrame) -> DataFrame:
-    """Median and tail fees per coin and month from one scan, each within 0.01% of its true rank."""
-    estimates = F.percentile_approx("fee_usd", list(_FEE_QUANTILES.values()), _QUANTILE_ACCURACY)
+    """Median and tail fees per coin and month, each a fee that occurs within 0.01% of its true rank.
+
+    The sketch holds doubles, which lose the cents of absurdly large fees. Such an estimate is looked up
+    among those fees, in a second scan that Parquet statistics skip almost entirely.
+    """
+    month = ["coin_symbol", "month_start"]
+    fee = F.col("fee_usd")
+    fees = transactions.where("coin_symbol IS NOT NULL AND tx_time IS NOT NULL AND fee_usd IS NOT NULL").select(
+        "coin_symbol", month_of("tx_time").alias("month_start"), fee
+    )
+    sketched = fees.groupBy(*month).agg(
+        F.count("*").alias("fee_count"),
+        F.percentile_approx(fee.cast("double"), list(_FEE_QUANTILES.values()), _QUANTILE_ACCURACY).alias("estimates"),
+    )
+
+    def occurring_fee(estimate: Column) -> Column:
+        return F.coalesce(F.min(F.when(fee.cast("double") == estimate, fee)), estimate.try_cast("decimal(20,2)"))
+
+    absurd = fees.where(~fee.between(-_EXACT_AS_DOUBLE, _EXACT_AS_DOUBLE)).distinct()
     return (
-        transactions.where("coin_symbol IS NOT NULL AND tx_time IS NOT NULL AND fee_usd IS NOT NULL")
-        .groupBy("coin_symbol", month_of("tx_time").alias("month_start"))
-        .agg(F.count("*").alias("fee_count"), *(estimates[i].alias(name) for i, name in enumerate(_FEE_QUANTILES)))
+        sketched.join(absurd, month, "left")
+        .groupBy(*sketched.columns)
+        .agg(*(occurring_fee(F.col("estimates")[index]).alias(name) for index, name in enumerate(_FEE_QUANTILES)))
+        .drop("estimates")
     )
 
 

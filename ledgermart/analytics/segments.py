@@ -15,6 +15,8 @@ FEATURES = ("input_count", "output_count", "size_bytes", "output_total_usd")
 
 _ROWS_PER_TASK = 2_000_000
 _MIN_TASKS = 8
+# Means are cut to this many digits, which hides the order in which the tasks' sums were added.
+_DIGITS = 12
 
 
 def segment_transactions(transactions: DataFrame, segments: int = SEGMENT_COUNT, seed: int = 0) -> DataFrame:
@@ -41,7 +43,7 @@ def segment_transactions(transactions: DataFrame, segments: int = SEGMENT_COUNT,
     model = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=100, tol=1e-3, weightCol="copies").fit(distinct_points)
     assigned = model.transform(points.withColumn("features", vector)).withColumnRenamed("prediction", "segment")
 
-    centres = assigned.groupBy("segment").agg(*(F.avg(name).alias(f"centre_{name}") for name in FEATURES))
+    centres = assigned.groupBy("segment").agg(*(F.round(F.avg(name), _DIGITS).alias(f"centre_{name}") for name in FEATURES))
     squared = sum((F.col(name) - F.col(f"centre_{name}")) ** 2 for name in FEATURES)
     # The broadcast side has one row per segment.
     return assigned.join(F.broadcast(centres), "segment").select(
@@ -50,10 +52,7 @@ def segment_transactions(transactions: DataFrame, segments: int = SEGMENT_COUNT,
 
 
 def _standardized(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The rows with each feature at mean 0 and population variance 1, or 0 if constant; and their number.
-
-    Mean and spread are cut to twelve digits, which hides the order in which the tasks' sums were added.
-    """
+    """The rows with each feature at mean 0 and population variance 1, or 0 if constant; and their number."""
     summary = rows.agg(
         F.count("*").alias("rows"),
         *(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)).alias(name) for name in FEATURES),
@@ -61,5 +60,5 @@ def _standardized(rows: DataFrame) -> tuple[DataFrame, int]:
     scaled = {}
     for name in FEATURES:
         mean, spread, varies = summary[name]
-        scaled[name] = (F.col(name) - float(f"{mean:.12g}")) / float(f"{spread:.12g}") if varies else F.lit(0.0)
+        scaled[name] = (F.col(name) - float(f"{mean:.{_DIGITS}g}")) / float(f"{spread:.{_DIGITS}g}") if varies else F.lit(0.0)
     return rows.withColumns(scaled), summary["rows"]

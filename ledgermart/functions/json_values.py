@@ -64,7 +64,7 @@ def boolean_value(value: Column) -> Column:
 
 def number_text(value: Column) -> Column:
     """The text of a JSON number or of a numeric string, else null."""
-    return real_text(F.ltrim(_text(value), F.lit(_NUMBER_FLAG)))
+    return real_text(F.btrim(_text(value), F.lit(_NUMBER_FLAG)))
 
 
 def lenient_real_text(value: Column) -> Column:

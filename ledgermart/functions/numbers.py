@@ -17,7 +17,8 @@ BASE_UNITS_PER_COIN = 100_000_000
 BYTES_PER_KIB = 1024
 
 _WHOLE = r"^[+-]?\d++\z"
-_REAL = r"^[+-]?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
+_PLAIN = r"^[+-]?\d++(?:\.\d++)?\z"
+_SCIENTIFIC = r"^ *[+-]?\d++(?:\.\d++)?[eE][+-]?\d++ *\z"
 
 
 def whole_text(text: Column) -> Column:
@@ -27,7 +28,9 @@ def whole_text(text: Column) -> Column:
 
 def real_text(text: Column) -> Column:
     """Like ``whole_text``, but a fraction and an exponent are allowed."""
-    return F.regexp_substr(F.trim(text), F.lit(_REAL))
+    # A cast would work through every zero of a value like 1e-99999999, so what vanishes is written as 0.
+    scientific = F.when(text.try_cast("double") == 0, "0").otherwise(F.trim(text))
+    return F.coalesce(F.regexp_substr(F.trim(text), F.lit(_PLAIN)), F.when(text.rlike(_SCIENTIFIC), scientific))
 
 
 def to_integer(number: Column, integer_type: str) -> Column:

@@ -1,17 +1,24 @@
-"""Mergeable summaries of bounded size."""
+"""Distinct counts from summaries of bounded size."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# 2^14 registers take at most 16 KiB and give a standard error of 0.8%.
-_LOG2_REGISTERS = 14
+# A sketch of 2^14 entries has a standard error of 0.8%.
+_LOG2_ENTRIES = 14
 
 
 def distinct_sketch(column: str) -> Column:
-    """Aggregate a column's non-null values into a HyperLogLog sketch.
+    """Aggregate a column's non-null values into a HyperLogLog sketch of at most 16 KiB, fit for storing."""
+    return F.hll_sketch_agg(_hashed(column), _LOG2_ENTRIES)
 
-    Values are hashed first, because the sketch takes few types and would skip the empty string.
-    """
-    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _LOG2_REGISTERS)
+
+def repeatable_distinct_count(column: str) -> Column:
+    """Estimate the distinct non-null values from their smallest hashes, which no split of the input changes."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(_hashed(column), _LOG2_ENTRIES))
+
+
+def _hashed(column: str) -> Column:
+    """Sketches take few types and skip the empty string, so they are given hashes."""
+    return F.when(F.col(column).isNotNull(), F.xxhash64(column))

@@ -34,6 +34,10 @@ class LoadLog:
         """The verdict on every finished response."""
         return self.entries.read() if self.entries.exists() else literal_rows(self.entries.spark, [], LOG_COLUMNS)
 
+    def quarantined(self) -> DataFrame:
+        """The responses that were set aside."""
+        return self.quarantine.read()
+
     def pending(self, responses: DataFrame) -> DataFrame:
         """This feed's responses that are not finished yet."""
         return absent_from(self.entries, responses.where(F.col("feed") == self.feed), ["response_seq"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgermart.defaults import SECOND_LOAD, THIRD_LOAD
 from ledgermart.functions.dates import day_of, time_literal
 from ledgermart.models import incremental, staging
-from ledgermart.models.dimensions import date_dimension
+from ledgermart.models.dimensions import CALENDAR_START, date_dimension
 from ledgermart.models.facts import daily_market_fact
 from ledgermart.models.star import Star
 from ledgermart.models.typed_dumps import TYPED_COLUMNS, TypedDumps
@@ -62,12 +62,11 @@ def latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
-    """The calendar for a run date, by default the day of the last transaction load."""
+    """The calendar for a run date, by default the day of the last transaction load. Without either it is empty."""
     if run_date is None:
         run_date = read_table(spark, data_dir, "raw_transactions").agg(F.max(day_of("loaded_at"))).first()[0]
-    if run_date is None:
-        raise ValueError("no transaction has been loaded, so the run date has to be given")
-    return _as_table("dim_date", date_dimension(spark, run_date).sortWithinPartitions("full_date"))
+    dates = date_dimension(spark, run_date) if run_date else date_dimension(spark, CALENDAR_START).limit(0)
+    return _as_table("dim_date", dates.orderBy("full_date"))
 
 
 def dim_block(spark: SparkSession, data_dir: str) -> DataFrame:

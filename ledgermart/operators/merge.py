@@ -7,13 +7,10 @@ costly to compute should be materialized first.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from posixpath import basename
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgermart.sources.table import Marks, Snapshot, Table
+from ledgermart.sources.table import Marks, Table
 
 Resolver = Callable[[DataFrame], DataFrame]
 
@@ -30,7 +27,7 @@ def merge(table: Table, keys: DataFrame, resolve: Resolver, marks: Marks | None
     """
     base = table.snapshot()
     distinct_keys = keys.distinct()
-    touched = _files_holding(table, base, distinct_keys)
+    touched = table.files_where(base, lambda rows: rows.join(distinct_keys, keys.columns, "left_semi"))
     if not touched and marks is None and keys.isEmpty():
         return
     stored = table.read_files(base, touched)
@@ -61,12 +58,3 @@ def absent_from(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFram
 def insert_absent(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     """Append the rows whose key is new, and change no stored row. The batch has one row per key."""
     table.append(absent_from(table, batch, keys))
-
-
-def _files_holding(table: Table, snapshot: Snapshot, keys: DataFrame) -> list[str]:
-    if not snapshot.files:
-        return []
-    located = table.read_files(snapshot, snapshot.files).select(*keys.columns, F.col("_metadata.file_name"))
-    found = located.join(keys, keys.columns, "left_semi").select("file_name").distinct()
-    names = {unquote(row.file_name) for row in found.collect()}
-    return [path for path in snapshot.files if basename(path) in names]

@@ -100,7 +100,7 @@ def _orphans(test: DataTest, models: Models) -> DataFrame:
 def _query_rows(test: DataTest, models: Models) -> DataFrame:
     for name, model in models.items():
         model.createOrReplaceTempView(name)
-    return models[test.model].sparkSession.sql(test.sql)
+    return next(iter(models.values())).sparkSession.sql(test.sql)
 
 
 _ROW_RULES: dict[str, Callable[[DataTest], Column]] = {

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import day_of, each_day, seconds_between, time_literal
-from ledgermart.functions.sketches import distinct_sketch
+from ledgermart.functions.sketches import repeatable_distinct_count
 from ledgermart.operators.joins import lookup
 from ledgermart.operators.ranking import with_next_row
 from ledgermart.operators.rows import literal_rows, union_labelled
@@ -133,7 +133,7 @@ def profile(source: DataFrame) -> DataFrame:
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             (F.count("*") - values).alias("null_count"),
-            F.least(F.hll_sketch_estimate(distinct_sketch(name)), values).alias("approx_distinct"),
+            F.least(repeatable_distinct_count(name), values).alias("approx_distinct"),
         )
 
     return source.agg(F.array(*map(summary, source.columns)).alias("columns")).select(F.inline("columns"))

@@ -18,8 +18,12 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column costs several JVM calls per expression.
+    # A load is many short jobs. These three cut what each costs before its first task starts.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM's own Unicode case rules spare each executor several seconds of building ICU's tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 8
 

@@ -15,10 +15,10 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,23 +76,37 @@ class Table:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return self.read_files(snapshot, snapshot.files)
 
-    def read_files(self, snapshot: Snapshot, paths: Collection[str]) -> DataFrame:
+    def read_files(self, snapshot: Snapshot, uris: Collection[str]) -> DataFrame:
         """The rows in some of a snapshot's files."""
-        if not paths:
+        if not uris:
             columns = (F.lit(None).cast(kind).alias(name) for name, kind in snapshot.columns.items())
             return self.spark.range(1).select(*columns).limit(0)
+        paths = map(unquote, uris)
         reader = self.spark.read.schema(ddl(snapshot.columns))
         if snapshot.partition_by:
             return reader.option("basePath", f"{self.path}/data").parquet(*paths).select(*snapshot.columns)
         return reader.parquet(*paths)
 
+    def files_where(self, snapshot: Snapshot, pick: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The files that hold a row which ``pick`` keeps. It sees each row's file in the column ``_file``."""
+        if not snapshot.files:
+            return []
+        rows = self.read_files(snapshot, snapshot.files).withColumn("_file", F.col("_metadata"))
+        found = {_within_file_system(uri) for (uri,) in pick(rows).select("_file.file_path").distinct().collect()}
+        return [uri for uri in snapshot.files if _within_file_system(uri) in found]
+
+    def wrote(self, uri: str) -> bool:
+        """Whether a file is one of the table's own, and not a seed's."""
+        file_system, folder = files.locate(self.spark, f"{self.path}/data")
+        return _within_file_system(uri).startswith(f"{file_system.makeQualified(folder).toUri().getPath()}/")
+
     def create(self, columns: Columns, seed: DataFrame | None = None, partition_by: Sequence[str] = ()) -> None:
         """Start the table unless it exists, empty or as a shallow copy of the Parquet files behind ``seed``.
 
         The seed's files are never changed, but they have to stay in place.
         """
         if not self.exists():
-            self._commit(Snapshot(1, columns, [] if seed is None else _paths_of(seed), partition_by))
+            self._commit(Snapshot(1, columns, [] if seed is None else seed.inputFiles(), partition_by))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), marks: Marks | None = None) -> None:
         """Make ``rows`` the table's whole content."""
@@ -112,9 +126,9 @@ class Table:
             raise ValueError(f"{self.path} has the columns {ddl(columns)}, not {ddl(dict(rows.dtypes))}")
         folder = f"{self.path}/data/write_id=w{uuid4().hex}"
         rows.select(*columns).write.partitionBy(*base.partition_by).parquet(folder)
-        written = _paths_of(self.spark.read.schema(ddl(columns)).parquet(folder))
-        paths = sorted(set(base.files).difference(retired).union(written))
-        self._commit(Snapshot(base.version + 1, columns, paths, base.partition_by, marks or base.marks))
+        written = self.spark.read.schema(ddl(columns)).parquet(folder).inputFiles()
+        uris = sorted(set(base.files).difference(retired).union(written))
+        self._commit(Snapshot(base.version + 1, columns, uris, base.partition_by, marks or base.marks))
 
     def _commit(self, snapshot: Snapshot) -> None:
         files.create_text(self.spark, self._version_path(snapshot.version), json.dumps(asdict(snapshot)))
@@ -126,5 +140,6 @@ class Table:
         return f"{self.path}/versions/{version}.json"
 
 
-def _paths_of(scan: DataFrame) -> list[str]:
-    return [unquote(uri) for uri in scan.inputFiles()]
+def _within_file_system(uri: str) -> str:
+    """A file's path without its scheme, which Spark spells in more than one way."""
+    return unquote(urlsplit(uri).path)

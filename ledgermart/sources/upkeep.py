@@ -1,0 +1,29 @@
+"""Upkeep of tables that many small loads have written to."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from ledgermart.sources.table import Table
+
+SMALL_FILE_BYTES = 32 * 1024 * 1024
+
+
+def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> int:
+    """Rewrite a table's small files as evenly sized ones, and return how many were replaced."""
+    base = table.snapshot()
+    small = table.files_where(base, lambda rows: rows.where(F.col("_file.file_size") < small_file_bytes))
+    if len(small) < 2:
+        return 0
+    table.exchange(base, small, table.read_files(base, small).hint("rebalance", *base.partition_by))
+    return len(small)
+
+
+def obsolete_files(table: Table, oldest_kept_version: int) -> list[str]:
+    """The table's own files that only versions before a given one use, for an operator to remove.
+
+    Files of a seed are never listed, since they belong to whoever supplied them.
+    """
+    earlier = {uri for version in range(1, oldest_kept_version) for uri in table.snapshot(version).files}
+    unused = earlier.difference(table.snapshot(oldest_kept_version).files)
+    return sorted(filter(table.wrote, unused))

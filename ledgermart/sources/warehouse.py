@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from ledgermart import schemas
+from ledgermart.functions.coins import CHAIN_SYMBOLS
+from ledgermart.operators.rows import literal_rows
 from ledgermart.sources.dataset import require_columns, table_path
 from ledgermart.sources.scratch import session_folder
 from ledgermart.sources.table import Table
@@ -42,10 +44,14 @@ class Warehouse:
         return f"{self.root}/checkpoints/{stream_name}"
 
     def initialize(self, data_dir: str | None = None) -> Warehouse:
-        """Create the loader's tables, empty or as shallow copies of a dataset's stored tables.
+        """Create the loader's tables as shallow copies of a dataset's stored tables.
 
-        Tables that exist already are left as they are.
+        Without a dataset they start empty, and the registry lists just the three chains. Tables that
+        exist already are left as they are.
         """
+        if data_dir is None and not self.coins.exists():
+            chains = [(symbol, name.capitalize(), None) for name, symbol in CHAIN_SYMBOLS.items()]
+            self.coins.replace(literal_rows(self.spark, chains, schemas.COINS))
         for table, columns, seed_name in (
             (self.coins, schemas.COINS, "coins"),
             (self.blocks, schemas.STORED_BLOCKS | schemas.LINEAGE, "stored_blocks"),

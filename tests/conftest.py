@@ -1,9 +1,14 @@
 """Fixtures shared by all tests."""
 
+from collections import Counter
+
 import pytest
 
 from ledgermart.session import build_session
+from ledgermart.sources.table import Table
 from ledgermart.sources.warehouse import Warehouse
+from tests.awkward_data import write_awkward_dataset
+from tests.support import shared_dataset, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -23,3 +28,30 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def datasets(tmp_path_factory):
+    """Gives a dataset's folder by name: ``awkward``, ``empty``, or one under TEST_DATA_DIR."""
+    built = {
+        "awkward": write_awkward_dataset(tmp_path_factory.mktemp("awkward")),
+        "empty": write_dataset(tmp_path_factory.mktemp("empty")),
+    }
+    return lambda name: built.get(name) or shared_dataset(name)
+
+
+@pytest.fixture
+def fail_writes(monkeypatch):
+    """Makes the next writes to a table fail after their files are written, as a lost application would."""
+    commit = Table._commit
+    failures = Counter()
+
+    def failing_commit(table, snapshot):
+        for name in failures:
+            if failures[name] and table.path.endswith(f"/warehouse/{name}"):
+                failures[name] -= 1
+                raise OSError(f"planted failure in {name}")
+        commit(table, snapshot)
+
+    monkeypatch.setattr(Table, "_commit", failing_commit)
+    return lambda name, times=1: failures.update({name: times})
