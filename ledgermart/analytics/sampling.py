@@ -2,36 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.analytics.volume import COIN_DAY
 from ledgermart.functions.dates import day_of
-from ledgermart.operators.ranking import sequence_band, with_rank
+from ledgermart.operators.joins import lookup
+from ledgermart.operators.ranking import band_sizes, sequence_band, with_rank
 from ledgermart.sources.scratch import materialize
 
-_TICKET_BAND_BITS = 10
+_TICKET_BAND_BITS = 12
 
 
 def stratified_sample(raw_transactions: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
     """Exactly ceil(n / ``one_in``) of the n deliveries of every coin and day, weighted to add up to n.
 
-    Each row draws a ticket, a hash of the seed and its ``ingest_seq``, and the lowest tickets win. So the
-    sample does not depend on how the input is ordered or split, and as tickets are uniform, their leading
-    bits spread even the busiest day evenly over tasks.
+    Each row draws a ticket, a hash of the seed and its ``ingest_seq``, and the lowest tickets win, so the
+    sample does not depend on how the input is ordered or split. A narrow first pass counts tickets by
+    their leading bits and finds the band in which each stratum's quota runs out. Rows beyond that band are
+    dropped before they are shuffled, and only the rows inside it have to compete.
     """
     copied = ["ingest_seq", "tx_hash", "fee_usd", "output_total_usd"]
-    population = (
-        raw_transactions.select("coin_symbol", day_of("tx_time").alias("tx_date"), *copied)
-        .distinct()
-        .withColumn("ticket", F.xxhash64(F.lit(seed), "ingest_seq"))
+    ticket = F.xxhash64(F.lit(seed), "ingest_seq")
+    rows = raw_transactions.select("coin_symbol", day_of("tx_time").alias("tx_date"), *copied).withColumn(
+        "band", F.shiftright(ticket, 64 - _TICKET_BAND_BITS)
     )
-    ticket_band = F.shiftright("ticket", 64 - _TICKET_BAND_BITS)
-    drawn = materialize(
-        with_rank(population, COIN_DAY, ["ticket", "ingest_seq"], ticket_band, "place")
+    cutoffs = materialize(
+        band_sizes(rows.select(*COIN_DAY, "band", "ingest_seq").distinct(), COIN_DAY, "band")
         .withColumn("quota", F.expr(f"(group_rows + {one_in - 1}) div {one_in}"))
-        .where("place <= quota")
-        .selectExpr(*COIN_DAY, *copied, "group_rows AS stratum_rows", "group_rows / quota AS weight")
+        .where("quota - rows_before BETWEEN 1 AND band_rows")
+        .selectExpr(
+            *COIN_DAY,
+            "band AS last_band",
+            "quota - rows_before AS places_left",
+            "group_rows AS stratum_rows",
+            "group_rows / quota AS weight",
+        )
     )
+    place = F.row_number().over(Window.partitionBy(*COIN_DAY, "band").orderBy(ticket, "ingest_seq"))
+    candidates = lookup(rows, cutoffs, COIN_DAY, "inner").where("band <= last_band").distinct()
+    drawn = materialize(candidates.withColumn("place", place).where("band < last_band OR place <= places_left"))
     numbered = with_rank(drawn, COIN_DAY, ["ingest_seq"], sequence_band("ingest_seq"), "draw_no")
     return numbered.select(*COIN_DAY, "draw_no", *copied, "stratum_rows", "weight")

@@ -13,6 +13,7 @@ from ledgermart.functions.aggregates import ratio, usd_or_zero, usd_sum, usd_sum
 from ledgermart.functions.dates import day_of, month_of
 from ledgermart.operators.ranking import top_per_group
 from ledgermart.operators.rows import union_labelled
+from ledgermart.sources.scratch import materialize
 
 COIN_DAY = ["coin_symbol", "tx_date"]
 
@@ -61,7 +62,10 @@ def period_comparisons(transactions: DataFrame) -> DataFrame:
 
 def largest_transactions(transactions: DataFrame, count: int = 10) -> DataFrame:
     """The largest current transactions of each coin and day, with their share of the day's value."""
-    kept = transactions.where("tx_time IS NOT NULL AND output_total_usd > 0").withColumn("tx_date", day_of("tx_time"))
+    valued = transactions.where("tx_time IS NOT NULL AND output_total_usd > 0")
+    kept = materialize(
+        valued.select("coin_symbol", day_of("tx_time").alias("tx_date"), "tx_hash", "block_id", "output_total_usd")
+    )
     day_totals = kept.groupBy(*COIN_DAY).agg(F.sum("output_total_usd").alias("day_total"))
     largest = top_per_group(kept, COIN_DAY, [F.desc("output_total_usd"), "tx_hash"], count, "value_rank")
     return largest.join(day_totals, COIN_DAY).select(

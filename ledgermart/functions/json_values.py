@@ -1,82 +1,108 @@
-"""Strict and lossless reading of JSON through Spark's variant type.
+"""Strict and lossless reading of JSON.
 
-Variants keep an absent field apart from a null one, and let one odd element of an array be skipped
-without losing its neighbours. Two gaps of Spark's JSON reading are closed here: it ignores whatever
-follows the first value, and it turns numbers with an exponent or over 38 digits into doubles.
+A document is parsed once into a variant, and values are taken out of it as *literals*: their JSON text,
+such as ``12.7``, ``"12.7"``, ``true`` or ``null``, or SQL null if they are absent. A literal keeps both
+its type and every digit. Two gaps in Spark's own reading are closed here: it ignores whatever follows the
+first value, and it turns numbers with an exponent or over 38 digits into doubles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgermart.functions.numbers import real_text, whole_text
 
-# Numbers that would become doubles are quoted before parsing and flagged with this Unicode
-# noncharacter. A quote after a word character and before a colon can only be the end of a key.
+# Unicode noncharacters, which are reserved for marks like these.
 _NUMBER_FLAG = "\ufdd0"
+_END_MARK = "\ufdd1"
+
+# A member's number that would become a double. It is quoted and flagged before parsing. A quote that
+# follows a word character and precedes a colon can only be the end of a key, so no string is altered.
 _INEXACT_MEMBER = (
-    r'("(?<=\w")\s*+:\s*+)(?=[-\d.]++[eE]|[-\d.]{39})'
-    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)"
+    r':(?=\s*+[-\d.]{1,38}+[\d.eE])(?<=\w"\s{0,99}:)'
+    r"\s*+(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)"
 )
-_END = "\ufdd1"
 
 
 def parse_document(text: Column) -> Column:
-    """The text as a variant if it is exactly one complete JSON value, else null."""
-    exact = F.regexp_replace(text, _INEXACT_MEMBER, f'$1"{_NUMBER_FLAG}$2"')
-    # The end marker is the array's second element only if the text before it is a single value.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), exact, F.lit(f',"{_END}"]')))
-    complete = F.filter(F.array(wrapped), lambda pair: F.try_variant_get(pair, "$[1]", "string") == _END)
-    return F.try_variant_get(F.get(complete, 0), "$[0]", "variant")
+    """A document for the ``*_at`` functions if the text is exactly one complete JSON value, else null."""
+    exact = F.regexp_replace(text, _INEXACT_MEMBER, f':"{_NUMBER_FLAG}$1"')
+    # The end mark is this array's second element only if the text before it is a single value.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), exact, F.lit(f',"{_END_MARK}"]')))
+    return F.get(F.filter(F.array(wrapped), lambda pair: F.try_variant_get(pair, "$[1]", "string") == _END_MARK), 0)
+
 
+def literal_at(document: Column, path: str) -> Column:
+    """The literal under a dotted path of keys."""
+    return F.to_json(_at(document, path, "variant"))
 
-def member(value: Column, path: str) -> Column:
-    """The value under a dotted path of keys. Absent gives SQL null; JSON null stays a variant."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
 
+def has_object_at(document: Column, path: str) -> Column:
+    """Whether there is a JSON object under a path."""
+    return _at(document, path, "struct<>").isNotNull()
 
-def elements(value: Column) -> Column:
-    """The elements of a JSON array, or null for any other value."""
-    return F.try_variant_get(value, "$", "array<variant>")
 
+def objects_at(document: Column, path: str, keys: Sequence[str] = ()) -> Column:
+    """The array under a path, or null if there is none. Elements that are not objects become null."""
+    members = ", ".join(f"`{key}`: variant" for key in keys)
+    return _at(document, path, f"array<struct<{members}>>")
 
-def is_object(value: Column) -> Column:
-    """Whether the value is a JSON object."""
-    return F.try_variant_get(value, "$", "struct<any_key: variant>").isNotNull()
 
+def literal_of(json_object: Column, key: str) -> Column:
+    """The literal under one of the keys that were given to ``objects_at``."""
+    return F.to_json(json_object[key])
 
-def is_filled(value: Column) -> Column:
+
+def is_filled(literal: Column) -> Column:
     """Whether the value is neither absent nor null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+    return literal.isNotNull() & (literal != "null")
 
 
-def string_value(value: Column) -> Column:
+def string_value(literal: Column) -> Column:
     """The value if it is a JSON string, else null."""
-    text = _text(value)
-    return F.when((F.schema_of_variant(value) == "STRING") & ~text.startswith(_NUMBER_FLAG), text)
+    unescaped = F.when(literal.contains("\\"), F.try_parse_json(literal).cast("string"))
+    return F.when(_is_string(literal), unescaped.otherwise(F.btrim(literal, F.lit('"'))))
 
 
-def boolean_value(value: Column) -> Column:
+def boolean_value(literal: Column) -> Column:
     """The value if it is a JSON boolean, else null."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+    return F.when(literal == "true", True).when(literal == "false", False)
 
 
-def number_text(value: Column) -> Column:
+def number_text(literal: Column) -> Column:
     """The text of a JSON number or of a numeric string, else null."""
-    return real_text(F.btrim(_text(value), F.lit(_NUMBER_FLAG)))
+    return F.when(_is_plain_number(literal), literal).otherwise(real_text(_unquoted(literal)))
 
 
-def lenient_real_text(value: Column) -> Column:
+def lenient_real_text(literal: Column) -> Column:
     """Like ``number_text``, with true and false read as 1 and 0."""
-    return F.coalesce(number_text(value), boolean_value(value).cast("int").cast("string"))
+    return F.when(literal == "true", "1").when(literal == "false", "0").otherwise(number_text(literal))
+
+
+def lenient_whole_text(literal: Column) -> Column:
+    """Like ``lenient_real_text``, but a string must be whole: 12.7 is read as 12, and "12.7" is junk."""
+    return (
+        F.when(_is_plain_number(literal), F.substring_index(literal, ".", 1))
+        .when(_is_string(literal), whole_text(_unquoted(literal)))
+        .otherwise(lenient_real_text(literal))
+    )
+
+
+def _at(document: Column, path: str, kind: str) -> Column:
+    return F.try_variant_get(document, f"$[0].{path}", kind)
+
+
+def _is_plain_number(literal: Column) -> Column:
+    """Only a number starts with a character from the minus sign to the digit 9."""
+    return (literal >= "-") & (literal < ":")
 
 
-def lenient_whole_text(value: Column) -> Column:
-    """Like ``lenient_real_text``, but a string must be whole: 12.7 is a number and "12.7" is junk."""
-    unquoted = F.when(string_value(value).isNull(), lenient_real_text(value))
-    return F.coalesce(whole_text(_text(value)), F.regexp_replace(unquoted, r"\.\d+\z", ""))
+def _is_string(literal: Column) -> Column:
+    return literal.startswith('"') & ~literal.startswith(f'"{_NUMBER_FLAG}')
 
 
-def _text(value: Column) -> Column:
-    return value.try_cast("string")
+def _unquoted(literal: Column) -> Column:
+    return F.btrim(literal, F.lit(f'"{_NUMBER_FLAG}'))

@@ -7,20 +7,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.functions import json_values
 from ledgermart.functions.dates import parse_timestamp
-from ledgermart.ingest.normalize import (
-    BLOCK_NUMBERS,
-    TRANSACTION_NUMBERS,
-    NumberField,
-    block_records,
-    record_field,
-    transaction_records,
-)
+from ledgermart.functions.json_values import is_filled, string_value
+from ledgermart.ingest import normalize
+from ledgermart.ingest.normalize import BLOCK_NUMBERS, TRANSACTION_NUMBERS, NumberField
 from ledgermart.ingest.validate import TEXT_LIMITS
 from ledgermart.operators.rows import union_labelled
 from ledgermart.schemas import BLOCK_FEED, STORED_BLOCKS, TRANSACTION_FEED, TRANSACTION_VALUES, Columns
-from ledgermart.sources.responses import ARRIVAL_ORDER, chain_records
+from ledgermart.sources.responses import ARRIVAL_ORDER
+
+# The text columns with a length limit, and the provider's field behind each.
+_TEXT_FIELDS = {"hash": "hash", "guessed_miner": "guessed_miner", "transaction_hash": "hash"}
 
 
 def junk_report(responses: DataFrame) -> DataFrame:
@@ -29,66 +26,50 @@ def junk_report(responses: DataFrame) -> DataFrame:
     The loader turns the first three into 0 without complaint, so this is where a provider's change of
     format shows. ``value_sum`` adds up the valid values.
     """
-    feeds = {BLOCK_FEED: BLOCK_NUMBERS, TRANSACTION_FEED: TRANSACTION_NUMBERS}
-    return union_labelled(
-        "feed",
-        {
-            feed: _field_states(chain_records(responses.where(F.col("feed") == feed)), numbers)
-            for feed, numbers in feeds.items()
-        },
-    )
+    feeds = {
+        BLOCK_FEED: _field_states(normalize.block_records(responses), BLOCK_NUMBERS),
+        TRANSACTION_FEED: _field_states(normalize.transaction_records(responses), TRANSACTION_NUMBERS),
+    }
+    return union_labelled("feed", feeds)
 
 
 def type_bound_problems(responses: DataFrame) -> DataFrame:
     """One row per landed value that does not fit its column: ``too_long``, ``overflow`` or ``bad_time``."""
-    blocks = _problems(
-        block_records(responses), STORED_BLOCKS, BLOCK_NUMBERS, {"hash": "hash", "guessed_miner": "guessed_miner"}
-    )
-    transactions = _problems(
-        transaction_records(responses), TRANSACTION_VALUES, TRANSACTION_NUMBERS, {"transaction_hash": "hash"}
-    )
+    blocks = _problems(normalize.block_records(responses), STORED_BLOCKS, BLOCK_NUMBERS)
+    transactions = _problems(normalize.confirmed_records(responses), TRANSACTION_VALUES, TRANSACTION_NUMBERS)
     return blocks.unionByName(transactions)
 
 
 def _field_states(records: DataFrame, numbers: Mapping[str, NumberField]) -> DataFrame:
     fields = {number.field: number for number in numbers.values()}
-    read = records.select(*(_reading(number).alias(name) for name, number in fields.items()))
-    tallies = (
-        F.expr(
-            f"""struct(
-                '{name}' AS field_name,
-                count_if({name}.absent) AS absent_count,
-                count_if(NOT {name}.absent AND NOT {name}.filled) AS null_count,
-                count_if({name}.filled) - count({name}.value) AS junk_count,
-                count({name}.value) AS valid_count,
-                zeroifnull(sum({name}.value{f" - nanvl({name}.value % 1, 0)" if number.whole else ""})) AS value_sum
-            )"""
-        )
-        for name, number in fields.items()
-    )
-    return read.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+    tallies = F.array(*map(_tally, fields.values())).alias("tallies")
+    return normalize.with_number_texts(records, numbers).agg(tallies).select(F.inline("tallies"))
 
 
-def _reading(number: NumberField) -> Column:
-    raw = record_field(number.field)
+def _tally(number: NumberField) -> Column:
+    literal, value = F.col(number.field), number.text.cast("double")
+    truncated = value - F.nanvl(value % 1, F.lit(0))
     return F.struct(
-        raw.isNull().alias("absent"),
-        json_values.is_filled(raw).alias("filled"),
-        number.from_record().cast("double").alias("value"),
+        F.lit(number.field).alias("field_name"),
+        F.count_if(literal.isNull()).alias("absent_count"),
+        F.count_if(literal == "null").alias("null_count"),
+        F.count_if(is_filled(literal) & value.isNull()).alias("junk_count"),
+        F.count(value).alias("valid_count"),
+        F.zeroifnull(F.sum(truncated if number.whole else value)).alias("value_sum"),
     )
 
 
-def _problems(
-    records: DataFrame, shape: Columns, numbers: Mapping[str, NumberField], texts: Mapping[str, str]
-) -> DataFrame:
-    time = record_field("time")
-    bad_time = json_values.is_filled(time) & parse_timestamp(json_values.string_value(time)).isNull()
-    problems = {"time_utc": F.when(bad_time, "bad_time")}
-    for name, field in texts.items():
-        problems[name] = F.when(F.length(json_values.string_value(record_field(field))) > TEXT_LIMITS[name], "too_long")
+def _problems(records: DataFrame, shape: Columns, numbers: Mapping[str, NumberField]) -> DataFrame:
+    time = F.col("time")
+    problems = {"time_utc": F.when(is_filled(time) & parse_timestamp(string_value(time)).isNull(), "bad_time")}
+    for name, field in _TEXT_FIELDS.items():
+        if name in shape:
+            problems[name] = F.when(F.length(string_value(F.col(field))) > TEXT_LIMITS[name], "too_long")
     for name, number in numbers.items():
-        fitted = number.convert(F.coalesce(number.from_record(), F.lit("0")), shape[name])
+        fitted = number.convert(F.coalesce(number.text, F.lit("0")), shape[name])
         problems[name] = F.when(fitted.isNull(), "overflow")
-    found = F.create_map(*(part for name, problem in problems.items() for part in (F.lit(name), problem)))
-    listed = records.select(*ARRIVAL_ORDER, "feed", F.explode(found).alias("column_name", "problem"))
-    return listed.where("problem IS NOT NULL")
+    by_column = F.map_from_arrays(F.lit(list(problems)), F.array(*problems.values()))
+    found = F.map_filter(by_column, lambda _, problem: problem.isNotNull())
+    return normalize.with_number_texts(records, numbers).select(
+        *ARRIVAL_ORDER, "feed", F.explode(found).alias("column_name", "problem")
+    )

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.ingest.normalize import normalize_dump_rows
-from ledgermart.ingest.upsert import upsert_transactions
+from ledgermart.ingest.upsert import upsert
 from ledgermart.ingest.validate import column_rules
 from ledgermart.operators.joins import lookup
 from ledgermart.operators.merge import insert_absent
-from ledgermart.schemas import TRANSACTION_VALUES
+from ledgermart.schemas import STORED_TRANSACTION_KEY, TRANSACTION_VALUES
 from ledgermart.sources.dumps import DUMP_ORDER
 from ledgermart.sources.scratch import scratch_space
 from ledgermart.sources.warehouse import Warehouse
@@ -33,4 +33,4 @@ def import_dumps(dump_rows: DataFrame, warehouse: Warehouse) -> None:
     with scratch_space(warehouse.spark) as materialize:
         rows = materialize(checked.withColumn("reason", reason).drop("block_known"))
         insert_absent(warehouse.table(IMPORT_QUARANTINE), rows.where("reason IS NOT NULL"), DUMP_ORDER)
-        upsert_transactions(warehouse.transactions, rows.where("reason IS NULL").drop("reason"), DUMP_ORDER)
+        upsert(warehouse.transactions, rows.where("reason IS NULL"), STORED_TRANSACTION_KEY, DUMP_ORDER)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.operators.merge import absent_from, insert_absent
-from ledgermart.operators.rows import literal_rows, union_all
+from ledgermart.operators.merge import insert_absent, unseen_arrivals
+from ledgermart.operators.rows import no_rows, union_all
 from ledgermart.schemas import CHAIN_RESPONSES, FEEDS
 from ledgermart.sources.responses import REQUEST, call_failed, request_day
 from ledgermart.sources.warehouse import Warehouse
@@ -32,7 +32,7 @@ class LoadLog:
 
     def read(self) -> DataFrame:
         """The verdict on every finished response."""
-        return self.entries.read() if self.entries.exists() else literal_rows(self.entries.spark, [], LOG_COLUMNS)
+        return self.entries.read() if self.entries.exists() else no_rows(self.entries.spark, LOG_COLUMNS)
 
     def quarantined(self) -> DataFrame:
         """The responses that were set aside."""
@@ -40,7 +40,7 @@ class LoadLog:
 
     def pending(self, responses: DataFrame) -> DataFrame:
         """This feed's responses that are not finished yet."""
-        return absent_from(self.entries, responses.where(F.col("feed") == self.feed), ["response_seq"])
+        return unseen_arrivals(self.entries, responses.where(F.col("feed") == self.feed), "response_seq")
 
     def set_aside(self, responses: DataFrame, verdicts: DataFrame) -> None:
         """Quarantine, once, every response that has a reason for not loading, with its body."""

@@ -7,18 +7,21 @@ so a load that stops anywhere is completed by running it again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart import schemas
 from ledgermart.ingest import normalize, validate
 from ledgermart.ingest.load_log import LoadLog
-from ledgermart.ingest.upsert import insert_new, upsert, upsert_transactions
-from ledgermart.operators.merge import insert_absent
+from ledgermart.ingest.upsert import insert_new, upsert
 from ledgermart.session import run_concurrently
 from ledgermart.sources.landing import Landing
 from ledgermart.sources.responses import ARRIVAL_ORDER, as_market_feed
-from ledgermart.sources.scratch import scratch_space
+from ledgermart.sources.scratch import Materializer, scratch_space
 from ledgermart.sources.warehouse import Warehouse
 
 
@@ -33,83 +36,100 @@ def ingest_market(landing: Landing, warehouse: Warehouse) -> None:
 
 
 def load_chain(responses: DataFrame, warehouse: Warehouse, insert_only: bool = False) -> None:
-    """Load blocks, then transactions. The blocks stay if the transactions fail.
+    """Load blocks, then transactions, which are parsed meanwhile. The blocks stay if the transactions fail.
 
     The last record of a key wins. With ``insert_only`` the first one does, and stored rows never change.
     """
-    load_blocks(responses, warehouse, insert_only)
-    load_transactions(responses, warehouse, insert_only)
-
-
-def load_blocks(responses: DataFrame, warehouse: Warehouse, insert_only: bool = False) -> None:
-    """Load the block responses among the chain responses."""
-    log = LoadLog(warehouse, schemas.BLOCK_FEED)
-    pending = log.pending(responses)
-    if pending.isEmpty():
-        return
+    log = LoadLog(warehouse, schemas.TRANSACTION_FEED)
     with scratch_space(warehouse.spark) as materialize:
-        rows = materialize(normalize.normalize_blocks(pending))
-        insert_absent(warehouse.hash_owners, validate.first_hash_claims(rows), ["hash"])
-        verdicts = materialize(
-            validate.judge_blocks(pending, rows, warehouse.hash_owners.read(), warehouse.coins.read())
+        _, batch = run_concurrently(
+            warehouse.spark,
+            [
+                partial(load_blocks, responses, warehouse, insert_only),
+                partial(_Batch.parse, log, responses, normalize.normalize_transactions, materialize),
+            ],
+        )
+        if batch is None:
+            return
+        blocks, coins = warehouse.blocks.read(), warehouse.coins.read()
+        verdicts = materialize(validate.judge_transactions(batch.responses, batch.rows, blocks, coins))
+        accepted = validate.accepted_rows(batch.rows, verdicts)
+        write = insert_new if insert_only else upsert
+        batch.commit(
+            verdicts,
+            partial(write, warehouse.transactions, accepted, schemas.STORED_TRANSACTION_KEY, ARRIVAL_ORDER),
         )
-
-        def write() -> None:
-            accepted = validate.accepted_rows(rows, verdicts)
-            (insert_new if insert_only else upsert)(warehouse.blocks, accepted, schemas.BLOCK_KEY, ARRIVAL_ORDER)
-
-        run_concurrently(warehouse.spark, [write, lambda: log.set_aside(pending, verdicts)])
-        log.finish(verdicts)
 
 
-def load_transactions(responses: DataFrame, warehouse: Warehouse, insert_only: bool = False) -> None:
-    """Load the transaction responses among the chain responses, whose blocks must be loaded first."""
-    log = LoadLog(warehouse, schemas.TRANSACTION_FEED)
-    pending = log.pending(responses)
-    if pending.isEmpty():
-        return
+def load_blocks(responses: DataFrame, warehouse: Warehouse, insert_only: bool = False) -> None:
+    """Load only the block responses among the chain responses."""
+    log = LoadLog(warehouse, schemas.BLOCK_FEED)
     with scratch_space(warehouse.spark) as materialize:
-        rows = materialize(normalize.normalize_transactions(pending))
-        verdicts = materialize(
-            validate.judge_transactions(pending, rows, warehouse.blocks.read(), warehouse.coins.read())
+        batch = _Batch.parse(log, responses, normalize.normalize_blocks, materialize)
+        if batch is None:
+            return
+        known_owners = warehouse.hash_owners.read()
+        new_owners = validate.new_hash_owners(batch.rows, known_owners)
+        owners, coins = known_owners.unionByName(new_owners), warehouse.coins.read()
+        verdicts = materialize(validate.judge_blocks(batch.responses, batch.rows, owners, coins))
+        accepted = validate.accepted_rows(batch.rows, verdicts)
+        write = insert_new if insert_only else upsert
+        batch.commit(
+            verdicts,
+            partial(write, warehouse.blocks, accepted, schemas.BLOCK_KEY, ARRIVAL_ORDER),
+            partial(warehouse.hash_owners.append, new_owners),
         )
 
-        def write() -> None:
-            accepted = validate.accepted_rows(rows, verdicts)
-            if insert_only:
-                insert_new(warehouse.transactions, accepted, schemas.STORED_TRANSACTION_KEY, ARRIVAL_ORDER)
-            else:
-                upsert_transactions(warehouse.transactions, accepted, ARRIVAL_ORDER)
-
-        run_concurrently(warehouse.spark, [write, lambda: log.set_aside(pending, verdicts)])
-        log.finish(verdicts)
-
 
 def load_market(responses: DataFrame, warehouse: Warehouse) -> None:
-    """Load market responses. Per coin and day the quote that was requested last wins, whenever it lands."""
+    """Load market responses. Per coin and day the greatest ``response_seq`` wins, whenever it lands."""
     log = LoadLog(warehouse, schemas.MARKET_FEED)
-    pending = log.pending(as_market_feed(responses))
-    if pending.isEmpty():
-        return
+    to_quotes = partial(normalize.normalize_market, coins=warehouse.coins.read())
     with scratch_space(warehouse.spark) as materialize:
-        rows = materialize(normalize.normalize_market(pending, warehouse.coins.read()))
-        verdicts = validate.judge_market(rows)
-
-        def write() -> None:
-            quotes = rows.where(F.col("outcome") == "ok").select(*schemas.STORED_QUOTES, "response_seq")
-            upsert(warehouse.quotes, quotes, schemas.QUOTE_KEY, ["response_seq"])
-
-        run_concurrently(warehouse.spark, [write, lambda: log.set_aside(pending, verdicts)])
-        log.finish(verdicts)
+        batch = _Batch.parse(log, as_market_feed(responses), to_quotes, materialize)
+        if batch is None:
+            return
+        quotes = batch.rows.where(F.col("outcome") == "ok").select(*schemas.STORED_QUOTES, "response_seq")
+        batch.commit(
+            validate.judge_market(batch.rows),
+            partial(upsert, warehouse.quotes, quotes, schemas.QUOTE_KEY, ["response_seq"]),
+        )
 
 
 def load_coins(coins: DataFrame, warehouse: Warehouse) -> None:
     """Make a coin list the warehouse's registry. Loading an unchanged list writes nothing."""
     listed = coins.select(*schemas.COINS)
-    faults = listed.groupBy("coin_symbol").agg(F.count("*").alias("rows"), F.count("coin_name").alias("names"))
-    fault = faults.where("coin_symbol IS NULL OR rows > 1 OR names = 0").first()
+    symbols = listed.groupBy("coin_symbol").agg(F.expr("count(*) = 1 AND count(coin_name) = 1").alias("sound"))
+    fault = symbols.where("coin_symbol IS NULL OR NOT sound").first()
     if fault:
         raise ValueError(f"each coin needs a name and a symbol of its own; see symbol {fault.coin_symbol!r}")
     both = listed.unionByName(warehouse.coins.read()).groupBy(*schemas.COINS).count()
     if not both.where("count = 1").isEmpty():
         warehouse.coins.replace(listed)
+
+
+@dataclass(frozen=True)
+class _Batch:
+    """One feed's unfinished responses, with the rows parsed from them."""
+
+    log: LoadLog
+    responses: DataFrame
+    rows: DataFrame
+
+    @classmethod
+    def parse(
+        cls,
+        log: LoadLog,
+        responses: DataFrame,
+        to_rows: Callable[[DataFrame], DataFrame],
+        materialize: Materializer,
+    ) -> _Batch | None:
+        """The batch, or None if there is nothing to do."""
+        pending = log.pending(responses)
+        return None if pending.isEmpty() else cls(log, pending, materialize(to_rows(pending)))
+
+    def commit(self, verdicts: DataFrame, *writes: Callable[[], None]) -> None:
+        """Do the writes and fill the quarantine, and only then log the responses as finished."""
+        set_aside = partial(self.log.set_aside, self.responses, verdicts)
+        run_concurrently(verdicts.sparkSession, [*writes, set_aside])
+        self.log.finish(verdicts)

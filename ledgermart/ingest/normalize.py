@@ -6,7 +6,7 @@ forgiving about size: a value too large for its column becomes null, which valid
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -40,19 +40,14 @@ class NumberField:
     whole: bool = False
     required: bool = True
 
-    def from_record(self) -> Column:
-        """The field of a JSON ``record`` as number text, or null."""
-        read = json_values.lenient_whole_text if self.whole else json_values.lenient_real_text
-        return read(record_field(self.field))
+    @property
+    def text(self) -> Column:
+        """The field's number text, or null, in rows from ``with_number_texts``."""
+        return F.col(f"{self.field}_text")
 
-    def from_dump(self) -> Column:
-        """The field of a dump row as number text, or null."""
-        read = numbers.whole_text if self.whole else numbers.real_text
-        return read(F.col(self.field))
-
-    def value(self, number: Column, column_type: str) -> Column:
-        """The column's value for the field's number text."""
-        return self.convert(F.coalesce(number, F.lit("0")) if self.required else number, column_type)
+    def value(self, column_type: str) -> Column:
+        """The column's value."""
+        return self.convert(F.coalesce(self.text, F.lit("0")) if self.required else self.text, column_type)
 
 
 # The numeric columns of the keyed tables, with the provider's field behind each.
@@ -83,64 +78,84 @@ QUOTE_PATHS = {
 }
 
 
-def record_field(name: str) -> Column:
-    """One field of the ``record`` column."""
-    return json_values.member(F.col("record"), name)
-
-
 def block_records(responses: DataFrame) -> DataFrame:
-    """The records of the block feed."""
-    return chain_records(responses.where(F.col("feed") == schemas.BLOCK_FEED))
+    """The records of the block feed, with their fields as JSON literals."""
+    fields = sorted({"hash", "time", "guessed_miner", *(number.field for number in BLOCK_NUMBERS.values())})
+    return chain_records(responses.where(F.col("feed") == schemas.BLOCK_FEED), fields)
 
 
 def transaction_records(responses: DataFrame) -> DataFrame:
-    """The records of the transaction feed that name a block; the others are not confirmed yet."""
-    records = chain_records(responses.where(F.col("feed") == schemas.TRANSACTION_FEED))
-    return records.where(json_values.is_filled(record_field("block_id")))
+    """The records of the transaction feed, with their fields as JSON literals."""
+    fields = sorted({"hash", "time", "is_coinbase", *(number.field for number in TRANSACTION_NUMBERS.values())})
+    return chain_records(responses.where(F.col("feed") == schemas.TRANSACTION_FEED), fields)
+
+
+def confirmed_records(responses: DataFrame) -> DataFrame:
+    """The transaction records that name a block. Only these are loaded."""
+    return transaction_records(responses).where(json_values.is_filled(F.col("block_id")))
+
+
+def with_number_texts(
+    rows: DataFrame,
+    fields: Mapping[str, NumberField],
+    read_whole: Callable[[Column], Column] = json_values.lenient_whole_text,
+    read_real: Callable[[Column], Column] = json_values.lenient_real_text,
+) -> DataFrame:
+    """Add each numeric field's ``text``.
+
+    A reader is mapped over an array of fields. Repeating it per field would make Spark generate one
+    method too long for the JVM to compile, which runs at half the speed.
+    """
+    wholes = sorted({number.field for number in fields.values() if number.whole})
+    reals = sorted({number.field for number in fields.values() if not number.whole})
+    texts = F.concat(F.transform(F.array(*wholes), read_whole), F.transform(F.array(*reals), read_real))
+    named = (f"texts[{index}] AS {field}_text" for index, field in enumerate(wholes + reals))
+    return rows.withColumn("texts", texts).selectExpr("*", *named)
 
 
 def normalize_blocks(responses: DataFrame) -> DataFrame:
     """One typed row per landed block record, with its place in the arrival order."""
-    miner = record_field("guessed_miner")
-    columns = {
-        "coin_symbol": chain_symbol(F.col("coin")),
-        "hash": json_values.string_value(record_field("hash")),
-        "time_utc": parse_timestamp(json_values.string_value(record_field("time"))),
-        "guessed_miner": F.when(miner.isNull(), UNKNOWN_MINER).otherwise(json_values.string_value(miner)),
-    }
-    for name, number in BLOCK_NUMBERS.items():
-        columns[name] = number.value(number.from_record(), schemas.STORED_BLOCKS[name])
-    return block_records(responses).select(*ARRIVAL_ORDER, *_in_order(columns, schemas.STORED_BLOCKS))
+    miner = F.col("guessed_miner")
+    columns = _typed_columns(
+        schemas.STORED_BLOCKS,
+        BLOCK_NUMBERS,
+        coin_symbol=chain_symbol(F.col("coin")),
+        hash=json_values.string_value(F.col("hash")),
+        time_utc=parse_timestamp(json_values.string_value(F.col("time"))),
+        guessed_miner=F.when(miner.isNull(), UNKNOWN_MINER).otherwise(json_values.string_value(miner)),
+    )
+    return with_number_texts(block_records(responses), BLOCK_NUMBERS).select(*ARRIVAL_ORDER, *columns)
 
 
 def normalize_transactions(responses: DataFrame) -> DataFrame:
     """One typed row per landed transaction record that names a block, with its place in the arrival order."""
-    reward = record_field("is_coinbase")
-    columns = {
-        "coin_symbol": chain_symbol(F.col("coin")),
-        "transaction_hash": json_values.string_value(record_field("hash")),
-        "time_utc": parse_timestamp(json_values.string_value(record_field("time"))),
-        "is_coinbase": F.when(reward.isNull(), False).otherwise(json_values.boolean_value(reward)),
-    }
-    for name, number in TRANSACTION_NUMBERS.items():
-        columns[name] = number.value(number.from_record(), schemas.TRANSACTION_VALUES[name])
-    records = transaction_records(responses)
-    return records.select(*ARRIVAL_ORDER, *_in_order(columns, schemas.TRANSACTION_VALUES))
+    reward = F.col("is_coinbase")
+    columns = _typed_columns(
+        schemas.TRANSACTION_VALUES,
+        TRANSACTION_NUMBERS,
+        coin_symbol=chain_symbol(F.col("coin")),
+        transaction_hash=json_values.string_value(F.col("hash")),
+        time_utc=parse_timestamp(json_values.string_value(F.col("time"))),
+        is_coinbase=F.when(reward.isNull(), False).otherwise(json_values.boolean_value(reward)),
+    )
+    records = with_number_texts(confirmed_records(responses), TRANSACTION_NUMBERS)
+    return records.select(*ARRIVAL_ORDER, *columns)
 
 
 def normalize_dump_rows(dump_rows: DataFrame) -> DataFrame:
     """Convert dump rows as ``normalize_transactions`` converts records. An empty field counts as absent."""
     reward = F.nullif("is_coinbase", F.lit(""))
-    columns = {
-        "coin_symbol": dump_symbol(F.col("file_name")),
-        "transaction_hash": F.nullif("hash", F.lit("")),
-        "time_utc": parse_timestamp(F.col("time")),
-        "is_coinbase": F.when(reward.isNull(), False).otherwise(numbers.parse_flag(reward)),
-    }
-    for name, number in TRANSACTION_NUMBERS.items():
-        columns[name] = number.value(number.from_dump(), schemas.TRANSACTION_VALUES[name])
+    columns = _typed_columns(
+        schemas.TRANSACTION_VALUES,
+        TRANSACTION_NUMBERS,
+        coin_symbol=dump_symbol(F.col("file_name")),
+        transaction_hash=F.nullif("hash", F.lit("")),
+        time_utc=parse_timestamp(F.col("time")),
+        is_coinbase=F.when(reward.isNull(), False).otherwise(numbers.parse_flag(reward)),
+    )
     confirmed = dump_rows.where(F.col("block_id") != "")
-    return confirmed.select(*DUMP_ORDER, *_in_order(columns, schemas.TRANSACTION_VALUES))
+    rows = with_number_texts(confirmed, TRANSACTION_NUMBERS, numbers.whole_text, numbers.real_text)
+    return rows.select(*DUMP_ORDER, *columns)
 
 
 def normalize_market(responses: DataFrame, coins: DataFrame) -> DataFrame:
@@ -150,7 +165,7 @@ def normalize_market(responses: DataFrame, coins: DataFrame) -> DataFrame:
     """
     document = F.col("document")
     measures = {
-        name: numbers.to_decimal(json_values.number_text(json_values.member(document, QUOTE_PATHS[name])), kind)
+        name: numbers.to_decimal(json_values.number_text(json_values.literal_at(document, QUOTE_PATHS[name])), kind)
         for name, kind in schemas.QUOTE_MEASURES.items()
     }
     opened = open_responses(as_market_feed(responses)).select(
@@ -159,8 +174,8 @@ def normalize_market(responses: DataFrame, coins: DataFrame) -> DataFrame:
         F.lower("coin").alias("coin_id"),
         request_day().alias("price_date"),
         opening_failure().alias("failure"),
-        json_values.is_object(json_values.member(document, "market_data")).alias("has_market_data"),
-        *_in_order(measures, schemas.QUOTE_MEASURES),
+        json_values.has_object_at(document, "market_data").alias("has_market_data"),
+        *(measure.alias(name) for name, measure in measures.items()),
     )
     symbols = coins.groupBy(F.lower("coin_name").alias("coin_id")).agg(F.min("coin_symbol").alias("coin_symbol"))
     outcome = (
@@ -183,5 +198,6 @@ def normalize_market(responses: DataFrame, coins: DataFrame) -> DataFrame:
     )
 
 
-def _in_order(columns: dict[str, Column], shape: schemas.Columns) -> list[Column]:
+def _typed_columns(shape: schemas.Columns, fields: Mapping[str, NumberField], **others: Column) -> list[Column]:
+    columns = {name: number.value(shape[name]) for name, number in fields.items()} | others
     return [columns[name].alias(name) for name in shape]

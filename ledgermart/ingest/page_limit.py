@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.json_values import string_value
-from ledgermart.ingest.normalize import record_field
 from ledgermart.operators.ranking import top_per_group
 from ledgermart.sources.responses import ARRIVAL_ORDER, chain_records
 from ledgermart.sources.scratch import materialize
@@ -18,9 +17,9 @@ def first_records(responses: DataFrame, limit: int = PAGE_LIMIT) -> DataFrame:
     """The first records per feed, coin and request day, with ``group_records`` counting all of them."""
     group = ["feed", "coin", "request_date"]
     records = materialize(
-        chain_records(responses)
+        chain_records(responses, ["hash"])
         .withColumn("coin", F.lower("coin"))
-        .select(*ARRIVAL_ORDER, *group, string_value(record_field("hash")).alias("hash"))
+        .select(*ARRIVAL_ORDER, *group, string_value(F.col("hash")).alias("hash"))
     )
     sizes = records.groupBy(*group).agg(F.count("*").alias("group_records"))
     first = top_per_group(records, group, ARRIVAL_ORDER, limit, "arrival_rank")

@@ -18,7 +18,7 @@ from ledgermart.sources.dataset import read_table, read_tables
 from ledgermart.sources.dumps import first_dump_rows, parse_dump_lines
 from ledgermart.sources.landing import Landing
 from ledgermart.sources.responses import describe_chain_responses
-from ledgermart.sources.warehouse import Warehouse
+from ledgermart.sources.warehouse import BLOCK_SEEDS, CHAIN_SEEDS, MARKET_SEEDS, Warehouse
 
 
 def scan_chain_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,21 +78,21 @@ def preview_dump_rows(spark: SparkSession, data_dir: str, count: int = 5) -> Dat
 
 def ingest_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The block table after loading all landed block responses."""
-    warehouse = Warehouse.temporary(spark).initialize(data_dir)
+    warehouse = Warehouse.temporary(spark).initialize(data_dir, BLOCK_SEEDS)
     loader.load_blocks(read_table(spark, data_dir, "chain_responses"), warehouse)
     return warehouse.blocks.read().select(*schemas.STORED_BLOCKS)
 
 
 def ingest_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction table after loading all landed block and transaction responses."""
-    warehouse = Warehouse.temporary(spark).initialize(data_dir)
+    warehouse = Warehouse.temporary(spark).initialize(data_dir, CHAIN_SEEDS)
     loader.ingest_chain(Landing.of_table(data_dir, "chain_responses"), warehouse)
     return warehouse.transactions.read().select(*schemas.STORED_TRANSACTIONS)
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction table after an insert-only load, with the inserted rows marked ``is_new``."""
-    warehouse = Warehouse.temporary(spark).initialize(data_dir)
+    warehouse = Warehouse.temporary(spark).initialize(data_dir, CHAIN_SEEDS)
     loader.ingest_chain(Landing.of_table(data_dir, "chain_responses"), warehouse, insert_only=True)
     is_new = F.col("first_response_seq").isNotNull()
     return warehouse.transactions.read().select(*schemas.TRANSACTION_VALUES, is_new.alias("is_new"))
@@ -100,13 +100,13 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote table after loading all landed market responses."""
-    warehouse = Warehouse.temporary(spark).initialize(data_dir)
+    warehouse = Warehouse.temporary(spark).initialize(data_dir, MARKET_SEEDS)
     loader.ingest_market(Landing.of_table(data_dir, "market_responses"), warehouse)
     return warehouse.quotes.read().select(*schemas.STORED_QUOTES)
 
 
 def import_dump_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction table after importing all dumps."""
-    warehouse = Warehouse.temporary(spark).initialize(data_dir)
+    warehouse = Warehouse.temporary(spark).initialize(data_dir, ["stored_blocks", "stored_transactions"])
     import_dumps(parse_dump_lines(read_table(spark, data_dir, "dump_lines")), warehouse)
     return warehouse.transactions.read().select(*schemas.STORED_TRANSACTIONS)

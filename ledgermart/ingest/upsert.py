@@ -1,4 +1,8 @@
-"""Writing accepted rows into the loader's keyed tables."""
+"""Writing accepted rows into the loader's keyed tables.
+
+In a table with an ``id`` column, a known key keeps its id, and new keys are numbered above all stored ones
+in the order in which they first came.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +15,6 @@ from ledgermart.operators.merge import absent_from, merge
 from ledgermart.operators.ranking import with_serial_ids
 from ledgermart.operators.rows import union_all
 from ledgermart.operators.versions import earliest, latest
-from ledgermart.schemas import STORED_TRANSACTION_KEY
 from ledgermart.sources.scratch import scratch_space
 from ledgermart.sources.table import Table
 
@@ -22,19 +25,17 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[s
     A stored row competes with the ``response_seq`` that wrote it, so a replayed or older response never
     undoes a newer one.
     """
-    merge(table, rows.select(*keys), lambda stored: _winners(stored, rows, keys, order))
-
-
-def upsert_transactions(table: Table, rows: DataFrame, order: Sequence[str]) -> None:
-    """Like ``upsert``. A known transaction keeps its id, and new ones are numbered as they first came."""
     with scratch_space(table.spark) as materialize:
 
         def resolve(stored: DataFrame) -> DataFrame:
-            winners = materialize(_winners(stored, rows, STORED_TRANSACTION_KEY, order, keep=["id"]))
+            winners = _winners(union_all([stored, _with_lineage(rows)]), keys, order)
+            if "id" not in stored.columns:
+                return winners
+            winners = materialize(winners)
             new = with_serial_ids(winners.where("id IS NULL"), ["first_arrival"], "id", _last_id(table))
             return winners.where("id IS NOT NULL").unionByName(new)
 
-        merge(table, rows.select(*STORED_TRANSACTION_KEY), resolve)
+        merge(table, rows.select(*keys), resolve)
 
 
 def insert_new(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
@@ -43,28 +44,24 @@ def insert_new(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequen
     new = earliest(absent_from(table, rows, keys), keys, F.struct(*order))
     if "id" in columns:
         new = with_serial_ids(new, order, "id", _last_id(table))
-    table.append(new.withColumn("first_response_seq", F.col("response_seq")).select(*columns))
+    table.append(_with_lineage(new).select(*columns))
 
 
-def _winners(
-    stored: DataFrame, rows: DataFrame, keys: Sequence[str], order: Sequence[str], keep: Sequence[str] = ()
-) -> DataFrame:
-    """One row per key out of stored and new rows. The ``keep`` columns stay as they were stored.
+def _with_lineage(rows: DataFrame) -> DataFrame:
+    if "response_seq" not in rows.columns:
+        return rows
+    return rows.withColumn("first_response_seq", F.col("response_seq"))
 
-    Inside a struct null sorts first, so a stored row without lineage is older than any response.
-    """
-    if "response_seq" in rows.columns:
-        rows = rows.withColumn("first_response_seq", F.col("response_seq"))
+
+def _winners(candidates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key. Null sorts first inside a struct, so a row without lineage is the oldest."""
     arrival = F.struct(*order)
-    return latest(
-        union_all([stored, rows]),
-        keys,
-        arrival,
-        first_arrival=F.min(arrival),
-        first_response_seq=F.min_by("first_response_seq", F.struct("first_response_seq")),
-        response_seq=F.max("response_seq"),
-        **{name: F.max(name) for name in keep},
-    )
+    across_versions = {
+        "first_arrival": F.min(arrival),
+        "first_response_seq": F.min_by("first_response_seq", F.struct("first_response_seq")),
+        **{name: F.max(name) for name in ("id", "response_seq") if name in candidates.columns},
+    }
+    return latest(candidates, keys, arrival, **across_versions)
 
 
 def _last_id(table: Table) -> int:

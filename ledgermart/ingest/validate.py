@@ -32,10 +32,10 @@ def column_rules(shape: Columns) -> dict[str, Column]:
     return {"not_null": F.expr(" OR ".join(nulls)), "too_long": F.expr(" OR ".join(overlong))}
 
 
-def first_hash_claims(block_rows: DataFrame) -> DataFrame:
-    """For each hash, the key of the earliest block row that uses it, loaded or not."""
-    claims = earliest(block_rows.dropna(subset=["hash"]), ["hash"], F.struct(*ARRIVAL_ORDER))
-    return claims.select("hash", *BLOCK_KEY)
+def new_hash_owners(block_rows: DataFrame, known_owners: DataFrame) -> DataFrame:
+    """For each hash that has no owner yet, the key of the earliest block row that uses it, loaded or not."""
+    claims = earliest(block_rows.where("hash IS NOT NULL"), ["hash"], F.struct(*ARRIVAL_ORDER))
+    return claims.select("hash", *BLOCK_KEY).join(known_owners, "hash", "left_anti")
 
 
 def judge_blocks(responses: DataFrame, rows: DataFrame, hash_owners: DataFrame, coins: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def dry_run(responses: DataFrame, stored_blocks: DataFrame, coins: DataFrame) ->
     is_block_feed = F.col("feed") == BLOCK_FEED
     block_rows = materialize(normalize_blocks(responses))
     stored_owners = stored_blocks.select("hash", *BLOCK_KEY)
-    owners = stored_owners.unionByName(first_hash_claims(block_rows).join(stored_owners, "hash", "left_anti"))
+    owners = stored_owners.unionByName(new_hash_owners(block_rows, stored_owners))
     block_verdicts = materialize(judge_blocks(responses.where(is_block_feed), block_rows, owners, coins))
 
     sightings = union_all([stored_blocks.select(*BLOCK_KEY), accepted_rows(block_rows, block_verdicts)])

@@ -42,17 +42,29 @@ def with_transaction_pk(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("transaction_pk", surrogate_key("tx_hash", "coin_symbol"))
 
 
-def transaction_star_fact(
-    transactions: DataFrame, dates: DataFrame, dim_coins: DataFrame, dim_blocks: DataFrame
-) -> DataFrame:
-    """One row per current transaction, keyed to the three dimensions. A key without a match is null."""
-    in_blocks = lookup(transactions, dim_blocks.select(*BLOCK_KEY, "block_pk"), BLOCK_KEY)
-    of_coins = lookup(in_blocks, _coin_keys(dim_coins), ["coin_symbol"])
-    return with_transaction_pk(join_calendar(of_coins, dates, day_of("tx_time"), "left")).select(
+def unmatched_keys(transactions: DataFrame, dim_coins: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The coin and block pairs that transactions name, but for which there is ``no_coin`` or ``no_block``."""
+    pairs = transactions.select(*BLOCK_KEY).distinct()
+    in_blocks = pairs.join(blocks.select(*BLOCK_KEY, F.lit(True).alias("found")), BLOCK_KEY, "left")
+    return (
+        lookup(in_blocks, _coin_keys(dim_coins), ["coin_symbol"])
+        .select(*BLOCK_KEY, F.isnull("crypto_key").alias("no_coin"), F.isnull("found").alias("no_block"))
+        .where("no_coin OR no_block")
+    )
+
+
+def transaction_star_fact(transactions: DataFrame, dates: DataFrame, unmatched: DataFrame) -> DataFrame:
+    """One row per current transaction, keyed to the three dimensions. A key without a match is null.
+
+    Keys are hashes of the row's own columns, so the dimensions themselves are not needed, only their
+    ``unmatched_keys``. Those are normally few enough to broadcast, which spares the fact a shuffle by block.
+    """
+    dated = join_calendar(lookup(transactions, unmatched, BLOCK_KEY), dates, day_of("tx_time"), "left")
+    return with_transaction_pk(dated).select(
         "transaction_pk",
         F.col("date_key").alias("transaction_date_key"),
-        "crypto_key",
-        "block_pk",
+        F.when(F.expr("no_coin IS NOT TRUE"), surrogate_key("coin_symbol")).alias("crypto_key"),
+        F.when(F.expr("no_block IS NOT TRUE"), surrogate_key("block_id", "coin_symbol")).alias("block_pk"),
         "tx_hash",
         "fee_usd",
         "output_total_usd",

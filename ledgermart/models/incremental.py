@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import day_of
-from ledgermart.models.staging import current_transactions
-from ledgermart.operators.merge import merge, replace_keys
+from ledgermart.models.staging import with_key
+from ledgermart.operators.merge import merge
 from ledgermart.operators.totals import Totals
 from ledgermart.operators.versions import latest, version_history
 from ledgermart.schemas import QUOTE_MEASURES, TRANSACTION_KEY
 from ledgermart.sources.table import Table
 
+DAILY_SUMMARY = "daily_transaction_summary"
+SUMMARIZED_TRANSACTIONS = "summarized_transactions"
+
 _DAILY_TOTALS = Totals(
     group=["coin_symbol", "tx_date"],
     count="tx_count",
@@ -51,25 +54,30 @@ def merge_from_mark(
     """Read again from the table's mark, inclusive, and let each key's last row replace the stored one."""
     mark = high_water_mark(table, mark_column)
     selected = rows if mark is None else rows.where(F.col(mark_column) >= mark)
-    replace_keys(table, latest(selected, keys, F.col(sequence)).select(*rows.columns), keys)
+    newest = latest(selected, keys, F.col(sequence)).select(*rows.columns)
+    if mark is None:
+        table.replace(newest)
+    else:
+        merge(table, selected.select(*keys), lambda stored: newest)
 
 
-def update_daily_summary(summary: Table, current: Table, load: DataFrame) -> None:
+def update_daily_summary(warehouse: Warehouse, load: DataFrame) -> None:
     """Apply one load of raw transactions to the daily summary, which then equals a full rebuild.
 
-    ``current`` holds the day and amounts of each transaction's newest version. That is what lets a late
+    A second table holds the day and amounts of each transaction's newest version. That is what lets a late
     correction take a transaction out of its old day, and only the coin-days that it affects be redone.
     """
-    arrived = current_transactions(load).select(
+    arrived = with_key(load, TRANSACTION_KEY).select(
         *TRANSACTION_KEY, "ingest_seq", day_of("tx_time").alias("tx_date"), "output_total_usd", "fee_usd"
     )
+    current = warehouse.table(SUMMARIZED_TRANSACTIONS, day_column="tx_date")
     current.create(dict(arrived.dtypes))
     merge(
         current,
         arrived.select(*TRANSACTION_KEY),
         lambda stored: latest(stored.unionByName(arrived), TRANSACTION_KEY, F.col("ingest_seq")),
     )
-    _DAILY_TOTALS.catch_up(summary, current)
+    _DAILY_TOTALS.catch_up(warehouse.table(DAILY_SUMMARY), current)
 
 
 def quote_history(raw_quotes: DataFrame) -> DataFrame:
@@ -78,6 +86,6 @@ def quote_history(raw_quotes: DataFrame) -> DataFrame:
     An unchanged reload starts no version; a return to earlier values does.
     """
     key = ["coin_id", "price_date"]
-    quotes = raw_quotes.dropna(subset=key).withColumn("coin_id", F.lower("coin_id"))
+    quotes = with_key(raw_quotes, key).withColumn("coin_id", F.lower("coin_id"))
     versions = version_history(quotes, key, "ingest_seq", list(QUOTE_MEASURES), "loaded_at")
     return versions.withColumn("is_current", F.col("valid_to").isNull())

@@ -46,7 +46,7 @@ def stg_prices_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stg_transactions_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump rows that convert to strict types; the others are quarantined."""
-    staged = TypedDumps(Warehouse.temporary(spark).table("stg_transactions_typed"))
+    staged = TypedDumps(Warehouse.temporary(spark))
     staged.add(parse_dump_lines(read_table(spark, data_dir, "dump_lines")))
     return staged.rows().select(*TYPED_COLUMNS)
 
@@ -104,7 +104,7 @@ def incremental_delete_insert(
 ) -> DataFrame:
     """The market fact after two loads, the second replacing every coin-day that it brings again."""
     star = Star.of_dataset(spark, data_dir)
-    table = Warehouse.temporary(spark).table("fct_daily_market_summary")
+    table = Warehouse.temporary(spark).table("fct_daily_market_summary", day_column="price_date")
     for run_no, quotes in enumerate(_loads(star.quotes(), [second_load]), start=1):
         replace_keys(table, _market_run(star, quotes, run_no), ["price_date", "crypto_key"])
     return table.read()
@@ -113,7 +113,7 @@ def incremental_delete_insert(
 def incremental_merge(spark: SparkSession, data_dir: str, second_load: datetime = SECOND_LOAD) -> DataFrame:
     """A transaction table after two runs that each merge the source from the latest time held."""
     source = read_table(spark, data_dir, "raw_transactions").dropna(subset=[*TRANSACTION_KEY, "tx_time"])
-    table = Warehouse.temporary(spark).table("merged_transactions")
+    table = Warehouse.temporary(spark).table("merged_transactions", day_column="tx_time")
     first_load, _ = _loads(source, [second_load])
     for run_no, visible in enumerate([first_load, source], start=1):
         rows = visible.select(*staging.DELIVERED_COLUMNS, F.lit(run_no).alias("run_no"))
@@ -126,10 +126,9 @@ def incremental_daily_summary(
 ) -> DataFrame:
     """The daily transaction summary, kept up to date load by load."""
     warehouse = Warehouse.temporary(spark)
-    summary = warehouse.table("daily_transaction_summary")
     for load in _loads(read_table(spark, data_dir, "raw_transactions"), later_loads):
-        incremental.update_daily_summary(summary, warehouse.table("current_transactions"), load)
-    return summary.read()
+        incremental.update_daily_summary(warehouse, load)
+    return warehouse.table(incremental.DAILY_SUMMARY).read()
 
 
 def quote_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,7 +134,7 @@ def cleanse_transactions(raw_transactions: DataFrame) -> DataFrame:
 
 def current_blocks(raw_blocks: DataFrame) -> DataFrame:
     """The last delivered version of each block. Rows without a whole key are left out."""
-    return latest(_with_key(raw_blocks, BLOCK_KEY), BLOCK_KEY, F.col("ingest_seq"))
+    return latest(with_key(raw_blocks, BLOCK_KEY), BLOCK_KEY, F.col("ingest_seq"))
 
 
 def current_transactions(raw_transactions: DataFrame, keep_null_keys: bool = False) -> DataFrame:
@@ -142,14 +142,14 @@ def current_transactions(raw_transactions: DataFrame, keep_null_keys: bool = Fal
 
     Rows without a whole key are left out, unless ``keep_null_keys`` makes null a key value of its own.
     """
-    rows = raw_transactions if keep_null_keys else _with_key(raw_transactions, TRANSACTION_KEY)
+    rows = raw_transactions if keep_null_keys else with_key(raw_transactions, TRANSACTION_KEY)
     return latest(rows, TRANSACTION_KEY, F.col("ingest_seq"))
 
 
 def transaction_versions(raw_transactions: DataFrame) -> DataFrame:
     """The current transactions, each with its number of versions and whether it ever changed block."""
     return latest(
-        _with_key(raw_transactions, TRANSACTION_KEY).distinct(),
+        with_key(raw_transactions, TRANSACTION_KEY).distinct(),
         TRANSACTION_KEY,
         F.col("ingest_seq"),
         version_count=F.count("*"),
@@ -158,7 +158,8 @@ def transaction_versions(raw_transactions: DataFrame) -> DataFrame:
     ).select(*DELIVERED_COLUMNS, "version_count", "first_loaded_at", "changed_block")
 
 
-def _with_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def with_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows without a null in the key. Unlike ``dropna``, this filter reaches the file scan."""
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in key))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermart.defaults import RUN_DATE
 from ledgermart.models import dimensions, facts, staging
 from ledgermart.sources.dataset import read_table
+from ledgermart.sources.scratch import materialize
 from ledgermart.sources.warehouse import Warehouse
 
 STAR_MODELS = (
@@ -28,9 +29,10 @@ Source = Callable[[], DataFrame]
 
 @dataclass
 class Star:
-    """Lazy plans of the six models. A source is opened only when a model needs it.
+    """The plans of the six models. A source is opened only when a model needs it.
 
-    ``blocks`` and ``transactions`` give one row per key.
+    ``blocks`` and ``transactions`` give one row per key. ``deliveries`` gives every version of the
+    transactions, which is cheaper to scan when only their coins and blocks are wanted.
     """
 
     spark: SparkSession
@@ -38,6 +40,7 @@ class Star:
     coins: Source
     blocks: Source
     transactions: Source
+    deliveries: Source
     quotes: Source
 
     @classmethod
@@ -50,6 +53,7 @@ class Star:
             coins=lambda: read("coins"),
             blocks=lambda: staging.current_blocks(read("raw_blocks")),
             transactions=lambda: staging.current_transactions(read("raw_transactions"), keep_null_keys=True),
+            deliveries=lambda: read("raw_transactions"),
             quotes=lambda: read("raw_quotes"),
         )
 
@@ -62,6 +66,7 @@ class Star:
             coins=warehouse.coins.read,
             blocks=lambda: staging.conform_blocks(warehouse.blocks.read()),
             transactions=lambda: staging.conform_transactions(warehouse.transactions.read()),
+            deliveries=lambda: staging.conform_transactions(warehouse.transactions.read()),
             quotes=lambda: staging.conform_quotes(warehouse.quotes.read(), warehouse.coins.read()),
         )
 
@@ -87,9 +92,8 @@ class Star:
     @cached_property
     def fct_transactions_star(self) -> DataFrame:
         """One row per transaction."""
-        return facts.transaction_star_fact(
-            self.transactions(), self.dim_date, self.dim_cryptocurrency, self.dim_block
-        )
+        unmatched = facts.unmatched_keys(self.deliveries(), self.dim_cryptocurrency, self.blocks())
+        return facts.transaction_star_fact(self.transactions(), self.dim_date, materialize(unmatched))
 
     @cached_property
     def fct_daily_market_summary(self) -> DataFrame:

@@ -13,7 +13,8 @@ from ledgermart.functions.coins import dump_symbol
 from ledgermart.functions.dates import day_of, parse_timestamp
 from ledgermart.functions.numbers import parse_flag, real_text, whole_text
 from ledgermart.sources.dumps import DUMP_ORDER
-from ledgermart.sources.table import Marks, Table
+from ledgermart.sources.table import Marks
+from ledgermart.sources.warehouse import Warehouse
 
 # Each checked field, with its staged column and the reader that admits only well-formed text.
 _CONVERSIONS = {
@@ -76,9 +77,9 @@ class TypedDumps:
     One write fills both partitions, so the dumps are parsed once and no row can end up in both or neither.
     """
 
-    def __init__(self, table: Table) -> None:
-        self.table = table
-        table.create(_TABLE_COLUMNS, partition_by=["quarantined"])
+    def __init__(self, warehouse: Warehouse, name: str = "stg_transactions_typed") -> None:
+        self.table = warehouse.table(name, partition_by=["quarantined"])
+        self.table.create(_TABLE_COLUMNS)
 
     def add(self, dump_rows: DataFrame, marks: Marks | None = None) -> None:
         """Convert and append dump rows."""

@@ -1,15 +1,18 @@
 """Keyed writes to a table: upserts, replacements and insert-only loads.
 
-Keys are never null. A batch is read more than once, so it has to be deterministic, and one that is
-costly to compute should be materialized first.
+A batch is read more than once, so it has to be deterministic, and one that is costly to compute should
+be materialized first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from ledgermart.operators.joins import lookup
 from ledgermart.sources.table import Marks, Table
 
 Resolver = Callable[[DataFrame], DataFrame]
@@ -26,14 +29,13 @@ def merge(table: Table, keys: DataFrame, resolve: Resolver, marks: Marks | None
     a large table is never written again. Without keys nothing is written.
     """
     base = table.snapshot()
-    distinct_keys = keys.distinct()
-    touched = table.files_where(base, lambda rows: rows.join(distinct_keys, keys.columns, "left_semi"))
+    by_key = partial(lookup, table=keys.distinct(), keys=keys.columns)
+    touched = table.files_where(base, partial(by_key, how="left_semi"))
     if not touched and marks is None and keys.isEmpty():
         return
     stored = table.read_files(base, touched)
-    untouched = stored.join(distinct_keys, keys.columns, "left_anti")
-    resolved = resolve(stored.join(distinct_keys, keys.columns, "left_semi"))
-    table.exchange(base, touched, untouched.unionByName(resolved.select(*base.columns)), marks)
+    resolved = resolve(by_key(stored, how="left_semi")).select(*base.columns)
+    table.exchange(base, touched, by_key(stored, how="left_anti").unionByName(resolved), marks)
 
 
 def replace_keys(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
@@ -55,6 +57,24 @@ def absent_from(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return batch.join(present, list(keys), "left_anti")
 
 
+def unseen_arrivals(table: Table, batch: DataFrame, sequence: str) -> DataFrame:
+    """Like ``absent_from``, for a key that rises with arrival.
+
+    Both sides are cut down to the range of keys that matters, first the batch's and then that of its unseen
+    rows. Parquet statistics then skip the files of earlier arrivals, however long the history is.
+    """
+    if not table.exists():
+        return batch
+    seen = table.read().select(sequence).where(_range_of(batch, sequence))
+    unseen_range = _range_of(batch.select(sequence).join(seen, sequence, "left_anti"), sequence)
+    return batch.where(unseen_range).join(seen.where(unseen_range), sequence, "left_anti")
+
+
 def insert_absent(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     """Append the rows whose key is new, and change no stored row. The batch has one row per key."""
     table.append(absent_from(table, batch, keys))
+
+
+def _range_of(rows: DataFrame, column: str) -> Column:
+    first, last = rows.agg(F.min(column), F.max(column)).first()
+    return F.lit(False) if first is None else F.col(column).between(first, last)

@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 from ledgermart.schemas import Columns, ddl
 
 
+def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
+    """An empty DataFrame, which Spark drops from any plan that it is part of."""
+    nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+    return spark.range(1).selectExpr(*nulls).limit(0)
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence[object]], columns: Columns) -> DataFrame:
     """A few parameter or result rows as a DataFrame that needs no Python worker to evaluate."""
-    structs = (F.struct(*(F.lit(value).cast(kind) for value, kind in zip(row, columns.values()))) for row in rows)
-    row_type = f"struct<{ddl(columns)}>"
-    values = F.array(*(struct.cast(row_type) for struct in structs)).cast(f"array<{row_type}>")
-    return spark.range(1, numPartitions=1).select(F.inline(values))
+    if not rows:
+        return no_rows(spark, columns)
+    structs = (F.struct(*map(F.lit, row)).cast(f"struct<{ddl(columns)}>") for row in rows)
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

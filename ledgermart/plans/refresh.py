@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
@@ -42,12 +43,13 @@ def run_refresh(feeds: Feeds, coin_list: DataFrame, warehouse: Warehouse, run_da
     sources = (warehouse.coins, warehouse.blocks, warehouse.transactions, warehouse.quotes)
     inputs = {"run_date": run_date.isoformat(), "source_versions": [table.version() for table in sources]}
 
-    plans = Star.of_warehouse(warehouse, run_date).models()
-    _write_outdated(warehouse, {f"star/{name}": plan for name, plan in plans.items()}, inputs)
+    star = Star.of_warehouse(warehouse, run_date)
+    _write_outdated(warehouse, {f"star/{name}": partial(getattr, star, name) for name in STAR_MODELS}, inputs)
 
     versions = {name: model_table(warehouse, name).version() for name in STAR_MODELS}
     built = {name: model_table(warehouse, name).read(version) for name, version in versions.items()}
-    _write_outdated(warehouse, {FAILING_ROWS: _failing_rows(built), TEST_REPORT: _test_report(built)}, inputs)
+    findings = {FAILING_ROWS: partial(_failing_rows, built), TEST_REPORT: partial(_test_report, built)}
+    _write_outdated(warehouse, findings, inputs)
 
     report = warehouse.table(TEST_REPORT).read()
     clean = report.where("failed_rows > 0").isEmpty()
@@ -72,10 +74,13 @@ def model_table(warehouse: Warehouse, name: str) -> Table:
     return warehouse.table(f"star/{name}")
 
 
-def _write_outdated(warehouse: Warehouse, plans: dict[str, DataFrame], inputs: Marks) -> None:
-    outdated = [name for name in plans if warehouse.table(name).snapshot().marks != inputs]
-    writes = [partial(warehouse.table(name).replace, plans[name], marks=inputs) for name in outdated]
-    run_concurrently(warehouse.spark, writes)
+def _write_outdated(warehouse: Warehouse, plans: Mapping[str, Callable[[], DataFrame]], inputs: Marks) -> None:
+    def write(name: str) -> None:
+        table = warehouse.table(name)
+        if table.snapshot().marks != inputs:
+            table.replace(plans[name](), marks=inputs)
+
+    run_concurrently(warehouse.spark, [partial(write, name) for name in plans])
 
 
 def _fails(model: DataFrame) -> Column:

@@ -158,7 +158,7 @@ def reconcile_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_dump_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that are missing from, or differ between, the dumps and the stored table."""
-    staged = TypedDumps(Warehouse.temporary(spark).table("stg_transactions_typed"))
+    staged = TypedDumps(Warehouse.temporary(spark))
     staged.add(parse_dump_lines(read_table(spark, data_dir, "dump_lines")))
     return reconcile.dumps_against_store(staged.rows(), read_table(spark, data_dir, "stored_transactions"))
 

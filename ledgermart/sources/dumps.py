@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermart.operators.joins import lookup
-from ledgermart.operators.rows import literal_rows
+from ledgermart.operators.rows import no_rows
 from ledgermart.schemas import DUMP_LINES
 from ledgermart.sources import files
 from ledgermart.sources.table import Table
@@ -55,7 +55,7 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 def read_dump_files(spark: SparkSession, pattern: str) -> DataFrame:
     """The rows of all ``.tsv`` files that match a glob pattern, as ``parse_dump_lines`` gives them."""
     if not files.matches_anything(spark, pattern):
-        return parse_dump_lines(literal_rows(spark, [], DUMP_LINES))
+        return parse_dump_lines(no_rows(spark, DUMP_LINES))
     return parse_dump_text(with_file_splits(spark.read.text(pattern)))
 
 

@@ -67,26 +67,29 @@ def opening_failure() -> Column:
     return F.when(call_failed(), "http_error").when(F.col("document").isNull(), "bad_json")
 
 
-def chain_records(responses: DataFrame) -> DataFrame:
-    """One row per JSON object in a response's ``data`` array: ``record`` at index ``record_pos``."""
+def chain_records(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per JSON object in a response's ``data`` array, at index ``record_pos``.
+
+    Each of the ``fields`` becomes a column of JSON literals.
+    """
+    data = json_values.objects_at(F.col("document"), "data", fields)
+    literals = (json_values.literal_of(F.col("record"), field).alias(field) for field in fields)
     return (
         open_responses(responses)
-        .select(*REQUEST, F.posexplode(_data_array()).alias("record_pos", "record"))
-        .where(json_values.is_object(F.col("record")))
+        .select(*REQUEST, F.posexplode(data).alias("record_pos", "record"))
+        .where("record IS NOT NULL")
+        .select(*REQUEST, "record_pos", *literals)
     )
 
 
 def describe_chain_responses(responses: DataFrame) -> DataFrame:
     """Say of every chain response whether it holds records, and how many."""
-    data = F.col("data")
-    opened = open_responses(responses).withColumns({"failure": opening_failure(), "data": _data_array()})
+    opened = open_responses(responses).withColumns(
+        {"failure": opening_failure(), "data": json_values.objects_at(F.col("document"), "data")}
+    )
     return opened.select(
         *REQUEST,
-        F.coalesce("failure", F.when(data.isNull(), "no_data"), F.lit("ok")).alias("outcome"),
-        F.coalesce(F.array_size(data), F.lit(0)).alias("element_count"),
-        F.coalesce(F.array_size(F.filter(data, json_values.is_object)), F.lit(0)).alias("record_count"),
+        F.coalesce("failure", F.when(F.isnull("data"), "no_data"), F.lit("ok")).alias("outcome"),
+        F.zeroifnull(F.array_size("data")).alias("element_count"),
+        F.zeroifnull(F.array_size(F.array_compact("data"))).alias("record_count"),
     )
-
-
-def _data_array() -> Column:
-    return json_values.elements(json_values.member(F.col("document"), "data"))

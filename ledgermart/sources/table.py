@@ -13,10 +13,10 @@ writer at a time.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
@@ -24,32 +24,41 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermart.operators.rows import no_rows
 from ledgermart.schemas import Columns, ddl
 from ledgermart.sources import files
 
 Marks = Mapping[str, Any]
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Snapshot:
     """One version of a table; version 0 is a table that does not exist yet.
 
     ``marks`` are a job's notes on its own progress, saved in the same step as the rows they describe.
     """
 
-    version: int = 0
-    columns: Columns = field(default_factory=dict)
-    files: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
-    marks: Marks = field(default_factory=dict)
+    version: int
+    columns: Columns
+    files: Sequence[str]
+    marks: Marks
+    partition_by: Sequence[str]
+    day_column: str | None
 
 
 class Table:
-    """The table kept in one folder."""
+    """The table kept in one folder. The layout given here applies when the table is first written.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    ``partition_by`` names columns to make folders of. With a ``day_column``, each write puts a day's rows
+    together in evenly sized files, splitting busy days, so a correction touches only its own day's files.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), day_column: str | None = None
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._unwritten = Snapshot(0, {}, [], {}, partition_by, day_column)
 
     def exists(self) -> bool:
         """Whether a first version has been written."""
@@ -66,7 +75,7 @@ class Table:
         """A given version, by default the newest."""
         version = self.version() if version is None else version
         if version == 0:
-            return Snapshot()
+            return self._unwritten
         return Snapshot(**json.loads(files.read_text(self.spark, self._version_path(version))))
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -79,8 +88,7 @@ class Table:
     def read_files(self, snapshot: Snapshot, uris: Collection[str]) -> DataFrame:
         """The rows in some of a snapshot's files."""
         if not uris:
-            columns = (F.lit(None).cast(kind).alias(name) for name, kind in snapshot.columns.items())
-            return self.spark.range(1).select(*columns).limit(0)
+            return no_rows(self.spark, snapshot.columns)
         paths = map(unquote, uris)
         reader = self.spark.read.schema(ddl(snapshot.columns))
         if snapshot.partition_by:
@@ -92,26 +100,27 @@ class Table:
         if not snapshot.files:
             return []
         rows = self.read_files(snapshot, snapshot.files).withColumn("_file", F.col("_metadata"))
-        found = {_within_file_system(uri) for (uri,) in pick(rows).select("_file.file_path").distinct().collect()}
-        return [uri for uri in snapshot.files if _within_file_system(uri) in found]
+        found = {_plain_path(uri) for (uri,) in pick(rows).select("_file.file_path").distinct().collect()}
+        return [uri for uri in snapshot.files if _plain_path(uri) in found]
 
     def wrote(self, uri: str) -> bool:
         """Whether a file is one of the table's own, and not a seed's."""
         file_system, folder = files.locate(self.spark, f"{self.path}/data")
-        return _within_file_system(uri).startswith(f"{file_system.makeQualified(folder).toUri().getPath()}/")
+        return _plain_path(uri).startswith(f"{file_system.makeQualified(folder).toUri().getPath()}/")
 
-    def create(self, columns: Columns, seed: DataFrame | None = None, partition_by: Sequence[str] = ()) -> None:
-        """Start the table unless it exists, empty or as a shallow copy of the Parquet files behind ``seed``.
+    def create(self, columns: Columns, seed: DataFrame | None = None) -> None:
+        """Start the table unless it exists: empty, or as a shallow copy of the Parquet files of ``seed``.
 
         The seed's files are never changed, but they have to stay in place.
         """
         if not self.exists():
-            self._commit(Snapshot(1, columns, [] if seed is None else seed.inputFiles(), partition_by))
+            uris = [] if seed is None else seed.inputFiles()
+            self._commit(dataclasses.replace(self._unwritten, version=1, columns=columns, files=uris))
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), marks: Marks | None = None) -> None:
+    def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make ``rows`` the table's whole content."""
-        emptied = Snapshot(self.version(), dict(rows.dtypes), partition_by=partition_by)
-        self.exchange(emptied, (), rows, marks)
+        base = dataclasses.replace(self.snapshot(), columns=dict(rows.dtypes), marks={})
+        self.exchange(base, base.files, rows, marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows, creating the table if need be."""
@@ -124,14 +133,18 @@ class Table:
         columns = base.columns or dict(rows.dtypes)
         if dict(rows.dtypes) != columns:
             raise ValueError(f"{self.path} has the columns {ddl(columns)}, not {ddl(dict(rows.dtypes))}")
+        if base.day_column:
+            rows = rows.withColumn("_day", F.col(base.day_column).cast("date")).hint("rebalance", "_day")
         folder = f"{self.path}/data/write_id=w{uuid4().hex}"
         rows.select(*columns).write.partitionBy(*base.partition_by).parquet(folder)
         written = self.spark.read.schema(ddl(columns)).parquet(folder).inputFiles()
         uris = sorted(set(base.files).difference(retired).union(written))
-        self._commit(Snapshot(base.version + 1, columns, uris, base.partition_by, marks or base.marks))
+        changes = {"version": base.version + 1, "columns": columns, "files": uris, "marks": marks or base.marks}
+        self._commit(dataclasses.replace(base, **changes))
 
     def _commit(self, snapshot: Snapshot) -> None:
-        files.create_text(self.spark, self._version_path(snapshot.version), json.dumps(asdict(snapshot)))
+        text = json.dumps(dataclasses.asdict(snapshot))
+        files.create_text(self.spark, self._version_path(snapshot.version), text)
 
     def _has_version(self, version: int) -> bool:
         return files.exists(self.spark, self._version_path(version))
@@ -140,6 +153,6 @@ class Table:
         return f"{self.path}/versions/{version}.json"
 
 
-def _within_file_system(uri: str) -> str:
+def _plain_path(uri: str) -> str:
     """A file's path without its scheme, which Spark spells in more than one way."""
     return unquote(urlsplit(uri).path)

@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from ledgermart import schemas
 from ledgermart.functions.coins import CHAIN_SYMBOLS
 from ledgermart.operators.rows import literal_rows
+from ledgermart.session import run_concurrently
 from ledgermart.sources.dataset import require_columns, table_path
 from ledgermart.sources.scratch import session_folder
 from ledgermart.sources.table import Table
 
+# The dataset tables that each kind of load starts from.
+BLOCK_SEEDS = ("coins", "stored_blocks")
+CHAIN_SEEDS = (*BLOCK_SEEDS, "stored_transactions")
+MARKET_SEEDS = ("coins", "stored_quotes")
+ALL_SEEDS = (*CHAIN_SEEDS, "stored_quotes")
+
 _HASH_OWNERS = {name: schemas.STORED_BLOCKS[name] for name in ("hash", *schemas.BLOCK_KEY)}
 
 
@@ -25,25 +35,25 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.coins = self.table("coins")
-        self.blocks = self.table("blocks")
+        self.blocks = self.table("blocks", day_column="time_utc")
         self.hash_owners = self.table("block_hash_owners")
-        self.transactions = self.table("transactions")
-        self.quotes = self.table("quotes")
+        self.transactions = self.table("transactions", day_column="time_utc")
+        self.quotes = self.table("quotes", day_column="price_date")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """A new warehouse in the shared checkpoint folder that lasts until the application ends."""
         return cls(spark, session_folder(spark))
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str, partition_by: Sequence[str] = (), day_column: str | None = None) -> Table:
         """The table of that name, which need not exist yet."""
-        return Table(self.spark, f"{self.root}/{name}")
+        return Table(self.spark, f"{self.root}/{name}", partition_by, day_column)
 
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream keeps its progress and state."""
         return f"{self.root}/checkpoints/{stream_name}"
 
-    def initialize(self, data_dir: str | None = None) -> Warehouse:
+    def initialize(self, data_dir: str | None = None, seeds: Sequence[str] = ALL_SEEDS) -> Warehouse:
         """Create the loader's tables as shallow copies of a dataset's stored tables.
 
         Without a dataset they start empty, and the registry lists just the three chains. Tables that
@@ -52,16 +62,20 @@ class Warehouse:
         if data_dir is None and not self.coins.exists():
             chains = [(symbol, name.capitalize(), None) for name, symbol in CHAIN_SYMBOLS.items()]
             self.coins.replace(literal_rows(self.spark, chains, schemas.COINS))
-        for table, columns, seed_name in (
-            (self.coins, schemas.COINS, "coins"),
-            (self.blocks, schemas.STORED_BLOCKS | schemas.LINEAGE, "stored_blocks"),
-            (self.hash_owners, _HASH_OWNERS, "stored_blocks"),
-            (self.transactions, schemas.STORED_TRANSACTIONS | schemas.LINEAGE, "stored_transactions"),
-            (self.quotes, schemas.STORED_QUOTES | schemas.LINEAGE, "stored_quotes"),
-        ):
-            seed = None
-            if data_dir is not None:
-                seed = self.spark.read.parquet(table_path(data_dir, seed_name))
-                require_columns(seed, schemas.DATASET_TABLES[seed_name], seed_name)
-            table.create(columns, seed)
+        run_concurrently(self.spark, [partial(self._create, data_dir, name) for name in seeds])
         return self
+
+    def _create(self, data_dir: str | None, seed_name: str) -> None:
+        columns = schemas.DATASET_TABLES[seed_name]
+        tables = {
+            "coins": {self.coins: columns},
+            "stored_blocks": {self.blocks: columns | schemas.LINEAGE, self.hash_owners: _HASH_OWNERS},
+            "stored_transactions": {self.transactions: columns | schemas.LINEAGE},
+            "stored_quotes": {self.quotes: columns | schemas.LINEAGE},
+        }
+        seed = None
+        if data_dir is not None:
+            seed = self.spark.read.parquet(table_path(data_dir, seed_name))
+            require_columns(seed, columns, seed_name)
+        for table, table_columns in tables[seed_name].items():
+            table.create(table_columns, seed)

@@ -40,7 +40,7 @@ class Confirmations:
     warehouse: Warehouse
     max_wait: str = "24 hours"
     allowed_disorder: str = "1 hour"
-    salts: int = 16
+    salts: int = 8
 
     def follow(self) -> None:
         """Join what has newly landed. Every match, and every wait that has run out, is written once."""

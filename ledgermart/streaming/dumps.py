@@ -17,7 +17,7 @@ def follow_dumps(folder: str, warehouse: Warehouse, files_per_batch: int | None
 
     A batch's number is saved in the same step as its rows, so a batch that Spark replays is skipped.
     """
-    staged = TypedDumps(warehouse.table("streamed_dumps"))
+    staged = TypedDumps(warehouse, "streamed_dumps")
 
     def append(batch: DataFrame, batch_id: int) -> None:
         if staged.table.snapshot().marks.get("batch_id") != batch_id:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.aggregates import USD_TOTAL
 from ledgermart.functions.dates import hour_of
-from ledgermart.operators.merge import insert_absent
+from ledgermart.operators.merge import unseen_arrivals
 from ledgermart.operators.totals import Totals
 from ledgermart.schemas import RAW_TRANSACTIONS
 from ledgermart.sources.landing import Landing
@@ -38,7 +38,7 @@ def follow_hourly_volume(landing: Landing, warehouse: Warehouse) -> Table:
     hourly.create(_HOURLY_COLUMNS)
 
     def add(batch: DataFrame, _: int) -> None:
-        insert_absent(counted, batch.distinct(), ["ingest_seq"])
+        counted.append(unseen_arrivals(counted, batch, "ingest_seq").distinct())
         _HOURLY_TOTALS.catch_up(hourly, counted)
 
     deliveries = (

@@ -6,6 +6,10 @@ harmless. There is no watermark, so a correction is applied however old its day
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
 from ledgermart.ingest import loader
 from ledgermart.schemas import CHAIN_RESPONSES, MARKET_RESPONSES
 from ledgermart.sources.landing import Landing
@@ -15,13 +19,23 @@ from ledgermart.streaming.runs import drain
 
 def follow_chain(landing: Landing, warehouse: Warehouse) -> None:
     """Load the chain responses that have newly landed, which they must do in ``response_seq`` order."""
-    responses = landing.stream(warehouse.spark, CHAIN_RESPONSES)
-    writer = responses.writeStream.foreachBatch(lambda batch, _: loader.load_chain(batch, warehouse))
-    drain(warehouse.spark, writer, warehouse.checkpoint("chain"))
+    _follow("chain", landing.stream(warehouse.spark, CHAIN_RESPONSES), loader.load_chain, warehouse)
 
 
 def follow_market(landing: Landing, warehouse: Warehouse) -> None:
     """Load the market responses that have newly landed, in whatever order."""
-    responses = landing.stream(warehouse.spark, MARKET_RESPONSES)
-    writer = responses.writeStream.foreachBatch(lambda batch, _: loader.load_market(batch, warehouse))
-    drain(warehouse.spark, writer, warehouse.checkpoint("market"))
+    _follow("market", landing.stream(warehouse.spark, MARKET_RESPONSES), loader.load_market, warehouse)
+
+
+def _follow(
+    name: str, responses: DataFrame, load: Callable[[DataFrame, Warehouse], None], warehouse: Warehouse
+) -> None:
+    def load_batch(batch: DataFrame, _: int) -> None:
+        # Column pruning does not reach into a stream's batch; uncached, every step would read all bodies.
+        batch.persist()
+        try:
+            load(batch, warehouse)
+        finally:
+            batch.unpersist()
+
+    drain(warehouse.spark, responses.writeStream.foreachBatch(load_batch), warehouse.checkpoint(name))

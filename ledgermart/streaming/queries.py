@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.schemas import STORED_QUOTES, STORED_TRANSACTIONS
 from ledgermart.sources.landing import Landing
-from ledgermart.sources.warehouse import Warehouse
+from ledgermart.sources.warehouse import CHAIN_SEEDS, MARKET_SEEDS, Warehouse
 from ledgermart.streaming.confirmations import Confirmations
 from ledgermart.streaming.feed_health import bursts, follow_feed_activity
 from ledgermart.streaming.hourly_volume import follow_hourly_volume
@@ -15,14 +15,14 @@ from ledgermart.streaming.ingest import follow_chain, follow_market
 
 def stream_ingest_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction table once the stream of chain responses is drained."""
-    warehouse = Warehouse.temporary(spark).initialize(data_dir)
+    warehouse = Warehouse.temporary(spark).initialize(data_dir, CHAIN_SEEDS)
     follow_chain(Landing.of_table(data_dir, "chain_responses"), warehouse)
     return warehouse.transactions.read().select(*STORED_TRANSACTIONS)
 
 
 def stream_ingest_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote table once the stream of market responses is drained, with the response behind each row."""
-    warehouse = Warehouse.temporary(spark).initialize(data_dir)
+    warehouse = Warehouse.temporary(spark).initialize(data_dir, MARKET_SEEDS)
     follow_market(Landing.of_table(data_dir, "market_responses"), warehouse)
     return warehouse.quotes.read().select(*STORED_QUOTES, "response_seq")
 

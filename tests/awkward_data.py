@@ -157,7 +157,7 @@ def _raw_blocks(pick):
 
 
 def _raw_transactions(pick):
-    hashes = [None, "", "0" * 64, "a" * 64, " 0X" + "A" * 64, "a" * 64 + "\n", "é", "\U0001f600", "￮"]
+    hashes = [None, "", "0" * 64, "a" * 64, " 0X" + "A" * 64, "a" * 64 + "\n", "é", "\U0001f600", "\uffee"]
     return [
         (
             seq * 100_003 - 5_000_000,
@@ -198,7 +198,7 @@ def _stored_quotes(pick):
 
 
 def _legs(pick):
-    addresses = [None, "", "hub", "hub", "é", "\U0001f600", "￮", *(f"addr{n}" for n in range(60))]
+    addresses = [None, "", "hub", "hub", "é", "\U0001f600", "\uffee", *(f"addr{n}" for n in range(60))]
     return [
         leg
         for number in range(60)

@@ -32,7 +32,7 @@ def test_files_split_across_many_tasks_give_the_same_rows_and_line_numbers(spark
 
 
 def test_each_dump_is_read_by_its_own_header(warehouse, tmp_path):
-    (tmp_path / "a.tsv").write_bytes('﻿hash\tfee\r\n"x\t""y"""\t\r\n\r\nshort\r\n'.encode())
+    (tmp_path / "a.tsv").write_bytes('\ufeffhash\tfee\r\n"x\t""y"""\t\r\n\r\nshort\r\n'.encode())
     (tmp_path / "b.tsv").write_text('fee\tfee\tnote\thash\n1\t 2 \t?\t"open\tbeyond')
     table = warehouse.table("dump_rows")
     assert load_dump_files(f"{tmp_path}/*.tsv", table) == 3

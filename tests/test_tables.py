@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgermart.models.incremental import append_after_mark, update_daily_summary
+from ledgermart.models.incremental import DAILY_SUMMARY, append_after_mark, update_daily_summary
 from ledgermart.operators.merge import insert_absent, replace_keys
 from ledgermart.schemas import RAW_TRANSACTIONS
 from ledgermart.sources.table import Table
@@ -74,17 +74,17 @@ def test_an_empty_table_takes_every_row_and_a_repeated_append_takes_none(spark,
 
 
 def test_a_correction_empties_its_old_day_even_across_a_stop(spark, warehouse, fail_writes):
-    summary, current = warehouse.table("summary"), warehouse.table("current")
+    summary = warehouse.table(DAILY_SUMMARY)
 
     def apply(*versions):
         rows = [raw_tx(seq, name, tx_time=day and datetime(2024, 1, day)) for seq, name, day in versions]
-        update_daily_summary(summary, current, frame(spark, rows, RAW_TRANSACTIONS))
+        update_daily_summary(warehouse, frame(spark, rows, RAW_TRANSACTIONS))
 
     apply((1, "unaffected", 9))
     unaffected_files = set(summary.snapshot().files)
     apply((5, "moves", 1), (6, "stays", 2), (7, "loses-its-time", 2))
     correction = [(8, "moves", 3), (4, "stays", 4), (9, "loses-its-time", None)]
-    fail_writes("summary")
+    fail_writes(DAILY_SUMMARY)
     with pytest.raises(OSError, match="planted"):
         apply(*correction)
     for _ in range(2):
