@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from ledgermart.functions.dates import day_of
 from ledgermart.functions.sketches import distinct_sketch
 from ledgermart.operators.ranking import top_per_group
+from ledgermart.sources.scratch import materialize
 
 ADDRESS_KEY = ["coin_symbol", "address"]
 BUSIEST_COUNT = 20
 
+_COUNTERS = 10_000
+
 
 def balances(legs: DataFrame) -> DataFrame:
     """What each address received and spent in base units, in how many transactions, and when.
@@ -43,11 +46,30 @@ def balances(legs: DataFrame) -> DataFrame:
 
 
 def busiest(legs: DataFrame, count: int = BUSIEST_COUNT) -> DataFrame:
-    """Each coin's addresses with the most legs, beside the coin's total."""
-    counts = legs.where("address IS NOT NULL").groupBy(*ADDRESS_KEY).agg(F.count("*").alias("approx_legs"))
-    totals = counts.groupBy("coin_symbol").agg(F.sum("approx_legs").alias("coin_legs"))
-    top = top_per_group(counts, ["coin_symbol"], [F.desc("approx_legs"), "address"], count, "busy_rank")
-    return top.join(totals, "coin_symbol").select("coin_symbol", "busy_rank", "address", "approx_legs", "coin_legs")
+    """Each coin's addresses with the most legs, counted to within 0.03% of the coin's total.
+
+    Most addresses are used once or twice, so an exact count would shuffle nearly all of them. A
+    frequent-items sketch shuffles a fixed number of counters per task instead. It reports only addresses
+    that stand out from its error, and a coin with too few of those is counted exactly after all.
+    """
+    named = legs.where("address IS NOT NULL")
+    sketched = materialize(
+        named.groupBy("coin_symbol").agg(
+            F.count("*").alias("coin_legs"), F.expr(f"approx_top_k(address, {count}, {_COUNTERS})").alias("frequent")
+        )
+    )
+    enough = F.size("frequent") == count
+    estimated = sketched.where(enough).select(
+        "coin_symbol", "coin_legs", F.inline("frequent").alias("address", "approx_legs")
+    )
+    counted = (
+        named.join(sketched.where(~enough), "coin_symbol")
+        .groupBy(*ADDRESS_KEY, "coin_legs")
+        .agg(F.count("*").alias("approx_legs"))
+    )
+    order = [F.desc("approx_legs"), "address"]
+    top = top_per_group(estimated.unionByName(counted), ["coin_symbol"], order, count, "busy_rank")
+    return top.select("coin_symbol", "busy_rank", "address", "approx_legs", "coin_legs")
 
 
 def daily_address_sketches(legs: DataFrame) -> DataFrame:

@@ -46,9 +46,8 @@ def attribute_blocks(blocks: DataFrame, first_test_day: date, coin_symbols: Sequ
 
 def _describe(blocks: DataFrame, first_test_day: date) -> DataFrame:
     known_miner = F.nullif(miner_name(), F.lit(UNKNOWN))
-    block_set = (
-        F.when(known_miner.isNull(), "unlabelled").when(day_of("block_time") < first_test_day, "train").otherwise("test")
-    )
+    is_early = day_of("block_time") < first_test_day
+    block_set = F.when(known_miner.isNull(), "unlabelled").when(is_early, "train").otherwise("test")
     return blocks.where("block_time IS NOT NULL").select(
         *BLOCK_KEY,
         block_set.alias("block_set"),

@@ -74,5 +74,6 @@ def backtest(
     return (
         counts.where(F.col("day") >= first_forecast_day)
         .join(model, ["coin_symbol", "weekday"], "left")
-        .selectExpr("coin_symbol", "day AS forecast_date", "tx_count AS actual_count", "baseline_count", "forecast_count")
+        .withColumnsRenamed({"day": "forecast_date", "tx_count": "actual_count"})
+        .select("coin_symbol", "forecast_date", "actual_count", "baseline_count", "forecast_count")
     )

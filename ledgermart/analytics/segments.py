@@ -27,9 +27,12 @@ def segment_transactions(transactions: DataFrame, segments: int = SEGMENT_COUNT,
     """
     usable = transactions.where(" AND ".join(f"{name} >= 0" for name in FEATURES))
     logarithms = materialize(usable.select(*TRANSACTION_KEY, *(F.log1p(name).alias(name) for name in FEATURES)))
-    points, row_count = _standardized(logarithms)
-    if row_count == 0:
-        return points.select(*TRANSACTION_KEY, F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
+    moments = (F.struct(F.round(F.avg(name), _DIGITS), F.round(F.stddev_pop(name), _DIGITS)) for name in FEATURES)
+    row_count, *summaries = logarithms.agg(F.count("*"), *moments).first()
+    varying = {name: (F.col(name) - mean) / spread for name, (mean, spread) in zip(FEATURES, summaries) if spread}
+    if not varying:
+        return logarithms.select(*TRANSACTION_KEY, F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
+    points = logarithms.withColumns({name: varying.get(name, F.lit(0.0)) for name in FEATURES})
 
     vector = array_to_vector(F.array(*FEATURES))
     # Seeding samples rows by their place in a task. A fixed order makes it the same on every run and cluster.
@@ -40,25 +43,14 @@ def segment_transactions(transactions: DataFrame, segments: int = SEGMENT_COUNT,
         .sortWithinPartitions(*FEATURES)
         .select(vector.alias("features"), "copies")
     )
-    model = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=100, tol=1e-3, weightCol="copies").fit(distinct_points)
-    assigned = model.transform(points.withColumn("features", vector)).withColumnRenamed("prediction", "segment")
+    k_means = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=100, tol=1e-3, weightCol="copies")
+    model = k_means.setPredictionCol("segment").fit(distinct_points)
+    assigned = model.transform(points.withColumn("features", vector))
 
-    centres = assigned.groupBy("segment").agg(*(F.round(F.avg(name), _DIGITS).alias(f"centre_{name}") for name in FEATURES))
+    means = (F.round(F.avg(name), _DIGITS).alias(f"centre_{name}") for name in FEATURES)
+    centres = assigned.groupBy("segment").agg(*means)
     squared = sum((F.col(name) - F.col(f"centre_{name}")) ** 2 for name in FEATURES)
     # The broadcast side has one row per segment.
     return assigned.join(F.broadcast(centres), "segment").select(
         *TRANSACTION_KEY, "segment", F.sqrt(squared).alias("distance")
     )
-
-
-def _standardized(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The rows with each feature at mean 0 and population variance 1, or 0 if constant; and their number."""
-    summary = rows.agg(
-        F.count("*").alias("rows"),
-        *(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)).alias(name) for name in FEATURES),
-    ).first()
-    scaled = {}
-    for name in FEATURES:
-        mean, spread, varies = summary[name]
-        scaled[name] = (F.col(name) - float(f"{mean:.{_DIGITS}g}")) / float(f"{spread:.{_DIGITS}g}") if varies else F.lit(0.0)
-    return rows.withColumns(scaled), summary["rows"]

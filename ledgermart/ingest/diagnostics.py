@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import parse_timestamp
-from ledgermart.functions.json_values import is_filled, string_value
+from ledgermart.functions.json_values import is_filled, literal_of, objects_at, string_value
 from ledgermart.ingest import normalize
 from ledgermart.ingest.normalize import BLOCK_NUMBERS, TRANSACTION_NUMBERS, NumberField
 from ledgermart.ingest.validate import TEXT_LIMITS
 from ledgermart.operators.rows import union_labelled
 from ledgermart.schemas import BLOCK_FEED, STORED_BLOCKS, TRANSACTION_FEED, TRANSACTION_VALUES, Columns
-from ledgermart.sources.responses import ARRIVAL_ORDER
+from ledgermart.sources.responses import ARRIVAL_ORDER, open_responses
 
 # The text columns with a length limit, and the provider's field behind each.
 _TEXT_FIELDS = {"hash": "hash", "guessed_miner": "guessed_miner", "transaction_hash": "hash"}
@@ -40,6 +40,19 @@ def type_bound_problems(responses: DataFrame) -> DataFrame:
     return blocks.unionByName(transactions)
 
 
+def dropped_elements(responses: DataFrame) -> DataFrame:
+    """The elements of ``data`` arrays that the loader passes over: ``not_an_object`` or ``no_block``."""
+    data = objects_at(F.col("document"), "data", ["block_id"])
+    unconfirmed = (F.col("feed") == TRANSACTION_FEED) & ~is_filled(literal_of(F.col("record"), "block_id"))
+    reason = F.when(F.isnull("record"), "not_an_object").when(unconfirmed, "no_block")
+    return (
+        open_responses(responses)
+        .select("response_seq", "feed", F.posexplode(data).alias("record_pos", "record"))
+        .select(*ARRIVAL_ORDER, "feed", reason.alias("reason"))
+        .where("reason IS NOT NULL")
+    )
+
+
 def _field_states(records: DataFrame, numbers: Mapping[str, NumberField]) -> DataFrame:
     fields = {number.field: number for number in numbers.values()}
     tallies = F.array(*map(_tally, fields.values())).alias("tallies")

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgermart.operators.merge import insert_absent, unseen_arrivals
 from ledgermart.operators.rows import no_rows, union_all
-from ledgermart.schemas import CHAIN_RESPONSES, FEEDS
+from ledgermart.schemas import CHAIN_RESPONSES, FEEDS, Columns
 from ledgermart.sources.responses import REQUEST, call_failed, request_day
+from ledgermart.sources.table import Table
 from ledgermart.sources.warehouse import Warehouse
 
-LOG_COLUMNS = {name: CHAIN_RESPONSES[name] for name in (*REQUEST, "status")} | {
+_LOG_COLUMNS = {name: CHAIN_RESPONSES[name] for name in (*REQUEST, "status")} | {
     "row_count": "bigint",
     "verdict": "string",
     "reason": "string",
@@ -32,11 +33,11 @@ class LoadLog:
 
     def read(self) -> DataFrame:
         """The verdict on every finished response."""
-        return self.entries.read() if self.entries.exists() else no_rows(self.entries.spark, LOG_COLUMNS)
+        return _read_or_empty(self.entries, _LOG_COLUMNS)
 
     def quarantined(self) -> DataFrame:
-        """The responses that were set aside."""
-        return self.quarantine.read()
+        """The responses that were set aside, as they landed, each with its ``reason``."""
+        return _read_or_empty(self.quarantine, CHAIN_RESPONSES | {"reason": "string"})
 
     def pending(self, responses: DataFrame) -> DataFrame:
         """This feed's responses that are not finished yet."""
@@ -50,7 +51,7 @@ class LoadLog:
 
     def finish(self, verdicts: DataFrame) -> None:
         """Enter responses whose rows have been written."""
-        self.entries.append(verdicts.select(*LOG_COLUMNS))
+        self.entries.append(verdicts.select(*_LOG_COLUMNS))
 
 
 def read_load_log(warehouse: Warehouse) -> DataFrame:
@@ -58,11 +59,40 @@ def read_load_log(warehouse: Warehouse) -> DataFrame:
     return union_all(LoadLog(warehouse, feed).read() for feed in FEEDS)
 
 
+def read_quarantine(warehouse: Warehouse) -> DataFrame:
+    """The responses of all feeds that were set aside."""
+    return union_all(LoadLog(warehouse, feed).quarantined() for feed in FEEDS)
+
+
 def summarize_loads(verdicts: DataFrame) -> DataFrame:
     """Responses and rows loaded per feed, coin and request day. A reloaded record counts again."""
-    return verdicts.groupBy("feed", F.lower("coin").alias("coin"), request_day().alias("request_day")).agg(
+    return _by_request(verdicts).agg(
         F.count("*").alias("responses"),
         F.count_if(call_failed()).alias("failed_calls"),
         F.count_if(F.col("verdict") == "rejected").alias("rejected"),
         F.sum(F.when(F.col("verdict") == "loaded", F.col("row_count")).otherwise(0)).alias("rows_loaded"),
     )
+
+
+def requests_to_repeat(verdicts: DataFrame) -> DataFrame:
+    """The feeds, coins and days for which no response has loaded since the last failed or rejected one.
+
+    The loader cannot call a provider again, so this is the work list for whatever does the fetching.
+    """
+    problem = F.when(call_failed(), "http_error").otherwise(F.col("reason"))
+    problem_seq = F.when(problem.isNotNull(), F.col("response_seq"))
+    requests = _by_request(verdicts).agg(
+        F.count(problem).alias("problems"),
+        F.max(problem_seq).alias("last_problem_seq"),
+        F.max_by(problem, problem_seq).alias("last_problem"),
+        F.max(F.when(F.col("verdict") == "loaded", F.col("response_seq"))).alias("last_loaded_seq"),
+    )
+    return requests.where("problems > 0 AND (last_loaded_seq IS NULL OR last_loaded_seq < last_problem_seq)")
+
+
+def _by_request(verdicts: DataFrame) -> GroupedData:
+    return verdicts.groupBy("feed", F.lower("coin").alias("coin"), request_day().alias("request_day"))
+
+
+def _read_or_empty(table: Table, columns: Columns) -> DataFrame:
+    return table.read() if table.exists() else no_rows(table.spark, columns)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgermart import schemas
 from ledgermart.ingest import diagnostics, loader, normalize, validate
 from ledgermart.ingest.dump_import import import_dumps
-from ledgermart.ingest.load_log import summarize_loads
+from ledgermart.ingest.load_log import requests_to_repeat, summarize_loads
 from ledgermart.ingest.page_limit import PAGE_LIMIT, first_records
 from ledgermart.sources.dataset import read_table, read_tables
 from ledgermart.sources.dumps import first_dump_rows, parse_dump_lines
@@ -50,9 +50,17 @@ def load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses, failures and loaded rows per feed, coin and request day."""
-    chain = validate.dry_run(*read_tables(spark, data_dir, "chain_responses", "stored_blocks", "coins"))
-    quotes = normalize.normalize_market(*read_tables(spark, data_dir, "market_responses", "coins"))
-    return summarize_loads(chain.unionByName(validate.judge_market(quotes)))
+    return summarize_loads(_dry_run_of_all_feeds(spark, data_dir))
+
+
+def refetch_work_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests to make again, because nothing has loaded since their last failure or rejection."""
+    return requests_to_repeat(_dry_run_of_all_feeds(spark, data_dir))
+
+
+def dropped_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed elements that give no row, because they are not objects or name no block."""
+    return diagnostics.dropped_elements(read_table(spark, data_dir, "chain_responses"))
 
 
 def coercion_junk_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +118,9 @@ def import_dump_history(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark).initialize(data_dir, ["stored_blocks", "stored_transactions"])
     import_dumps(parse_dump_lines(read_table(spark, data_dir, "dump_lines")), warehouse)
     return warehouse.transactions.read().select(*schemas.STORED_TRANSACTIONS)
+
+
+def _dry_run_of_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    chain = validate.dry_run(*read_tables(spark, data_dir, "chain_responses", "stored_blocks", "coins"))
+    quotes = normalize.normalize_market(*read_tables(spark, data_dir, "market_responses", "coins"))
+    return chain.unionByName(validate.judge_market(quotes))

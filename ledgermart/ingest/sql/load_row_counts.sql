@@ -1,16 +1,7 @@
--- needs: load_all_or_nothing, normalize_market
-WITH responses AS (
-    SELECT DISTINCT response_seq, feed, coin, status, verdict, row_count,
-           CASE WHEN regexp_full_match(request_date, '\d{4}-\d\d-\d\d')
-                THEN try_cast(request_date AS DATE) END AS request_day
-    FROM chain_responses JOIN load_all_or_nothing USING (response_seq, feed)
-    UNION ALL
-    SELECT DISTINCT response_seq, 'market', coin, status, if(outcome = 'ok', 'loaded', 'empty'), 1, price_date
-    FROM market_responses JOIN normalize_market USING (response_seq)
-)
+-- needs: response_verdicts
 SELECT feed, lower(coin) AS coin, request_day, count(*) AS responses,
        count(*) FILTER (status IS NULL OR status >= 400) AS failed_calls,
        count(*) FILTER (verdict = 'rejected') AS rejected,
        sum(if(verdict = 'loaded', row_count, 0))::BIGINT AS rows_loaded
-FROM responses
+FROM response_verdicts
 GROUP BY ALL

@@ -24,9 +24,17 @@ from ledgermart.sources.warehouse import Warehouse
 
 def conform_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose the loader's stored tables as the models' sources, and return the transaction source."""
-    names = ("stored_blocks", "stored_transactions", "stored_quotes", "coins")
-    staging.expose_stored_sources(*(spark.read.parquet(table_path(data_dir, name)) for name in names))
-    return spark.table("src_transactions")
+    return _stored_source(spark, data_dir, "src_transactions")
+
+
+def conform_block_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loader's block table as the models' block source."""
+    return _stored_source(spark, data_dir, "src_blocks")
+
+
+def conform_quote_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loader's quote table as the models' quote source, keyed by the provider's coin id."""
+    return _stored_source(spark, data_dir, "src_quotes")
 
 
 def stg_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +144,13 @@ def quote_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.quote_history(read_table(spark, data_dir, "raw_quotes"))
 
 
+def _stored_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    # No schema is declared here, since it would turn a missing column into nulls instead of an error.
+    stored = ("stored_blocks", "stored_transactions", "stored_quotes", "coins")
+    staging.expose_stored_sources(*(spark.read.parquet(table_path(data_dir, table)) for table in stored))
+    return spark.table(name)
+
+
 def _staging_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     source, _ = staging.STAGING_VIEWS[name]
     staging.expose_dataset_sources(spark, data_dir, [source])

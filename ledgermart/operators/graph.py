@@ -48,7 +48,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether no node has two roots, and no root has a root."""
-    ends = union_all([links.selectExpr("node", "1 AS roots", "0 AS is_root"), links.selectExpr("root AS node", "0 AS roots", "1 AS is_root")])
+    upper_ends = links.selectExpr("node", "1 AS roots", "0 AS is_root")
+    ends = upper_ends.unionByName(links.selectExpr("root AS node", "0 AS roots", "1 AS is_root"))
     return ends.groupBy("node").agg((F.sum("roots") + F.max("is_root")).alias("roles")).where("roles > 1").isEmpty()
 
 

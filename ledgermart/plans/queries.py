@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.defaults import FIRST_ACTIVE_DAY, LAST_BACKFILL_DAY, RUN_DATE
 from ledgermart.functions.coins import CHAIN_NAMES
+from ledgermart.ingest.load_log import read_quarantine
 from ledgermart.models.staging import expose_dataset_sources, expose_staging_views
 from ledgermart.plans.backfill import run_backfill
 from ledgermart.plans.daily import run_daily
@@ -29,6 +30,13 @@ def daily_ingest_run(
     return run_daily(_feeds(spark, data_dir), warehouse, run_date, coin_names, Retry(delay=timedelta(0)))
 
 
+def quarantined_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading both feeds leaves in quarantine: each refused response with its body and the reason."""
+    warehouse = Warehouse.temporary(spark).initialize(data_dir)
+    _feeds(spark, data_dir).load(warehouse)
+    return read_quarantine(warehouse)
+
+
 def backfill_date_range(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_ACTIVE_DAY, last_day: date = LAST_BACKFILL_DAY
 ) -> DataFrame:

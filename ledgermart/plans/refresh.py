@@ -92,7 +92,8 @@ def _fails(model: DataFrame) -> Column:
 
 def _failing_rows(models: dict[str, DataFrame]) -> DataFrame:
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row_json")
-    return union_labelled("model_name", {name: rows.where(_fails(rows)).select(as_json) for name, rows in models.items()})
+    failing = {name: rows.where(_fails(rows)).select(as_json) for name, rows in models.items()}
+    return union_labelled("model_name", failing)
 
 
 def _test_report(models: dict[str, DataFrame]) -> DataFrame:

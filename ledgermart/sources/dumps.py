@@ -16,6 +16,7 @@ from ledgermart.operators.joins import lookup
 from ledgermart.operators.rows import no_rows
 from ledgermart.schemas import DUMP_LINES
 from ledgermart.sources import files
+from ledgermart.sources.scratch import Materializer, materialize
 from ledgermart.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -92,15 +93,15 @@ def with_file_splits(text: DataFrame) -> DataFrame:
     )
 
 
-def parse_dump_text(text: DataFrame) -> DataFrame:
+def parse_dump_text(text: DataFrame, save: Materializer = materialize) -> DataFrame:
     """Like ``parse_dump_lines``, for lines straight from ``with_file_splits``.
 
-    A first scan reduces each split to its line count and first line, which gives every file's header
-    and the line number at which each split starts. A task reads its splits in the same order on every
-    attempt, so a line has the same ``scan_id`` in the second scan.
+    Tasks number their own lines. Reducing each split to its line count and first line then gives every
+    file's header, and the line number at which each split starts. The numbered lines are saved first,
+    because a second scan could split the files differently if executors came or went in between.
     """
     split = ["file_path", "split_start"]
-    lines = text.withColumn("scan_id", F.monotonically_increasing_id())
+    lines = save(text.withColumn("scan_id", F.monotonically_increasing_id()))
     so_far = Window.partitionBy("file_path").orderBy("split_start")
     splits = (
         lines.groupBy(*split)

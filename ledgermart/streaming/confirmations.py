@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import as_instant
 from ledgermart.operators.rows import union_all
-from ledgermart.schemas import RAW_BLOCKS, RAW_TRANSACTIONS, ddl
+from ledgermart.schemas import BLOCK_KEY, RAW_BLOCKS, RAW_TRANSACTIONS, ddl
 from ledgermart.sources.landing import Landing
 from ledgermart.sources.warehouse import Warehouse
 from ledgermart.streaming.runs import drain
@@ -90,7 +90,7 @@ class Confirmations:
 
     def _deliveries(self, source: DataFrame, hash_column: str) -> DataFrame:
         return (
-            source.select("ingest_seq", "coin_symbol", "block_id", hash_column, as_instant("loaded_at").alias("arrived"))
+            source.select("ingest_seq", *BLOCK_KEY, hash_column, as_instant("loaded_at").alias("arrived"))
             .withWatermark("arrived", self.allowed_disorder)
             .dropDuplicates(["ingest_seq", "arrived"])
         )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgermart.models.typed_dumps import TypedDumps
 from ledgermart.sources.dumps import parse_dump_text, with_file_splits
 from ledgermart.sources.landing import Landing
+from ledgermart.sources.scratch import scratch_space
 from ledgermart.sources.warehouse import Warehouse
 from ledgermart.streaming.runs import drain
 
@@ -21,7 +22,8 @@ def follow_dumps(folder: str, warehouse: Warehouse, files_per_batch: int | None
 
     def append(batch: DataFrame, batch_id: int) -> None:
         if staged.table.snapshot().marks.get("batch_id") != batch_id:
-            staged.add(parse_dump_text(batch), marks={"batch_id": batch_id})
+            with scratch_space(warehouse.spark) as save:
+                staged.add(parse_dump_text(batch, save), marks={"batch_id": batch_id})
 
     lines = with_file_splits(Landing(folder, "text", files_per_batch).stream(warehouse.spark, {"value": "string"}))
     drain(warehouse.spark, lines.writeStream.foreachBatch(append), warehouse.checkpoint("dumps"))

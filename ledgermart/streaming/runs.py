@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgermart.session import scoped_settings
+from ledgermart.session import is_local, scoped_settings
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # State lives on disk rather than on the heap, and each batch saves only its changes.
 _STATE_SETTINGS = {
@@ -19,15 +19,16 @@ _STATE_SETTINGS = {
 }
 
 
-def drain(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, settings: Mapping[str, str] | None = None
-) -> None:
+def drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has landed since the checkpoint, then stop.
 
     A stream with state keeps the number of partitions that ``spark.sql.shuffle.partitions`` had on its
-    first run.
+    first run. Each opens stores of its own, so a local session uses no more of them than it has cores.
     """
-    with scoped_settings(spark, {**_STATE_SETTINGS, **(settings or {})}):
+    partitions = int(spark.conf.get(_PARTITIONS))
+    if is_local(spark):
+        partitions = min(partitions, spark.sparkContext.defaultParallelism)
+    with scoped_settings(spark, {**_STATE_SETTINGS, _PARTITIONS: str(partitions)}):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -3,7 +3,8 @@ WITH responses AS (
     UNION ALL
     SELECT DISTINCT response_seq, 'market', lower(coin), status, loaded_at FROM market_responses
 ), paused AS (
-    SELECT *, loaded_at > lag(loaded_at) OVER (PARTITION BY feed, coin ORDER BY loaded_at) + INTERVAL 10 MINUTE AS starts
+    SELECT *,
+           loaded_at > lag(loaded_at) OVER (PARTITION BY feed, coin ORDER BY loaded_at) + INTERVAL 10 MINUTE AS starts
     FROM responses
 ), numbered AS (
     SELECT *, count(*) FILTER (starts) OVER (PARTITION BY feed, coin ORDER BY loaded_at) AS burst FROM paused

@@ -1,5 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
+import contextlib
+import io
 import math
 import os
 from pathlib import Path
@@ -62,6 +64,13 @@ def rows_of(result, *columns):
     return _sorted((result.select(*columns) if columns else result).collect())
 
 
+def plan_of(result):
+    """The physical plan as text; the final one if the DataFrame has been collected."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
 def run_sql(data_dir, sql):
     """Run SQL on DuckDB over a dataset; gives the columns with their Spark types, and the rows."""
     with duckdb.connect() as connection:

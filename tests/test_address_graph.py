@@ -50,7 +50,9 @@ def searched_hops(legs):
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "awkward"])
-@pytest.mark.parametrize(("query", "search"), [(address_clusters, flooded_clusters), (trace_mined_funds, searched_hops)])
+@pytest.mark.parametrize(
+    ("query", "search"), [(address_clusters, flooded_clusters), (trace_mined_funds, searched_hops)]
+)
 def test_against_a_plain_search(spark, datasets, dataset, query, search):
     data_dir = datasets(dataset)
     assert_same_rows(query(spark, data_dir).collect(), search(table_rows(data_dir, "raw_legs")))

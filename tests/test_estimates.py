@@ -3,15 +3,19 @@
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 
 from ledgermart.analytics import queries
+from ledgermart.analytics.fees import monthly_fee_quantiles
 from ledgermart.analytics.sampling import stratified_sample
 from ledgermart.quality.monitoring import profile
 from ledgermart.quality.queries import profile_transactions
+from ledgermart.schemas import RAW_TRANSACTIONS
 from ledgermart.sources.dataset import read_table
-from tests.support import rows_of, table_rows
+from tests.builders import payment, raw_tx
+from tests.support import frame, rows_of, table_rows, write_dataset
 
 
 @pytest.fixture(params=["sf0.1", "awkward"])
@@ -30,7 +34,14 @@ def test_fee_quantiles_are_fees_near_their_rank(spark, data_dir):
         ordered = sorted(fees[coin, month])
         assert estimates == sorted(estimates)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-            assert estimate in ordered[max(0, math.floor((share - 0.002) * count) - 1) : math.ceil((share + 0.002) * count)]
+            first, last = math.floor((share - 0.002) * count), math.ceil((share + 0.002) * count)
+            assert estimate in ordered[max(0, first - 1) : last]
+
+
+def test_an_absurd_fee_keeps_its_cents(spark):
+    fees = [Decimal("0.10"), Decimal("123456789012345678.91"), Decimal("999999999999999999.99")]
+    transactions = frame(spark, [raw_tx(0, "", fee_usd=fee) for fee in fees], RAW_TRANSACTIONS)
+    assert rows_of(monthly_fee_quantiles(transactions), "p50_fee_usd", "p99_fee_usd") == [(fees[1], fees[2])]
 
 
 def test_the_profile_counts_nulls_exactly_and_distinct_values_closely(spark, data_dir):
@@ -59,13 +70,25 @@ def test_active_addresses_are_counted_once_per_period(spark, data_dir):
 
 
 def test_no_much_busier_address_is_left_out(spark, data_dir):
+    assert_busiest_are_found(spark, data_dir)
+
+
+def test_busy_addresses_are_found_among_more_addresses_than_the_sketch_has_counters(spark, tmp_path):
+    rare = [f"rare{number}" for number in range(40_000)]
+    busy = [f"busy{number}" for number in range(30) for _ in range(10 + 20 * number)]
+    legs = payment("many-busy", busy[::2], rare + busy[1::2]) + payment("one-busy", ["hub"] * 900, rare, "ETH")
+    assert_busiest_are_found(spark, write_dataset(tmp_path, raw_legs=legs))
+
+
+def assert_busiest_are_found(spark, data_dir):
     counts = defaultdict(Counter)
     for leg in table_rows(data_dir, "raw_legs"):
         if leg["address"] is not None:
             counts[leg["coin_symbol"]][leg["address"]] += 1
     result = queries.approx_busiest_addresses(spark, data_dir).collect()
+    result.sort(key=lambda row: (-row.approx_legs, row.address))
     for coin, legs in counts.items():
-        top = sorted((row for row in result if row.coin_symbol == coin), key=lambda row: (-row.approx_legs, row.address))
+        top = [row for row in result if row.coin_symbol == coin]
         error = legs.total() // 1000
         assert [row.busy_rank for row in top] == list(range(1, min(20, len(legs)) + 1))
         assert all(row.coin_legs == legs.total() and abs(row.approx_legs - legs[row.address]) <= error for row in top)

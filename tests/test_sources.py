@@ -78,7 +78,8 @@ def test_stored_tables_are_exposed_as_sources_unless_a_column_is_missing(spark,
     blocks, transactions, quotes, coins = read_tables(spark, datasets("awkward"), *names)
     staging.expose_stored_sources(blocks, transactions, quotes, coins.where("coin_symbol IN ('BTC', 'ZZ')"))
     staging.expose_staging_views(spark)
-    assert rows_of(spark.table("stg_blocks"), "block_hash", "block_timestamp_utc") == rows_of(blocks, "hash", "time_utc")
+    staged = spark.table("stg_blocks")
+    assert rows_of(staged, "block_hash", "block_timestamp_utc") == rows_of(blocks, "hash", "time_utc")
     ids = rows_of(spark.table("stg_prices_volumes"), "coin_id")
     assert len(ids) == quotes.count() and set(ids) == {(None,), ("bitcoin",), ("żółw",)}
     with pytest.raises(ValueError, match="the block table lacks the expected columns: difficulty"):

@@ -39,7 +39,8 @@ def test_the_fee_model_is_the_least_squares_fit(spark, datasets, dataset):
         )
         train, test = rows[rows[:, 0] == 1], rows[rows[:, 0] == 0]
         coefficients, _, rank, _ = np.linalg.lstsq(train[:, 2:], train[:, 1])
-        errors = [np.sqrt(np.mean((test[:, 1] - guess) ** 2)) for guess in (test[:, 2:] @ coefficients, train[:, 1].mean())]
+        guesses = (test[:, 2:] @ coefficients, train[:, 1].mean())
+        errors = [np.sqrt(np.mean((test[:, 1] - guess) ** 2)) for guess in guesses]
         expected = [*coefficients, *errors] if rank == 3 else [None] * 5
         assert figures == pytest.approx([len(train), len(test), *expected], rel=1e-8)
 
@@ -125,8 +126,9 @@ def test_miner_attribution_beats_guessing_the_biggest_miner(spark, datasets, dat
     assert all(row.predicted_miner in (trained[row.coin_symbol] or [None]) for row in result)
     biggest = {coin: max(sorted(miners), key=miners.get, default=None) for coin, miners in trained.items()}
     held_out = [row for row in result if row.block_set == "test"]
-    gain = sum((row.predicted_miner == row.known_miner) - (biggest[row.coin_symbol] == row.known_miner) for row in held_out)
-    assert gain >= margin * len(held_out)
+    hits = sum(row.known_miner == row.predicted_miner for row in held_out)
+    baseline_hits = sum(row.known_miner == biggest[row.coin_symbol] for row in held_out)
+    assert hits - baseline_hits >= margin * len(held_out)
 
 
 def test_held_out_labels_do_not_affect_predictions(spark, datasets):

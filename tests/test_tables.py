@@ -4,7 +4,6 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgermart.models.incremental import DAILY_SUMMARY, append_after_mark, update_daily_summary
 from ledgermart.operators.merge import insert_absent, replace_keys
@@ -27,7 +26,7 @@ def table(spark, tmp_path):
 
 
 def test_a_failed_write_leaves_the_earlier_table(spark, table):
-    broken = spark.range(8).select(F.col("id").cast("int").alias("key"), F.raise_error("planted").cast("string").alias("value"))
+    broken = spark.range(8).selectExpr("int(id) AS key", "if(id < 7, 'new', raise_error('planted')) AS value")
     for write in (table.replace, table.append, lambda rows: replace_keys(table, rows, ["key"])):
         with pytest.raises(Exception, match="planted"):
             write(broken)
