@@ -12,8 +12,6 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unit sizes: base units in one coin, and bytes in one KiB.
-BASE_UNITS_PER_COIN = 100_000_000
 BYTES_PER_KIB = 1024
 
 _WHOLE = r"^[+-]?\d++\z"
@@ -43,9 +41,10 @@ def to_decimal(number: Column, decimal_type: str) -> Column:
     return number.try_cast(decimal_type)
 
 
-def to_coins(base_units: Column, decimal_type: str) -> Column:
-    """An amount in base units as coins. It multiplies, because decimal division would drop places."""
-    return (base_units.try_cast("decimal(28,0)") * (Decimal(1) / BASE_UNITS_PER_COIN)).try_cast(decimal_type)
+def to_coins(base_units: Column, decimals: Column, decimal_type: str) -> Column:
+    """An amount in base units as coins. It moves the point, because decimal division would drop places."""
+    whole_units = base_units.try_cast("decimal(38,0)").cast("string")
+    return F.concat(whole_units, F.lit("e-"), decimals.cast("string")).try_cast(decimal_type)
 
 
 def to_kib(size_bytes: Column, decimal_type: str) -> Column:

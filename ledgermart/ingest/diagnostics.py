@@ -11,8 +11,8 @@ from ledgermart.functions.dates import parse_timestamp
 from ledgermart.functions.json_values import is_filled, literal_of, objects_at, string_value
 from ledgermart.ingest import normalize
 from ledgermart.ingest.normalize import BLOCK_NUMBERS, TRANSACTION_NUMBERS, NumberField
-from ledgermart.ingest.validate import TEXT_LIMITS
 from ledgermart.operators.rows import union_labelled
+from ledgermart.rules import DEFAULT_RULES, LoadRules
 from ledgermart.schemas import BLOCK_FEED, STORED_BLOCKS, TRANSACTION_FEED, TRANSACTION_VALUES, Columns
 from ledgermart.sources.responses import ARRIVAL_ORDER, open_responses
 
@@ -33,11 +33,12 @@ def junk_report(responses: DataFrame) -> DataFrame:
     return union_labelled("feed", feeds)
 
 
-def type_bound_problems(responses: DataFrame) -> DataFrame:
+def type_bound_problems(responses: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """One row per landed value that does not fit its column: ``too_long``, ``overflow`` or ``bad_time``."""
-    blocks = _problems(normalize.block_records(responses), STORED_BLOCKS, BLOCK_NUMBERS)
-    transactions = _problems(normalize.confirmed_records(responses), TRANSACTION_VALUES, TRANSACTION_NUMBERS)
-    return blocks.unionByName(transactions)
+    blocks, transactions = normalize.block_records(responses, rules), normalize.confirmed_records(responses, rules)
+    return _problems(blocks, STORED_BLOCKS, BLOCK_NUMBERS, rules).unionByName(
+        _problems(transactions, TRANSACTION_VALUES, TRANSACTION_NUMBERS, rules)
+    )
 
 
 def dropped_elements(responses: DataFrame) -> DataFrame:
@@ -72,12 +73,12 @@ def _tally(number: NumberField) -> Column:
     )
 
 
-def _problems(records: DataFrame, shape: Columns, numbers: Mapping[str, NumberField]) -> DataFrame:
+def _problems(records: DataFrame, shape: Columns, numbers: Mapping[str, NumberField], rules: LoadRules) -> DataFrame:
     time = F.col("time")
     problems = {"time_utc": F.when(is_filled(time) & parse_timestamp(string_value(time)).isNull(), "bad_time")}
     for name, field in _TEXT_FIELDS.items():
         if name in shape:
-            problems[name] = F.when(F.length(string_value(F.col(field))) > TEXT_LIMITS[name], "too_long")
+            problems[name] = F.when(rules.too_long(name, string_value(F.col(field))), "too_long")
     for name, number in numbers.items():
         fitted = number.convert(F.coalesce(number.text, F.lit("0")), shape[name])
         problems[name] = F.when(fitted.isNull(), "overflow")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.ingest.normalize import normalize_dump_rows
 from ledgermart.ingest.upsert import upsert
-from ledgermart.ingest.validate import column_rules
+from ledgermart.ingest.validate import column_faults
 from ledgermart.operators.joins import lookup
 from ledgermart.operators.merge import insert_absent
 from ledgermart.schemas import STORED_TRANSACTION_KEY, TRANSACTION_VALUES
@@ -27,9 +27,9 @@ def import_dumps(dump_rows: DataFrame, warehouse: Warehouse) -> None:
     blocks = warehouse.blocks.read().select(
         "coin_symbol", F.col("block_id").alias("block_height"), F.lit(True).alias("block_known")
     )
-    rules = column_rules(TRANSACTION_VALUES) | {"missing_block": F.col("block_known").isNull()}
-    reason = F.coalesce(*(F.when(broken, name) for name, broken in rules.items()))
-    checked = lookup(normalize_dump_rows(dump_rows), blocks, ["coin_symbol", "block_height"])
+    faults = column_faults(TRANSACTION_VALUES, warehouse.rules) | {"missing_block": F.col("block_known").isNull()}
+    reason = F.coalesce(*(F.when(found, name) for name, found in faults.items()))
+    checked = lookup(normalize_dump_rows(dump_rows, warehouse.rules), blocks, ["coin_symbol", "block_height"])
     with scratch_space(warehouse.spark) as materialize:
         rows = materialize(checked.withColumn("reason", reason).drop("block_known"))
         insert_absent(warehouse.table(IMPORT_QUARANTINE), rows.where("reason IS NOT NULL"), DUMP_ORDER)

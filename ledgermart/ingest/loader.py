@@ -41,18 +41,19 @@ def load_chain(responses: DataFrame, warehouse: Warehouse, insert_only: bool = F
     The last record of a key wins. With ``insert_only`` the first one does, and stored rows never change.
     """
     log = LoadLog(warehouse, schemas.TRANSACTION_FEED)
+    to_rows = partial(normalize.normalize_transactions, rules=warehouse.rules)
     with scratch_space(warehouse.spark) as materialize:
         _, batch = run_concurrently(
             warehouse.spark,
             [
                 partial(load_blocks, responses, warehouse, insert_only),
-                partial(_Batch.parse, log, responses, normalize.normalize_transactions, materialize),
+                partial(_Batch.parse, log, responses, to_rows, materialize),
             ],
         )
         if batch is None:
             return
         blocks, coins = warehouse.blocks.read(), warehouse.coins.read()
-        verdicts = materialize(validate.judge_transactions(batch.responses, batch.rows, blocks, coins))
+        verdicts = materialize(validate.judge_transactions(batch.responses, batch.rows, blocks, coins, warehouse.rules))
         accepted = validate.accepted_rows(batch.rows, verdicts)
         write = insert_new if insert_only else upsert
         batch.commit(
@@ -64,14 +65,15 @@ def load_chain(responses: DataFrame, warehouse: Warehouse, insert_only: bool = F
 def load_blocks(responses: DataFrame, warehouse: Warehouse, insert_only: bool = False) -> None:
     """Load only the block responses among the chain responses."""
     log = LoadLog(warehouse, schemas.BLOCK_FEED)
+    to_rows = partial(normalize.normalize_blocks, rules=warehouse.rules)
     with scratch_space(warehouse.spark) as materialize:
-        batch = _Batch.parse(log, responses, normalize.normalize_blocks, materialize)
+        batch = _Batch.parse(log, responses, to_rows, materialize)
         if batch is None:
             return
         known_owners = warehouse.hash_owners.read()
         new_owners = validate.new_hash_owners(batch.rows, known_owners)
         owners, coins = known_owners.unionByName(new_owners), warehouse.coins.read()
-        verdicts = materialize(validate.judge_blocks(batch.responses, batch.rows, owners, coins))
+        verdicts = materialize(validate.judge_blocks(batch.responses, batch.rows, owners, coins, warehouse.rules))
         accepted = validate.accepted_rows(batch.rows, verdicts)
         write = insert_new if insert_only else upsert
         batch.commit(
@@ -84,9 +86,9 @@ def load_blocks(responses: DataFrame, warehouse: Warehouse, insert_only: bool =
 def load_market(responses: DataFrame, warehouse: Warehouse) -> None:
     """Load market responses. Per coin and day the greatest ``response_seq`` wins, whenever it lands."""
     log = LoadLog(warehouse, schemas.MARKET_FEED)
-    to_quotes = partial(normalize.normalize_market, coins=warehouse.coins.read())
+    to_rows = partial(normalize.normalize_market, coins=warehouse.coins.read())
     with scratch_space(warehouse.spark) as materialize:
-        batch = _Batch.parse(log, as_market_feed(responses), to_quotes, materialize)
+        batch = _Batch.parse(log, as_market_feed(responses), to_rows, materialize)
         if batch is None:
             return
         quotes = batch.rows.where(F.col("outcome") == "ok").select(*schemas.STORED_QUOTES, "response_seq")

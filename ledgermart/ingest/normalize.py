@@ -17,6 +17,7 @@ from ledgermart.functions import json_values, numbers
 from ledgermart.functions.coins import chain_symbol, dump_symbol
 from ledgermart.functions.dates import parse_timestamp
 from ledgermart.operators.joins import lookup
+from ledgermart.rules import DEFAULT_RULES, LoadRules
 from ledgermart.sources.dumps import DUMP_ORDER
 from ledgermart.sources.responses import (
     ARRIVAL_ORDER,
@@ -50,13 +51,17 @@ class NumberField:
         return self.convert(F.coalesce(self.text, F.lit("0")) if self.required else self.text, column_type)
 
 
+def _in_coins(base_units: Column, decimal_type: str) -> Column:
+    return numbers.to_coins(base_units, F.col("coin_decimals"), decimal_type)
+
+
 # The numeric columns of the keyed tables, with the provider's field behind each.
 BLOCK_NUMBERS = {
     "block_id": NumberField("id", numbers.to_integer, whole=True),
     "transaction_count": NumberField("transaction_count", numbers.to_integer, whole=True),
-    "output_btc": NumberField("output_total", numbers.to_coins),
+    "output_btc": NumberField("output_total", _in_coins),
     "output_usd": NumberField("output_total_usd", numbers.to_decimal),
-    "fee_btc": NumberField("fee_total", numbers.to_coins),
+    "fee_btc": NumberField("fee_total", _in_coins),
     "fee_usd": NumberField("fee_total_usd", numbers.to_decimal),
     "size_kb": NumberField("size", numbers.to_kib),
     "size_bytes": NumberField("size", numbers.to_integer, required=False),
@@ -66,7 +71,7 @@ TRANSACTION_NUMBERS = {
     "block_height": NumberField("block_id", numbers.to_integer, whole=True),
     "input_count": NumberField("input_count", numbers.to_integer, whole=True),
     "output_count": NumberField("output_count", numbers.to_integer, whole=True),
-    "output_btc": NumberField("output_total", numbers.to_coins),
+    "output_btc": NumberField("output_total", _in_coins),
     "output_usd": NumberField("output_total_usd", numbers.to_decimal),
     "transaction_fee_usd": NumberField("fee_usd", numbers.to_decimal),
     "size_bytes": NumberField("size", numbers.to_integer, required=False),
@@ -78,21 +83,23 @@ QUOTE_PATHS = {
 }
 
 
-def block_records(responses: DataFrame) -> DataFrame:
-    """The records of the block feed, with their fields as JSON literals."""
+def block_records(responses: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """The records of the block feed, with their coin, and their fields as JSON literals."""
     fields = sorted({"hash", "time", "guessed_miner", *(number.field for number in BLOCK_NUMBERS.values())})
-    return chain_records(responses.where(F.col("feed") == schemas.BLOCK_FEED), fields)
+    records = chain_records(responses.where(F.col("feed") == schemas.BLOCK_FEED), fields)
+    return _with_coin(records, chain_symbol(F.col("coin")), rules)
 
 
-def transaction_records(responses: DataFrame) -> DataFrame:
-    """The records of the transaction feed, with their fields as JSON literals."""
+def transaction_records(responses: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """The records of the transaction feed, with their coin, and their fields as JSON literals."""
     fields = sorted({"hash", "time", "is_coinbase", *(number.field for number in TRANSACTION_NUMBERS.values())})
-    return chain_records(responses.where(F.col("feed") == schemas.TRANSACTION_FEED), fields)
+    records = chain_records(responses.where(F.col("feed") == schemas.TRANSACTION_FEED), fields)
+    return _with_coin(records, chain_symbol(F.col("coin")), rules)
 
 
-def confirmed_records(responses: DataFrame) -> DataFrame:
+def confirmed_records(responses: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """The transaction records that name a block. Only these are loaded."""
-    return transaction_records(responses).where(json_values.is_filled(F.col("block_id")))
+    return transaction_records(responses, rules).where(json_values.is_filled(F.col("block_id")))
 
 
 def with_number_texts(
@@ -113,47 +120,44 @@ def with_number_texts(
     return rows.withColumn("texts", texts).selectExpr("*", *named)
 
 
-def normalize_blocks(responses: DataFrame) -> DataFrame:
+def normalize_blocks(responses: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """One typed row per landed block record, with its place in the arrival order."""
     miner = F.col("guessed_miner")
     columns = _typed_columns(
         schemas.STORED_BLOCKS,
         BLOCK_NUMBERS,
-        coin_symbol=chain_symbol(F.col("coin")),
         hash=json_values.string_value(F.col("hash")),
         time_utc=parse_timestamp(json_values.string_value(F.col("time"))),
         guessed_miner=F.when(miner.isNull(), UNKNOWN_MINER).otherwise(json_values.string_value(miner)),
     )
-    return with_number_texts(block_records(responses), BLOCK_NUMBERS).select(*ARRIVAL_ORDER, *columns)
+    return with_number_texts(block_records(responses, rules), BLOCK_NUMBERS).select(*ARRIVAL_ORDER, *columns)
 
 
-def normalize_transactions(responses: DataFrame) -> DataFrame:
+def normalize_transactions(responses: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """One typed row per landed transaction record that names a block, with its place in the arrival order."""
     reward = F.col("is_coinbase")
     columns = _typed_columns(
         schemas.TRANSACTION_VALUES,
         TRANSACTION_NUMBERS,
-        coin_symbol=chain_symbol(F.col("coin")),
         transaction_hash=json_values.string_value(F.col("hash")),
         time_utc=parse_timestamp(json_values.string_value(F.col("time"))),
         is_coinbase=F.when(reward.isNull(), False).otherwise(json_values.boolean_value(reward)),
     )
-    records = with_number_texts(confirmed_records(responses), TRANSACTION_NUMBERS)
+    records = with_number_texts(confirmed_records(responses, rules), TRANSACTION_NUMBERS)
     return records.select(*ARRIVAL_ORDER, *columns)
 
 
-def normalize_dump_rows(dump_rows: DataFrame) -> DataFrame:
+def normalize_dump_rows(dump_rows: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """Convert dump rows as ``normalize_transactions`` converts records. An empty field counts as absent."""
     reward = F.nullif("is_coinbase", F.lit(""))
     columns = _typed_columns(
         schemas.TRANSACTION_VALUES,
         TRANSACTION_NUMBERS,
-        coin_symbol=dump_symbol(F.col("file_name")),
         transaction_hash=F.nullif("hash", F.lit("")),
         time_utc=parse_timestamp(F.col("time")),
         is_coinbase=F.when(reward.isNull(), False).otherwise(numbers.parse_flag(reward)),
     )
-    confirmed = dump_rows.where(F.col("block_id") != "")
+    confirmed = _with_coin(dump_rows.where(F.col("block_id") != ""), dump_symbol(F.col("file_name")), rules)
     rows = with_number_texts(confirmed, TRANSACTION_NUMBERS, numbers.whole_text, numbers.real_text)
     return rows.select(*DUMP_ORDER, *columns)
 
@@ -198,6 +202,10 @@ def normalize_market(responses: DataFrame, coins: DataFrame) -> DataFrame:
     )
 
 
+def _with_coin(rows: DataFrame, symbol: Column, rules: LoadRules) -> DataFrame:
+    return rows.withColumn("coin_symbol", symbol).withColumn("coin_decimals", rules.decimals_of(F.col("coin_symbol")))
+
+
 def _typed_columns(shape: schemas.Columns, fields: Mapping[str, NumberField], **others: Column) -> list[Column]:
     columns = {name: number.value(shape[name]) for name, number in fields.items()} | others
-    return [columns[name].alias(name) for name in shape]
+    return [columns[name].alias(name) if name in columns else F.col(name) for name in shape]

@@ -8,6 +8,8 @@ same however the responses are cut into batches and however often a batch is tri
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,20 +18,20 @@ from ledgermart.ingest.normalize import normalize_blocks, normalize_transactions
 from ledgermart.operators.joins import lookup
 from ledgermart.operators.rows import union_all
 from ledgermart.operators.versions import earliest
+from ledgermart.rules import DEFAULT_RULES, TEXT_LIMITS, LoadRules
 from ledgermart.schemas import BLOCK_FEED, BLOCK_KEY, STORED_BLOCKS, TRANSACTION_VALUES, Columns
 from ledgermart.sources.responses import ARRIVAL_ORDER, REQUEST
 from ledgermart.sources.scratch import materialize
 
-# The longest text that each column takes, in characters, and the columns that may be null.
-TEXT_LIMITS = {"hash": 300, "guessed_miner": 255, "transaction_hash": 64}
+# The stored columns that may be null.
 NULLABLE = ("guessed_miner", "size_bytes", "difficulty")
 
 
-def column_rules(shape: Columns) -> dict[str, Column]:
-    """The rules that a row of this shape can break by itself, each true if it is broken."""
-    nulls = (f"`{name}` IS NULL" for name in shape if name not in NULLABLE)
-    overlong = (f"length(`{name}`) > {TEXT_LIMITS[name]}" for name in shape if name in TEXT_LIMITS)
-    return {"not_null": F.expr(" OR ".join(nulls)), "too_long": F.expr(" OR ".join(overlong))}
+def column_faults(shape: Columns, rules: LoadRules) -> dict[str, Column]:
+    """The faults that a row of this shape can have by itself, each true if the row has it."""
+    nulls = (F.isnull(name) for name in shape if name not in NULLABLE)
+    overlong = (rules.too_long(name, F.col(name)) for name in shape if name in TEXT_LIMITS)
+    return {"not_null": reduce(or_, nulls), "too_long": reduce(or_, overlong)}
 
 
 def new_hash_owners(block_rows: DataFrame, known_owners: DataFrame) -> DataFrame:
@@ -38,34 +40,38 @@ def new_hash_owners(block_rows: DataFrame, known_owners: DataFrame) -> DataFrame
     return claims.select("hash", *BLOCK_KEY).join(known_owners, "hash", "left_anti")
 
 
-def judge_blocks(responses: DataFrame, rows: DataFrame, hash_owners: DataFrame, coins: DataFrame) -> DataFrame:
+def judge_blocks(
+    responses: DataFrame, rows: DataFrame, hash_owners: DataFrame, coins: DataFrame, rules: LoadRules
+) -> DataFrame:
     """The verdict on each block response, given its normalized rows and the one owner of each hash."""
     owners = hash_owners.select("hash", F.struct(*BLOCK_KEY).alias("owner"))
-    rules = column_rules(STORED_BLOCKS) | {
+    faults = column_faults(STORED_BLOCKS, rules) | {
         "unknown_coin": F.col("listed").isNull(),
         "hash_taken": F.col("owner") != F.struct(*BLOCK_KEY),
     }
     checked = lookup(_with_listing(rows, coins), owners, ["hash"])
-    return _verdicts(responses, checked.withColumn("row_count", F.lit(1)), rules)
+    return _verdicts(responses, checked.withColumn("row_count", F.lit(1)), faults)
 
 
-def judge_transactions(responses: DataFrame, rows: DataFrame, blocks: DataFrame, coins: DataFrame) -> DataFrame:
+def judge_transactions(
+    responses: DataFrame, rows: DataFrame, blocks: DataFrame, coins: DataFrame, rules: LoadRules
+) -> DataFrame:
     """The verdict on each transaction response, given its normalized rows.
 
     ``blocks`` has one row per loaded block, with the ``first_response_seq`` that brought it, or null if
     it was stored from the start. Rows are counted per response and block before the joins, so a flooded
     block costs one row per response.
     """
-    own_rules = column_rules(TRANSACTION_VALUES)
+    own_faults = column_faults(TRANSACTION_VALUES, rules)
     per_block = rows.groupBy("response_seq", "coin_symbol", F.col("block_height").alias("block_id")).agg(
-        F.count("*").alias("row_count"), *(F.bool_or(broken).alias(name) for name, broken in own_rules.items())
+        F.count("*").alias("row_count"), *(F.bool_or(found).alias(name) for name, found in own_faults.items())
     )
     arrivals = blocks.select(*BLOCK_KEY, "first_response_seq", F.lit(True).alias("block_known"))
-    rules = {name: F.col(name) for name in own_rules} | {
+    faults = {name: F.col(name) for name in own_faults} | {
         "unknown_coin": F.col("listed").isNull(),
         "missing_block": F.expr("block_known IS NULL OR first_response_seq > response_seq"),
     }
-    return _verdicts(responses, lookup(_with_listing(per_block, coins), arrivals, BLOCK_KEY), rules)
+    return _verdicts(responses, lookup(_with_listing(per_block, coins), arrivals, BLOCK_KEY), faults)
 
 
 def judge_market(quotes: DataFrame) -> DataFrame:
@@ -86,20 +92,22 @@ def accepted_rows(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     return rows.join(rejected, "response_seq", "left_anti")
 
 
-def dry_run(responses: DataFrame, stored_blocks: DataFrame, coins: DataFrame) -> DataFrame:
+def dry_run(
+    responses: DataFrame, stored_blocks: DataFrame, coins: DataFrame, rules: LoadRules = DEFAULT_RULES
+) -> DataFrame:
     """The verdict that a load would give each chain response, without changing any table."""
     is_block_feed = F.col("feed") == BLOCK_FEED
-    block_rows = materialize(normalize_blocks(responses))
+    block_rows = materialize(normalize_blocks(responses, rules))
     stored_owners = stored_blocks.select("hash", *BLOCK_KEY)
     owners = stored_owners.unionByName(new_hash_owners(block_rows, stored_owners))
-    block_verdicts = materialize(judge_blocks(responses.where(is_block_feed), block_rows, owners, coins))
+    block_verdicts = materialize(judge_blocks(responses.where(is_block_feed), block_rows, owners, coins, rules))
 
     sightings = union_all([stored_blocks.select(*BLOCK_KEY), accepted_rows(block_rows, block_verdicts)])
     first_sighting = F.min_by("response_seq", F.struct("response_seq"))
     blocks = sightings.groupBy(*BLOCK_KEY).agg(first_sighting.alias("first_response_seq"))
-    transaction_rows = normalize_transactions(responses)
+    transaction_rows = normalize_transactions(responses, rules)
     return block_verdicts.unionByName(
-        judge_transactions(responses.where(~is_block_feed), transaction_rows, blocks, coins)
+        judge_transactions(responses.where(~is_block_feed), transaction_rows, blocks, coins, rules)
     )
 
 
@@ -107,9 +115,9 @@ def _with_listing(rows: DataFrame, coins: DataFrame) -> DataFrame:
     return lookup(rows, coins.select("coin_symbol", F.lit(True).alias("listed")), ["coin_symbol"])
 
 
-def _verdicts(responses: DataFrame, checked: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """Roll row checks up to responses. The reason is the first of ``rules`` that any row breaks."""
-    reason = F.coalesce(*(F.when(F.bool_or(broken), name) for name, broken in rules.items()))
+def _verdicts(responses: DataFrame, checked: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+    """Roll row checks up to responses. The reason is the first of ``faults`` that any row has."""
+    reason = F.coalesce(*(F.when(F.bool_or(found), name) for name, found in faults.items()))
     findings = checked.groupBy("response_seq").agg(F.sum("row_count").alias("row_count"), reason.alias("reason"))
     verdict = (
         F.when(F.col("row_count").isNull(), "empty").when(F.col("reason").isNull(), "loaded").otherwise("rejected")

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import day_of
 from ledgermart.models.staging import with_key
+from ledgermart.operators.joins import lookup
 from ledgermart.operators.merge import merge
 from ledgermart.operators.totals import Totals
 from ledgermart.operators.versions import latest, version_history
 from ledgermart.schemas import QUOTE_MEASURES, TRANSACTION_KEY
 from ledgermart.sources.table import Table
+from ledgermart.sources.warehouse import Warehouse
 
 DAILY_SUMMARY = "daily_transaction_summary"
 SUMMARIZED_TRANSACTIONS = "summarized_transactions"
@@ -48,6 +50,14 @@ def append_after_mark(table: Table, rows: DataFrame, mark_column: str) -> None:
     table.append(rows if mark is None else rows.where(F.col(mark_column) > mark))
 
 
+def append_after_group_marks(table: Table, rows: DataFrame, mark_column: str, group: Sequence[str]) -> None:
+    """Like ``append_after_mark`` with a mark per group, so that a coin which lags behind is not skipped."""
+    if table.exists():
+        marks = table.read().groupBy(*group).agg(F.max(mark_column).alias("_mark"))
+        rows = lookup(rows, marks, group).where(F.isnull("_mark") | (F.col(mark_column) > F.col("_mark")))
+    table.append(rows.drop("_mark"))
+
+
 def merge_from_mark(
     table: Table, rows: DataFrame, mark_column: str, keys: Sequence[str], sequence: str
 ) -> None:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -10,7 +12,9 @@ from pyspark.sql import SparkSession
 from ledgermart import schemas
 from ledgermart.functions.coins import CHAIN_SYMBOLS
 from ledgermart.operators.rows import literal_rows
+from ledgermart.rules import DEFAULT_RULES, LoadRules
 from ledgermart.session import run_concurrently
+from ledgermart.sources import files
 from ledgermart.sources.dataset import require_columns, table_path
 from ledgermart.sources.scratch import session_folder
 from ledgermart.sources.table import Table
@@ -21,6 +25,7 @@ CHAIN_SEEDS = (*BLOCK_SEEDS, "stored_transactions")
 MARKET_SEEDS = ("coins", "stored_quotes")
 ALL_SEEDS = (*CHAIN_SEEDS, "stored_quotes")
 
+_RULES_FILE = "rules.json"
 _HASH_OWNERS = {name: schemas.STORED_BLOCKS[name] for name in ("hash", *schemas.BLOCK_KEY)}
 
 
@@ -53,6 +58,18 @@ class Warehouse:
         """Where a stream keeps its progress and state."""
         return f"{self.root}/checkpoints/{stream_name}"
 
+    @property
+    def rules(self) -> LoadRules:
+        """The rules that every load into this warehouse follows: those in its ``rules.json``, or the defaults."""
+        path = f"{self.root}/{_RULES_FILE}"
+        if not files.exists(self.spark, path):
+            return DEFAULT_RULES
+        return LoadRules(**json.loads(files.read_text(self.spark, path)))
+
+    def set_rules(self, rules: LoadRules) -> None:
+        """Fix the rules, before the first load. They cannot be set twice, since stored amounts depend on them."""
+        files.create_text(self.spark, f"{self.root}/{_RULES_FILE}", json.dumps(asdict(rules)))
+
     def initialize(self, data_dir: str | None = None, seeds: Sequence[str] = ALL_SEEDS) -> Warehouse:
         """Create the loader's tables as shallow copies of a dataset's stored tables.
 

@@ -8,8 +8,10 @@ import pytest
 from ledgermart.ingest.dump_import import IMPORT_QUARANTINE, import_dumps
 from ledgermart.ingest.load_log import LoadLog, read_load_log
 from ledgermart.ingest.loader import load_chain, load_coins, load_market
+from ledgermart.rules import LoadRules
 from ledgermart.schemas import CHAIN_RESPONSES, COINS, DUMP_LINES, MARKET_RESPONSES
 from ledgermart.sources.dumps import parse_dump_lines
+from ledgermart.sources.warehouse import Warehouse
 from tests.builders import (
     CHAINS,
     NOON,
@@ -98,6 +100,21 @@ def test_an_insert_only_load_keeps_the_first_write(spark, seeded, fail_writes):
     assert heights == [("a", 1), ("old", 1), ("untouched", 1), ("z", 2)]
 
 
+def test_a_warehouse_can_take_wei_and_prefixed_hashes(spark, warehouse):
+    warehouse.initialize().set_rules(LoadRules({"transaction_hash": 66}, {"ETH": 18}))
+    pages = [
+        blocks_page(1, block_record(1)),
+        blocks_page(2, block_record(2), coin="ethereum"),
+        tx_page(3, tx_record("a" * 64, 1, output_total=15 * 10**7)),
+        tx_page(4, tx_record("0x" + "a" * 64, 2, output_total=250 * 10**18 + 5 * 10**9), coin="ethereum"),
+    ]
+    load_chain(frame(spark, pages, CHAIN_RESPONSES), Warehouse(spark, warehouse.root))
+    amounts = rows_of(warehouse.transactions.read(), "coin_symbol", "output_btc")
+    assert amounts == [("BTC", Decimal("1.5")), ("ETH", Decimal("250.00000001"))]
+    with pytest.raises(FileExistsError):
+        warehouse.set_rules(LoadRules())
+
+
 def test_an_older_quote_that_lands_later_changes_nothing(spark, warehouse):
     warehouse.initialize()
     for response in (market_response(5, price="50"), market_response(4, price="40")):

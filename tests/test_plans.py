@@ -4,6 +4,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermart.ingest import loader
 from ledgermart.ingest.load_log import LoadLog
@@ -11,10 +12,12 @@ from ledgermart.plans import refresh
 from ledgermart.plans.backfill import run_backfill
 from ledgermart.plans.daily import run_daily
 from ledgermart.plans.feeds import Feeds, Retry
+from ledgermart.plans.migration import DATABASE_TABLES, export_database
 from ledgermart.plans.queries import build_transaction_mart
 from ledgermart.plans.transaction_mart import CALENDAR
-from ledgermart.schemas import COINS
+from ledgermart.schemas import COINS, QUOTE_MEASURES
 from ledgermart.sources.database import Database
+from ledgermart.sources.dataset import read_table
 from ledgermart.sources.landing import Landing
 from tests.builders import CHAINS, NOON, block_record, blocks_page, market_response, raw_tx, tx_page, tx_record
 from tests.support import frame, rows_of, write_dataset
@@ -121,3 +124,17 @@ def test_publishing_keeps_every_value_and_replaces_whole_or_not_at_all(spark, mo
     with pytest.raises(RuntimeError, match="8 rows reached the database instead of 4"):
         database.replace_table("facts", table)
     assert rows_of(database.read_table(spark, "facts", database.even_slices(table, "amount"))) == rows_of(table)
+
+
+def test_keyed_tables_come_over_from_a_database_unchanged(spark, datasets, tmp_path):
+    database = Database.embedded(spark)
+    originals = {name: read_table(spark, datasets("sf0.001"), name).drop("size_bytes") for name in DATABASE_TABLES}
+    # Derby has no room for 38 digits.
+    narrower = {name: F.col(name).cast("decimal(31,18)") for name in QUOTE_MEASURES}
+    originals["stored_quotes"] = originals["stored_quotes"].withColumns(narrower)
+    for name, rows in originals.items():
+        database.replace_table(DATABASE_TABLES[name], rows)
+    export_database(spark, database, str(tmp_path))
+    for name, rows in originals.items():
+        assert rows_of(read_table(spark, str(tmp_path), name).drop("size_bytes")) == rows_of(rows)
+    assert len(read_table(spark, str(tmp_path), "stored_transactions").inputFiles()) == database.max_connections

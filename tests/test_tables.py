@@ -5,7 +5,12 @@ from decimal import Decimal
 
 import pytest
 
-from ledgermart.models.incremental import DAILY_SUMMARY, append_after_mark, update_daily_summary
+from ledgermart.models.incremental import (
+    DAILY_SUMMARY,
+    append_after_group_marks,
+    append_after_mark,
+    update_daily_summary,
+)
 from ledgermart.operators.merge import insert_absent, replace_keys
 from ledgermart.schemas import RAW_TRANSACTIONS
 from ledgermart.sources.table import Table
@@ -72,6 +77,13 @@ def test_an_empty_table_takes_every_row_and_a_repeated_append_takes_none(spark,
     assert rows_of(target.read(), "key") == [(2,), (3,)]
 
 
+def test_a_mark_per_group_lets_a_lagging_group_catch_up(spark, warehouse):
+    target = warehouse.table("appended")
+    for rows in ([(5, "fast"), (1, "slow")], [(4, "fast"), (1, "slow"), (2, "slow"), (0, "new")]):
+        append_after_group_marks(target, frame(spark, rows, PAIRS), "key", ["value"])
+    assert rows_of(target.read()) == [(0, "new"), (1, "slow"), (2, "slow"), (5, "fast")]
+
+
 def test_a_correction_empties_its_old_day_even_across_a_stop(spark, warehouse, fail_writes):
     summary = warehouse.table(DAILY_SUMMARY)
 
