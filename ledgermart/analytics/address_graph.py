@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.analytics.addresses import ADDRESS_KEY
-from ledgermart.operators.graph import connected_components, fewest_hops
+from ledgermart.operators.components import connected_components
 from ledgermart.operators.joins import lookup
 from ledgermart.operators.ranking import with_serial_ids
+from ledgermart.operators.shortest_paths import fewest_hops
 from ledgermart.schemas import TRANSACTION_KEY
 from ledgermart.sources.scratch import materialize, scratch_space
 

@@ -1,4 +1,4 @@
-"""Iterative graph algorithms over integer node ids.
+"""Connected components over integer node ids.
 
 Every pass is written to the shared checkpoint folder, so plans stay short and a lost executor costs at
 most the pass under way. A node's neighbours are only ever aggregated, never collected, so hubs are safe.
@@ -6,17 +6,12 @@ most the pass under way. A node's neighbours are only ever aggregated, never col
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.operators.joins import lookup
-from ledgermart.operators.rows import union_all
 from ledgermart.sources.scratch import materialize, scratch_space
 
-_HOPS_BETWEEN_PRUNING = 6
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For the undirected edges (``a``, ``b``): each ``node`` with its component's smallest id as ``root``.
@@ -51,31 +46,3 @@ def _only_stars(links: DataFrame) -> bool:
     upper_ends = links.selectExpr("node", "1 AS roots", "0 AS is_root")
     ends = upper_ends.unionByName(links.selectExpr("root AS node", "0 AS roots", "1 AS is_root"))
     return ends.groupBy("node").agg((F.sum("roots") + F.max("is_root")).alias("roles")).where("roles > 1").isEmpty()
-
-
-def fewest_hops(origins: DataFrame, entries: DataFrame, exits: DataFrame) -> DataFrame:
-    """Breadth-first search without a depth limit: each reachable ``node``, its ``hops`` and its ``origin``.
-
-    One hop leads from a node in ``entries`` (``node``, ``via``) to every node in ``exits`` (``via``,
-    ``node``) with the same ``via``. The two halves are crossed one after the other, so m entries and n
-    exits cost m + n rows, not m * n. Of several nearest ``origins`` (``node``) the smallest is given.
-    """
-    with scratch_space(origins.sparkSession) as save:
-        frontier = save(origins.distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")))
-        pruned: list[DataFrame] = []
-        recent: list[DataFrame] = []
-        for hops in count(1):
-            recent.append(frontier)
-            if frontier.isEmpty():
-                break
-            visited = union_all(recent)
-            crossed = entries.join(frontier, "node").groupBy("via").agg(F.min("origin").alias("origin"))
-            reached = lookup(exits, crossed, ["via"], "inner").groupBy("node").agg(F.min("origin").alias("origin"))
-            frontier = save(reached.join(visited, "node", "left_anti").withColumn("hops", F.lit(hops)))
-            if len(recent) == _HOPS_BETWEEN_PRUNING:
-                # Without the visited nodes the graph shrinks, and they need not be looked up again.
-                entries = save(entries.join(visited, "node", "left_anti"))
-                exits = save(exits.join(visited, "node", "left_anti"))
-                pruned += recent
-                recent = []
-        return materialize(union_all(pruned + recent))

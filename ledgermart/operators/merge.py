@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.operators.joins import lookup
-from ledgermart.sources.table import Marks, Table
+from ledgermart.sources.table import Marks, Snapshot, Table
 
 Resolver = Callable[[DataFrame], DataFrame]
 
@@ -29,11 +29,11 @@ def merge(table: Table, keys: DataFrame, resolve: Resolver, marks: Marks | None
     a large table is never written again. Without keys nothing is written.
     """
     base = table.snapshot()
-    by_key = partial(lookup, table=keys.distinct(), keys=keys.columns)
-    touched = table.files_where(base, partial(by_key, how="left_semi"))
+    touched = _files_with_keys(table, base, keys)
     if not touched and marks is None and keys.isEmpty():
         return
     stored = table.read_files(base, touched)
+    by_key = partial(lookup, table=keys.distinct(), keys=keys.columns)
     resolved = resolve(by_key(stored, how="left_semi")).select(*base.columns)
     table.exchange(base, touched, by_key(stored, how="left_anti").unionByName(resolved), marks)
 
@@ -75,6 +75,13 @@ def insert_absent(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     table.append(absent_from(table, batch, keys))
 
 
+def _files_with_keys(table: Table, snapshot: Snapshot, keys: DataFrame) -> list[str]:
+    """The search spans the whole table, so it compares 8-byte hashes. A false match only costs a rewrite."""
+    key_hash = F.xxhash64(*(F.col(key).cast(snapshot.columns[key]) for key in keys.columns)).alias("_key_hash")
+    wanted = keys.select(key_hash).distinct()
+    return table.files_where(snapshot, lambda rows: rows.select("*", key_hash).join(wanted, "_key_hash", "left_semi"))
+
+
 def _range_of(rows: DataFrame, column: str) -> Column:
     first, last = rows.agg(F.min(column), F.max(column)).first()
     return F.lit(False) if first is None else F.col(column).between(first, last)

@@ -17,9 +17,11 @@ import dataclasses
 import json
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
+from posixpath import basename
 from typing import Any
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,17 +98,24 @@ class Table:
         return reader.parquet(*paths)
 
     def files_where(self, snapshot: Snapshot, pick: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The files that hold a row which ``pick`` keeps. It sees each row's file in the column ``_file``."""
+        """The files that hold a row which ``pick`` keeps. It sees each row's ``_file_size`` as well.
+
+        Rows carry only a checksum of their file's name, so on rare occasions another file is listed too.
+        """
         if not snapshot.files:
             return []
-        rows = self.read_files(snapshot, snapshot.files).withColumn("_file", F.col("_metadata"))
-        found = {_plain_path(uri) for (uri,) in pick(rows).select("_file.file_path").distinct().collect()}
-        return [uri for uri in snapshot.files if _plain_path(uri) in found]
+        rows = self.read_files(snapshot, snapshot.files).withColumns(
+            {"_file_id": F.crc32("_metadata.file_name"), "_file_size": F.col("_metadata.file_size")}
+        )
+        by_id: dict[int, list[str]] = {}
+        for uri in snapshot.files:
+            by_id.setdefault(crc32(basename(uri).encode()), []).append(uri)
+        return [uri for (file_id,) in pick(rows).select("_file_id").distinct().collect() for uri in by_id[file_id]]
 
     def wrote(self, uri: str) -> bool:
         """Whether a file is one of the table's own, and not a seed's."""
         file_system, folder = files.locate(self.spark, f"{self.path}/data")
-        return _plain_path(uri).startswith(f"{file_system.makeQualified(folder).toUri().getPath()}/")
+        return unquote(urlsplit(uri).path).startswith(f"{file_system.makeQualified(folder).toUri().getPath()}/")
 
     def create(self, columns: Columns, seed: DataFrame | None = None) -> None:
         """Start the table unless it exists: empty, or as a shallow copy of the Parquet files of ``seed``.
@@ -151,8 +160,3 @@ class Table:
 
     def _version_path(self, version: int) -> str:
         return f"{self.path}/versions/{version}.json"
-
-
-def _plain_path(uri: str) -> str:
-    """A file's path without its scheme, which Spark spells in more than one way."""
-    return unquote(urlsplit(uri).path)

@@ -12,7 +12,7 @@ SMALL_FILE_BYTES = 32 * 1024 * 1024
 def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> int:
     """Rewrite a table's small files as evenly sized ones, and return how many were replaced."""
     base = table.snapshot()
-    large = table.files_where(base, lambda rows: rows.where(F.col("_file.file_size") >= small_file_bytes))
+    large = table.files_where(base, lambda rows: rows.where(F.col("_file_size") >= small_file_bytes))
     small = set(base.files).difference(large)
     if len(small) < 2:
         return 0

@@ -6,9 +6,11 @@ from collections import defaultdict
 import pytest
 
 from ledgermart.analytics.queries import address_clusters, trace_mined_funds
+from ledgermart.operators.shortest_paths import fewest_hops
+from ledgermart.schemas import RAW_LEGS
 from ledgermart.session import scoped_settings
 from tests.builders import payment
-from tests.support import assert_same_rows, table_rows, write_dataset
+from tests.support import assert_same_rows, frame, table_rows, write_dataset
 
 
 def sides(legs):
@@ -68,8 +70,24 @@ def test_a_long_chain_and_a_huge_transaction_each_form_one_cluster(spark, tmp_pa
     assert_same_rows(clusters, [("link0", 500, 500), ("deposit0", 3000, 3000), ("receiver", 1, 1)])
 
 
-def test_funds_are_traced_around_a_cycle_and_not_from_an_unnamed_input(spark, tmp_path):
-    ring = [leg for n in range(15) for leg in payment(f"tx{n}", [f"ring{n}"], [f"ring{(n + 1) % 15}", "ring0"])]
-    legs = [*payment("reward", [], ["ring0"]), *ring, *payment("unnamed", [None], ["unreached"])]
+def test_funds_are_traced_around_a_long_ring_and_not_from_an_unnamed_input(spark, tmp_path):
+    ring = [leg for n in range(700) for leg in payment(f"tx{n}", [f"ring{n}"], [f"ring{(n + 1) % 700}", f"ring{n}"])]
+    closed = [*payment("unnamed", [None], ["x"]), *payment("xy", ["x"], ["y", "ring600"]), *payment("yx", ["y"], ["x"])]
+    legs = payment("reward", [], ["ring0"]) + ring + closed
     traced = trace_mined_funds(spark, write_dataset(tmp_path, raw_legs=legs))
-    assert_same_rows(traced.collect(), [("BTC", f"ring{n}", n, "ring0") for n in range(15)])
+    assert_same_rows(traced.collect(), [("BTC", f"ring{n}", n, "ring0") for n in range(700)])
+
+
+@pytest.mark.parametrize("stepwise_hops", [0, 2])
+def test_leaping_through_chains_equals_a_plain_search(spark, stepwise_hops):
+    pick = random.Random(2).randrange
+    legs = payment(-1, [], [40, 7, 90])
+    for via in range(150):
+        legs += payment(via, [via] + [pick(150)] * (via % 17 == 0), [via + 1] + [pick(150)] * (via % 11 == 0))
+    entries, exits = (
+        frame(spark, [(leg[4], leg[0]) for leg in legs if leg[2] == is_input], {"node": "bigint", "via": "bigint"})
+        for is_input in (True, False)
+    )
+    origins = exits.where("via = -1").select("node")
+    expected = searched_hops([dict(zip(RAW_LEGS, leg)) for leg in legs])
+    assert_same_rows(fewest_hops(origins, entries, exits, stepwise_hops).collect(), [row[1:] for row in expected])

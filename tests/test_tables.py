@@ -16,7 +16,7 @@ from ledgermart.schemas import RAW_TRANSACTIONS
 from ledgermart.sources.table import Table
 from ledgermart.sources.upkeep import compact, obsolete_files
 from tests.builders import raw_tx
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, write_parquet
 
 PAIRS = {"key": "int", "value": "string"}
 
@@ -55,6 +55,16 @@ def test_replacing_keys_rewrites_only_their_files(spark, table):
     assert rows_of(reader) == rows_of(table.read(3)) == [(0, "old"), (1, "old"), (2, "old")]
 
 
+def test_a_seed_file_with_an_odd_name_is_replaced_but_never_changed(spark, warehouse, tmp_path):
+    seed_file = tmp_path / "seed" / "päirs 100%+1.parquet"
+    write_parquet(seed_file, [(1, "old"), (2, "old")], PAIRS)
+    content, seeded = seed_file.read_bytes(), warehouse.table("seeded")
+    seeded.create(PAIRS, spark.read.parquet(str(seed_file)))
+    replace_keys(seeded, frame(spark, [(1, "new")], PAIRS), ["key"])
+    assert rows_of(seeded.read()) == [(1, "new"), (2, "old")]
+    assert seed_file.read_bytes() == content and obsolete_files(seeded, 2) == []
+
+
 def test_inserting_absent_keys_changes_no_stored_row(spark, table):
     for _ in range(2):
         insert_absent(table, frame(spark, [(2, "new"), (3, "new")], PAIRS), ["key"])
