@@ -41,7 +41,7 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[s
 def insert_new(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
     """Append the first row of each key that the table lacks, and change no stored row."""
     columns = table.snapshot().columns
-    new = earliest(absent_from(table, rows, keys), keys, F.struct(*order))
+    new = absent_from(table, earliest(rows, keys, F.struct(*order)), keys)
     if "id" in columns:
         new = with_serial_ids(new, order, "id", _last_id(table))
     table.append(_with_lineage(new).select(*columns))

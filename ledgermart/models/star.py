@@ -70,9 +70,9 @@ class Star:
             quotes=lambda: staging.conform_quotes(warehouse.quotes.read(), warehouse.coins.read()),
         )
 
-    def models(self) -> dict[str, DataFrame]:
-        """All models by name."""
-        return {name: getattr(self, name) for name in STAR_MODELS}
+    def model(self, name: str) -> DataFrame:
+        """One of the ``STAR_MODELS`` by name."""
+        return getattr(self, name)
 
     @cached_property
     def dim_date(self) -> DataFrame:

@@ -47,7 +47,7 @@ def replace_keys(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
 
 
 def absent_from(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The batch's rows whose key the table lacks.
+    """The batch's rows whose key the table lacks. The batch has one row per key.
 
     The table is first narrowed to the batch's keys, so it is not shuffled when the batch is small.
     """
@@ -67,7 +67,8 @@ def unseen_arrivals(table: Table, batch: DataFrame, sequence: str) -> DataFrame:
         return batch
     seen = table.read().select(sequence).where(_range_of(batch, sequence))
     unseen_range = _range_of(batch.select(sequence).join(seen, sequence, "left_anti"), sequence)
-    return batch.where(unseen_range).join(seen.where(unseen_range), sequence, "left_anti")
+    batch, seen = batch.where(unseen_range), seen.where(unseen_range)
+    return batch if seen.isEmpty() else batch.join(seen, sequence, "left_anti")
 
 
 def insert_absent(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:

@@ -44,7 +44,7 @@ def run_refresh(feeds: Feeds, coin_list: DataFrame, warehouse: Warehouse, run_da
     inputs = {"run_date": run_date.isoformat(), "source_versions": [table.version() for table in sources]}
 
     star = Star.of_warehouse(warehouse, run_date)
-    _write_outdated(warehouse, {f"star/{name}": partial(getattr, star, name) for name in STAR_MODELS}, inputs)
+    _write_outdated(warehouse, {f"star/{name}": partial(star.model, name) for name in STAR_MODELS}, inputs)
 
     versions = {name: model_table(warehouse, name).version() for name in STAR_MODELS}
     built = {name: model_table(warehouse, name).read(version) for name, version in versions.items()}

@@ -75,6 +75,12 @@ def select_tests(tests: Iterable[DataTest], model: str | None = None, tag: str |
     return selected
 
 
+def needed_models(tests: Sequence[DataTest], known: Iterable[str]) -> list[str]:
+    """Those of the known models that the tests read. A singular test may read any."""
+    named = {name for test in tests for name in (test.model, test.parent)}
+    return [name for name in known if name in named or any(test.kind == "singular" for test in tests)]
+
+
 def _as_list(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
 
@@ -98,6 +104,8 @@ def _orphans(test: DataTest, models: Models) -> DataFrame:
 
 
 def _query_rows(test: DataTest, models: Models) -> DataFrame:
+    if not models:
+        raise ValueError("there is no model to query")
     for name, model in models.items():
         model.createOrReplaceTempView(name)
     return next(iter(models.values())).sparkSession.sql(test.sql)

@@ -16,8 +16,9 @@ from ledgermart.models.star import Star
 from ledgermart.models.typed_dumps import TypedDumps
 from ledgermart.operators.rows import union_all, union_labelled
 from ledgermart.quality import listings, monitoring, reconcile, suites
-from ledgermart.quality.data_tests import DataTest, select_tests
-from ledgermart.quality.runner import run_dataset_tests, run_star_tests, tested_tables
+from ledgermart.quality.data_tests import DataTest, needed_models, select_tests
+from ledgermart.quality.runner import run_dataset_tests, run_star_tests
+from ledgermart.schemas import DATASET_TABLES
 from ledgermart.sources.dataset import read_table, read_tables
 from ledgermart.sources.dumps import parse_dump_lines
 from ledgermart.sources.warehouse import Warehouse
@@ -44,29 +45,29 @@ def check_singular(spark: SparkSession, data_dir: str, test: DataTest = suites.N
 
 def check_not_null(spark: SparkSession, data_dir: str, tests: Tests = suites.REQUIRED_VALUES) -> DataFrame:
     """Every missing required value in the sources."""
-    missing = listings.failing_deliveries(tested_tables(spark, data_dir, tests), tests, "column_name")
+    missing = listings.failing_deliveries(_tested(spark, data_dir, tests), tests, "column_name")
     return missing.select("table_name", "ingest_seq", "column_name", "row_count")
 
 
 def check_expression(spark: SparkSession, data_dir: str, tests: Tests = suites.VALUE_RULES) -> DataFrame:
     """Every source row for which a declared rule is false."""
-    broken = listings.failing_deliveries(tested_tables(spark, data_dir, tests), tests, "rule_name")
+    broken = listings.failing_deliveries(_tested(spark, data_dir, tests), tests, "rule_name")
     return broken.select("rule_name", "table_name", "ingest_seq", "row_count")
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str, tests: Tests = suites.ALLOWED_SYMBOLS) -> DataFrame:
     """The coin symbols outside the allowed list, and how often they occur."""
-    return listings.failing_values(tested_tables(spark, data_dir, tests), tests, "coin_symbol").drop("column_name")
+    return listings.failing_values(_tested(spark, data_dir, tests), tests, "coin_symbol").drop("column_name")
 
 
 def check_not_accepted_values(spark: SparkSession, data_dir: str, tests: Tests = suites.NO_PLACEHOLDERS) -> DataFrame:
     """The placeholder values found in the sources, and how often they occur."""
-    return listings.failing_values(tested_tables(spark, data_dir, tests), tests, "forbidden_value")
+    return listings.failing_values(_tested(spark, data_dir, tests), tests, "forbidden_value")
 
 
 def check_relationships(spark: SparkSession, data_dir: str, tests: Tests = suites.SOURCE_RELATIONSHIPS) -> DataFrame:
     """The source rows whose block or coin does not exist."""
-    return listings.orphaned_deliveries(tested_tables(spark, data_dir, tests), tests)
+    return listings.orphaned_deliveries(_tested(spark, data_dir, tests), tests)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +99,7 @@ def check_equal_rowcount(spark: SparkSession, data_dir: str) -> DataFrame:
         "fct_daily_market_summary": "raw_quotes",
     }
     return union_all(
-        monitoring.compare_row_counts(read_table(spark, data_dir, source), getattr(star, model)).select(
+        monitoring.compare_row_counts(read_table(spark, data_dir, source), star.model(model)).select(
             F.lit(model).alias("model_name"), F.lit(source).alias("source_name"), "*"
         )
         for model, source in built_from.items()
@@ -165,3 +166,7 @@ def reconcile_dump_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in names}
+
+
+def _tested(spark: SparkSession, data_dir: str, tests: Tests) -> dict[str, DataFrame]:
+    return _tables(spark, data_dir, needed_models(tests, DATASET_TABLES))

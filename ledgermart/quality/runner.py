@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,9 +13,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermart.models.star import Star
+from ledgermart.models.star import STAR_MODELS, Star
 from ledgermart.operators.rows import literal_rows
-from ledgermart.quality.data_tests import DataTest, Models
+from ledgermart.quality.data_tests import DataTest, Models, needed_models
 from ledgermart.schemas import DATASET_TABLES
 from ledgermart.session import run_concurrently
 from ledgermart.sources.dataset import read_table
@@ -23,6 +23,7 @@ from ledgermart.sources.scratch import scratch_space
 
 log = logging.getLogger(__name__)
 
+_CANNOT_RUN = (PySparkException, Py4JJavaError, KeyError, ValueError)
 _REPORT_COLUMNS = {
     "model_name": "string",
     "test_kind": "string",
@@ -86,22 +87,33 @@ def run_tests(spark: SparkSession, models: Models, tests: Sequence[DataTest]) ->
 
 def run_dataset_tests(spark: SparkSession, data_dir: str, tests: Sequence[DataTest]) -> SuiteResult:
     """Run tests on a dataset's tables."""
-    return run_tests(spark, tested_tables(spark, data_dir, tests), tests)
+    tables = _prepared(spark, needed_models(tests, DATASET_TABLES), partial(read_table, spark, data_dir))
+    return run_tests(spark, tables, tests)
 
 
 def run_star_tests(star: Star, tests: Sequence[DataTest]) -> SuiteResult:
-    """Run tests on a star. Each tested model is built once, however many tests read it."""
-    models = star.models()
-    tested = sorted(models.keys() & {test.model for test in tests})
+    """Run tests on a star. A model that several tests are about is built once for all of them."""
+    tests_per_model = Counter(test.model for test in tests)
     with scratch_space(star.spark) as materialize:
-        built = run_concurrently(star.spark, [partial(materialize, models[name]) for name in tested])
-        return run_tests(star.spark, models | dict(zip(tested, built)), tests)
 
+        def build(name: str) -> DataFrame:
+            return materialize(star.model(name)) if tests_per_model[name] > 1 else star.model(name)
 
-def tested_tables(spark: SparkSession, data_dir: str, tests: Sequence[DataTest]) -> Models:
-    """The tables of a dataset that some tests read."""
-    names = {name for test in tests for name in (test.model, test.parent)} & DATASET_TABLES.keys()
-    return {name: read_table(spark, data_dir, name) for name in names}
+        return run_tests(star.spark, _prepared(star.spark, needed_models(tests, STAR_MODELS), build), tests)
+
+
+def _prepared(spark: SparkSession, names: Sequence[str], prepare: Callable[[str], DataFrame]) -> Models:
+    """The models that can be had. The tests of any other end in ERROR."""
+
+    def attempt(name: str) -> DataFrame | None:
+        try:
+            return prepare(name)
+        except _CANNOT_RUN as error:
+            log.error("%s is not available for testing: %r", name, error)
+            return None
+
+    models = run_concurrently(spark, [partial(attempt, name) for name in names])
+    return {name: model for name, model in zip(names, models) if model is not None}
 
 
 def _run_together(models: Models, tests: Sequence[DataTest]) -> list[Outcome]:
@@ -110,7 +122,7 @@ def _run_together(models: Models, tests: Sequence[DataTest]) -> list[Outcome]:
             return [Outcome(tests[0], tests[0].failures(models).count())]
         counts = models[tests[0].model].agg(*(F.count_if(test.fails()) for test in tests)).first()
         return [Outcome(test, count) for test, count in zip(tests, counts)]
-    except (PySparkException, Py4JJavaError, KeyError, ValueError) as error:
+    except _CANNOT_RUN as error:
         if len(tests) > 1:
             return [outcome for test in tests for outcome in _run_together(models, [test])]
         log.error("%s could not run: %r", tests[0], error)

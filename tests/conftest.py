@@ -15,7 +15,9 @@ from tests.support import shared_dataset, write_dataset
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "3g",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

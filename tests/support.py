@@ -1,7 +1,5 @@
 """Helpers for building small tables and comparing results."""
 
-import contextlib
-import io
 import math
 import os
 from pathlib import Path
@@ -66,9 +64,7 @@ def rows_of(result, *columns):
 
 def plan_of(result):
     """The physical plan as text; the final one if the DataFrame has been collected."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        result.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def run_sql(data_dir, sql):

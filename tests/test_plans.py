@@ -14,13 +14,15 @@ from ledgermart.plans.daily import run_daily
 from ledgermart.plans.feeds import Feeds, Retry
 from ledgermart.plans.migration import DATABASE_TABLES, export_database
 from ledgermart.plans.queries import build_transaction_mart
+from ledgermart.plans.reports import REPORT_NAMES, run_report
 from ledgermart.plans.transaction_mart import CALENDAR
 from ledgermart.schemas import COINS, QUOTE_MEASURES
 from ledgermart.sources.database import Database
 from ledgermart.sources.dataset import read_table
 from ledgermart.sources.landing import Landing
+from ledgermart.specs import spec_sql
 from tests.builders import CHAINS, NOON, block_record, blocks_page, market_response, raw_tx, tx_page, tx_record
-from tests.support import frame, rows_of, write_dataset
+from tests.support import frame, rows_of, run_sql, write_dataset
 
 RUN_DATE = date(2024, 1, 31)
 AT_ONCE = Retry(delay=timedelta(0))
@@ -97,6 +99,14 @@ def test_a_refresh_restarts_where_it_stopped_and_releases_only_clean_builds(spar
     assert rows_of(refresh.released_models(warehouse)["fct_transactions_star"], "tx_hash") == [("a",), ("b",)]
 
 
+def test_warehouse_reports_have_the_shape_of_the_ready_made_queries(spark, datasets, warehouse):
+    warehouse.initialize(datasets("sf0.001"))
+    for name in REPORT_NAMES:
+        assert run_report(warehouse, name, RUN_DATE).dtypes == run_sql(datasets("empty"), spec_sql(name))[0]
+    counts = rows_of(run_report(warehouse, "tx_volume_over_time", RUN_DATE), "tx_count")
+    assert sum(count for (count,) in counts) == warehouse.transactions.read().count()
+
+
 def test_rebuilding_the_mart_replaces_it(spark, warehouse, tmp_path):
     for name in ("first", "second"):
         data_dir = write_dataset(tmp_path / name, raw_transactions=[raw_tx(1, name), raw_tx(2, name, tx_time=None)])

@@ -3,10 +3,10 @@
 import pytest
 
 from ledgermart.quality.data_tests import DataTest, select_tests
-from ledgermart.quality.queries import run_source_tests
+from ledgermart.quality.queries import quality_report, run_source_tests
 from ledgermart.quality.runner import run_tests
 from ledgermart.quality.suites import STAR_TESTS
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, write_dataset
 
 
 @pytest.fixture
@@ -54,6 +54,16 @@ def test_a_test_that_cannot_run_stops_no_other(spark, models):
     assert not result.passed
 
 
+def test_a_missing_source_stops_only_the_tests_that_need_it(spark, tmp_path):
+    data_dir = write_dataset(tmp_path)
+    (tmp_path / "raw_quotes.parquet").unlink()
+    assert set(rows_of(quality_report(spark, data_dir), "model_name", "status")) == {
+        ("dim_block", "PASS"),
+        ("fct_transactions_star", "PASS"),
+        ("fct_daily_market_summary", "ERROR"),
+    }
+
+
 def test_a_warning_does_not_fail_the_run(spark, models):
     result = run_tests(spark, models, [DataTest("payments", "not_null", "id", warn_only=True)])
     assert result.passed and result.outcomes[0].status == "WARN"

@@ -45,7 +45,7 @@ def test_each_dump_is_read_by_its_own_header(warehouse, tmp_path):
 
 
 def test_the_coin_list_survives_a_trip_through_csv(spark, warehouse, tmp_path):
-    websites = [None, "", " padded ", 'a,"b"', "back\\slash\\", "two\nlines", "null", '""']
+    websites = [None, "", " padded ", 'a,"b"', "back\\slash\\", "two\nlines", "a\r\nb\r", "null", '""']
     coins = frame(spark, [(f"#{n} ", f" Żółw,{n}", site) for n, site in enumerate(websites)], COINS)
     write_coin_list(coins, str(tmp_path / "coins"))
     assert rows_of(read_coin_list(spark, str(tmp_path / "coins"))) == rows_of(coins)
