@@ -2,8 +2,12 @@
 
 A document is parsed once into a variant, and values are taken out of it as *literals*: their JSON text,
 such as ``12.7``, ``"12.7"``, ``true`` or ``null``, or SQL null if they are absent. A literal keeps both
-its type and every digit. Two gaps in Spark's own reading are closed here: it ignores whatever follows the
-first value, and it turns numbers with an exponent or over 38 digits into doubles.
+its type and every digit. Three gaps in Spark's own reading are closed here:
+
+- It ignores whatever follows the first value.
+- It turns numbers with an exponent or over 38 digits into doubles.
+- It decodes a variant's strings in the JVM's default charset, which before Java 18 need not be UTF-8.
+  Literals are therefore pure ASCII: other characters and ``%`` stay percent-encoded until ``string_value``.
 """
 
 from __future__ import annotations
@@ -15,9 +19,12 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.numbers import real_text, whole_text
 
-# Unicode noncharacters, which are reserved for marks like these.
-_NUMBER_FLAG = "\ufdd0"
-_END_MARK = "\ufdd1"
+# No percent-encoded text can hold these marks.
+_NUMBER_FLAG = "%N"
+_END_MARK = "%END"
+
+# The backslash of a JSON escape that stands for a percent sign or a character beyond ASCII.
+_WIDE_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\(?=u(?:0025|(?!00[0-7])\p{XDigit}{4}))"
 
 # A member's number that would become a double. It is quoted and flagged before parsing. A quote that
 # follows a word character and precedes a colon can only be the end of a key, so no string is altered.
@@ -29,7 +36,7 @@ _INEXACT_MEMBER = (
 
 def parse_document(text: Column) -> Column:
     """A document for the ``*_at`` functions if the text is exactly one complete JSON value, else null."""
-    exact = F.regexp_replace(text, _INEXACT_MEMBER, f':"{_NUMBER_FLAG}$1"')
+    exact = F.regexp_replace(_percent_encoded(text), _INEXACT_MEMBER, f':"{_NUMBER_FLAG}$1"')
     # The end mark is this array's second element only if the text before it is a single value.
     wrapped = F.try_parse_json(F.concat(F.lit("["), exact, F.lit(f',"{_END_MARK}"]')))
     return F.get(F.filter(F.array(wrapped), lambda pair: F.try_variant_get(pair, "$[1]", "string") == _END_MARK), 0)
@@ -63,8 +70,10 @@ def is_filled(literal: Column) -> Column:
 
 def string_value(literal: Column) -> Column:
     """The value if it is a JSON string, else null."""
-    unescaped = F.when(literal.contains("\\"), F.try_parse_json(literal).cast("string"))
-    return F.when(_is_string(literal), unescaped.otherwise(F.btrim(literal, F.lit('"'))))
+    decoded = F.url_decode(F.replace(literal, F.lit("+"), F.lit("%2B")))
+    unescaped = F.from_json(F.concat(F.lit("["), decoded, F.lit("]")), "array<string>")[0]
+    is_plain = ~literal.contains("%") & ~literal.contains("\\")
+    return F.when(_is_string(literal), F.when(is_plain, _unquoted(literal)).otherwise(unescaped))
 
 
 def boolean_value(literal: Column) -> Column:
@@ -91,6 +100,13 @@ def lenient_whole_text(literal: Column) -> Column:
     )
 
 
+def _percent_encoded(text: Column) -> Column:
+    """Encode everything, then decode again all but the percent sign and the bytes beyond ASCII."""
+    encoded = F.url_decode(F.regexp_replace(F.url_encode(text), "%(?=25|[89A-F])", "%25"))
+    is_plain = (F.length(text) == F.octet_length(text)) & ~text.contains("%") & ~text.contains("\\u")
+    return F.when(is_plain, text).otherwise(F.regexp_replace(encoded, _WIDE_ESCAPE, "$1%5C"))
+
+
 def _at(document: Column, path: str, kind: str) -> Column:
     return F.try_variant_get(document, f"$[0].{path}", kind)
 
@@ -105,4 +121,4 @@ def _is_string(literal: Column) -> Column:
 
 
 def _unquoted(literal: Column) -> Column:
-    return F.btrim(literal, F.lit(f'"{_NUMBER_FLAG}'))
+    return F.btrim(F.replace(literal, F.lit(_NUMBER_FLAG)), F.lit('"'))

@@ -124,7 +124,9 @@ def parse_dump_text(text: DataFrame, save: Materializer = materialize) -> DataFr
 def first_dump_rows(dump_rows: DataFrame, count: int) -> DataFrame:
     """The first rows by file name and line, numbered in ``row_no``."""
     first = dump_rows.orderBy(*DUMP_ORDER).limit(count)
-    return first.select(F.row_number().over(Window.orderBy(*DUMP_ORDER)).alias("row_no"), "*")
+    in_order = F.sort_array(F.collect_list(F.struct(*DUMP_ORDER, *DUMP_FIELDS)))
+    numbered = first.agg(in_order.alias("rows")).select(F.posexplode("rows").alias("index", "row"))
+    return numbered.select((F.col("index") + 1).alias("row_no"), "row.*")
 
 
 def _split_fields(line: Column) -> Column:

@@ -78,6 +78,8 @@ class Table:
         version = self.version() if version is None else version
         if version == 0:
             return self._unwritten
+        if not self._has_version(version):
+            raise FileNotFoundError(f"{self.path} has no version {version}; its newest is {self.version()}")
         return Snapshot(**json.loads(files.read_text(self.spark, self._version_path(version))))
 
     def read(self, version: int | None = None) -> DataFrame:

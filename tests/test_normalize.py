@@ -25,6 +25,8 @@ BLOCK_CASES = {
         '"١٢"': 0,
         "true": 1,
         '"true"': 0,
+        '"%N5"': 0,
+        '"N5"': 0,
         "[1]": 0,
         "{}": 0,
         "9223372036854775807": 2**63 - 1,
@@ -55,7 +57,15 @@ BLOCK_CASES = {
     ("size", "size_kb"): {"64": Decimal("0.063"), "134": Decimal("0.131"), '"big"': 0, "10240000000": None},
     ("size", "size_bytes"): {"64.9": 64, '"6.49e1"': 64, '"big"': None, "null": None},
     ("hash", "hash"): {'" x "': " x ", "12": None, "1e5": None, '"a\\": 1e5,"': 'a": 1e5,', '":1e5"': ":1e5"},
-    ("guessed_miner", "guessed_miner"): {"null": None, "7": None, '""': ""},
+    ("guessed_miner", "guessed_miner"): {
+        "null": None,
+        "7": None,
+        '""': "",
+        '"Żółw + 矿池 \U0001f600"': "Żółw + 矿池 \U0001f600",
+        r'"\u017b\ud83d\ude00\u0041\u0025\u002b\n"': "Ż\U0001f600A%+\n",
+        r'"\\u017b \\\u017b"': "\\u017b \\Ż",
+        '"%N1 100% %41"': "%N1 100% %41",
+    },
     ("other", "guessed_miner"): {"1": "Unknown"},
     ("time", "time_utc"): {
         '"2024-02-29 23:59:59"': datetime(2024, 2, 29, 23, 59, 59),
@@ -107,6 +117,9 @@ def test_a_body_must_be_exactly_one_json_value(spark):
         " ": bad,
         '{"data": []} x': bad,
         '{"data": []}]': bad,
+        '{"data": []}, "%END"]': bad,
+        r'{"data": ["\u12"]}': bad,
+        '{"data": [é]}': bad,
         '{"data": []}, {}': bad,
         '{"data": []}{"data": []}': bad,
         '{"data": [{},]}': bad,
