@@ -39,9 +39,9 @@ def attribute_blocks(blocks: DataFrame, first_test_day: date, coin_symbols: Sequ
     described = materialize(_describe(blocks.where(F.col("coin_symbol").isin(*coin_symbols)), first_test_day))
     is_training = F.col("block_set") == "train"
     placed = _on_grid(described, materialize(_quartiles(described.where(is_training))))
-    return lookup(placed, _best_miner_per_cell(placed.where(is_training)), ["coin_symbol", *HABITS]).select(
-        *BLOCK_KEY, "block_set", "known_miner", "predicted_miner"
-    )
+    cells = materialize(_best_miner_per_cell(placed.where(is_training)))
+    labelled = lookup(placed, cells, ["coin_symbol", *HABITS])
+    return labelled.select(*BLOCK_KEY, "block_set", "known_miner", "predicted_miner")
 
 
 def _describe(blocks: DataFrame, first_test_day: date) -> DataFrame:

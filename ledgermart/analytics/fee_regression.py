@@ -75,7 +75,7 @@ def score(features: DataFrame, model: DataFrame) -> DataFrame:
 def backtest(transactions: DataFrame, first_test_day: date, coin_symbols: Sequence[str] = CHAIN_COINS) -> DataFrame:
     """Fit on the transactions before a day and score on the rest. Every coin gets a row."""
     features = materialize(fee_features(transactions.where(F.col("coin_symbol").isin(*coin_symbols))))
-    model = fit(features.where(F.col("tx_date") < first_test_day))
+    model = materialize(fit(features.where(F.col("tx_date") < first_test_day)))
     errors = score(features.where(F.col("tx_date") >= first_test_day), model)
     coins = literal_rows(transactions.sparkSession, [(symbol,) for symbol in coin_symbols], {"coin_symbol": "string"})
     return (

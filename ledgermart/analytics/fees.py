@@ -88,5 +88,5 @@ def overpaying_transactions(transactions: DataFrame, factor: int = OUTLIER_FACTO
             *TRANSACTION_KEY, day_of("tx_time").alias("tx_date"), "fee_usd", "size_bytes", fee_rate.alias("fee_rate")
         )
     )
-    medians = exact_quantiles(paid, COIN_DAY, "fee_rate", {"median_rate": MEDIAN})
+    medians = materialize(exact_quantiles(paid, COIN_DAY, "fee_rate", {"median_rate": MEDIAN}))
     return lookup(paid, medians, COIN_DAY, "inner").where(F.col("fee_rate") > F.col("median_rate") * factor)

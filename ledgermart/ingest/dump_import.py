@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ledgermart.ingest.normalize import normalize_dump_rows
 from ledgermart.ingest.upsert import upsert
 from ledgermart.ingest.validate import column_faults
-from ledgermart.operators.joins import lookup
+from ledgermart.operators.joins import lookup, missing_keys
 from ledgermart.operators.merge import insert_absent
 from ledgermart.schemas import STORED_TRANSACTION_KEY, TRANSACTION_VALUES
+from ledgermart.session import run_concurrently
 from ledgermart.sources.dumps import DUMP_ORDER
 from ledgermart.sources.scratch import scratch_space
 from ledgermart.sources.warehouse import Warehouse
@@ -24,13 +25,19 @@ def import_dumps(dump_rows: DataFrame, warehouse: Warehouse) -> None:
     A file can hold millions of rows, so unlike a response it is not rejected whole: each bad row is
     quarantined by itself with its file, line and reason. Importing the same files again changes nothing.
     """
-    blocks = warehouse.blocks.read().select(
-        "coin_symbol", F.col("block_id").alias("block_height"), F.lit(True).alias("block_known")
-    )
-    faults = column_faults(TRANSACTION_VALUES, warehouse.rules) | {"missing_block": F.col("block_known").isNull()}
+    block_key = ["coin_symbol", "block_height"]
+    blocks = warehouse.blocks.read().withColumnRenamed("block_id", "block_height")
+    faults = column_faults(TRANSACTION_VALUES, warehouse.rules) | {"missing_block": F.col("no_block")}
     reason = F.coalesce(*(F.when(found, name) for name, found in faults.items()))
-    checked = lookup(normalize_dump_rows(dump_rows, warehouse.rules), blocks, ["coin_symbol", "block_height"])
-    with scratch_space(warehouse.spark) as materialize:
-        rows = materialize(checked.withColumn("reason", reason).drop("block_known"))
-        insert_absent(warehouse.table(IMPORT_QUARANTINE), rows.where("reason IS NOT NULL"), DUMP_ORDER)
-        upsert(warehouse.transactions, rows.where("reason IS NULL"), STORED_TRANSACTION_KEY, DUMP_ORDER)
+    with scratch_space(warehouse.spark) as save:
+        rows = save(normalize_dump_rows(dump_rows, warehouse.rules))
+        missing = save(missing_keys(rows, blocks, block_key).withColumn("no_block", F.lit(True)))
+        checked = lookup(rows, missing, block_key).withColumn("reason", reason).drop("no_block")
+        refused, accepted = checked.where("reason IS NOT NULL"), checked.where("reason IS NULL")
+        run_concurrently(
+            warehouse.spark,
+            [
+                lambda: insert_absent(warehouse.table(IMPORT_QUARANTINE), refused, DUMP_ORDER),
+                lambda: upsert(warehouse.transactions, accepted, STORED_TRANSACTION_KEY, DUMP_ORDER),
+            ],
+        )

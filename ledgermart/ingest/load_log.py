@@ -43,11 +43,10 @@ class LoadLog:
         """This feed's responses that are not finished yet."""
         return unseen_arrivals(self.entries, responses.where(F.col("feed") == self.feed), "response_seq")
 
-    def set_aside(self, responses: DataFrame, verdicts: DataFrame) -> None:
-        """Quarantine, once, every response that has a reason for not loading, with its body."""
-        reasons = verdicts.where(F.col("reason").isNotNull()).select("response_seq", "reason")
-        refused = responses.select(*CHAIN_RESPONSES).join(reasons, "response_seq").distinct()
-        insert_absent(self.quarantine, refused, ["response_seq"])
+    def set_aside(self, responses: DataFrame, refused: DataFrame) -> None:
+        """Quarantine each refused response once, with its body and its reason."""
+        bodies = responses.select(*CHAIN_RESPONSES).join(refused, "response_seq").distinct()
+        insert_absent(self.quarantine, bodies, ["response_seq"])
 
     def finish(self, verdicts: DataFrame) -> None:
         """Enter responses whose rows have been written."""

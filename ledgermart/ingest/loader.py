@@ -42,44 +42,36 @@ def load_chain(responses: DataFrame, warehouse: Warehouse, insert_only: bool = F
     """
     log = LoadLog(warehouse, schemas.TRANSACTION_FEED)
     to_rows = partial(normalize.normalize_transactions, rules=warehouse.rules)
-    with scratch_space(warehouse.spark) as materialize:
+    write = insert_new if insert_only else upsert
+    with scratch_space(warehouse.spark) as save:
         _, batch = run_concurrently(
             warehouse.spark,
-            [
-                partial(load_blocks, responses, warehouse, insert_only),
-                partial(_Batch.parse, log, responses, to_rows, materialize),
-            ],
+            [lambda: load_blocks(responses, warehouse, insert_only), lambda: _parse(log, responses, to_rows, save)],
         )
         if batch is None:
             return
         blocks, coins = warehouse.blocks.read(), warehouse.coins.read()
-        verdicts = materialize(validate.judge_transactions(batch.responses, batch.rows, blocks, coins, warehouse.rules))
-        accepted = validate.accepted_rows(batch.rows, verdicts)
-        write = insert_new if insert_only else upsert
         batch.commit(
-            verdicts,
-            partial(write, warehouse.transactions, accepted, schemas.STORED_TRANSACTION_KEY, ARRIVAL_ORDER),
+            save(validate.judge_transactions(batch.responses, batch.rows, blocks, coins, warehouse.rules)),
+            lambda rows: write(warehouse.transactions, rows, schemas.STORED_TRANSACTION_KEY, ARRIVAL_ORDER),
         )
 
 
 def load_blocks(responses: DataFrame, warehouse: Warehouse, insert_only: bool = False) -> None:
     """Load only the block responses among the chain responses."""
     log = LoadLog(warehouse, schemas.BLOCK_FEED)
-    to_rows = partial(normalize.normalize_blocks, rules=warehouse.rules)
-    with scratch_space(warehouse.spark) as materialize:
-        batch = _Batch.parse(log, responses, to_rows, materialize)
+    write = insert_new if insert_only else upsert
+    with scratch_space(warehouse.spark) as save:
+        batch = _parse(log, responses, partial(normalize.normalize_blocks, rules=warehouse.rules), save)
         if batch is None:
             return
         known_owners = warehouse.hash_owners.read()
         new_owners = validate.new_hash_owners(batch.rows, known_owners)
         owners, coins = known_owners.unionByName(new_owners), warehouse.coins.read()
-        verdicts = materialize(validate.judge_blocks(batch.responses, batch.rows, owners, coins, warehouse.rules))
-        accepted = validate.accepted_rows(batch.rows, verdicts)
-        write = insert_new if insert_only else upsert
         batch.commit(
-            verdicts,
-            partial(write, warehouse.blocks, accepted, schemas.BLOCK_KEY, ARRIVAL_ORDER),
-            partial(warehouse.hash_owners.append, new_owners),
+            save(validate.judge_blocks(batch.responses, batch.rows, owners, coins, warehouse.rules)),
+            lambda rows: write(warehouse.blocks, rows, schemas.BLOCK_KEY, ARRIVAL_ORDER),
+            lambda _: warehouse.hash_owners.append(new_owners),
         )
 
 
@@ -87,14 +79,13 @@ def load_market(responses: DataFrame, warehouse: Warehouse) -> None:
     """Load market responses. Per coin and day the greatest ``response_seq`` wins, whenever it lands."""
     log = LoadLog(warehouse, schemas.MARKET_FEED)
     to_rows = partial(normalize.normalize_market, coins=warehouse.coins.read())
-    with scratch_space(warehouse.spark) as materialize:
-        batch = _Batch.parse(log, as_market_feed(responses), to_rows, materialize)
+    with scratch_space(warehouse.spark) as save:
+        batch = _parse(log, as_market_feed(responses), to_rows, save)
         if batch is None:
             return
-        quotes = batch.rows.where(F.col("outcome") == "ok").select(*schemas.STORED_QUOTES, "response_seq")
         batch.commit(
             validate.judge_market(batch.rows),
-            partial(upsert, warehouse.quotes, quotes, schemas.QUOTE_KEY, ["response_seq"]),
+            lambda rows: upsert(warehouse.quotes, rows, schemas.QUOTE_KEY, ["response_seq"]),
         )
 
 
@@ -117,21 +108,19 @@ class _Batch:
     log: LoadLog
     responses: DataFrame
     rows: DataFrame
-
-    @classmethod
-    def parse(
-        cls,
-        log: LoadLog,
-        responses: DataFrame,
-        to_rows: Callable[[DataFrame], DataFrame],
-        materialize: Materializer,
-    ) -> _Batch | None:
-        """The batch, or None if there is nothing to do."""
-        pending = log.pending(responses)
-        return None if pending.isEmpty() else cls(log, pending, materialize(to_rows(pending)))
-
-    def commit(self, verdicts: DataFrame, *writes: Callable[[], None]) -> None:
-        """Do the writes and fill the quarantine, and only then log the responses as finished."""
-        set_aside = partial(self.log.set_aside, self.responses, verdicts)
-        run_concurrently(verdicts.sparkSession, [*writes, set_aside])
+    save: Materializer
+
+    def commit(self, verdicts: DataFrame, *writers: Callable[[DataFrame], None]) -> None:
+        """Hand the accepted rows to the writers and quarantine the rest. Only then log the batch as finished."""
+        refused = self.save(validate.refusals(verdicts))
+        accepted = validate.accepted_rows(self.rows, refused)
+        writes = [partial(writer, accepted) for writer in writers]
+        run_concurrently(verdicts.sparkSession, [*writes, lambda: self.log.set_aside(self.responses, refused)])
         self.log.finish(verdicts)
+
+
+def _parse(
+    log: LoadLog, responses: DataFrame, to_rows: Callable[[DataFrame], DataFrame], save: Materializer
+) -> _Batch | None:
+    pending = log.pending(responses)
+    return None if pending.isEmpty() else _Batch(log, pending, save(to_rows(pending)), save)

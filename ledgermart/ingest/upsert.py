@@ -25,13 +25,13 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[s
     A stored row competes with the ``response_seq`` that wrote it, so a replayed or older response never
     undoes a newer one.
     """
-    with scratch_space(table.spark) as materialize:
+    with scratch_space(table.spark) as save:
 
         def resolve(stored: DataFrame) -> DataFrame:
             winners = _winners(union_all([stored, _with_lineage(rows)]), keys, order)
             if "id" not in stored.columns:
                 return winners
-            winners = materialize(winners)
+            winners = save(winners)
             new = with_serial_ids(winners.where("id IS NULL"), ["first_arrival"], "id", _last_id(table))
             return winners.where("id IS NOT NULL").unionByName(new)
 

@@ -86,10 +86,14 @@ def judge_market(quotes: DataFrame) -> DataFrame:
     )
 
 
-def accepted_rows(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of the responses that were not rejected."""
-    rejected = verdicts.where(F.col("verdict") == "rejected").select("response_seq")
-    return rows.join(rejected, "response_seq", "left_anti")
+def refusals(verdicts: DataFrame) -> DataFrame:
+    """The ``response_seq`` and ``reason`` of every response that has a reason for not loading."""
+    return verdicts.where("reason IS NOT NULL").select("response_seq", "reason")
+
+
+def accepted_rows(rows: DataFrame, refused: DataFrame) -> DataFrame:
+    """The rows of all but the refused responses."""
+    return rows.join(refused, "response_seq", "left_anti")
 
 
 def dry_run(
@@ -102,7 +106,7 @@ def dry_run(
     owners = stored_owners.unionByName(new_hash_owners(block_rows, stored_owners))
     block_verdicts = materialize(judge_blocks(responses.where(is_block_feed), block_rows, owners, coins, rules))
 
-    sightings = union_all([stored_blocks.select(*BLOCK_KEY), accepted_rows(block_rows, block_verdicts)])
+    sightings = union_all([stored_blocks.select(*BLOCK_KEY), accepted_rows(block_rows, refusals(block_verdicts))])
     first_sighting = F.min_by("response_seq", F.struct("response_seq"))
     blocks = sightings.groupBy(*BLOCK_KEY).agg(first_sighting.alias("first_response_seq"))
     transaction_rows = normalize_transactions(responses, rules)

@@ -17,12 +17,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     rows across tasks, but only if both sides are shuffled for the join itself, and a table that was just
     grouped by the same keys is not. A null-safe join hashes its keys in a way of its own, which gives
     both sides that shuffle.
+
+    Materialize a small table that is derived from a large one. Otherwise Spark learns that it is small
+    only after it has begun to shuffle the rows.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def missing_keys(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of ``rows`` that ``parents`` lacks. Each task passes on a hot key only once."""
+    return rows.select(*keys).distinct().join(parents.select(*keys).distinct(), list(keys), "left_anti")
+
+
 def as_of_day_join(
     rows: DataFrame, series: DataFrame, keys: Sequence[str], row_day: str, series_day: str
 ) -> DataFrame:

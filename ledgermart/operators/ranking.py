@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.operators.joins import lookup
+from ledgermart.sources.scratch import materialize
 
 _SEQUENCE_BAND_BITS = 18
 _BANDS_PER_DOUBLING = 256
@@ -83,8 +84,8 @@ def exact_quantiles(
         name: F.expr(f"(group_rows * {q.numerator} + {q.denominator - 1}) div {q.denominator} - rows_before")
         for name, q in quantiles.items()
     }
-    holds_a_position = F.array_contains(F.array(*(F.col(n).between(1, F.col("band_rows")) for n in quantiles)), True)
-    wanted = band_sizes(banded, group, "_band").withColumns(positions).where(holds_a_position)
+    holds_a_position = " OR ".join(f"{name} BETWEEN 1 AND band_rows" for name in quantiles)
+    wanted = materialize(band_sizes(banded, group, "_band").withColumns(positions).where(holds_a_position))
     candidates = (
         lookup(banded, wanted, [*group, "_band"], "inner")
         .groupBy(*group, "_band", *quantiles, value)

@@ -33,7 +33,7 @@ def fewest_hops(origins: DataFrame, entries: DataFrame, exits: DataFrame, stepwi
             settled.append(frontier)
             unpruned.append(frontier)
             visited = union_all(unpruned)
-            reached = _cross(entries.join(frontier, "node"), F.col("origin"), exits)
+            reached = _cross(entries.join(frontier, "node"), F.col("origin"), exits, save)
             nearest = reached.groupBy("node").agg(F.lit(hops).alias("hops"), F.min("label").alias("origin"))
             frontier = save(nearest.join(visited, "node", "left_anti"))
             if frontier.isEmpty():
@@ -44,9 +44,9 @@ def fewest_hops(origins: DataFrame, entries: DataFrame, exits: DataFrame, stepwi
         return materialize(union_all([*settled, _leap_through_chains(frontier, entries, exits, save)]))
 
 
-def _cross(entered: DataFrame, label: Column, exits: DataFrame) -> DataFrame:
+def _cross(entered: DataFrame, label: Column, exits: DataFrame, save: Materializer) -> DataFrame:
     """Hand each ``via``'s smallest label on to its exits."""
-    smallest = entered.groupBy("via").agg(F.min(label).alias("label"))
+    smallest = save(entered.groupBy("via").agg(F.min(label).alias("label")))
     return lookup(exits, smallest, ["via"], "inner").select("node", "label")
 
 
@@ -60,7 +60,7 @@ def _leap_through_chains(frontier: DataFrame, entries: DataFrame, exits: DataFra
     best = frontier.withColumn("improved", F.lit(True))
     while not best.where("improved").isEmpty():
         offer = F.expr("struct(hops + depth + 1 AS hops, origin, improved)")
-        offers = _cross(links.join(best.where("improved"), "node"), offer, junction_exits)
+        offers = _cross(links.join(best.where("improved"), "node"), offer, junction_exits, save)
         held = best.selectExpr("node", "struct(hops, origin, false AS improved) AS label")
         best = save(held.union(offers).groupBy("node").agg(F.min("label").alias("best")).select("node", "best.*"))
     on_chains = chains.join(best.withColumnRenamed("node", "anchor"), "anchor")

@@ -46,8 +46,8 @@ class Totals:
             return
         retired = self._signed(detail.read_files(now, set(before.files) - set(now.files)), -1)
         differs = " OR ".join(f"{name} != 0" for name in (self.count, *self.sums))
-        with scratch_space(summary.spark) as materialize:
-            changes = materialize(self._add_up(added.unionByName(retired)).where(differs))
+        with scratch_space(summary.spark) as save:
+            changes = save(self._add_up(added.unionByName(retired)).where(differs))
 
             def updated(stored: DataFrame) -> DataFrame:
                 return self._add_up(stored.unionByName(changes)).where(F.col(self.count) > 0)

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.operators.joins import lookup
+from ledgermart.operators.joins import lookup, missing_keys
+from ledgermart.sources.scratch import materialize
 
 Models = Mapping[str, DataFrame]
 
@@ -98,9 +99,10 @@ def _repeated_values(test: DataTest, models: Models) -> DataFrame:
 def _orphans(test: DataTest, models: Models) -> DataFrame:
     columns = _as_list(test.column)
     key = {f"_key_{index}": F.expr(column) for index, column in enumerate(columns)}
-    parents = models[test.parent].selectExpr(*_as_list(test.parent_column)).toDF(*key).distinct()
+    parents = models[test.parent].selectExpr(*_as_list(test.parent_column)).toDF(*key)
     children = _filled(models[test.model], columns).withColumns(key)
-    return lookup(children, parents, list(key), "left_anti").drop(*key)
+    missing = materialize(missing_keys(children, parents, list(key)))
+    return lookup(children, missing, list(key), "left_semi").drop(*key)
 
 
 def _query_rows(test: DataTest, models: Models) -> DataFrame:

@@ -94,10 +94,10 @@ def run_dataset_tests(spark: SparkSession, data_dir: str, tests: Sequence[DataTe
 def run_star_tests(star: Star, tests: Sequence[DataTest]) -> SuiteResult:
     """Run tests on a star. A model that several tests are about is built once for all of them."""
     tests_per_model = Counter(test.model for test in tests)
-    with scratch_space(star.spark) as materialize:
+    with scratch_space(star.spark) as save:
 
         def build(name: str) -> DataFrame:
-            return materialize(star.model(name)) if tests_per_model[name] > 1 else star.model(name)
+            return save(star.model(name)) if tests_per_model[name] > 1 else star.model(name)
 
         return run_tests(star.spark, _prepared(star.spark, needed_models(tests, STAR_MODELS), build), tests)
 

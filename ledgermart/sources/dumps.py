@@ -79,7 +79,7 @@ def parse_dump_lines(lines: DataFrame) -> DataFrame:
         F.min("line_no").alias("header_line"),
         _field_positions(F.min_by("line_text", "line_no")).alias("positions"),
     )
-    return _pick_fields(lookup(lines, headers, ["file_name"]).where("line_no > header_line"))
+    return _pick_fields(lookup(lines, materialize(headers), ["file_name"]).where("line_no > header_line"))
 
 
 def with_file_splits(text: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def parse_dump_text(text: DataFrame, save: Materializer = materialize) -> DataFr
         )
         .select(*split, "id_to_line_no", _field_positions(F.col("header")).alias("positions"))
     )
-    numbered = lookup(lines, splits, split).withColumn("line_no", F.col("scan_id") + F.col("id_to_line_no"))
+    numbered = lookup(lines, save(splits), split).withColumn("line_no", F.col("scan_id") + F.col("id_to_line_no"))
     return _pick_fields(numbered.where("line_no > 1"))
 
 

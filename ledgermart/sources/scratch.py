@@ -47,7 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[Materializer]:
-    """Give a ``materialize`` function whose results are removed when the ``with`` block ends."""
+    """Give a function like ``materialize``, whose results are removed when the ``with`` block ends."""
     own_folder = session_folder(spark)
     try:
         yield lambda rows: _written(rows, own_folder)

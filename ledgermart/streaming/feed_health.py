@@ -61,8 +61,8 @@ def follow_feed_activity(
     table.create(dict(slots.dtypes))
 
     def save(changed_slots: DataFrame, _: int) -> None:
-        with scratch_space(spark) as materialize:
-            replace_keys(table, materialize(changed_slots), [*_SOURCE, "slot"])
+        with scratch_space(spark) as save:
+            replace_keys(table, save(changed_slots), [*_SOURCE, "slot"])
 
     drain(spark, slots.writeStream.outputMode("update").foreachBatch(save), warehouse.checkpoint("feed_activity"))
     return table
