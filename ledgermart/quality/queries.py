@@ -17,7 +17,7 @@ from ledgermart.models.typed_dumps import TypedDumps
 from ledgermart.operators.rows import union_all, union_labelled
 from ledgermart.quality import listings, monitoring, reconcile, suites
 from ledgermart.quality.data_tests import DataTest, needed_models, select_tests
-from ledgermart.quality.runner import run_dataset_tests, run_star_tests
+from ledgermart.quality.runner import inspect_test, run_dataset_tests, run_star_tests
 from ledgermart.schemas import DATASET_TABLES
 from ledgermart.sources.dataset import read_table, read_tables
 from ledgermart.sources.dumps import parse_dump_lines
@@ -40,7 +40,8 @@ def quality_report(spark: SparkSession, data_dir: str, model: str | None = None,
 def check_singular(spark: SparkSession, data_dir: str, test: DataTest = suites.NO_NEGATIVE_VALUE) -> DataFrame:
     """The rows that a query over ``current_transactions`` finds. The test passes if there are none."""
     transactions = with_transaction_pk(Star.of_dataset(spark, data_dir).transactions())
-    return test.failures({"current_transactions": transactions})
+    _, failing_rows = inspect_test({"current_transactions": transactions}, test)
+    return failing_rows
 
 
 def check_not_null(spark: SparkSession, data_dir: str, tests: Tests = suites.REQUIRED_VALUES) -> DataFrame:

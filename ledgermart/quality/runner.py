@@ -19,7 +19,7 @@ from ledgermart.quality.data_tests import DataTest, Models, needed_models
 from ledgermart.schemas import DATASET_TABLES
 from ledgermart.session import run_concurrently
 from ledgermart.sources.dataset import read_table
-from ledgermart.sources.scratch import scratch_space
+from ledgermart.sources.scratch import materialize, scratch_space
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +49,11 @@ class Outcome:
             return "PASS"
         return "WARN" if self.test.warn_only else "FAIL"
 
+    @property
+    def passed(self) -> bool:
+        """Whether the test ran and did not fail. A warning passes."""
+        return self.status in ("PASS", "WARN")
+
 
 @dataclass(frozen=True)
 class SuiteResult:
@@ -59,8 +64,8 @@ class SuiteResult:
 
     @property
     def passed(self) -> bool:
-        """Whether every test ran and none failed. Warnings pass."""
-        return all(outcome.status in ("PASS", "WARN") for outcome in self.outcomes)
+        """Whether every test passed."""
+        return all(outcome.passed for outcome in self.outcomes)
 
     def report(self) -> DataFrame:
         """One row per test, with its number of failures and its status."""
@@ -85,6 +90,14 @@ def run_tests(spark: SparkSession, models: Models, tests: Sequence[DataTest]) ->
     return result
 
 
+def inspect_test(models: Models, test: DataTest) -> tuple[Outcome, DataFrame]:
+    """Run one test and keep its failing rows, for a person to look at."""
+    failing_rows = materialize(test.failures(models))
+    outcome = Outcome(test, failing_rows.count())
+    log.info("%s: %s with %d failing rows", test.label, outcome.status, outcome.failures)
+    return outcome, failing_rows
+
+
 def run_dataset_tests(spark: SparkSession, data_dir: str, tests: Sequence[DataTest]) -> SuiteResult:
     """Run tests on a dataset's tables."""
     tables = _prepared(spark, needed_models(tests, DATASET_TABLES), partial(read_table, spark, data_dir))

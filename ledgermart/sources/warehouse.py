@@ -92,7 +92,8 @@ class Warehouse:
         }
         seed = None
         if data_dir is not None:
-            seed = self.spark.read.parquet(table_path(data_dir, seed_name))
+            # Every column has to be in the files themselves, so folder names are not read as columns.
+            seed = self.spark.read.option("recursiveFileLookup", True).parquet(table_path(data_dir, seed_name))
             require_columns(seed, columns, seed_name)
         for table, table_columns in tables[seed_name].items():
             table.create(table_columns, seed)

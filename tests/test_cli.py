@@ -4,7 +4,7 @@ import json
 
 from ledgermart.cli import main
 from ledgermart.sources.database import Database
-from tests.builders import NOON, block_record, blocks_page, market_response, tx_page, tx_record
+from tests.builders import NOON, block_record, blocks_page, market_response, raw_block, raw_tx, tx_page, tx_record
 from tests.support import rows_of
 
 
@@ -34,6 +34,35 @@ def test_from_landed_files_to_a_published_mart(spark, warehouse, tmp_path, capsy
     assert "|BTC|2024|1|2|0.00|10.00|12|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_the_streams_follow_their_folders(spark, warehouse, tmp_path):
+    chain = ["--chain", land(tmp_path / "chain", blocks_page(1, block_record(1)))]
+    market = ["--market", land(tmp_path / "market", market_response(1))]
+    transactions = ["--transactions", land(tmp_path / "transactions", raw_tx(1, "a"))]
+    blocks = ["--blocks", land(tmp_path / "blocks", raw_block(1, 1))]
+    warehouse.initialize()
+    for command in (
+        ["follow-chain", *chain],
+        ["follow-market", *market],
+        ["follow-feed-health", *chain, *market],
+        ["follow-hourly-volume", *transactions],
+        ["follow-confirmations", *transactions, *blocks],
+    ):
+        assert main([*command, "--format", "json", "--files-per-batch", "1", "--warehouse", warehouse.root]) == 0
+    tables = ("blocks", "quotes", "feed_activity", "hourly_volume")
+    assert [warehouse.table(name).read().count() for name in tables] == [1, 1, 2, 1]
+    assert rows_of(spark.read.parquet(f"{warehouse.root}/confirmations"), "tx_hash", "block_hash") == [("a", "block-1")]
+
+
+def test_tests_can_be_declared_in_a_file(spark, datasets, tmp_path):
+    declared = [
+        {"model": "stored_blocks", "kind": "unique", "column": ["coin_symbol", "block_id"], "tags": ["keys"]},
+        {"model": "stored_blocks", "kind": "accepted_values", "column": "coin_symbol", "values": ["BTC"]},
+    ]
+    (tmp_path / "tests.json").write_text(json.dumps(declared))
+    command = ["test-sources", "--dataset", datasets("awkward"), "--tests", str(tmp_path / "tests.json")]
+    assert (main(command), main([*command, "--tag", "keys"])) == (1, 0)
+
+
 def test_the_exit_status_says_whether_the_data_tests_passed(spark, datasets):
     assert main(["test-sources", "--dataset", datasets("awkward"), "--model", "raw_quotes"]) == 1
     assert main(["test-sources", "--dataset", datasets("empty")]) == 0
