@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import day_of
-from ledgermart.functions.sketches import distinct_sketch
+from ledgermart.functions.sketches import distinct_sketch, task_group
 from ledgermart.operators.ranking import top_per_group
 from ledgermart.sources.scratch import materialize
 
@@ -53,10 +53,13 @@ def busiest(legs: DataFrame, count: int = BUSIEST_COUNT) -> DataFrame:
     that stand out from its error, and a coin with too few of those is counted exactly after all.
     """
     named = legs.where("address IS NOT NULL")
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_COUNTERS}), {count})")
     sketched = materialize(
-        named.groupBy("coin_symbol").agg(
-            F.count("*").alias("coin_legs"), F.expr(f"approx_top_k(address, {count}, {_COUNTERS})").alias("frequent")
-        )
+        named.withColumn("tasks", task_group())
+        .groupBy("coin_symbol", "tasks")
+        .agg(F.count("*").alias("legs"), F.expr(f"approx_top_k_accumulate(address, {_COUNTERS})").alias("sketch"))
+        .groupBy("coin_symbol")
+        .agg(F.sum("legs").alias("coin_legs"), frequent.alias("frequent"))
     )
     enough = F.size("frequent") == count
     estimated = sketched.where(enough).select(

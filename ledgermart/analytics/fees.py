@@ -19,7 +19,7 @@ MEDIAN = Fraction(1, 2)
 OUTLIER_FACTOR = 20
 
 _FEE_QUANTILES = {"p50_fee_usd": 0.5, "p90_fee_usd": 0.9, "p99_fee_usd": 0.99}
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2_000
 _EXACT_AS_DOUBLE = 10**13
 
 
@@ -33,7 +33,7 @@ def mean_fees(transactions: DataFrame) -> DataFrame:
 
 
 def monthly_fee_quantiles(transactions: DataFrame) -> DataFrame:
-    """Median and tail fees per coin and month, each a fee that occurs within 0.01% of its true rank.
+    """Median and tail fees per coin and month, each a fee that occurs within 0.05% of its true rank.
 
     The sketch holds doubles, which lose the cents of absurdly large fees. Such an estimate is looked up
     among those fees, in a second scan that Parquet statistics skip almost entirely.

@@ -42,5 +42,5 @@ def stratified_sample(raw_transactions: DataFrame, one_in: int = 10, seed: int =
     place = F.row_number().over(Window.partitionBy(*COIN_DAY, "band").orderBy(ticket, "ingest_seq"))
     candidates = lookup(rows, cutoffs, COIN_DAY, "inner").where("band <= last_band").distinct()
     drawn = materialize(candidates.withColumn("place", place).where("band < last_band OR place <= places_left"))
-    numbered = with_rank(drawn, COIN_DAY, ["ingest_seq"], sequence_band("ingest_seq"), "draw_no")
+    numbered = with_rank(drawn, COIN_DAY, ["ingest_seq"], sequence_band(drawn, "ingest_seq"), "draw_no")
     return numbered.select(*COIN_DAY, "draw_no", *copied, "stratum_rows", "weight")

@@ -1,4 +1,4 @@
-"""Distinct counts from summaries of bounded size."""
+"""Summaries of bounded size that can be merged."""
 
 from __future__ import annotations
 
@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 # A sketch of 2^14 entries has a standard error of 0.8%.
 _LOG2_ENTRIES = 14
+_TASK_GROUPS = 256
+
+
+def task_group() -> Column:
+    """A key for merging large sketches in two steps, so that no task has to take one from every other."""
+    return F.spark_partition_id() % _TASK_GROUPS
 
 
 def distinct_sketch(column: str) -> Column:
@@ -14,9 +20,14 @@ def distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(_hashed(column), _LOG2_ENTRIES)
 
 
-def repeatable_distinct_count(column: str) -> Column:
-    """Estimate the distinct non-null values from their smallest hashes, which no split of the input changes."""
-    return F.theta_sketch_estimate(F.theta_sketch_agg(_hashed(column), _LOG2_ENTRIES))
+def smallest_hashes(column: str) -> Column:
+    """Aggregate a column's non-null values into a larger sketch, whose estimate no split of the input changes."""
+    return F.theta_sketch_agg(_hashed(column), _LOG2_ENTRIES)
+
+
+def merged_distinct_count(sketches: Column) -> Column:
+    """Aggregate sketches from ``smallest_hashes`` into an estimate of their distinct values."""
+    return F.theta_sketch_estimate(F.theta_union_agg(sketches, _LOG2_ENTRIES))
 
 
 def _hashed(column: str) -> Column:

@@ -17,13 +17,28 @@ from pyspark.sql import functions as F
 from ledgermart.operators.joins import lookup
 from ledgermart.sources.scratch import materialize
 
-_SEQUENCE_BAND_BITS = 18
+_BANDS_PER_PARTITION = 4
+_SAMPLED_PER_BAND = 50
 _BANDS_PER_DOUBLING = 256
 
 
-def sequence_band(column: str) -> Column:
-    """Bands for distinct integers, such as heights and arrival numbers: at most 2^18 rows each."""
-    return F.shiftright(column, _SEQUENCE_BAND_BITS)
+def sequence_band(rows: DataFrame, column: str) -> Column:
+    """Bands of about equally many rows, for integers that seldom repeat, such as heights and arrival numbers.
+
+    The bands are cut at the quantiles of a sample of the column, a few per shuffle partition, so it does not
+    matter how dense, sparse or clustered the values are. The cuts only spread the work; no result depends on them.
+    """
+    bands = _BANDS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = ", ".join(f"{band / bands}D" for band in range(1, bands))
+    sample = rows.select(column).sample(min(1.0, _SAMPLED_PER_BAND * bands / max(1, rows.count())), seed=0)
+    found = sample.agg(F.expr(f"percentile_approx(`{column}`, array({shares}), {4 * bands})")).first()[0]
+    cuts = F.expr(f"array({', '.join(map(str, found or [0]))})")
+
+    def search(band: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(cuts, band + step) <= F.col(column), band + step).otherwise(band)
+
+    halving_steps = [2**power for power in reversed(range(bands.bit_length()))]
+    return F.aggregate(F.lit(halving_steps), F.lit(0), search)
 
 
 def magnitude_band(column: str) -> Column:
@@ -104,8 +119,10 @@ def exact_quantiles(
 def with_next_row(rows: DataFrame, group: Sequence[str], sequence: str, name: str) -> DataFrame:
     """Add the group's next row by a distinct integer ``sequence`` as a struct; null for the last row."""
     row = F.struct(*(column for column in rows.columns if column not in group))
-    in_band = Window.partitionBy(*group, sequence_band(sequence)).orderBy(sequence)
-    paired = rows.withColumns({name: F.lead(row).over(in_band), "_first": F.row_number().over(in_band) == 1})
+    in_band = Window.partitionBy(*group, "_band").orderBy(sequence)
+    paired = rows.withColumn("_band", sequence_band(rows, sequence)).withColumns(
+        {name: F.lead(row).over(in_band), "_first": F.row_number().over(in_band) == 1}
+    )
     ends_band = F.col(name).isNull()
     across_bands = (
         paired.where(F.col("_first") | ends_band)
@@ -113,7 +130,7 @@ def with_next_row(rows: DataFrame, group: Sequence[str], sequence: str, name: st
         .where(ends_band)
         .select(*rows.columns, F.col("_beyond").alias(name))
     )
-    return paired.where(~ends_band).drop("_first").unionByName(across_bands)
+    return paired.where(~ends_band).drop("_band", "_first").unionByName(across_bands)
 
 
 def with_serial_ids(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:

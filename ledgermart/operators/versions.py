@@ -51,7 +51,7 @@ def version_history(
     runs = (
         rows.select(*keys, sequence, F.struct(*tracked).alias("_values"), F.col(time).alias("valid_from"))
         .distinct()
-        .withColumn("_band", sequence_band(sequence))
+        .withColumn("_band", sequence_band(rows, sequence))
         .withColumn("_changed", ~F.col("_values").eqNullSafe(F.lag("_values").over(in_band)))
         .where("_changed")
         .withColumns({"_run": F.row_number().over(in_band), "_ends": F.lead("valid_from").over(in_band)})

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import day_of, each_day, seconds_between, time_literal
-from ledgermart.functions.sketches import repeatable_distinct_count
+from ledgermart.functions.sketches import merged_distinct_count, smallest_hashes, task_group
 from ledgermart.operators.joins import lookup
 from ledgermart.operators.ranking import with_next_row
 from ledgermart.operators.rows import literal_rows, union_labelled
@@ -127,16 +127,25 @@ def height_gaps(blocks: DataFrame, coins: DataFrame) -> DataFrame:
 def profile(source: DataFrame) -> DataFrame:
     """Exact null counts and estimated distinct counts for every column, from one scan."""
 
+    def part(name: str) -> Column:
+        return F.struct(F.count(name).alias("values"), smallest_hashes(name).alias("sketch")).alias(name)
+
     def summary(name: str) -> Column:
-        values = F.count(name)
+        rows, values = F.zeroifnull(F.sum("_rows")), F.zeroifnull(F.sum(F.col(name)["values"]))
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - values).alias("null_count"),
-            F.least(repeatable_distinct_count(name), values).alias("approx_distinct"),
+            rows.alias("row_count"),
+            (rows - values).alias("null_count"),
+            F.least(merged_distinct_count(F.col(name)["sketch"]), values).alias("approx_distinct"),
         )
 
-    return source.agg(F.array(*map(summary, source.columns)).alias("columns")).select(F.inline("columns"))
+    return (
+        source.withColumn("_tasks", task_group())
+        .groupBy("_tasks")
+        .agg(F.count("*").alias("_rows"), *map(part, source.columns))
+        .agg(F.array(*map(summary, source.columns)).alias("columns"))
+        .select(F.inline("columns"))
+    )
 
 
 def _pass_if(condition: Column) -> Column:

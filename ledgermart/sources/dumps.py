@@ -75,10 +75,10 @@ def parse_dump_lines(lines: DataFrame) -> DataFrame:
     the line does not reach is null; an empty one is the empty string.
     """
     lines = lines.where(F.col("file_name").endswith(DUMP_SUFFIX))
-    headers = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_line"),
-        _field_positions(F.min_by("line_text", "line_no")).alias("positions"),
-    )
+    first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    may_be_header = F.col("line_no") <= first_lines.agg(F.max("line_no")).first()[0]
+    positions = _field_positions(F.min_by("line_text", "line_no")).alias("positions")
+    headers = lines.where(may_be_header).groupBy("file_name").agg(F.min("line_no").alias("header_line"), positions)
     return _pick_fields(lookup(lines, materialize(headers), ["file_name"]).where("line_no > header_line"))
 
 

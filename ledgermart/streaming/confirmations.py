@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgermart.functions.dates import as_instant
 from ledgermart.operators.rows import union_all
 from ledgermart.schemas import BLOCK_KEY, RAW_BLOCKS, RAW_TRANSACTIONS, ddl
+from ledgermart.sources import files
 from ledgermart.sources.landing import Landing
 from ledgermart.sources.warehouse import Warehouse
 from ledgermart.streaming.runs import drain
@@ -32,7 +33,7 @@ class Confirmations:
     A transaction matches every version of its block that is loaded at most ``max_wait`` before or after
     it. Rows wait in stream state for that long and no longer. Streams get no adaptive execution, so each
     block is repeated ``salts`` times and its transactions are dealt out among the repeats, which keeps
-    a flooded block from landing in one task. ``salts`` must stay the same for the life of the checkpoint.
+    a flooded block from landing in one task. The first run fixes ``salts``, since waiting rows carry theirs.
     """
 
     transactions: Landing
@@ -44,13 +45,13 @@ class Confirmations:
 
     def follow(self) -> None:
         """Join what has newly landed. Every match, and every wait that has run out, is written once."""
-        spark = self.warehouse.spark
+        spark, salts = self.warehouse.spark, self._fixed_salts()
         transactions = self._deliveries(self.transactions.stream(spark, RAW_TRANSACTIONS), "tx_hash").withColumn(
-            "salt", F.pmod(F.hash("ingest_seq"), self.salts)
+            "salt", F.pmod(F.hash("ingest_seq"), salts)
         )
         keyed_blocks = self.blocks.stream(spark, RAW_BLOCKS).where("coin_symbol IS NOT NULL AND block_id IS NOT NULL")
         blocks = self._deliveries(keyed_blocks, "block_hash").withColumn(
-            "salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1)))
+            "salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
         )
         matches = F.expr(
             f"""tx.coin_symbol = block.coin_symbol AND tx.block_id = block.block_id AND tx.salt = block.salt
@@ -88,6 +89,12 @@ class Confirmations:
     def _settled_path(self) -> str:
         return f"{self.warehouse.root}/confirmations"
 
+    def _fixed_salts(self) -> int:
+        spark, path = self.warehouse.spark, self.warehouse.checkpoint("confirmation_salts")
+        if not files.exists(spark, path):
+            files.create_text(spark, path, str(self.salts))
+        return int(files.read_text(spark, path))
+
     def _deliveries(self, source: DataFrame, hash_column: str) -> DataFrame:
         return (
             source.select("ingest_seq", *BLOCK_KEY, hash_column, as_instant("loaded_at").alias("arrived"))

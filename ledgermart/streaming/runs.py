@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgermart.session import is_local, scoped_settings
 
+log = logging.getLogger(__name__)
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 # State lives on disk rather than on the heap, and each batch saves only its changes.
@@ -34,3 +38,6 @@ def drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> Non
         query.awaitTermination()
     finally:
         query.stop()
+    late = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+    if late:
+        log.warning("%d rows came too far out of order for the stream at %s and were left out", late, checkpoint)

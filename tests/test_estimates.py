@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from ledgermart.analytics import queries
+from ledgermart.analytics.addresses import busiest
 from ledgermart.analytics.fees import monthly_fee_quantiles
 from ledgermart.analytics.sampling import stratified_sample
 from ledgermart.quality.monitoring import profile
@@ -70,23 +71,24 @@ def test_active_addresses_are_counted_once_per_period(spark, data_dir):
 
 
 def test_no_much_busier_address_is_left_out(spark, data_dir):
-    assert_busiest_are_found(spark, data_dir)
+    assert_busiest_are_found(queries.approx_busiest_addresses(spark, data_dir), data_dir)
 
 
 def test_busy_addresses_are_found_among_more_addresses_than_the_sketch_has_counters(spark, tmp_path):
     rare = [f"rare{number}" for number in range(40_000)]
     busy = [f"busy{number}" for number in range(30) for _ in range(10 + 20 * number)]
     legs = payment("many-busy", busy[::2], rare + busy[1::2]) + payment("one-busy", ["hub"] * 900, rare, "ETH")
-    assert_busiest_are_found(spark, write_dataset(tmp_path, raw_legs=legs))
+    data_dir = write_dataset(tmp_path, raw_legs=legs)
+    for tasks in (1, 5):
+        assert_busiest_are_found(busiest(read_table(spark, data_dir, "raw_legs").repartition(tasks)), data_dir)
 
 
-def assert_busiest_are_found(spark, data_dir):
+def assert_busiest_are_found(found, data_dir):
     counts = defaultdict(Counter)
     for leg in table_rows(data_dir, "raw_legs"):
         if leg["address"] is not None:
             counts[leg["coin_symbol"]][leg["address"]] += 1
-    result = queries.approx_busiest_addresses(spark, data_dir).collect()
-    result.sort(key=lambda row: (-row.approx_legs, row.address))
+    result = sorted(found.collect(), key=lambda row: (-row.approx_legs, row.address))
     for coin, legs in counts.items():
         top = [row for row in result if row.coin_symbol == coin]
         error = legs.total() // 1000

@@ -1,6 +1,7 @@
 """The operators that split large groups equal plain windows, and plans have the shape that scale needs."""
 
 import re
+from collections import Counter
 from datetime import date
 from fractions import Fraction
 
@@ -52,6 +53,13 @@ def test_banded_quantiles_equal_positions_in_the_sorted_group(skewed):
     assert set(rows_of(ranking.exact_quantiles(skewed, ["key"], "amount", shares))) == expected
 
 
+@pytest.mark.parametrize("values", ["id", "id * 100000000000000", "if(id < 5, id - 9000000000000000000, id)"])
+def test_sequence_bands_are_even_however_the_values_are_spread(spark, values):
+    rows = spark.range(32_000).selectExpr(f"{values} AS seq")
+    banded = [row[1] for row in rows_of(rows.withColumn("band", ranking.sequence_band(rows, "seq")))]
+    assert banded == sorted(banded) and max(Counter(banded).values()) < 2000
+
+
 def test_the_next_row_is_found_across_bands(skewed):
     plain = skewed.select("seq", F.lead("seq").over(Window.partitionBy("key").orderBy("seq")))
     assert rows_of(ranking.with_next_row(skewed, ["key"], "seq", "next"), "seq", "next.seq") == rows_of(plain)

@@ -1,5 +1,6 @@
 """Streams that are fed in several parts, with a restart after each, end where one batch would."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -96,7 +97,7 @@ def test_confirmations_do_not_depend_on_batch_cuts(datasets, warehouse, tmp_path
     assert_matches_sql(confirmations.current(), data_dir, spec_sql("stream_confirm_transactions"))
 
 
-def test_a_transaction_waits_exactly_one_day_for_its_block(warehouse, tmp_path):
+def test_a_transaction_waits_exactly_one_day_for_its_block(warehouse, tmp_path, caplog):
     transactions, blocks = Feed(tmp_path, "raw_transactions"), Feed(tmp_path, "raw_blocks")
     confirmations = Confirmations(transactions.landing, blocks.landing, warehouse)
     transactions.land([raw_tx(1, "in-time", block_id=1), raw_tx(2, "too-late", block_id=2)])
@@ -106,11 +107,16 @@ def test_a_transaction_waits_exactly_one_day_for_its_block(warehouse, tmp_path):
     blocks.land([raw_block(11, 1, loaded_at=day_later), raw_block(12, 2, loaded_at=day_later + timedelta.resolution)])
     blocks.land([raw_block(13, 3, loaded_at=week_later)])
     transactions.land([raw_tx(3, "waiting", block_id=4, loaded_at=week_later)])
-    confirmations.follow()
+    replace(confirmations, salts=1).follow()
     settled = [(1, 11, 86400.0), (2, None, None)]
     assert rows_of(confirmations.settled(), "tx_seq", "block_seq", "wait_seconds") == settled
     assert rows_of(confirmations.current(), "tx_seq", "block_seq", "wait_seconds") == [*settled, (3, None, None)]
 
+    assert "out of order" not in caplog.text
+    transactions.land([raw_tx(4, "a-week-out-of-order")])
+    confirmations.follow()
+    assert "1 rows came too far out of order" in caplog.text
+
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "awkward"])
 def test_bursts_stay_open_across_restarts_while_one_provider_lags(datasets, warehouse, tmp_path, dataset):
