@@ -33,7 +33,9 @@ def real_text(text: Column) -> Column:
 
 def to_integer(number: Column, integer_type: str) -> Column:
     """Number text truncated toward zero."""
-    return number.try_cast("decimal(38,18)").try_cast(integer_type)
+    has_exponent = number.contains("e") | number.contains("E")
+    scientific = number.try_cast("decimal(38,18)").try_cast(integer_type)
+    return F.when(has_exponent, scientific).otherwise(F.substring_index(number, ".", 1).try_cast(integer_type))
 
 
 def to_decimal(number: Column, decimal_type: str) -> Column:
