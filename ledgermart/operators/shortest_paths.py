@@ -16,6 +16,8 @@ from ledgermart.operators.rows import union_all
 from ledgermart.sources.scratch import Materializer, materialize, scratch_space
 
 _HOPS_BETWEEN_PRUNING = 6
+# Up to this many exits, shuffling them in a hop is cheaper than a write that would spare the shuffle.
+_FEW_EXITS = 2_000_000
 
 
 def fewest_hops(origins: DataFrame, entries: DataFrame, exits: DataFrame, stepwise_hops: int = 18) -> DataFrame:
@@ -27,13 +29,14 @@ def fewest_hops(origins: DataFrame, entries: DataFrame, exits: DataFrame, stepwi
     """
     with scratch_space(origins.sparkSession) as save:
         frontier = save(origins.distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")))
+        save_halfway = save if exits.count() > _FEW_EXITS else lambda rows: rows
         settled: list[DataFrame] = []
         unpruned: list[DataFrame] = []
         for hops in range(1, stepwise_hops + 1):
             settled.append(frontier)
             unpruned.append(frontier)
             visited = union_all(unpruned)
-            reached = _cross(entries.join(frontier, "node"), F.col("origin"), exits, save)
+            reached = _cross(entries.join(frontier, "node"), F.col("origin"), exits, save_halfway)
             nearest = reached.groupBy("node").agg(F.lit(hops).alias("hops"), F.min("label").alias("origin"))
             frontier = save(nearest.join(visited, "node", "left_anti"))
             if frontier.isEmpty():

@@ -37,6 +37,7 @@ Marks = Mapping[str, Any]
 class Snapshot:
     """One version of a table; version 0 is a table that does not exist yet.
 
+    ``files`` are URIs. The table's own are relative to its folder, so that the folder can be moved.
     ``marks`` are a job's notes on its own progress, saved in the same step as the rows they describe.
     """
 
@@ -48,6 +49,11 @@ class Snapshot:
     day_column: str | None
 
 
+def is_seed(uri: str) -> bool:
+    """Whether a snapshot's file came from a seed and so is not the table's own."""
+    return bool(urlsplit(uri).scheme)
+
+
 class Table:
     """The table kept in one folder. The layout given here applies when the table is first written.
 
@@ -93,7 +99,7 @@ class Table:
         """The rows in some of a snapshot's files."""
         if not uris:
             return no_rows(self.spark, snapshot.columns)
-        paths = map(unquote, uris)
+        paths = map(self.path_of, uris)
         reader = self.spark.read.schema(ddl(snapshot.columns))
         if snapshot.partition_by:
             return reader.option("basePath", f"{self.path}/data").parquet(*paths).select(*snapshot.columns)
@@ -114,10 +120,9 @@ class Table:
             by_id.setdefault(crc32(basename(uri).encode()), []).append(uri)
         return [uri for (file_id,) in pick(rows).select("_file_id").distinct().collect() for uri in by_id[file_id]]
 
-    def wrote(self, uri: str) -> bool:
-        """Whether a file is one of the table's own, and not a seed's."""
-        file_system, folder = files.locate(self.spark, f"{self.path}/data")
-        return unquote(urlsplit(uri).path).startswith(f"{file_system.makeQualified(folder).toUri().getPath()}/")
+    def path_of(self, uri: str) -> str:
+        """Where one of a snapshot's files is."""
+        return unquote(uri) if is_seed(uri) else f"{self.path}/{unquote(uri)}"
 
     def create(self, columns: Columns, seed: DataFrame | None = None) -> None:
         """Start the table unless it exists: empty, or as a shallow copy of the Parquet files of ``seed``.
@@ -146,10 +151,10 @@ class Table:
             raise ValueError(f"{self.path} has the columns {ddl(columns)}, not {ddl(dict(rows.dtypes))}")
         if base.day_column:
             rows = rows.withColumn("_day", F.col(base.day_column).cast("date")).hint("rebalance", "_day")
-        folder = f"{self.path}/data/write_id=w{uuid4().hex}"
-        rows.select(*columns).write.partitionBy(*base.partition_by).parquet(folder)
-        written = self.spark.read.schema(ddl(columns)).parquet(folder).inputFiles()
-        uris = sorted(set(base.files).difference(retired).union(written))
+        folder = f"data/write_id=w{uuid4().hex}"
+        rows.select(*columns).write.partitionBy(*base.partition_by).parquet(f"{self.path}/{folder}")
+        written = self.spark.read.schema(ddl(columns)).parquet(f"{self.path}/{folder}").inputFiles()
+        uris = sorted(set(base.files).difference(retired).union(uri[uri.index(folder) :] for uri in written))
         changes = {"version": base.version + 1, "columns": columns, "files": uris, "marks": marks or base.marks}
         self._commit(dataclasses.replace(base, **changes))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ledgermart.sources.table import Table
+from ledgermart.sources.table import Table, is_seed
 
 SMALL_FILE_BYTES = 32 * 1024 * 1024
 
@@ -27,4 +27,4 @@ def obsolete_files(table: Table, oldest_kept_version: int) -> list[str]:
     """
     earlier = {uri for version in range(1, oldest_kept_version) for uri in table.snapshot(version).files}
     unused = earlier.difference(table.snapshot(oldest_kept_version).files)
-    return sorted(filter(table.wrote, unused))
+    return sorted(table.path_of(uri) for uri in unused if not is_seed(uri))

@@ -1,11 +1,16 @@
 """The command line, from landed JSON files to a published mart."""
 
 import json
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 from ledgermart.cli import main
 from ledgermart.sources.database import Database
+from ledgermart.specs import spec_sql
 from tests.builders import NOON, block_record, blocks_page, market_response, raw_block, raw_tx, tx_page, tx_record
-from tests.support import rows_of
+from tests.support import assert_matches_sql, rows_of
 
 
 def land(folder, *responses):
@@ -34,6 +39,14 @@ def test_from_landed_files_to_a_published_mart(spark, warehouse, tmp_path, capsy
     assert "|BTC|2024|1|2|0.00|10.00|12|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_results_are_the_same_on_a_host_without_a_locale(spark, datasets, tmp_path):
+    data_dir, output = datasets("sf0.001"), str(tmp_path / "blocks")
+    command = [sys.executable, "-m", "ledgermart", "query", "normalize_blocks", "--dataset", data_dir]
+    ascii_jvm = {"JAVA_TOOL_OPTIONS": "-Dfile.encoding=US-ASCII", "PYTHONPATH": str(Path(__file__).parents[1])}
+    subprocess.run([*command, "--output", output], env=os.environ | ascii_jvm, cwd=tmp_path, check=True, timeout=300)
+    assert_matches_sql(spark.read.parquet(output), data_dir, spec_sql("normalize_blocks"))
+
+
 def test_the_streams_follow_their_folders(spark, warehouse, tmp_path):
     chain = ["--chain", land(tmp_path / "chain", blocks_page(1, block_record(1)))]
     market = ["--market", land(tmp_path / "market", market_response(1))]

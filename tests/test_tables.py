@@ -1,7 +1,9 @@
 """Table writes take effect whole, and keyed writes touch only what they must."""
 
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -45,6 +47,11 @@ def test_a_second_writer_and_other_columns_are_refused(spark, table):
         table.append(spark.range(1))
 
 
+def test_a_copy_of_the_folder_is_a_table_of_its_own(spark, table, tmp_path):
+    copy = Table(spark, str(shutil.copytree(table.path, tmp_path / "backup"))).read()
+    assert rows_of(copy) == rows_of(table.read()) and all("/backup/" in uri for uri in copy.inputFiles())
+
+
 def test_replacing_keys_rewrites_only_their_files(spark, table):
     reader, before = table.read(), table.snapshot()
     batch = frame(spark, [(1, "new"), (1, "new"), (5, "new")], PAIRS)
@@ -72,7 +79,7 @@ def test_inserting_absent_keys_changes_no_stored_row(spark, table):
 
 
 def test_compacting_keeps_the_rows_and_frees_the_old_files(table):
-    old_files, rows = table.snapshot().files, rows_of(table.read())
+    old_files, rows = sorted(map(str, Path(table.path).rglob("*.parquet"))), rows_of(table.read())
     assert obsolete_files(table, 3) == []
     assert (compact(table), compact(table)) == (3, 0)
     assert rows_of(table.read()) == rows and len(table.snapshot().files) == 1
