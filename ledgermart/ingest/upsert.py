@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgermart.operators.merge import absent_from, merge
 from ledgermart.operators.ranking import with_serial_ids
 from ledgermart.operators.rows import union_all
-from ledgermart.operators.versions import earliest, latest
+from ledgermart.operators.versions import earliest
 from ledgermart.sources.scratch import scratch_space
 from ledgermart.sources.table import Table
 
@@ -28,7 +28,7 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[s
     with scratch_space(table.spark) as save:
 
         def resolve(stored: DataFrame) -> DataFrame:
-            winners = _winners(union_all([stored, _with_lineage(rows)]), keys, order)
+            winners = _winners(stored, _with_lineage(rows), keys, order)
             if "id" not in stored.columns:
                 return winners
             winners = save(winners)
@@ -53,15 +53,21 @@ def _with_lineage(rows: DataFrame) -> DataFrame:
     return rows.withColumn("first_response_seq", F.col("response_seq"))
 
 
-def _winners(candidates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _winners(stored: DataFrame, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key. Null sorts first inside a struct, so a row without lineage is the oldest."""
     arrival = F.struct(*order)
     across_versions = {
         "first_arrival": F.min(arrival),
-        "first_response_seq": F.min_by("first_response_seq", F.struct("first_response_seq")),
-        **{name: F.max(name) for name in ("id", "response_seq") if name in candidates.columns},
+        "first_response_seq": F.min(F.struct("first_response_seq"))["first_response_seq"],
+        **{name: F.max(name) for name in ("id", "response_seq") if name in stored.columns},
     }
-    return latest(candidates, keys, arrival, **across_versions)
+    values = F.struct(*(name for name in stored.columns if name not in (*keys, *across_versions)))
+    return (
+        union_all([stored, rows])
+        .groupBy(*keys)
+        .agg(F.max_by(values, arrival).alias("last"), *(value.alias(name) for name, value in across_versions.items()))
+        .select(*keys, "last.*", *across_versions)
+    )
 
 
 def _last_id(table: Table) -> int:
