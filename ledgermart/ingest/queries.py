@@ -17,7 +17,7 @@ from ledgermart.ingest.page_limit import PAGE_LIMIT, first_records
 from ledgermart.sources.dataset import read_table, read_tables
 from ledgermart.sources.dumps import first_dump_rows, parse_dump_lines
 from ledgermart.sources.landing import Landing
-from ledgermart.sources.responses import describe_chain_responses
+from ledgermart.sources.responses import describe_chain_responses, describe_market_responses
 from ledgermart.sources.warehouse import BLOCK_SEEDS, CHAIN_SEEDS, MARKET_SEEDS, Warehouse
 
 
@@ -26,6 +26,11 @@ def scan_chain_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_chain_responses(read_table(spark, data_dir, "chain_responses"))
 
 
+def scan_market_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each landed market response holds market data, and for which coin."""
+    return describe_market_responses(read_table(spark, data_dir, "market_responses"))
+
+
 def normalize_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed block records as typed rows, before validation."""
     return normalize.normalize_blocks(read_table(spark, data_dir, "chain_responses"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgermart.functions.coins import CHAIN_NAMES, chain_symbol
 from ledgermart.ingest.load_log import read_load_log
 from ledgermart.operators.rows import literal_rows, union_all
-from ledgermart.plans.feeds import Feeds, Retry
+from ledgermart.plans.feeds import RETRY_ONCE, Feeds, Retry
 from ledgermart.schemas import FEEDS
 from ledgermart.sources.responses import requested_on
 from ledgermart.sources.warehouse import Warehouse
@@ -19,20 +19,29 @@ from ledgermart.sources.warehouse import Warehouse
 _FIGURES = ("responses", "rows_loaded", "keys_inserted", "keys_updated", "table_rows")
 
 
+def due_responses(feeds: Feeds, run_date: date, coin_names: Sequence[str] = CHAIN_NAMES) -> Feeds:
+    """The coins' responses for the day before the run date.
+
+    The day never comes from the clock, so a late or repeated run takes the right one.
+    """
+    return feeds.where(requested_on(run_date - timedelta(days=1), coin_names))
+
+
 def run_daily(
     feeds: Feeds,
     warehouse: Warehouse,
     run_date: date,
     coin_names: Sequence[str] = CHAIN_NAMES,
-    retry: Retry = Retry(),
+    retry: Retry = RETRY_ONCE,
 ) -> DataFrame:
-    """Load the coins' responses for the day before ``run_date``, and report per feed and coin what changed.
-
-    The day comes from the run date and never from the clock, so a late or repeated run loads the right one.
-    """
-    selected = feeds.where(requested_on(run_date - timedelta(days=1), coin_names))
+    """Load the responses that are due on the run date, and report per feed and coin what changed."""
+    selected = due_responses(feeds, run_date, coin_names)
     selected.load(warehouse, retry)
+    return _report(selected, warehouse, coin_names)
+
 
+def _report(selected: Feeds, warehouse: Warehouse, coin_names: Sequence[str]) -> DataFrame:
+    """Add up the load log's and the tables' figures, with a row for every feed and coin even if nothing came."""
     expected = literal_rows(
         warehouse.spark, [(feed, name) for feed in FEEDS for name in coin_names], {"feed": "string", "coin": "string"}
     ).withColumn("expected", F.lit(True))
@@ -48,8 +57,9 @@ def run_daily(
         "if(wrote AND NOT inserted, rows, 0) AS keys_updated",
         "rows AS table_rows",
     )
+    by_symbol = union_all([expected, responses]).withColumn("coin_symbol", chain_symbol(F.col("coin")))
     return (
-        union_all([union_all([expected, responses]).withColumn("coin_symbol", chain_symbol(F.col("coin"))), rows])
+        union_all([by_symbol, rows])
         .groupBy("feed", "coin_symbol")
         .agg(F.bool_or("expected").alias("expected"), *(F.zeroifnull(F.sum(name)).alias(name) for name in _FIGURES))
         .where("expected")

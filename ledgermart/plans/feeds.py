@@ -44,6 +44,7 @@ class Retry:
 
 
 NO_RETRY = Retry(times=0)
+RETRY_ONCE = Retry(times=1)
 
 
 @dataclass(frozen=True)

@@ -12,16 +12,25 @@ from ledgermart.functions.coins import CHAIN_NAMES
 from ledgermart.ingest.load_log import read_quarantine
 from ledgermart.models.staging import expose_dataset_sources, expose_staging_views
 from ledgermart.plans.backfill import run_backfill
-from ledgermart.plans.daily import run_daily
+from ledgermart.plans.daily import due_responses, run_daily
 from ledgermart.plans.feeds import Feeds, Retry
 from ledgermart.plans.refresh import run_refresh
 from ledgermart.plans.transaction_mart import build_mart, publish_mart
 from ledgermart.sources.database import Database
 from ledgermart.sources.dataset import read_table
 from ledgermart.sources.landing import Landing
+from ledgermart.sources.responses import REQUEST
 from ledgermart.sources.warehouse import Warehouse
 
 
+def filter_load_day(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, coin_names: Sequence[str] = CHAIN_NAMES
+) -> DataFrame:
+    """The responses that the daily run would take, which shows whether the fetcher has delivered."""
+    due = due_responses(_feeds(spark, data_dir), run_date, coin_names)
+    return due.chain.unionByName(due.market).select(*REQUEST, "status", "loaded_at").distinct()
+
+
 def daily_ingest_run(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, coin_names: Sequence[str] = CHAIN_NAMES
 ) -> DataFrame:

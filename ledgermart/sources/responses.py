@@ -93,3 +93,14 @@ def describe_chain_responses(responses: DataFrame) -> DataFrame:
         F.zeroifnull(F.array_size("data")).alias("element_count"),
         F.zeroifnull(F.array_size(F.array_compact("data"))).alias("record_count"),
     )
+
+
+def describe_market_responses(responses: DataFrame) -> DataFrame:
+    """Say of every market response whether it holds market data, and which coin its body claims to be about."""
+    document = F.col("document")
+    readable = F.when(json_values.has_object_at(document, "market_data"), "ok").otherwise("no_market_data")
+    return open_responses(as_market_feed(responses)).select(
+        *REQUEST,
+        F.coalesce(opening_failure(), readable).alias("outcome"),
+        json_values.string_value(json_values.literal_at(document, "id")).alias("body_coin"),
+    )
