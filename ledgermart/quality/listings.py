@@ -7,7 +7,7 @@ share a single scan, and only failing rows are shuffled.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.operators.rows import union_labelled
 from ledgermart.quality.data_tests import DataTest, Models
+from ledgermart.session import run_concurrently
 
 _DELIVERY_COLUMNS = ("ingest_seq", "loaded_at")
 
@@ -38,7 +39,8 @@ def orphaned_deliveries(sources: Models, tests: Sequence[DataTest]) -> DataFrame
         block = F.col("block_id") if "block_id" in test.column else F.lit(None).cast("bigint")
         return orphans.select("ingest_seq", coin.alias("coin"), block.alias("block_id"))
 
-    return union_labelled("rule_name", {test.label: listed(test) for test in tests}).distinct()
+    found = run_concurrently(sources[tests[0].model].sparkSession, [partial(listed, test) for test in tests])
+    return union_labelled("rule_name", {test.label: rows for test, rows in zip(tests, found)}).distinct()
 
 
 def repeated_values(source: DataFrame, columns: Sequence[str]) -> DataFrame:

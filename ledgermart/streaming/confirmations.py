@@ -31,8 +31,8 @@ class Confirmations:
     """A join of the two source streams, each of which must land in ``loaded_at`` order.
 
     A transaction matches every version of its block that is loaded at most ``max_wait`` before or after
-    it. Rows wait in stream state for that long and no longer. Streams get no adaptive execution, so each
-    block is repeated ``salts`` times and its transactions are dealt out among the repeats, which keeps
+    it. Rows wait in stream state for that long and no longer. A stateful stream gets no adaptive execution,
+    so each block is repeated ``salts`` times and its transactions are dealt out among the repeats, which keeps
     a flooded block from landing in one task. The first run fixes ``salts``, since waiting rows carry theirs.
     """
 

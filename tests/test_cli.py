@@ -66,6 +66,23 @@ def test_the_streams_follow_their_folders(spark, warehouse, tmp_path):
     assert rows_of(spark.read.parquet(f"{warehouse.root}/confirmations"), "tx_hash", "block_hash") == [("a", "block-1")]
 
 
+def test_dumps_are_stored_followed_and_compacted(spark, warehouse, tmp_path, capsys):
+    (tmp_path / "dumps").mkdir()
+    for name in ("a", "b"):
+        (tmp_path / f"dumps/bitcoin_{name}.tsv").write_text(f"hash\tfee_usd\n{name}\t1\n{name}\tlots\n")
+    for command in (
+        ["load-dumps", "--dumps", f"{tmp_path}/dumps"],
+        ["follow-dumps", "--dumps", f"{tmp_path}/dumps", "--files-per-batch", "1"],
+        ["compact", "streamed_dumps"],
+        ["obsolete-files", "streamed_dumps", "--keep-from", "4"],
+    ):
+        assert main([*command, "--warehouse", warehouse.root]) == 0
+    printed = capsys.readouterr().out
+    assert "dump_rows holds 4 rows" in printed and printed.count(".parquet\n") == 4
+    staged = rows_of(warehouse.table("streamed_dumps").read(), "tx_hash", "quarantined")
+    assert staged == [("a", False), ("a", True), ("b", False), ("b", True)]
+
+
 def test_tests_can_be_declared_in_a_file(spark, datasets, tmp_path):
     declared = [
         {"model": "stored_blocks", "kind": "unique", "column": ["coin_symbol", "block_id"], "tags": ["keys"]},
