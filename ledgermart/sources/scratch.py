@@ -7,8 +7,8 @@ so Spark broadcasts it in a join exactly when it is small.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,22 +42,38 @@ def session_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows and return them as read back. They stay until the application ends."""
-    return _written(rows, session_folder(rows.sparkSession))
-
-
-@contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[Materializer]:
-    """Give a function like ``materialize``, whose results are removed when the ``with`` block ends."""
-    own_folder = session_folder(spark)
-    try:
-        yield lambda rows: _written(rows, own_folder)
-    finally:
-        file_system, location = locate(spark, own_folder)
+    return Scratch(rows.sparkSession)(rows)
+
+
+class Scratch:
+    """A function like ``materialize`` that can remove its own results again."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = session_folder(spark)
+        self._paths: dict[DataFrame, str] = {}
+
+    def __call__(self, rows: DataFrame, replacing: Iterable[DataFrame] = ()) -> DataFrame:
+        """Write the rows, then remove those of the ``replacing`` results that were written here."""
+        path = f"{self._folder}/{uuid4().hex}"
+        rows.write.parquet(path)
+        for finished in replacing:
+            if finished in self._paths:
+                self._remove(self._paths.pop(finished))
+        written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        self._paths[written] = path
+        return written
+
+    def close(self) -> None:
+        """Remove all results."""
+        self._remove(self._folder)
+
+    def _remove(self, own_path: str) -> None:
+        file_system, location = locate(self._spark, own_path)
         file_system.delete(location, True)
         file_system.cancelDeleteOnExit(location)
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    path = f"{folder}/{uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def scratch_space(spark: SparkSession) -> closing[Scratch]:
+    """A ``Scratch`` whose results are removed when the ``with`` block ends."""
+    return closing(Scratch(spark))
