@@ -35,8 +35,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line_words:
     with scratch_space(docs.sparkSession) as save:
         stretches = _repeated_stretches(save(_lines(docs, long_line_words)), min_lines)
         lines = numbered(stretches, [F.asc_nulls_last("doc_id"), "digest", "line"], "position", save)
-        copies = _later_copies(build_suffix_array(lines.select("position", "remaining", "symbol", "is_long"), save), min_lines)
-        runs = materialize(_maximal_runs(lines.join(copies, "position", "left")))
+        suffixes = build_suffix_array(lines.select("position", "remaining", "symbol", "is_long"), save)
+        runs = materialize(_maximal_runs(lines.join(_later_copies(suffixes, min_lines), "position", "left")))
 
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("digest"))
     text, cuts = F.col("row.text"), F.coalesce("runs", F.array().cast(_RUNS_TYPE))
@@ -90,14 +90,19 @@ def _repeated_stretches(lines: DataFrame, min_lines: int) -> DataFrame:
 
 def _later_copies(suffixes: SuffixArray, min_lines: int) -> DataFrame:
     """Each ``position`` at which a later copy of a run starts, and the number of lines ``copied``."""
-    entries = suffixes.with_intervals(F.when(F.col("is_long"), 1).otherwise(min_lines))
-    shared = F.min(F.when(F.col("rank") == F.col("interval"), F.col("remaining")).otherwise(F.col("lcp")))
-    intervals = entries.groupBy("interval").agg(
-        F.min("position").alias("earliest"),
-        F.when(shared >= min_lines, shared).when(F.max("is_long"), 1).alias("copied"),
+    by_lines = "struct(false AS is_single_line, interval, if(rank = interval, remaining, lcp) AS shared)"
+    # The suffixes that share their first line form the interval of that line's symbol.
+    by_long_line = "if(is_long, struct(true AS is_single_line, symbol AS interval, 1L AS shared), NULL)"
+    members = (
+        suffixes.with_intervals(min_lines)
+        .selectExpr("name", "position", f"inline(array({by_lines}, {by_long_line}))")
+        .where(F.col("is_single_line") | (F.col("shared") >= min_lines))
     )
-    runs = lookup(entries.select("name", "interval"), intervals.dropna(), ["interval"], "inner")
-    return lookup(suffixes.names, runs, ["name"], "inner").where("position > earliest").select("position", "copied")
+    interval = ["is_single_line", "interval"]
+    intervals = members.groupBy(*interval).agg(F.min("position").alias("earliest"), F.min("shared").alias("copied"))
+    runs = lookup(members.select("name", *interval), intervals, interval, "inner")
+    copies = lookup(suffixes.names, runs, ["name"], "inner").where("position > earliest")
+    return copies.groupBy("position").agg(F.max("copied").alias("copied"))
 
 
 def _maximal_runs(lines: DataFrame) -> DataFrame:
