@@ -32,6 +32,25 @@ def matches_anything(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names of a folder's entries that match a glob pattern."""
+    file_system, location = locate(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(location, _name_filter(spark, pattern))]
+
+
+def first_named(spark: SparkSession, pattern: str, name_pattern: str) -> str | None:
+    """One of the paths that match a glob pattern and whose last part matches a second one, if there is any."""
+    file_system, location = locate(spark, pattern)
+    found = file_system.globStatus(location, _name_filter(spark, name_pattern))
+    return found[0].getPath().toString() if found else None
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path's full name, which means the same in every session."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = locate(spark, path)
@@ -53,3 +72,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def _name_filter(spark: SparkSession, pattern: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
