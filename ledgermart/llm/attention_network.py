@@ -73,8 +73,8 @@ class AttentionNetwork:
         at_relevance = shares * ((encoded - np.repeat(pooled, sizes, axis=0)) @ weights["output"])
         at_product = np.outer(at_relevance, weights["attention"])
         at_content, at_gate = at_product * gates * (1 - content**2), at_product * content * gates * (1 - gates)
-        at_encoded = np.outer(shares, weights["output"]) + at_content @ weights["content"].T + at_gate @ weights["gate"].T
-        at_encoder = at_encoded * (1 - encoded**2)
+        through_attention = at_content @ weights["content"].T + at_gate @ weights["gate"].T
+        at_encoder = (np.outer(shares, weights["output"]) + through_attention) * (1 - encoded**2)
         return {
             "encoder": passages.T @ at_encoder,
             "encoder_bias": at_encoder.sum(axis=0),

@@ -127,8 +127,9 @@ def possible_partners(members: DataFrame, split: DataFrame, sketches: DataFrame,
         return F.struct(F.lit(asks).alias("asks"), row.alias("tile_row"), column.alias("tile_column"))
 
     own_row, own_column = (F.pmod(F.xxhash64("doc_id"), blocks(size)) for size in ("outside", "region_size"))
-    as_member = F.transform(F.sequence(F.lit(0), blocks("outside") - 1), lambda row: seat(False, row, own_column))
-    as_outsider = F.transform(F.sequence(F.lit(0), blocks("region_size") - 1), lambda column: seat(True, own_row, column))
+    all_rows, all_columns = (F.sequence(F.lit(0), blocks(size) - 1) for size in ("outside", "region_size"))
+    as_member = F.transform(all_rows, lambda row: seat(False, row, own_column))
+    as_outsider = F.transform(all_columns, lambda column: seat(True, own_row, column))
     seats = F.when(F.col("component") == F.col("main"), as_member).otherwise(F.concat(as_member, as_outsider))
     tiles = (
         lookup(members, split, ["region"], "inner")

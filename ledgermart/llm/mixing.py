@@ -37,7 +37,7 @@ def plan_mixture(
     Repeated rows count each time. No rows give an empty plan.
     """
     with scratch_space(docs.sparkSession) as save:
-        sized = save(docs.select("source", _word_count().alias("size"), _document_hash().alias("hash")))
+        sized = save(docs.select(*_measures()))
         sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
         sources = _with_weights(sizes, weights, save)
         limit = F.col("source_size") * float(max_rate)
@@ -70,7 +70,7 @@ def mix_sources(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _planned(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    rows = docs.select(F.struct("*").alias("row"), "source", _word_count().alias("size"), _document_hash().alias("hash"))
+    rows = docs.select(F.struct("*").alias("row"), *_measures())
     copies = _copies(F.col("rate"), F.col("hash"), F.col("seed"))
     return lookup(rows, plan, ["source"]).withColumn("copies", F.coalesce(copies, F.lit(0)))
 
@@ -105,9 +105,7 @@ def _copies(rate: Column, document_hash: Column, seed: Column) -> Column:
     return F.floor(rate) + (uniform < rate - F.floor(rate)).cast("long")
 
 
-def _word_count() -> Column:
-    return F.coalesce(F.regexp_count("text", F.lit(f"[^{WHITE_SPACE}]+")), F.lit(0)).cast("long")
-
-
-def _document_hash() -> Column:
-    return F.xxhash64("doc_id", "text")
+def _measures() -> list[Column]:
+    """A document's ``source``, its ``size`` in words, and the ``hash`` that its draws come from."""
+    words = F.zeroifnull(F.regexp_count("text", F.lit(f"[^{WHITE_SPACE}]+")))
+    return [F.col("source"), words.cast("long").alias("size"), F.xxhash64("doc_id", "text").alias("hash")]

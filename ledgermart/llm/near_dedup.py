@@ -47,7 +47,7 @@ class Similarity:
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to) and ``kept`` (it is that).
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the least linked id) and ``kept`` (it has that id).
 
     Whole texts are compared, with A-Z in lower case. A text shorter than a shingle is one shingle; a null, empty or
     blank one has none and is linked with nothing. Rows that share an id are one document, linked through any of its

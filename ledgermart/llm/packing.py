@@ -62,8 +62,8 @@ def pack_pieces(
     Repeated rows are placed once each, and rows of equal length in the order of the input. No rows give no rows.
     A row whose length is null, negative or over the capacity fits nowhere and gets nulls.
     """
-    length = F.col("length").cast("long").alias("length")
-    items = materialize(pieces.select(F.struct("*").alias("row"), length, F.monotonically_increasing_id().alias("item")))
+    length, item = F.col("length").cast("long").alias("length"), F.monotonically_increasing_id().alias("item")
+    items = materialize(pieces.select(F.struct("*").alias("row"), length, item))
     shares_sequence = F.coalesce(F.col("length").between(0, capacity - 1), F.lit(False))
     short = items.where(shares_sequence)
     placed = short.join(_placements(short.drop("row"), capacity, partition_pieces, exchanges), "item")

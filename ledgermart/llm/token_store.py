@@ -36,7 +36,7 @@ from ledgermart.llm.arrays import binary_lists, bounds_of
 from ledgermart.llm.perfect_hash import PILOT_TYPE, bucket_count, buckets_of, find_pilots, slots_of
 from ledgermart.llm.tokens import ID_TYPE, task_encoder, tokenizer_definition
 from ledgermart.llm.workers import Batches, Results, map_batches, map_groups, text_slices
-from ledgermart.sources.files import create_text, locate, matches_anything
+from ledgermart.sources.files import create_text, locate, matches_anything, qualified
 from ledgermart.sources.scratch import scratch_space
 
 _COUNT_TYPE = np.dtype("<i8")
@@ -208,7 +208,7 @@ def _new_folder(spark: SparkSession, folder: str) -> str:
         raise FileExistsError(f"{folder} is not empty")
     file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
-    return file_system.makeQualified(location).toString()
+    return qualified(spark, folder)
 
 
 def _resolve(folder: str, name: str) -> tuple[fs.FileSystem, str]:

@@ -92,8 +92,10 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
 
     by_priority = sorted(rules, key=lambda rule: (-len(str(rule)), rule.verdict != "block"))
     no_ruling = F.lit(None).cast("struct<rule: string, verdict: string>")
-    scored = _with_features(_parse(pages, F.struct("*").alias("row")), model.suffixes, model.block_rate).withColumns(
-        {"ruling": F.coalesce(*map(ruling, by_priority), no_ruling), "score": model.trees.probability(F.col("features"))}
+    scored = (
+        _with_features(_parse(pages, F.struct("*").alias("row")), model.suffixes, model.block_rate)
+        .withColumn("ruling", F.coalesce(*map(ruling, by_priority), no_ruling))
+        .withColumn("score", model.trees.probability(F.col("features")))
     )
     added = {
         "host": host,
