@@ -3,6 +3,10 @@
 Spark's CSV source applies one column order to all files and cannot tell an empty field from a missing
 one. So the files are read as text, split across tasks like any large file, and every line is joined to
 the field positions found in its file's header.
+
+Lines end with a line feed. If the header has a carriage return before it, so may the other lines; anywhere
+else a carriage return is text. Spark cannot read a file whose name starts with ``_`` or ``.``. Such a file is
+refused until that character is written as ``%5F`` or ``%2E``, and its rows then carry the original name.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from ledgermart.sources.table import Table
 log = logging.getLogger(__name__)
 
 DUMP_SUFFIX = ".tsv"
+LINE_END = "\n"
 
 # The standard fields of a transaction dump, in the provider's usual order.
 DUMP_FIELDS = (
@@ -50,14 +55,26 @@ DUMP_FIELDS = (
 )
 DUMP_ORDER = ["file_name", "line_no"]
 
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 
 
 def read_dump_files(spark: SparkSession, pattern: str) -> DataFrame:
     """The rows of all ``.tsv`` files that match a glob pattern, as ``parse_dump_lines`` gives them."""
+    refuse_hidden_dumps(spark, pattern)
     if not files.matches_anything(spark, pattern):
         return parse_dump_lines(no_rows(spark, DUMP_LINES))
-    return parse_dump_text(with_file_splits(spark.read.text(pattern)))
+    # Unless this is set, files are split by the present number of cores, which changes as executors come and go.
+    if spark.conf.get(_LEAST_SPLITS, None) is None:
+        spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
+    return parse_dump_text(with_file_splits(spark.read.text(pattern, lineSep=LINE_END)))
+
+
+def refuse_hidden_dumps(spark: SparkSession, pattern: str) -> None:
+    """Fail if the pattern, or a folder that it matches, has a dump that Spark would pass over in silence."""
+    for place in (pattern, f"{pattern}/*"):
+        if hidden := files.first_named(spark, place, f"{{[_.]*,}}{DUMP_SUFFIX}"):
+            raise ValueError(f"Spark cannot read {hidden}; write its leading '_' as '%5F', or its '.' as '%2E'")
 
 
 def load_dump_files(pattern: str, target: Table) -> int:
@@ -84,10 +101,8 @@ def parse_dump_lines(lines: DataFrame) -> DataFrame:
 
 def with_file_splits(text: DataFrame) -> DataFrame:
     """Add to a batch or stream of text lines the file and the split that each line comes from."""
-    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     return text.where(F.col("_metadata.file_name").endswith(DUMP_SUFFIX)).select(
         F.col("_metadata.file_path").alias("file_path"),
-        F.url_decode(encoded_name).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
@@ -96,28 +111,37 @@ def with_file_splits(text: DataFrame) -> DataFrame:
 def parse_dump_text(text: DataFrame, save: Materializer = materialize) -> DataFrame:
     """Like ``parse_dump_lines``, for lines straight from ``with_file_splits``.
 
-    Tasks number their own lines. Reducing each split to its line count and first line then gives every
-    file's header, and the line number at which each split starts. The numbered lines are saved first,
-    because a second scan could split the files differently if executors came or went in between.
+    Tasks number their own lines. A first pass reduces each split to its line count and first line, which gives
+    every file's header and the line number at which each split starts. Only that small table is saved.
     """
     split = ["file_path", "split_start"]
-    lines = save(text.withColumn("scan_id", F.monotonically_increasing_id()))
+    lines = text.withColumn("scan_id", F.monotonically_increasing_id())
     so_far = Window.partitionBy("file_path").orderBy("split_start")
     splits = (
         lines.groupBy(*split)
         .agg(
-            F.count("*").alias("lines"),
+            F.min("scan_id").alias("first_id"),
             F.max("scan_id").alias("last_id"),
             F.min_by("line_text", "scan_id").alias("first_line"),
         )
+        .withColumn("header", F.first("first_line").over(so_far))
+        .withColumn("has_returns", F.col("header").endswith("\r"))
         .select(
             *split,
-            (F.sum("lines").over(so_far) - F.col("last_id")).alias("id_to_line_no"),
-            F.first("first_line").over(so_far).alias("header"),
+            "first_id",
+            "last_id",
+            "has_returns",
+            _file_name(F.col("file_path")).alias("file_name"),
+            (F.sum(F.expr("last_id - first_id + 1")).over(so_far) - F.col("last_id")).alias("id_to_line_no"),
+            _field_positions(_without_return(F.col("header"))).alias("positions"),
         )
-        .select(*split, "id_to_line_no", _field_positions(F.col("header")).alias("positions"))
     )
-    numbered = lookup(lines, save(splits), split).withColumn("line_no", F.col("scan_id") + F.col("id_to_line_no"))
+    line_no = F.when(F.expr("scan_id BETWEEN first_id AND last_id"), F.expr("scan_id + id_to_line_no")).otherwise(
+        F.raise_error("the dump files, or the settings by which they are split, changed while they were read")
+    )
+    numbered = lookup(lines, save(splits), split).withColumns(
+        {"line_no": line_no, "line_text": _without_return(F.col("line_text"))}
+    )
     return _pick_fields(numbered.where("line_no > 1"))
 
 
@@ -129,6 +153,16 @@ def first_dump_rows(dump_rows: DataFrame, count: int) -> DataFrame:
     return numbered.select((F.col("index") + 1).alias("row_no"), "row.*")
 
 
+def _file_name(uri: Column) -> Column:
+    """The last part of a URI, decoded. An escaped first character is decoded twice."""
+    encoded = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(F.regexp_replace(encoded, "^%25(?=5F|2E|25)", "%"))
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(F.col("has_returns") & line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def _split_fields(line: Column) -> Column:
     """A line's fields. Only lines with a quote in them pay for the regular expressions."""
 

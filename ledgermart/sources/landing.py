@@ -10,6 +10,9 @@ from ledgermart.schemas import Columns, ddl
 from ledgermart.sources import files
 from ledgermart.sources.dataset import table_path
 
+# By default a stream skips a file that is dated over a week before the newest one, as copied history often is.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -31,9 +34,9 @@ class Landing:
         """Everything that has landed so far."""
         return spark.read.schema(ddl(columns)).format(self.file_format).load(self.path)
 
-    def stream(self, spark: SparkSession, columns: Columns) -> DataFrame:
-        """The landed rows as a stream, oldest files first."""
-        reader = spark.readStream.schema(ddl(columns)).format(self.file_format)
+    def stream(self, spark: SparkSession, columns: Columns, **options: str) -> DataFrame:
+        """The landed rows as a stream, oldest files first. A new file is taken however old its date is."""
+        reader = spark.readStream.schema(ddl(columns)).format(self.file_format).options(maxFileAge=_ANY_AGE, **options)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if files.is_file(spark, self.path):

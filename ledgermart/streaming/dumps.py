@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.models.typed_dumps import TypedDumps
-from ledgermart.sources.dumps import parse_dump_text, with_file_splits
+from ledgermart.sources.dumps import LINE_END, parse_dump_text, refuse_hidden_dumps, with_file_splits
 from ledgermart.sources.landing import Landing
 from ledgermart.sources.scratch import scratch_space
 from ledgermart.sources.warehouse import Warehouse
@@ -18,6 +18,7 @@ def follow_dumps(folder: str, warehouse: Warehouse, files_per_batch: int | None
 
     A batch's number is saved in the same step as its rows, so a batch that Spark replays is skipped.
     """
+    refuse_hidden_dumps(warehouse.spark, folder)
     staged = TypedDumps(warehouse, "streamed_dumps")
 
     def append(batch: DataFrame, batch_id: int) -> None:
@@ -25,8 +26,8 @@ def follow_dumps(folder: str, warehouse: Warehouse, files_per_batch: int | None
             with scratch_space(warehouse.spark) as save:
                 staged.add(parse_dump_text(batch, save), marks={"batch_id": batch_id})
 
-    lines = with_file_splits(Landing(folder, "text", files_per_batch).stream(warehouse.spark, {"value": "string"}))
-    drain(warehouse.spark, lines.writeStream.foreachBatch(append), warehouse.checkpoint("dumps"))
+    text = Landing(folder, "text", files_per_batch).stream(warehouse.spark, {"value": "string"}, lineSep=LINE_END)
+    drain(warehouse.spark, with_file_splits(text).writeStream.foreachBatch(append), warehouse.checkpoint("dumps"))
     return staged
 
 

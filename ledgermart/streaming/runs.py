@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgermart.session import is_local, scoped_settings
 
-log = logging.getLogger(__name__)
-
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 # State lives on disk rather than on the heap, and each batch saves only its changes.
@@ -21,23 +17,35 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Every batch of a run is looked at for late rows, not only the last hundred.
+_ALL_PROGRESS = {"spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1)}
+
 
+class LateRowsError(RuntimeError):
+    """Rows landed too far out of order for a stream, so its results lack them."""
 
-def drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything that has landed since the checkpoint, then stop.
+
+def drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> str | None:
+    """Process everything that has landed since the checkpoint, then stop. Returns the last watermark used, if any.
 
     A stream with state keeps the number of partitions that ``spark.sql.shuffle.partitions`` had on its
     first run. Each opens stores of its own, so a local session uses no more of them than it has cores.
+
+    If rows came behind the watermark, the run finishes with all others and then raises ``LateRowsError``.
     """
     partitions = int(spark.conf.get(_PARTITIONS))
     if is_local(spark):
         partitions = min(partitions, spark.sparkContext.defaultParallelism)
-    with scoped_settings(spark, {**_STATE_SETTINGS, _PARTITIONS: str(partitions)}):
+    with scoped_settings(spark, {**_STATE_SETTINGS, **_ALL_PROGRESS, _PARTITIONS: str(partitions)}):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    late = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
-    if late:
-        log.warning("%d rows came too far out of order for the stream at %s and were left out", late, checkpoint)
+    batches = query.recentProgress
+    if late := sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators):
+        raise LateRowsError(
+            f"{late} rows came too far out of order for the stream at {checkpoint} and were left out; they are still"
+            " in the landing folder, so follow it from the start into a new warehouse to count them"
+        )
+    return batches[-1].eventTime.get("watermark") if batches else None

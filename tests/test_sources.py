@@ -25,7 +25,8 @@ from tests.support import frame, rows_of, table_rows, write_parquet
 def test_files_split_across_many_tasks_give_the_same_rows_and_line_numbers(spark, datasets, tmp_path, dataset):
     lines = sorted(tuple(line.values()) for line in table_rows(datasets(dataset), "dump_lines"))
     for name, in_file in groupby(lines, key=lambda line: line[0]):
-        (tmp_path / name).write_text("".join(f"{line[2]}\n" for line in in_file), encoding="utf-8")
+        readable_name = f"%{ord(name[0]):X}{name[1:]}" if name[0] in "_.%" else name
+        (tmp_path / readable_name).write_text("".join(f"{line[2]}\n" for line in in_file), encoding="utf-8")
     expected = rows_of(parse_dump_lines(read_table(spark, datasets(dataset), "dump_lines")))
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000" if dataset == "sf0.001" else "40"}):
         assert rows_of(read_dump_files(spark, f"{tmp_path}/*")) == expected
@@ -44,6 +45,17 @@ def test_each_dump_is_read_by_its_own_header(warehouse, tmp_path):
     assert load_dump_files(f"{tmp_path}/none*.tsv", table) == 0
 
 
+def test_a_dump_that_spark_would_skip_is_refused_until_its_name_is_escaped(spark, tmp_path):
+    (tmp_path / "_x.tsv").write_bytes(b"hash\tfee\nbare\rreturn\t1\r\n")
+    for pattern in (str(tmp_path), f"{tmp_path}/*.tsv"):
+        with pytest.raises(ValueError, match="_x.tsv"):
+            read_dump_files(spark, pattern)
+    (tmp_path / "_x.tsv").rename(tmp_path / "%5Fx.tsv")
+    rows = read_dump_files(spark, str(tmp_path))
+    assert rows_of(rows, "file_name", "hash", "fee") == [("_x.tsv", "bare\rreturn", "1\r")]
+    assert any(uri.endswith(".tsv") for uri in rows.inputFiles())
+
+
 def test_the_coin_list_survives_a_trip_through_csv(spark, warehouse, tmp_path):
     websites = [None, "", " padded ", 'a,"b"', "back\\slash\\", "two\nlines", "a\r\nb\r", "null", '""']
     coins = frame(spark, [(f"#{n} ", f" Żółw,{n}", site) for n, site in enumerate(websites)], COINS)
