@@ -1,4 +1,4 @@
-"""The fewest hops from a set of origins, over integer node ids and without a limit on depth.
+"""The fewest hops from a set of origins, over non-negative integer ids and without a limit on depth.
 
 One hop leads from a node in ``entries`` (``node``, ``via``) to every node in ``exits`` (``via``, ``node``)
 with the same ``via``. The two halves are crossed one after the other, so m entries and n exits cost m + n
@@ -8,16 +8,14 @@ executor costs at most the pass under way.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.operators.joins import lookup
 from ledgermart.operators.rows import union_all
-from ledgermart.sources.scratch import Materializer, materialize, scratch_space
+from ledgermart.sources.scratch import Scratch, materialize, scratch_space
 
-_HOPS_BETWEEN_PRUNING = 6
-# Up to this many exits, shuffling them in a hop is cheaper than a write that would spare the shuffle.
-_FEW_EXITS = 2_000_000
+_PASSES_BETWEEN_TIDYING = 6
 
 
 def fewest_hops(origins: DataFrame, entries: DataFrame, exits: DataFrame, stepwise_hops: int = 18) -> DataFrame:
@@ -29,64 +27,70 @@ def fewest_hops(origins: DataFrame, entries: DataFrame, exits: DataFrame, stepwi
     """
     with scratch_space(origins.sparkSession) as save:
         frontier = save(origins.distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")))
-        save_halfway = save if exits.count() > _FEW_EXITS else lambda rows: rows
         settled: list[DataFrame] = []
         unpruned: list[DataFrame] = []
         for hops in range(1, stepwise_hops + 1):
             settled.append(frontier)
             unpruned.append(frontier)
             visited = union_all(unpruned)
-            reached = _cross(entries.join(frontier, "node"), F.col("origin"), exits, save_halfway)
-            nearest = reached.groupBy("node").agg(F.lit(hops).alias("hops"), F.min("label").alias("origin"))
-            frontier = save(nearest.join(visited, "node", "left_anti"))
+            entered = save(entries.join(frontier, "node").groupBy("via").agg(F.min("origin").alias("origin")))
+            reached = lookup(exits, entered, ["via"], "inner")
+            nearest = reached.groupBy("node").agg(F.lit(hops).alias("hops"), F.min("origin").alias("origin"))
+            frontier = save(nearest.join(visited, "node", "left_anti"), replacing=[entered])
             if frontier.isEmpty():
                 return materialize(union_all(settled))
-            if hops % _HOPS_BETWEEN_PRUNING == 0 or hops == stepwise_hops:
-                entries, exits = (save(side.join(visited, "node", "left_anti")) for side in (entries, exits))
+            if hops % _PASSES_BETWEEN_TIDYING == 0 or hops == stepwise_hops:
+                entries, exits = (save(side.join(visited, "node", "left_anti"), [side]) for side in (entries, exits))
                 unpruned = []
         return materialize(union_all([*settled, _leap_through_chains(frontier, entries, exits, save)]))
 
 
-def _cross(entered: DataFrame, label: Column, exits: DataFrame, save: Materializer) -> DataFrame:
-    """Hand each ``via``'s smallest label on to its exits."""
-    smallest = save(entered.groupBy("via").agg(F.min(label).alias("label")))
-    return lookup(exits, smallest, ["via"], "inner").select("node", "label")
+def _leap_through_chains(frontier: DataFrame, entries: DataFrame, exits: DataFrame, save: Scratch) -> DataFrame:
+    """Shorten the chains, then improve distances until none changes. Each pass writes only what it improved.
 
+    Here a ``via`` is a vertex like any node, under a negative id.
+    """
+    into_vias = entries.selectExpr("node AS source", "~via AS target", "0 AS length")
+    onward = exits.join(frontier, "node", "left_anti").selectExpr("~via AS source", "node AS target", "1 AS length")
+    links = _shorten_chains(into_vias.union(onward), save)
 
-def _leap_through_chains(frontier: DataFrame, entries: DataFrame, exits: DataFrame, save: Materializer) -> DataFrame:
-    """Fold chains into weighted links from their anchors, then improve distances until none changes."""
-    exits = exits.join(frontier, "node", "left_anti")
-    chains = _chains(entries, exits, save)
-    folded = lookup(entries, chains, ["node"])
-    links = save(folded.selectExpr("coalesce(anchor, node) AS node", "via", "zeroifnull(depth) AS depth"))
-    junction_exits = save(exits.join(chains, "node", "left_anti"))
-    best = frontier.withColumn("improved", F.lit(True))
-    while not best.where("improved").isEmpty():
-        offer = F.expr("struct(hops + depth + 1 AS hops, origin, improved)")
-        offers = _cross(links.join(best.where("improved"), "node"), offer, junction_exits, save)
-        held = best.selectExpr("node", "struct(hops, origin, false AS improved) AS label")
-        best = save(held.union(offers).groupBy("node").agg(F.min("label").alias("best")).select("node", "best.*"))
-    on_chains = chains.join(best.withColumnRenamed("node", "anchor"), "anchor")
-    return best.drop("improved").unionByName(on_chains.selectExpr("node", "hops + depth AS hops", "origin"))
+    improved = frontier.selectExpr("node AS target", "struct(hops, origin) AS label")
+    labels = [improved]
+    while not improved.isEmpty():
+        offers = lookup(links, improved.withColumnRenamed("target", "source"), ["source"], "inner")
+        best_offers = _best(offers.selectExpr("target", "struct(label.hops + length AS hops, label.origin) AS label"))
+        held = union_all(labels).toDF("held_by", "held")
+        improved = save(best_offers.join(held, F.expr("target = held_by AND held <= label"), "left_anti"))
+        if len(labels) > _PASSES_BETWEEN_TIDYING:
+            labels = [save(_best(union_all(labels)), replacing=labels)]
+        labels.append(improved)
+    return _best(union_all(labels)).where("target >= 0").selectExpr("target AS node", "label.*")
 
 
-def _chains(entries: DataFrame, exits: DataFrame, save: Materializer) -> DataFrame:
-    """The nodes that only one other node leads to, each ``depth`` hops after the ``anchor`` of its chain.
+def _shorten_chains(links: DataFrame, save: Scratch) -> DataFrame:
+    """Links with the same distances, in which a link from a vertex with a single predecessor starts there instead.
 
-    Every pass doubles how far back a node looks. When a pass finds no further anchor, the nodes that
-    are left hang on a cycle which nothing enters.
+    Every pass doubles how far back a link reaches. Parallel links merge, so ways that part and meet again, like the
+    two outputs of a payment that are spent together, become one chain as well. The passes end when one changes
+    nothing but links on a cycle which nothing enters.
     """
-    extremes = [F.min("low").alias("low"), F.max("high").alias("high")]
-    entering = entries.selectExpr("via", "node AS low", "node AS high").groupBy("via").agg(*extremes)
-    preceding = lookup(exits, entering, ["via"], "inner").where("low != node OR high != node")
-    sole = preceding.groupBy("node").agg(*extremes).where("low = high")
-    chains = save(sole.selectExpr("node", "low AS anchor", "1 AS depth"))
-    anchored = None
+    earlier: list[DataFrame] = []
+    figures = None
     while True:
-        earlier = chains.selectExpr("node AS anchor", "anchor AS further", "depth AS extra")
-        extended = save(lookup(chains, earlier, ["anchor"]))
-        finished = extended.where("further IS NULL").select(*chains.columns)
-        anchored, anchored_before = finished.count(), anchored
-        if anchored == anchored_before:
-            return finished
-        chains = extended.selectExpr("node", "nvl(further, anchor) AS anchor", "depth + nvl(extra, 0) AS depth")
+        links = links.where("source != target").groupBy("source", "target").agg(F.min("length").alias("length"))
+        sole = (
+            links.groupBy("target")
+            .agg(F.count("*").alias("ways"), F.min("source").alias("further"), F.min("length").alias("extra"))
+            .where("ways = 1")
+            .selectExpr("target AS source", "further", "extra")
+        )
+        extended = save(lookup(links, sole, ["source"]), replacing=earlier)
+        figures, figures_before = extended.agg(F.count("*"), F.count("further")).first(), figures
+        if figures == figures_before or not figures[1]:
+            return extended.drop("further", "extra")
+        links = extended.selectExpr("nvl(further, source) AS source", "target", "length + nvl(extra, 0) AS length")
+        earlier = [extended]
+
+
+def _best(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("target").agg(F.min("label").alias("label"))

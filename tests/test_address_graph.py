@@ -9,6 +9,7 @@ from ledgermart.analytics.queries import address_clusters, trace_mined_funds
 from ledgermart.operators.shortest_paths import fewest_hops
 from ledgermart.schemas import RAW_LEGS
 from ledgermart.session import scoped_settings
+from ledgermart.sources.scratch import Scratch
 from tests.builders import payment
 from tests.support import assert_same_rows, frame, table_rows, write_dataset
 
@@ -91,3 +92,12 @@ def test_leaping_through_chains_equals_a_plain_search(spark, stepwise_hops):
     origins = exits.where("via = -1").select("node")
     expected = searched_hops([dict(zip(RAW_LEGS, leg)) for leg in legs])
     assert_same_rows(fewest_hops(origins, entries, exits, stepwise_hops).collect(), [row[1:] for row in expected])
+
+
+def test_a_chain_of_two_input_two_output_payments_takes_logarithmically_many_passes(spark, monkeypatch):
+    write, writes = Scratch.__call__, []
+    monkeypatch.setattr(Scratch, "__call__", lambda *given, **named: writes.append(1) or write(*given, **named))
+    entries = spark.range(2000).selectExpr("id AS node", "id div 2 AS via")
+    traced = fewest_hops(spark.range(2).toDF("node"), entries, entries.selectExpr("via", "node + 2 AS node"), 0)
+    assert_same_rows(traced.collect(), [(node, node // 2, node if node < 2 else 0) for node in range(2002)])
+    assert len(writes) < 25
