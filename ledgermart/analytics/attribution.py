@@ -24,9 +24,10 @@ from ledgermart.sources.scratch import materialize
 
 HABITS = ("fullness", "fee_level")
 
-# The grid has this many steps per interquartile range, and reaches this many steps from the median.
-_STEPS_PER_SPREAD = 6
-_GRID_REACH = 15
+# Near the median, the grid has this many steps per interquartile range. They widen further out, and the
+# outermost on each side is open-ended.
+_STEPS_PER_SPREAD = 7
+_OUTERMOST_STEP = 21
 # A miner's habits are drawn toward the coin's median as if by this many typical blocks.
 _SHRINKAGE_BLOCKS = 1
 
@@ -52,7 +53,7 @@ def _describe(blocks: DataFrame, first_test_day: date) -> DataFrame:
         *BLOCK_KEY,
         block_set.alias("block_set"),
         known_miner.alias("known_miner"),
-        F.ln("transaction_count").alias("fullness"),
+        F.log1p("transaction_count").alias("fullness"),
         F.ln(ratio(F.col("fee_usd"), F.col("size_bytes"))).alias("fee_level"),
     )
 
@@ -64,13 +65,13 @@ def _quartiles(training: DataFrame) -> DataFrame:
 
 
 def _on_grid(described: DataFrame, quartiles: DataFrame) -> DataFrame:
-    """Turn habits into grid steps. A value off the grid is a data error and counts as unknown, like null."""
+    """Turn habits into grid steps. Every value has one, however far out; only null is unknown."""
 
     def step(habit: str) -> Column:
         low, median, high = (F.col(f"{habit}_quartiles")[index] for index in range(3))
         spread = F.when(high > low, high - low).otherwise(1.0)
-        steps = F.rint((F.col(habit) - median) / spread * _STEPS_PER_SPREAD)
-        return F.when(F.abs(steps) <= _GRID_REACH, steps.cast("int"))
+        steps = F.rint(F.asinh((F.col(habit) - median) / spread) * _STEPS_PER_SPREAD)
+        return (F.sign(steps) * F.least(F.abs(steps), F.lit(_OUTERMOST_STEP))).cast("int")
 
     return lookup(described, quartiles, ["coin_symbol"]).withColumns({habit: step(habit) for habit in HABITS})
 
@@ -86,7 +87,7 @@ def _best_miner_per_cell(training: DataFrame) -> DataFrame:
     variances = miners.groupBy("coin_symbol").agg(
         *(((F.sum(f"{h}_scatter") + 1) / (F.sum(F.col("blocks") - 1) + 1)).alias(f"{h}_variance") for h in HABITS)
     )
-    steps = F.array_append(F.sequence(F.lit(-_GRID_REACH), F.lit(_GRID_REACH)), F.lit(None))
+    steps = F.array_append(F.sequence(F.lit(-_OUTERMOST_STEP), F.lit(_OUTERMOST_STEP)), F.lit(None))
     cells = lookup(miners, variances, ["coin_symbol"])
     surprise = -F.ln("blocks")
     for habit in HABITS:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,11 +12,14 @@ from pyspark.sql import functions as F
 from ledgermart.schemas import TRANSACTION_KEY
 from ledgermart.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 SEGMENT_COUNT = 4
 FEATURES = ("input_count", "output_count", "size_bytes", "output_total_usd")
 
 _ROWS_PER_TASK = 2_000_000
 _MIN_TASKS = 8
+_MAX_ROUNDS = 100
 # Means are cut to this many digits, which hides the order in which the tasks' sums were added.
 _DIGITS = 12
 
@@ -43,8 +48,10 @@ def segment_transactions(transactions: DataFrame, segments: int = SEGMENT_COUNT,
         .sortWithinPartitions(*FEATURES)
         .select(vector.alias("features"), "copies")
     )
-    k_means = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=100, tol=1e-3, weightCol="copies")
+    k_means = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=_MAX_ROUNDS, tol=1e-3, weightCol="copies")
     model = k_means.setPredictionCol("segment").fit(distinct_points)
+    if model.summary.numIter >= _MAX_ROUNDS:
+        log.warning("the segments were still moving after %d rounds and are taken as they stand", _MAX_ROUNDS)
     assigned = model.transform(points.withColumn("features", vector))
 
     means = (F.round(F.avg(name), _DIGITS).alias(f"centre_{name}") for name in FEATURES)

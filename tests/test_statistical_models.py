@@ -14,10 +14,10 @@ from ledgermart.analytics.prices import smoothed_prices
 from ledgermart.analytics.segments import segment_transactions
 from ledgermart.defaults import FIRST_ACTIVE_DAY, FIRST_TEST_DAY
 from ledgermart.models.staging import current_blocks
-from ledgermart.schemas import RAW_TRANSACTIONS, STORED_QUOTES
+from ledgermart.schemas import RAW_BLOCKS, RAW_TRANSACTIONS, STORED_QUOTES
 from ledgermart.sources.dataset import read_table
 from ledgermart.specs import with_needs
-from tests.builders import raw_tx
+from tests.builders import raw_block, raw_tx
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 
 
@@ -131,6 +131,18 @@ def test_miner_attribution_beats_guessing_the_biggest_miner(spark, datasets, dat
     assert hits - baseline_hits >= margin * len(held_out)
 
 
+@pytest.mark.parametrize("fewest", [0, 1])
+def test_a_miner_of_nearly_empty_blocks_is_recognized(spark, fewest):
+    def block(height):
+        miner, transactions = ("hasty", fewest) if height % 5 == 0 else ("thorough", 2000 + height % 97)
+        time = datetime(2024, 1, 1 + height % 29)
+        return raw_block(height, height, guessed_miner=miner, transaction_count=transactions, block_time=time)
+
+    blocks = frame(spark, map(block, range(600)), RAW_BLOCKS)
+    held_out = attribute_blocks(blocks, FIRST_TEST_DAY).where("block_set = 'test'")
+    assert set(rows_of(held_out, "known_miner", "predicted_miner")) == {("hasty", "hasty"), ("thorough", "thorough")}
+
+
 def test_held_out_labels_do_not_affect_predictions(spark, datasets):
     blocks = current_blocks(read_table(spark, datasets("sf0.01"), "raw_blocks"))
     relabelled = blocks.withColumn("guessed_miner", F.expr("if(block_time < '2024-01-17', guessed_miner, 'other')"))
