@@ -29,10 +29,10 @@ def sequence_band(rows: DataFrame, column: str) -> Column:
     matter how dense, sparse or clustered the values are. The cuts only spread the work; no result depends on them.
     """
     bands = _BANDS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = ", ".join(f"{band / bands}D" for band in range(1, bands))
+    shares = _number_array([band / bands for band in range(1, bands)], "double")
     sample = rows.select(column).sample(min(1.0, _SAMPLED_PER_BAND * bands / max(1, rows.count())), seed=0)
-    found = sample.agg(F.expr(f"percentile_approx(`{column}`, array({shares}), {4 * bands})")).first()[0]
-    cuts = F.expr(f"array({', '.join(map(str, found or [0]))})")
+    found = sample.agg(F.percentile_approx(column, shares, 4 * bands)).first()[0]
+    cuts = _number_array(found or [0], "bigint")
 
     def search(band: Column, step: Column) -> Column:
         return F.when(F.try_element_at(cuts, band + step) <= F.col(column), band + step).otherwise(band)
@@ -143,3 +143,8 @@ def with_serial_ids(rows: DataFrame, order: Sequence[str], name: str, after: int
     return rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
         name, F.monotonically_increasing_id() + (after + 1)
     )
+
+
+def _number_array(values: Sequence[float], kind: str) -> Column:
+    """A constant array made from one string, since planning an expression for each of many values takes seconds."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
