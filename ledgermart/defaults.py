@@ -1,4 +1,4 @@
-"""Default dates of the ready-made queries. The jobs behind them take every date as an argument."""
+"""Default parameters of the ready-made queries. The jobs behind them take each as an argument."""
 
 from datetime import date, datetime
 
@@ -18,3 +18,7 @@ THIRD_LOAD = datetime(2024, 1, 30)
 FIRST_TEST_DAY = date(2024, 1, 17)
 
 FRESHNESS_CHECK_TIMES = (datetime(2024, 1, 31, 12), datetime(2024, 2, 1, 12), datetime(2024, 2, 2, 12))
+WAREHOUSE_CHECK_TIME = datetime(2024, 2, 1, 12)
+
+# The coins that are listed before the quarantine is replayed, by symbol.
+LATE_COINS = {"QUORVATH": "Quorvath", "ETHL": "Ethereum-legacy", "DOGEL": "Dogecoin-legacy"}

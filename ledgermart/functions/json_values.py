@@ -12,6 +12,7 @@ its type and every digit. Three gaps in Spark's own reading are closed here:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -29,14 +30,24 @@ _WIDE_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\(?=u(?:0025|(?!00[0-7])\p{XDigit}{4}))"
 # A member's number that would become a double. It is quoted and flagged before parsing. A quote that
 # follows a word character and precedes a colon can only be the end of a key, so no string is altered.
 _INEXACT_MEMBER = (
-    r':(?=\s*+[-\d.]{1,38}+[\d.eE])(?<=\w"\s{0,99}:)'
-    r"\s*+(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)"
+    r'"(?<=\w")\s*+:\s*+(?=[-\d.]{1,38}+[\d.eE])'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)"
 )
 
+# Spark's parser takes strings of up to 20 million characters, and encoding turns a byte into three at most.
+# Only a text of more bytes than this can be too large for it.
+ALWAYS_READABLE_BYTES = 6_000_000
+_STRING_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
 
-def parse_document(text: Column) -> Column:
-    """A document for the ``*_at`` functions if the text is exactly one complete JSON value, else null."""
-    exact = F.regexp_replace(_percent_encoded(text), _INEXACT_MEMBER, f':"{_NUMBER_FLAG}$1"')
+
+def parse_document(text: Column, keys: Sequence[str]) -> Column:
+    """A document for the ``*_at`` functions if the text is exactly one complete JSON value, else null.
+
+    ``keys`` are those whose values will be read. Long strings anywhere else may be left out.
+    """
+    needed = F.when(F.octet_length(text) > ALWAYS_READABLE_BYTES, _without_unread_strings(text, keys)).otherwise(text)
+    encoded = F.transform(F.array(needed), _percent_encoded)[0]
+    exact = F.regexp_replace(encoded, _INEXACT_MEMBER, f'":"{_NUMBER_FLAG}$1"')
     # The end mark is this array's second element only if the text before it is a single value.
     wrapped = F.try_parse_json(F.concat(F.lit("["), exact, F.lit(f',"{_END_MARK}"]')))
     return F.get(F.filter(F.array(wrapped), lambda pair: F.try_variant_get(pair, "$[1]", "string") == _END_MARK), 0)
@@ -100,6 +111,13 @@ def lenient_whole_text(literal: Column) -> Column:
     )
 
 
+def _without_unread_strings(text: Column, keys: Sequence[str]) -> Column:
+    """Empty the long strings that are not the value of one of the keys. This stops at the first invalid string."""
+    wanted = rf'(?:{"|".join(map(re.escape, keys))})"\s*+:\s*+"{_STRING_CHARACTER}*+'
+    next_string = rf'\G([^"]*+)"(?:({wanted}|{_STRING_CHARACTER}{{0,1000}}+)|{_STRING_CHARACTER}*+)"'
+    return F.regexp_replace(text, next_string, '$1"$2"')
+
+
 def _percent_encoded(text: Column) -> Column:
     """Encode everything, then decode again all but the percent sign and the bytes beyond ASCII."""
     encoded = F.url_decode(F.regexp_replace(F.url_encode(text), "%(?=25|[89A-F])", "%25"))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 BYTES_PER_KIB = 1024
 
 _WHOLE = r"^[+-]?\d++\z"
-_PLAIN = r"^[+-]?\d++(?:\.\d++)?\z"
-_SCIENTIFIC = r"^ *[+-]?\d++(?:\.\d++)?[eE][+-]?\d++ *\z"
+_PLAIN = r"^[+-]?(?:\d++\.?\d*+|\.\d++)\z"
+_SCIENTIFIC = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)[eE][+-]?\d++ *\z"
 
 
 def whole_text(text: Column) -> Column:
@@ -25,7 +25,7 @@ def whole_text(text: Column) -> Column:
 
 
 def real_text(text: Column) -> Column:
-    """Like ``whole_text``, but a fraction and an exponent are allowed."""
+    """Like ``whole_text``, but a fraction, even one like ``.5`` or ``5.``, and an exponent are allowed."""
     # A cast would work through every zero of a value like 1e-99999999, so what vanishes is written as 0.
     scientific = F.when(text.try_cast("double") == 0, "0").otherwise(F.trim(text))
     return F.coalesce(F.regexp_substr(F.trim(text), F.lit(_PLAIN)), F.when(text.rlike(_SCIENTIFIC), scientific))
@@ -35,7 +35,8 @@ def to_integer(number: Column, integer_type: str) -> Column:
     """Number text truncated toward zero."""
     has_exponent = number.contains("e") | number.contains("E")
     scientific = number.try_cast("decimal(38,18)").try_cast(integer_type)
-    return F.when(has_exponent, scientific).otherwise(F.substring_index(number, ".", 1).try_cast(integer_type))
+    whole = F.substring_index(number, ".", 1)
+    return F.when(has_exponent, scientific).when(whole.isin("", "+", "-"), 0).otherwise(whole.try_cast(integer_type))
 
 
 def to_decimal(number: Column, decimal_type: str) -> Column:

@@ -14,7 +14,7 @@ from ledgermart.ingest.normalize import BLOCK_NUMBERS, TRANSACTION_NUMBERS, Numb
 from ledgermart.operators.rows import union_labelled
 from ledgermart.rules import DEFAULT_RULES, LoadRules
 from ledgermart.schemas import BLOCK_FEED, STORED_BLOCKS, TRANSACTION_FEED, TRANSACTION_VALUES, Columns
-from ledgermart.sources.responses import ARRIVAL_ORDER, open_responses
+from ledgermart.sources.responses import ARRIVAL_ORDER, distinct_records, open_responses
 
 # The text columns with a length limit, and the provider's field behind each.
 _TEXT_FIELDS = {"hash": "hash", "guessed_miner": "guessed_miner", "transaction_hash": "hash"}
@@ -47,16 +47,18 @@ def dropped_elements(responses: DataFrame) -> DataFrame:
     unconfirmed = (F.col("feed") == TRANSACTION_FEED) & ~is_filled(literal_of(F.col("record"), "block_id"))
     reason = F.when(F.isnull("record"), "not_an_object").when(unconfirmed, "no_block")
     return (
-        open_responses(responses)
+        open_responses(responses, ["block_id"])
         .select("response_seq", "feed", F.posexplode(data).alias("record_pos", "record"))
         .select(*ARRIVAL_ORDER, "feed", reason.alias("reason"))
         .where("reason IS NOT NULL")
+        .distinct()
     )
 
 
 def _field_states(records: DataFrame, numbers: Mapping[str, NumberField]) -> DataFrame:
     fields = {number.field: number for number in numbers.values()}
     tallies = F.array(*map(_tally, fields.values())).alias("tallies")
+    records = distinct_records(records.select(*ARRIVAL_ORDER, *fields))
     return normalize.with_number_texts(records, numbers).agg(tallies).select(F.inline("tallies"))
 
 
@@ -84,6 +86,5 @@ def _problems(records: DataFrame, shape: Columns, numbers: Mapping[str, NumberFi
         problems[name] = F.when(fitted.isNull(), "overflow")
     by_column = F.map_from_arrays(F.lit(list(problems)), F.array(*problems.values()))
     found = F.map_filter(by_column, lambda _, problem: problem.isNotNull())
-    return normalize.with_number_texts(records, numbers).select(
-        *ARRIVAL_ORDER, "feed", F.explode(found).alias("column_name", "problem")
-    )
+    checked = normalize.with_number_texts(records, numbers)
+    return distinct_records(checked.select(*ARRIVAL_ORDER, "feed", F.explode(found).alias("column_name", "problem")))

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.operators.merge import insert_absent, unseen_arrivals
+from ledgermart.operators.joins import lookup
+from ledgermart.operators.merge import insert_absent, merge, replace_keys, unseen_arrivals
 from ledgermart.operators.rows import no_rows, union_all
-from ledgermart.schemas import CHAIN_RESPONSES, FEEDS, Columns
-from ledgermart.sources.responses import REQUEST, call_failed, request_day
+from ledgermart.schemas import CHAIN_RESPONSES, FEEDS, MARKET_FEED, Columns
+from ledgermart.sources.responses import LOGGED_FIELDS, call_failed, request_day
 from ledgermart.sources.table import Table
 from ledgermart.sources.warehouse import Warehouse
 
-_LOG_COLUMNS = {name: CHAIN_RESPONSES[name] for name in (*REQUEST, "status")} | {
+_LOG_COLUMNS = {name: CHAIN_RESPONSES[name] for name in LOGGED_FIELDS} | {
+    "failure": "string",
     "row_count": "bigint",
     "verdict": "string",
     "reason": "string",
+    "replayed": "boolean",
 }
+_REQUESTED = ["feed", "coin", "request_day"]
 
 
 class LoadLog:
@@ -45,12 +49,23 @@ class LoadLog:
 
     def set_aside(self, responses: DataFrame, refused: DataFrame) -> None:
         """Quarantine each refused response once, with its body and its reason."""
-        bodies = responses.select(*CHAIN_RESPONSES).join(refused, "response_seq").distinct()
-        insert_absent(self.quarantine, bodies, ["response_seq"])
+        insert_absent(self.quarantine, _with_bodies(refused, responses).distinct(), ["response_seq"])
 
     def finish(self, verdicts: DataFrame) -> None:
         """Enter responses whose rows have been written."""
-        self.entries.append(verdicts.select(*_LOG_COLUMNS))
+        self.entries.append(verdicts.withColumn("replayed", F.lit(False)).select(*_LOG_COLUMNS))
+
+    def revise(self, verdicts: DataFrame, responses: DataFrame, refused: DataFrame) -> None:
+        """Enter new verdicts on quarantined responses whose rows have been written, and keep only the refused ones.
+
+        The quarantine changes last, so a replay that stops earlier finds its responses there again.
+        """
+        revised = verdicts.withColumn("replayed", F.col("verdict") == "loaded").select(*_LOG_COLUMNS)
+        as_before = refused.intersect(responses.select("response_seq", "reason"))
+        changed = revised.join(as_before, "response_seq", "left_anti")
+        still_refused = _with_bodies(refused.subtract(as_before), responses)
+        replace_keys(self.entries, changed, ["response_seq"])
+        merge(self.quarantine, changed.select("response_seq"), lambda stored: still_refused)
 
 
 def read_load_log(warehouse: Warehouse) -> DataFrame:
@@ -65,7 +80,7 @@ def read_quarantine(warehouse: Warehouse) -> DataFrame:
 
 def summarize_loads(verdicts: DataFrame) -> DataFrame:
     """Responses and rows loaded per feed, coin and request day. A reloaded record counts again."""
-    return _by_request(verdicts).agg(
+    return _with_request(verdicts).groupBy(*_REQUESTED).agg(
         F.count("*").alias("responses"),
         F.count_if(call_failed()).alias("failed_calls"),
         F.count_if(F.col("verdict") == "rejected").alias("rejected"),
@@ -73,24 +88,45 @@ def summarize_loads(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def requests_to_repeat(verdicts: DataFrame) -> DataFrame:
-    """The feeds, coins and days for which no response has loaded since the last failed or rejected one.
+def requests_to_repeat(verdicts: DataFrame, requests: DataFrame) -> DataFrame:
+    """The pages whose last answer failed, could not be read or was refused: the work list for the fetcher.
 
-    The loader cannot call a provider again, so this is the work list for whatever does the fetching.
+    ``requests`` is the fetcher's log of each chain call's ``page_no``; a market day has one page. A later good answer
+    for the same page settles a problem. If there is a later good answer for the day, but its page or that of the
+    problem is unknown, the ``state`` is ``unconfirmed``, and otherwise ``open``. Each row has the page's last
+    ``problem`` and its ``response_seq``; problems of unknown pages have a row each.
     """
-    problem = F.when(call_failed(), "http_error").otherwise(F.col("reason"))
-    problem_seq = F.when(problem.isNotNull(), F.col("response_seq"))
-    requests = _by_request(verdicts).agg(
-        F.count(problem).alias("problems"),
-        F.max(problem_seq).alias("last_problem_seq"),
-        F.max_by(problem, problem_seq).alias("last_problem"),
-        F.max(F.when(F.col("verdict") == "loaded", F.col("response_seq"))).alias("last_loaded_seq"),
+    pages = requests.groupBy("response_seq").agg(F.max("page_no").alias("page_no"))
+    is_market = F.col("feed") == MARKET_FEED
+    answers = _with_request(verdicts).join(pages, "response_seq", "left").withColumns(
+        {
+            "page": F.when(is_market, F.col("request_date")).otherwise(F.col("page_no").cast("string")),
+            "page_no": F.when(~is_market, F.col("page_no")),
+            "problem": F.coalesce("failure", "reason"),
+        }
+    )
+    good = answers.where("problem IS NULL")
+    last_by_page = good.dropna(subset="page").groupBy(*_REQUESTED, "page").agg(F.max("response_seq").alias("page_good"))
+    last_by_day = good.groupBy(*_REQUESTED).agg(
+        F.max("response_seq").alias("any_good"), F.expr("max(if(page IS NULL, response_seq, NULL)) AS unknown_good")
     )
-    return requests.where("problems > 0 AND (last_loaded_seq IS NULL OR last_loaded_seq < last_problem_seq)")
+    unsettled = (
+        lookup(answers.where("problem IS NOT NULL"), last_by_page, [*_REQUESTED, "page"])
+        .where("page_good IS NULL OR page_good < response_seq")
+        .groupBy(*_REQUESTED, "page", "page_no", F.expr("if(page IS NULL, response_seq, NULL)"))
+        .agg(F.max("response_seq").alias("response_seq"), F.max_by("problem", "response_seq").alias("problem"))
+    )
+    state = "if(if(page IS NULL, any_good, unknown_good) > response_seq, 'unconfirmed', 'open') AS state"
+    with_day = lookup(unsettled, last_by_day, _REQUESTED)
+    return with_day.selectExpr(*_REQUESTED, "page_no", "response_seq", "problem", state)
+
+
+def _with_request(verdicts: DataFrame) -> DataFrame:
+    return verdicts.withColumns({"coin": F.lower("coin"), "request_day": request_day()})
 
 
-def _by_request(verdicts: DataFrame) -> GroupedData:
-    return verdicts.groupBy("feed", F.lower("coin").alias("coin"), request_day().alias("request_day"))
+def _with_bodies(refused: DataFrame, responses: DataFrame) -> DataFrame:
+    return responses.select(*CHAIN_RESPONSES).join(refused, "response_seq")
 
 
 def _read_or_empty(table: Table, columns: Columns) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Every feed goes through the same steps: take the responses that are not finished, parse them once, judge
 each, quarantine the bad ones, upsert the rest and log them as finished. Each step is harmless to repeat,
-so a load that stops anywhere is completed by running it again.
+so a load that stops anywhere is completed by running it again. A *replay* takes the same steps with
+responses from the quarantine.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgermart import schemas
 from ledgermart.ingest import normalize, validate
-from ledgermart.ingest.load_log import LoadLog
+from ledgermart.ingest.load_log import LoadLog, read_quarantine
 from ledgermart.ingest.upsert import insert_new, upsert
 from ledgermart.session import run_concurrently
 from ledgermart.sources.landing import Landing
@@ -40,87 +41,112 @@ def load_chain(responses: DataFrame, warehouse: Warehouse, insert_only: bool = F
 
     The last record of a key wins. With ``insert_only`` the first one does, and stored rows never change.
     """
-    log = LoadLog(warehouse, schemas.TRANSACTION_FEED)
-    to_rows = partial(normalize.normalize_transactions, rules=warehouse.rules)
-    write = insert_new if insert_only else upsert
     with scratch_space(warehouse.spark) as save:
-        _, batch = run_concurrently(
-            warehouse.spark,
-            [lambda: load_blocks(responses, warehouse, insert_only), lambda: _parse(log, responses, to_rows, save)],
-        )
-        if batch is None:
-            return
-        blocks, coins = warehouse.blocks.read(), warehouse.coins.read()
-        batch.commit(
-            save(validate.judge_transactions(batch.responses, batch.rows, blocks, coins, warehouse.rules)),
-            lambda rows: write(warehouse.transactions, rows, schemas.STORED_TRANSACTION_KEY, ARRIVAL_ORDER),
-        )
+        parse = partial(_parse, warehouse, schemas.TRANSACTION_FEED, responses, save)
+        _, batch = run_concurrently(warehouse.spark, [partial(load_blocks, responses, warehouse, insert_only), parse])
+        if batch:
+            _store_transactions(batch, warehouse, warehouse.blocks.read(), insert_new if insert_only else upsert)
 
 
 def load_blocks(responses: DataFrame, warehouse: Warehouse, insert_only: bool = False) -> None:
     """Load only the block responses among the chain responses."""
-    log = LoadLog(warehouse, schemas.BLOCK_FEED)
-    write = insert_new if insert_only else upsert
     with scratch_space(warehouse.spark) as save:
-        batch = _parse(log, responses, partial(normalize.normalize_blocks, rules=warehouse.rules), save)
-        if batch is None:
-            return
-        known_owners = warehouse.hash_owners.read()
-        new_owners = validate.new_hash_owners(batch.rows, known_owners)
-        owners, coins = known_owners.unionByName(new_owners), warehouse.coins.read()
-        batch.commit(
-            save(validate.judge_blocks(batch.responses, batch.rows, owners, coins, warehouse.rules)),
-            lambda rows: write(warehouse.blocks, rows, schemas.BLOCK_KEY, ARRIVAL_ORDER),
-            lambda _: warehouse.hash_owners.append(new_owners),
-        )
+        if batch := _parse(warehouse, schemas.BLOCK_FEED, responses, save):
+            _store_blocks(batch, warehouse, insert_new if insert_only else upsert)
 
 
 def load_market(responses: DataFrame, warehouse: Warehouse) -> None:
     """Load market responses. Per coin and day the greatest ``response_seq`` wins, whenever it lands."""
-    log = LoadLog(warehouse, schemas.MARKET_FEED)
-    to_rows = partial(normalize.normalize_market, coins=warehouse.coins.read())
     with scratch_space(warehouse.spark) as save:
-        batch = _parse(log, as_market_feed(responses), to_rows, save)
-        if batch is None:
-            return
-        batch.commit(
-            validate.judge_market(batch.rows),
-            lambda rows: upsert(warehouse.quotes, rows, schemas.QUOTE_KEY, ["response_seq"]),
-        )
-
-
-def load_coins(coins: DataFrame, warehouse: Warehouse) -> None:
-    """Make a coin list the warehouse's registry. Loading an unchanged list writes nothing."""
-    listed = coins.select(*schemas.COINS)
-    symbols = listed.groupBy("coin_symbol").agg(F.expr("count(*) = 1 AND count(coin_name) = 1").alias("sound"))
-    fault = symbols.where("coin_symbol IS NULL OR NOT sound").first()
-    if fault:
-        raise ValueError(f"each coin needs a name and a symbol of its own; see symbol {fault.coin_symbol!r}")
-    both = listed.unionByName(warehouse.coins.read()).groupBy(*schemas.COINS).count()
-    if not both.where("count = 1").isEmpty():
-        warehouse.coins.replace(listed)
+        if batch := _parse(warehouse, schemas.MARKET_FEED, as_market_feed(responses), save):
+            _store_quotes(batch, warehouse)
+
+
+def replay_quarantine(warehouse: Warehouse, refused: DataFrame | None = None, late_blocks: bool = True) -> None:
+    """Judge the quarantine, or just its ``refused`` rows, again, and load the responses whose cause is gone.
+
+    They leave the quarantine; the others stay, with their present reason. A replayed record never undoes one from a
+    later response. With ``late_blocks``, a transaction's block may have landed after it.
+    """
+    refused = read_quarantine(warehouse) if refused is None else refused
+    with scratch_space(warehouse.spark) as save:
+        parses = [partial(_parse, warehouse, feed, refused, save, is_replay=True) for feed in schemas.FEEDS]
+        blocks, transactions, quotes = run_concurrently(warehouse.spark, parses)
+
+        def store_chain() -> None:
+            if blocks:
+                _store_blocks(blocks, warehouse, upsert)
+            if transactions:
+                parents = warehouse.blocks.read()
+                if late_blocks:
+                    parents = parents.withColumn("first_response_seq", F.lit(None).cast("bigint"))
+                _store_transactions(transactions, warehouse, parents, upsert)
+
+        def store_market() -> None:
+            if quotes:
+                _store_quotes(quotes, warehouse)
+
+        run_concurrently(warehouse.spark, [store_chain, store_market])
 
 
 @dataclass(frozen=True)
 class _Batch:
-    """One feed's unfinished responses, with the rows parsed from them."""
+    """The responses of one feed that are to be judged, with the rows parsed from them."""
 
     log: LoadLog
     responses: DataFrame
     rows: DataFrame
     save: Materializer
+    is_replay: bool
 
     def commit(self, verdicts: DataFrame, *writers: Callable[[DataFrame], None]) -> None:
         """Hand the accepted rows to the writers and quarantine the rest. Only then log the batch as finished."""
+        verdicts = self.save(verdicts)
         refused = self.save(validate.refusals(verdicts))
-        accepted = validate.accepted_rows(self.rows, refused)
-        writes = [partial(writer, accepted) for writer in writers]
-        run_concurrently(verdicts.sparkSession, [*writes, lambda: self.log.set_aside(self.responses, refused)])
-        self.log.finish(verdicts)
+        writes = [partial(writer, validate.accepted_rows(self.rows, refused)) for writer in writers]
+        if self.is_replay:
+            run_concurrently(verdicts.sparkSession, writes)
+            self.log.revise(verdicts, self.responses, refused)
+        else:
+            run_concurrently(verdicts.sparkSession, [*writes, partial(self.log.set_aside, self.responses, refused)])
+            self.log.finish(verdicts)
 
 
 def _parse(
-    log: LoadLog, responses: DataFrame, to_rows: Callable[[DataFrame], DataFrame], save: Materializer
+    warehouse: Warehouse, feed: str, responses: DataFrame, save: Materializer, is_replay: bool = False
 ) -> _Batch | None:
-    pending = log.pending(responses)
-    return None if pending.isEmpty() else _Batch(log, pending, save(to_rows(pending)), save)
+    log = LoadLog(warehouse, feed)
+    due = responses.where(F.col("feed") == feed) if is_replay else log.pending(responses)
+    if due.isEmpty():
+        return None
+    to_rows = {
+        schemas.BLOCK_FEED: lambda: normalize.normalize_blocks(due, warehouse.rules),
+        schemas.TRANSACTION_FEED: lambda: normalize.normalize_transactions(due, warehouse.rules),
+        schemas.MARKET_FEED: lambda: normalize.normalize_market(due, warehouse.coins.read()),
+    }
+    return _Batch(log, due, save(to_rows[feed]()), save, is_replay)
+
+
+def _store_blocks(batch: _Batch, warehouse: Warehouse, write: Callable) -> None:
+    known_owners = warehouse.hash_owners.read()
+    new_owners = batch.save(validate.new_hash_owners(batch.rows, known_owners))
+    owners, coins = known_owners.unionByName(new_owners), warehouse.coins.read()
+    batch.commit(
+        validate.judge_blocks(batch.responses, batch.rows, owners, coins, warehouse.rules),
+        lambda rows: write(warehouse.blocks, rows, schemas.BLOCK_KEY, ARRIVAL_ORDER),
+        lambda _: warehouse.hash_owners.append(new_owners),
+    )
+
+
+def _store_transactions(batch: _Batch, warehouse: Warehouse, blocks: DataFrame, write: Callable) -> None:
+    batch.commit(
+        validate.judge_transactions(batch.responses, batch.rows, blocks, warehouse.coins.read(), warehouse.rules),
+        lambda rows: write(warehouse.transactions, rows, schemas.STORED_TRANSACTION_KEY, ARRIVAL_ORDER),
+    )
+
+
+def _store_quotes(batch: _Batch, warehouse: Warehouse) -> None:
+    batch.commit(
+        validate.judge_market(batch.rows),
+        lambda rows: upsert(warehouse.quotes, rows, schemas.QUOTE_KEY, ["response_seq"]),
+    )

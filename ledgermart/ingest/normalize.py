@@ -2,6 +2,9 @@
 
 The loader is forgiving about numbers: a required number that is absent, null or junk becomes 0. It is not
 forgiving about size: a value too large for its column becomes null, which validation then refuses.
+
+A response that landed twice gives its rows twice, and a chain response that cannot be read gives one row with
+its ``failure``. ``distinct_records`` leaves out both.
 """
 
 from __future__ import annotations
@@ -21,11 +24,10 @@ from ledgermart.rules import DEFAULT_RULES, LoadRules
 from ledgermart.sources.dumps import DUMP_ORDER
 from ledgermart.sources.responses import (
     ARRIVAL_ORDER,
-    REQUEST,
+    LOGGED_FIELDS,
     as_market_feed,
     chain_records,
     open_responses,
-    opening_failure,
     request_day,
 )
 
@@ -99,7 +101,8 @@ def transaction_records(responses: DataFrame, rules: LoadRules = DEFAULT_RULES)
 
 def confirmed_records(responses: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """The transaction records that name a block. Only these are loaded."""
-    return transaction_records(responses, rules).where(json_values.is_filled(F.col("block_id")))
+    names_block = json_values.is_filled(F.col("block_id"))
+    return transaction_records(responses, rules).where(names_block | F.isnotnull("failure"))
 
 
 def with_number_texts(
@@ -130,7 +133,7 @@ def normalize_blocks(responses: DataFrame, rules: LoadRules = DEFAULT_RULES) ->
         time_utc=parse_timestamp(json_values.string_value(F.col("time"))),
         guessed_miner=F.when(miner.isNull(), UNKNOWN_MINER).otherwise(json_values.string_value(miner)),
     )
-    return with_number_texts(block_records(responses, rules), BLOCK_NUMBERS).select(*ARRIVAL_ORDER, *columns)
+    return with_number_texts(block_records(responses, rules), BLOCK_NUMBERS).select(*ARRIVAL_ORDER, "failure", *columns)
 
 
 def normalize_transactions(responses: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
@@ -144,7 +147,7 @@ def normalize_transactions(responses: DataFrame, rules: LoadRules = DEFAULT_RULE
         is_coinbase=F.when(reward.isNull(), False).otherwise(json_values.boolean_value(reward)),
     )
     records = with_number_texts(confirmed_records(responses, rules), TRANSACTION_NUMBERS)
-    return records.select(*ARRIVAL_ORDER, *columns)
+    return records.select(*ARRIVAL_ORDER, "failure", *columns)
 
 
 def normalize_dump_rows(dump_rows: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
@@ -163,7 +166,7 @@ def normalize_dump_rows(dump_rows: DataFrame, rules: LoadRules = DEFAULT_RULES)
 
 
 def normalize_market(responses: DataFrame, coins: DataFrame) -> DataFrame:
-    """One row per market response, with its USD quote if ``outcome`` is ``ok`` and the reason if not.
+    """Each landed market response, with its USD quote if ``outcome`` is ``ok`` and the reason if not.
 
     The coin and the day come from the request, never from the body.
     """
@@ -172,12 +175,11 @@ def normalize_market(responses: DataFrame, coins: DataFrame) -> DataFrame:
         name: numbers.to_decimal(json_values.number_text(json_values.literal_at(document, QUOTE_PATHS[name])), kind)
         for name, kind in schemas.QUOTE_MEASURES.items()
     }
-    opened = open_responses(as_market_feed(responses)).select(
-        *REQUEST,
-        "status",
+    opened = open_responses(as_market_feed(responses), ["usd"]).select(
+        *LOGGED_FIELDS,
         F.lower("coin").alias("coin_id"),
         request_day().alias("price_date"),
-        opening_failure().alias("failure"),
+        "failure",
         json_values.has_object_at(document, "market_data").alias("has_market_data"),
         *(measure.alias(name) for name, measure in measures.items()),
     )
@@ -193,8 +195,7 @@ def normalize_market(responses: DataFrame, coins: DataFrame) -> DataFrame:
         lookup(opened, symbols, ["coin_id"])
         .withColumn("outcome", outcome)
         .select(
-            *REQUEST,
-            "status",
+            *LOGGED_FIELDS,
             *schemas.QUOTE_KEY,
             "outcome",
             *(F.when(F.col("outcome") == "ok", F.col(name)).alias(name) for name in measures),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.json_values import string_value
 from ledgermart.operators.ranking import top_per_group
-from ledgermart.sources.responses import ARRIVAL_ORDER, chain_records
+from ledgermart.sources.responses import ARRIVAL_ORDER, chain_records, distinct_records
 from ledgermart.sources.scratch import materialize
 
 PAGE_LIMIT = 100
@@ -16,11 +16,8 @@ PAGE_LIMIT = 100
 def first_records(responses: DataFrame, limit: int = PAGE_LIMIT) -> DataFrame:
     """The first records per feed, coin and request day, with ``group_records`` counting all of them."""
     group = ["feed", "coin", "request_date"]
-    records = materialize(
-        chain_records(responses, ["hash"])
-        .withColumn("coin", F.lower("coin"))
-        .select(*ARRIVAL_ORDER, *group, string_value(F.col("hash")).alias("hash"))
-    )
+    values = {"coin": F.lower("coin"), "hash": string_value(F.col("hash"))}
+    records = materialize(distinct_records(chain_records(responses, ["hash"]).withColumns(values)))
     sizes = records.groupBy(*group).agg(F.count("*").alias("group_records"))
     first = top_per_group(records, group, ARRIVAL_ORDER, limit, "arrival_rank")
     return first.join(sizes, group).select(*ARRIVAL_ORDER, *group, "arrival_rank", "hash", "group_records")

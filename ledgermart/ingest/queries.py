@@ -17,7 +17,8 @@ from ledgermart.ingest.page_limit import PAGE_LIMIT, first_records
 from ledgermart.sources.dataset import read_table, read_tables
 from ledgermart.sources.dumps import first_dump_rows, parse_dump_lines
 from ledgermart.sources.landing import Landing
-from ledgermart.sources.responses import describe_chain_responses, describe_market_responses
+from ledgermart.sources.responses import describe_chain_responses, describe_market_responses, distinct_records
+from ledgermart.sources.scratch import materialize
 from ledgermart.sources.warehouse import BLOCK_SEEDS, CHAIN_SEEDS, MARKET_SEEDS, Warehouse
 
 
@@ -33,18 +34,18 @@ def scan_market_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed block records as typed rows, before validation."""
-    return normalize.normalize_blocks(read_table(spark, data_dir, "chain_responses"))
+    return distinct_records(normalize.normalize_blocks(read_table(spark, data_dir, "chain_responses")))
 
 
 def normalize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed transaction records as typed rows, before validation."""
-    return normalize.normalize_transactions(read_table(spark, data_dir, "chain_responses"))
+    return distinct_records(normalize.normalize_transactions(read_table(spark, data_dir, "chain_responses")))
 
 
 def normalize_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The USD quote in each market response, or why it has none."""
     quotes = normalize.normalize_market(*read_tables(spark, data_dir, "market_responses", "coins"))
-    return quotes.select("response_seq", *schemas.QUOTE_KEY, "outcome", *schemas.QUOTE_MEASURES)
+    return quotes.select("response_seq", *schemas.QUOTE_KEY, "outcome", *schemas.QUOTE_MEASURES).distinct()
 
 
 def load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +60,9 @@ def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refetch_work_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests to make again, because nothing has loaded since their last failure or rejection."""
-    return requests_to_repeat(_dry_run_of_all_feeds(spark, data_dir))
+    """The pages to fetch again, because their last answer failed, could not be read or was refused."""
+    verdicts = materialize(_dry_run_of_all_feeds(spark, data_dir))
+    return requests_to_repeat(verdicts, read_table(spark, data_dir, "chain_requests"))
 
 
 def dropped_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ WITH numbers AS (
     SELECT *,
            [if(regexp_full_match(x, ' *[+-]?\d+ *'), trim(x, ' '), '0')
             FOR x IN [block_id, input_count, output_count]] AS wholes,
-           [if(regexp_full_match(x, ' *[+-]?\d+(\.\d+)?([eE][+-]?\d+)? *'), trim(x, ' '), NULL)
+           [if(regexp_full_match(x, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'), trim(x, ' '), NULL)
             FOR x IN [output_total, output_total_usd, fee_usd, size]] AS reals
     FROM dump_rows_with_coin
     WHERE block_id <> ''

@@ -7,7 +7,7 @@ WITH requests AS (
     FROM market_responses
 ), measured AS (
     SELECT *, [
-        CASE WHEN regexp_full_match(written, ' *[+-]?\d+(\.\d+)?([eE][+-]?\d+)? *')
+        CASE WHEN regexp_full_match(written, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
              THEN try_cast(written AS DECIMAL(38, 18)) END
         FOR written IN json_extract_string(document, [
             '$.market_data.current_price.usd', '$.market_data.total_volume.usd', '$.market_data.market_cap.usd'

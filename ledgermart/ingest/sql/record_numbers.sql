@@ -16,6 +16,6 @@ SELECT feed, field_name, response_seq, record_pos,
             WHEN kind = 'DOUBLE' AND whole THEN printf('%.0f', trunc(written::DOUBLE))
             WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN written
             WHEN kind = 'VARCHAR'
-                 AND regexp_full_match(written, if(whole, '[+-]?\d+', '[+-]?\d+(\.\d+)?([eE][+-]?\d+)?'))
+                 AND regexp_full_match(written, if(whole, '[+-]?\d+', '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
             THEN written END AS number
 FROM fields LEFT JOIN chain_records USING (feed)

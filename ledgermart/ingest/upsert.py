@@ -7,6 +7,7 @@ in the order in which they first came.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from ledgermart.operators.ranking import with_serial_ids
 from ledgermart.operators.rows import union_all
 from ledgermart.operators.versions import earliest
 from ledgermart.sources.scratch import scratch_space
-from ledgermart.sources.table import Table
+from ledgermart.sources.table import Marks, Table
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
@@ -25,26 +26,28 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[s
     A stored row competes with the ``response_seq`` that wrote it, so a replayed or older response never
     undoes a newer one.
     """
+    if "id" not in table.snapshot().columns:
+        merge(table, rows.select(*keys), lambda stored: _winners(stored, _with_lineage(rows), keys, order))
+        return
+    last_id = _last_id(table)
     with scratch_space(table.spark) as save:
 
         def resolve(stored: DataFrame) -> DataFrame:
-            winners = _winners(stored, _with_lineage(rows), keys, order)
-            if "id" not in stored.columns:
-                return winners
-            winners = save(winners)
-            new = with_serial_ids(winners.where("id IS NULL"), ["first_arrival"], "id", _last_id(table))
+            winners = save(_winners(stored, _with_lineage(rows), keys, order))
+            new = with_serial_ids(winners.where("id IS NULL"), ["first_arrival"], "id", last_id)
             return winners.where("id IS NOT NULL").unionByName(new)
 
-        merge(table, rows.select(*keys), resolve)
+        merge(table, rows.select(*keys), resolve, partial(_id_mark, at_least=last_id))
 
 
 def insert_new(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
     """Append the first row of each key that the table lacks, and change no stored row."""
-    columns = table.snapshot().columns
+    columns, marks = table.snapshot().columns, None
     new = absent_from(table, earliest(rows, keys, F.struct(*order)), keys)
     if "id" in columns:
-        new = with_serial_ids(new, order, "id", _last_id(table))
-    table.append(_with_lineage(new).select(*columns))
+        last_id = _last_id(table)
+        new, marks = with_serial_ids(new, order, "id", last_id), partial(_id_mark, at_least=last_id)
+    table.append(_with_lineage(new).select(*columns), marks)
 
 
 def _with_lineage(rows: DataFrame) -> DataFrame:
@@ -71,4 +74,9 @@ def _winners(stored: DataFrame, rows: DataFrame, keys: Sequence[str], order: Seq
 
 
 def _last_id(table: Table) -> int:
-    return table.read().agg(F.max("id")).first()[0] or 0
+    """The greatest id given so far. Every write saves it, so only the rows that a table starts with are scanned."""
+    return (table.snapshot().marks or _id_mark(table.read(), at_least=0))["last_id"]
+
+
+def _id_mark(rows: DataFrame, at_least: int) -> Marks:
+    return {"last_id": max(at_least, rows.agg(F.max("id")).first()[0] or 0)}

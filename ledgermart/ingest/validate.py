@@ -1,8 +1,9 @@
 """The keyed tables' constraints, which Parquet cannot enforce, as a verdict on each response.
 
 A response loads whole or not at all. Its verdict is ``loaded``, ``rejected`` if any of its rows breaks a
-rule, or ``empty`` if it has no rows. Verdicts depend only on earlier responses, so they come out the
-same however the responses are cut into batches and however often a batch is tried.
+rule, or ``empty`` if it has no rows; then its ``failure`` says whether it could not be read. Verdicts depend
+only on earlier responses, so they come out the same however the responses are cut into batches and however
+often a batch is tried.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from ledgermart.operators.rows import union_all
 from ledgermart.operators.versions import earliest
 from ledgermart.rules import DEFAULT_RULES, TEXT_LIMITS, LoadRules
 from ledgermart.schemas import BLOCK_FEED, BLOCK_KEY, STORED_BLOCKS, TRANSACTION_VALUES, Columns
-from ledgermart.sources.responses import ARRIVAL_ORDER, REQUEST
+from ledgermart.sources.responses import ARRIVAL_ORDER, LOGGED_FIELDS, TOO_LARGE
 from ledgermart.sources.scratch import materialize
 
 # The stored columns that may be null.
@@ -50,7 +51,7 @@ def judge_blocks(
         "hash_taken": F.col("owner") != F.struct(*BLOCK_KEY),
     }
     checked = lookup(_with_listing(rows, coins), owners, ["hash"])
-    return _verdicts(responses, checked.withColumn("row_count", F.lit(1)), faults)
+    return _verdicts(responses, checked.withColumn("row_count", F.when(F.isnull("failure"), 1)), faults)
 
 
 def judge_transactions(
@@ -63,8 +64,9 @@ def judge_transactions(
     block costs one row per response.
     """
     own_faults = column_faults(TRANSACTION_VALUES, rules)
-    per_block = rows.groupBy("response_seq", "coin_symbol", F.col("block_height").alias("block_id")).agg(
-        F.count("*").alias("row_count"), *(F.bool_or(found).alias(name) for name, found in own_faults.items())
+    per_block = rows.groupBy("response_seq", "failure", "coin_symbol", F.col("block_height").alias("block_id")).agg(
+        F.when(F.isnull("failure"), F.count("*")).alias("row_count"),
+        *(F.bool_or(found).alias(name) for name, found in own_faults.items()),
     )
     arrivals = blocks.select(*BLOCK_KEY, "first_response_seq", F.lit(True).alias("block_known"))
     faults = {name: F.col(name) for name in own_faults} | {
@@ -78,22 +80,24 @@ def judge_market(quotes: DataFrame) -> DataFrame:
     """The verdict on each row of ``normalize_market``. A response without a quote is ``empty``."""
     has_quote = F.col("outcome") == "ok"
     return quotes.select(
-        *REQUEST,
-        "status",
+        *LOGGED_FIELDS,
+        F.when(F.col("outcome").isin("http_error", "bad_json"), F.col("outcome")).alias("failure"),
         has_quote.cast("bigint").alias("row_count"),
         F.when(has_quote, "loaded").otherwise("empty").alias("verdict"),
         F.when(~has_quote, F.col("outcome")).alias("reason"),
-    )
+    ).distinct()
 
 
 def refusals(verdicts: DataFrame) -> DataFrame:
-    """The ``response_seq`` and ``reason`` of every response that has a reason for not loading."""
-    return verdicts.where("reason IS NOT NULL").select("response_seq", "reason")
+    """The ``response_seq`` and ``reason`` of every response that has a reason for not loading, or is too large."""
+    reason = F.coalesce("reason", F.when(F.col("failure") == TOO_LARGE, TOO_LARGE))
+    return verdicts.select("response_seq", reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def accepted_rows(rows: DataFrame, refused: DataFrame) -> DataFrame:
     """The rows of all but the refused responses."""
-    return rows.join(refused, "response_seq", "left_anti")
+    records = rows.where("failure IS NULL").drop("failure") if "failure" in rows.columns else rows
+    return records.join(refused, "response_seq", "left_anti")
 
 
 def dry_run(
@@ -121,16 +125,15 @@ def _with_listing(rows: DataFrame, coins: DataFrame) -> DataFrame:
 
 def _verdicts(responses: DataFrame, checked: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
     """Roll row checks up to responses. The reason is the first of ``faults`` that any row has."""
-    reason = F.coalesce(*(F.when(F.bool_or(found), name) for name, found in faults.items()))
-    findings = checked.groupBy("response_seq").agg(F.sum("row_count").alias("row_count"), reason.alias("reason"))
-    verdict = (
-        F.when(F.col("row_count").isNull(), "empty").when(F.col("reason").isNull(), "loaded").otherwise("rejected")
+    rows, reason = F.sum("row_count"), F.coalesce(*(F.when(F.bool_or(found), name) for name, found in faults.items()))
+    findings = checked.groupBy("response_seq").agg(
+        F.max("failure").alias("failure"), rows.alias("rows"), F.when(rows > 0, reason).alias("reason")
     )
+    verdict = F.when(F.isnull("rows"), "empty").when(F.isnull("reason"), "loaded").otherwise("rejected")
+    row_count = F.zeroifnull(F.expr("rows div copies"))
     return (
-        responses.select(*REQUEST, "status")
-        .distinct()
+        responses.groupBy(*LOGGED_FIELDS)
+        .agg(F.count("*").alias("copies"))
         .join(findings, "response_seq", "left")
-        .select(
-            *REQUEST, "status", F.zeroifnull("row_count").alias("row_count"), verdict.alias("verdict"), "reason"
-        )
+        .select(*LOGGED_FIELDS, "failure", row_count.alias("row_count"), verdict.alias("verdict"), "reason")
     )

@@ -5,7 +5,7 @@ WITH texts AS (
         FOR x IN [block_id, "time", fee_usd, output_total_usd, input_count, output_count, size, is_coinbase]
     ] AS t,
     [if(regexp_full_match(x, '[+-]?\d+'), x, NULL) FOR x IN t] AS wholes,
-    [if(regexp_full_match(x, '[+-]?\d+(\.\d+)?([eE][+-]?\d+)?'), x, NULL) FOR x IN t] AS reals
+    [if(regexp_full_match(x, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), x, NULL) FOR x IN t] AS reals
     FROM dump_rows_with_coin
 )
 SELECT file_name, tx_hash, coin_symbol,

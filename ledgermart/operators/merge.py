@@ -13,26 +13,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.operators.joins import lookup
-from ledgermart.sources.table import Marks, Snapshot, Table
+from ledgermart.sources.table import NewMarks, Snapshot, Table
 
 Resolver = Callable[[DataFrame], DataFrame]
 
 
-def merge(table: Table, keys: DataFrame, resolve: Resolver, marks: Marks | None = None) -> None:
+def merge(table: Table, keys: DataFrame, resolve: Resolver, marks: NewMarks = None) -> None:
     """Replace the stored rows of some keys by what ``resolve`` makes of them.
 
     ``keys`` holds the key columns only. ``resolve`` gets the stored rows with those keys and returns all
     rows that those keys have from now on, so it can insert, update and delete.
 
-    Only the key columns of the table are scanned in full, and only files that hold one of the keys are
+    Only the key columns of the table are scanned in full, and only folders that hold one of the keys are
     rewritten. A row that moves to another day therefore leaves no old version behind, and the bulk of
     a large table is never written again. Without keys nothing is written.
     """
     base = table.snapshot()
-    touched = _files_with_keys(table, base, keys)
-    if not touched and marks is None and keys.isEmpty():
+    touched = _folders_with_keys(table, base, keys)
+    if not touched and keys.isEmpty():
         return
-    stored = table.read_files(base, touched)
+    stored = table.read_folders(base.columns, touched)
     by_key = partial(lookup, table=keys.distinct(), keys=keys.columns)
     resolved = resolve(by_key(stored, how="left_semi")).select(*base.columns)
     table.exchange(base, touched, by_key(stored, how="left_anti").unionByName(resolved), marks)
@@ -65,8 +65,8 @@ def unseen_arrivals(table: Table, batch: DataFrame, sequence: str) -> DataFrame:
     """
     if not table.exists():
         return batch
-    seen = table.read().select(sequence).where(_range_of(batch, sequence))
-    unseen_range = _range_of(batch.select(sequence).join(seen, sequence, "left_anti"), sequence)
+    seen = table.read().select(sequence).where(range_of(batch, sequence))
+    unseen_range = range_of(batch.select(sequence).join(seen, sequence, "left_anti"), sequence)
     batch, seen = batch.where(unseen_range), seen.where(unseen_range)
     return batch if seen.isEmpty() else batch.join(seen, sequence, "left_anti")
 
@@ -76,13 +76,17 @@ def insert_absent(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     table.append(absent_from(table, batch, keys))
 
 
-def _files_with_keys(table: Table, snapshot: Snapshot, keys: DataFrame) -> list[str]:
-    """The search spans the whole table, so it compares 8-byte hashes. A false match only costs a rewrite."""
-    key_hash = F.xxhash64(*(F.col(key).cast(snapshot.columns[key]) for key in keys.columns)).alias("_key_hash")
-    wanted = keys.select(key_hash).distinct()
-    return table.files_where(snapshot, lambda rows: rows.select("*", key_hash).join(wanted, "_key_hash", "left_semi"))
-
-
-def _range_of(rows: DataFrame, column: str) -> Column:
+def range_of(rows: DataFrame, column: str) -> Column:
+    """Whether a column lies within the values that it has in ``rows``, as a filter that reaches the file scan."""
     first, last = rows.agg(F.min(column), F.max(column)).first()
     return F.lit(False) if first is None else F.col(column).between(first, last)
+
+
+def _folders_with_keys(table: Table, snapshot: Snapshot, keys: DataFrame) -> list[str]:
+    """The search spans the whole table, so it compares 8-byte hashes. A false match only costs a rewrite."""
+    if not snapshot.folders:
+        return []
+    key_hash = F.xxhash64(*(F.col(key).cast(snapshot.columns[key]) for key in keys.columns)).alias("_key_hash")
+    stored = table.scan(snapshot.columns, snapshot.folders).select("_folder", key_hash)
+    found = stored.join(keys.select(key_hash).distinct(), "_key_hash", "left_semi")
+    return [folder for (folder,) in found.select("_folder").distinct().collect()]

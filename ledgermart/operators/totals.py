@@ -13,7 +13,7 @@ from ledgermart.operators.merge import merge
 from ledgermart.sources.scratch import scratch_space
 from ledgermart.sources.table import Table
 
-_FOLLOWED_VERSION = "detail_version"
+_COUNTED_FOLDERS = "detail_folders"
 
 
 @dataclass(frozen=True)
@@ -30,21 +30,21 @@ class Totals:
     def catch_up(self, summary: Table, detail: Table) -> None:
         """Recompute the groups that the detail table's writes since the last call have affected.
 
-        Rows in files added since then count up, and rows in files retired since then count down, so
-        rows that were only carried over cancel out and the other files are not read. A group left
-        without rows disappears. The detail version is saved with the totals, so calling this again,
+        Rows in folders added since then count up, and rows in folders retired since then count down, so
+        rows that were only carried over cancel out and the other folders are not read. A group left
+        without rows disappears. The counted folders are saved with the totals, so calling this again,
         or after a stop at any point, counts nothing twice.
         """
-        before = detail.snapshot(summary.snapshot().marks.get(_FOLLOWED_VERSION, 0))
-        now = detail.snapshot()
-        if before.version == now.version:
+        now, totals = detail.snapshot(), summary.snapshot()
+        counted, present = set(totals.marks.get(_COUNTED_FOLDERS, ())), set(now.folders)
+        if totals.version and counted == present:
             return
-        marks = {_FOLLOWED_VERSION: now.version}
-        added = self._signed(detail.read_files(now, set(now.files) - set(before.files)), 1)
-        if before.version == 0:
-            summary.replace(self._add_up(added), marks=marks)
+        marks = {_COUNTED_FOLDERS: now.folders}
+        added = self._signed(detail.read_folders(now.columns, present - counted), 1)
+        if not counted:
+            summary.replace(self._add_up(added), marks)
             return
-        retired = self._signed(detail.read_files(now, set(before.files) - set(now.files)), -1)
+        retired = self._signed(detail.read_folders(now.columns, counted - present), -1)
         differs = " OR ".join(f"{name} != 0" for name in (self.count, *self.sums))
         with scratch_space(summary.spark) as save:
             changes = save(self._add_up(added.unionByName(retired)).where(differs))

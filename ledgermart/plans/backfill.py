@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.aggregates import usd_sum
 from ledgermart.ingest import loader
-from ledgermart.ingest.load_log import LoadLog
+from ledgermart.ingest.load_log import LoadLog, read_quarantine
 from ledgermart.operators.rows import union_all
-from ledgermart.plans.feeds import Feeds
+from ledgermart.plans.feeds import Feeds, keyed_rows
 from ledgermart.schemas import BLOCK_FEED, MARKET_FEED, TRANSACTION_FEED
 from ledgermart.session import run_concurrently
 from ledgermart.sources.responses import request_day
 from ledgermart.sources.warehouse import Warehouse
 
 RESPONSES_PER_STEP = 20_000_000
+# The reasons for a refusal that lie outside the response, and so can go away.
+_PASSING_REASONS = ("missing_block", "unknown_coin", "bad_request")
 
 
 def run_backfill(
@@ -29,11 +31,15 @@ def run_backfill(
     """Load the responses for a range of days, and summarize the tables per feed, coin and day of the data.
 
     The work is cut into steps by arrival, not by request day, because arrival decides between versions.
-    Every finished step is in the load log, so after a stop only the unfinished ones are run.
+    Every finished step is in the load log, so after a stop only the unfinished ones are run. Responses that
+    an earlier run refused for a missing block or an unlisted coin are judged again at the end.
     """
     if last_day < first_day:
         raise ValueError(f"the range ends on {last_day}, before it starts on {first_day}")
-    selected = feeds.where(request_day().between(first_day, last_day))
+    in_range = request_day().between(first_day, last_day)
+    selected = feeds.where(in_range)
+    may_pass_now = in_range & F.col("reason").isin(*_PASSING_REASONS)
+    has_earlier_refusals = not read_quarantine(warehouse).where(may_pass_now).isEmpty()
 
     def in_steps(load: Callable[[DataFrame, Warehouse], None], responses: DataFrame, names: Sequence[str]) -> None:
         pending = union_all(LoadLog(warehouse, name).pending(responses) for name in names)
@@ -49,8 +55,10 @@ def run_backfill(
             partial(in_steps, loader.load_market, selected.market, [MARKET_FEED]),
         ],
     )
+    if has_earlier_refusals:
+        loader.replay_quarantine(warehouse, read_quarantine(warehouse).where(may_pass_now), late_blocks=False)
     return (
-        selected.effect_on(warehouse)
+        selected.effect_on(keyed_rows(warehouse))
         .groupBy("feed", "coin_symbol", "data_date")
         .agg(
             F.sum("rows").alias("row_count"),

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.coins import CHAIN_NAMES, chain_symbol
 from ledgermart.ingest.load_log import read_load_log
 from ledgermart.operators.rows import literal_rows, union_all
-from ledgermart.plans.feeds import RETRY_ONCE, Feeds, Retry
+from ledgermart.plans.feeds import RETRY_ONCE, Feeds, Retry, keyed_rows
 from ledgermart.schemas import FEEDS
 from ledgermart.sources.responses import requested_on
 from ledgermart.sources.warehouse import Warehouse
@@ -45,23 +45,31 @@ def _report(selected: Feeds, warehouse: Warehouse, coin_names: Sequence[str]) ->
     expected = literal_rows(
         warehouse.spark, [(feed, name) for feed in FEEDS for name in coin_names], {"feed": "string", "coin": "string"}
     ).withColumn("expected", F.lit(True))
+    recent, stored = _from_first_response(selected), keyed_rows(warehouse)
     responses = (
         read_load_log(warehouse)
+        .where(recent)
         .join(selected.identities(), ["feed", "response_seq"], "left_semi")
         .selectExpr("feed", "coin", "1 AS responses", "if(verdict = 'loaded', row_count, 0) AS rows_loaded")
     )
-    rows = selected.effect_on(warehouse).selectExpr(
+    rows = selected.effect_on(stored.where(recent)).selectExpr(
         "feed",
         "coin_symbol",
         "if(inserted, rows, 0) AS keys_inserted",
         "if(wrote AND NOT inserted, rows, 0) AS keys_updated",
-        "rows AS table_rows",
     )
+    sizes = stored.selectExpr("feed", "coin_symbol", "1 AS table_rows")
     by_symbol = union_all([expected, responses]).withColumn("coin_symbol", chain_symbol(F.col("coin")))
     return (
-        union_all([by_symbol, rows])
+        union_all([by_symbol, rows, sizes])
         .groupBy("feed", "coin_symbol")
         .agg(F.bool_or("expected").alias("expected"), *(F.zeroifnull(F.sum(name)).alias(name) for name in _FIGURES))
         .where("expected")
         .drop("expected")
     )
+
+
+def _from_first_response(selected: Feeds) -> Column:
+    """Whether a row was last written by its feed's first selected response or a later one. Older files are skipped."""
+    firsts = union_all([selected.chain, selected.market]).groupBy("feed").agg(F.min("response_seq")).collect()
+    return F.expr(" OR ".join(f"feed = '{feed}' AND response_seq >= {first}" for feed, first in firsts) or "false")

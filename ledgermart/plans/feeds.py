@@ -6,14 +6,14 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart import schemas
-from ledgermart.functions.dates import day_of
+from ledgermart.functions.dates import day_of, time_literal
 from ledgermart.ingest import loader
 from ledgermart.operators.joins import lookup
 from ledgermart.operators.rows import union_all, union_labelled
@@ -76,23 +76,35 @@ class Feeds:
         """The distinct ``feed`` and ``response_seq`` of these responses."""
         return union_all([self.chain, self.market]).select("feed", "response_seq").distinct()
 
-    def effect_on(self, warehouse: Warehouse) -> DataFrame:
-        """The keyed tables' rows, counted by whether these responses ``inserted`` or last ``wrote`` them.
+    def landed_before(self, time: datetime) -> Feeds:
+        """Each provider's responses up to, and without, the first that landed at or after a time."""
+
+        def earlier(responses: DataFrame) -> DataFrame:
+            first = responses.where(F.col("loaded_at") >= time_literal(time)).agg(F.min("response_seq")).first()[0]
+            return responses if first is None else responses.where(F.col("response_seq") < first)
+
+        return Feeds(earlier(self.chain), earlier(self.market))
+
+    def effect_on(self, keyed_rows: DataFrame) -> DataFrame:
+        """Rows of ``keyed_rows``, counted by whether these responses ``inserted`` or last ``wrote`` them.
 
         Gives ``rows`` and ``output_usd`` with ``feed``, ``coin_symbol`` and ``data_date``. It is read off
         the rows' lineage, so it is the same whether the load took one attempt or several.
         """
-        tables = {
-            schemas.BLOCK_FEED: warehouse.blocks.read().withColumn("data_date", day_of("time_utc")),
-            schemas.TRANSACTION_FEED: warehouse.transactions.read().withColumn("data_date", day_of("time_utc")),
-            schemas.MARKET_FEED: warehouse.quotes.read().withColumnRenamed("price_date", "data_date"),
-        }
-        counted = (
-            union_labelled("feed", tables)
-            .groupBy("feed", "coin_symbol", "data_date", *schemas.LINEAGE)
-            .agg(F.count("*").alias("rows"), F.sum("output_usd").alias("output_usd"))
+        counted = keyed_rows.groupBy("feed", "coin_symbol", "data_date", *schemas.LINEAGE).agg(
+            F.count("*").alias("rows"), F.sum("output_usd").alias("output_usd")
         )
         for flag, lineage in (("inserted", "first_response_seq"), ("wrote", "response_seq")):
             ours = self.identities().toDF("feed", lineage).withColumn(flag, F.lit(True))
             counted = lookup(counted, ours, ["feed", lineage]).fillna(False, [flag])
         return counted
+
+
+def keyed_rows(warehouse: Warehouse) -> DataFrame:
+    """The rows of all three keyed tables, each with its ``feed`` and the ``data_date`` that it is about."""
+    tables = {
+        schemas.BLOCK_FEED: warehouse.blocks.read().withColumn("data_date", day_of("time_utc")),
+        schemas.TRANSACTION_FEED: warehouse.transactions.read().withColumn("data_date", day_of("time_utc")),
+        schemas.MARKET_FEED: warehouse.quotes.read().withColumnRenamed("price_date", "data_date"),
+    }
+    return union_labelled("feed", tables)

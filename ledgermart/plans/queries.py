@@ -2,24 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date, timedelta
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgermart.defaults import FIRST_ACTIVE_DAY, LAST_BACKFILL_DAY, RUN_DATE
+from ledgermart.defaults import FIRST_ACTIVE_DAY, LAST_BACKFILL_DAY, LATE_COINS, RUN_DATE, WAREHOUSE_CHECK_TIME
 from ledgermart.functions.coins import CHAIN_NAMES
-from ledgermart.ingest.load_log import read_quarantine
+from ledgermart.ingest import loader
+from ledgermart.ingest.load_log import read_load_log, read_quarantine
 from ledgermart.models.staging import expose_dataset_sources, expose_staging_views
+from ledgermart.models.star import STAR_MODELS, Star
+from ledgermart.models.star_tables import update_star
+from ledgermart.operators.joins import lookup
+from ledgermart.operators.merge import insert_absent
+from ledgermart.operators.rows import literal_rows
 from ledgermart.plans.backfill import run_backfill
 from ledgermart.plans.daily import due_responses, run_daily
-from ledgermart.plans.feeds import Feeds, Retry
+from ledgermart.plans.feeds import Feeds, Retry, keyed_rows
+from ledgermart.plans.nightly import run_nightly
 from ledgermart.plans.refresh import run_refresh
+from ledgermart.plans.star_publication import publish_models
 from ledgermart.plans.transaction_mart import build_mart, publish_mart
+from ledgermart.quality.warehouse_tests import check_warehouse
+from ledgermart.schemas import COINS
+from ledgermart.session import run_concurrently
 from ledgermart.sources.database import Database
 from ledgermart.sources.dataset import read_table
 from ledgermart.sources.landing import Landing
 from ledgermart.sources.responses import REQUEST
+from ledgermart.sources.scratch import scratch_space
 from ledgermart.sources.warehouse import Warehouse
 
 
@@ -60,6 +74,57 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     return run_refresh(_feeds(spark, data_dir), read_table(spark, data_dir, "coins"), warehouse, run_date)
 
 
+def incremental_star_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The star after two nightly runs, with the rows that the second one changed, per model, coin and day."""
+    warehouse, feeds = Warehouse.temporary(spark).initialize(data_dir), _feeds(spark, data_dir)
+    feeds.landed_before(datetime.combine(run_date, time.min)).load(warehouse)
+    update_star(warehouse, run_date - timedelta(days=1))
+    return run_nightly(feeds, warehouse, run_date)
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str, late_coins: Mapping[str, str] = LATE_COINS) -> DataFrame:
+    """Every keyed row after a load, the listing of some more coins and a replay, with the response behind it."""
+    warehouse = Warehouse.temporary(spark).initialize(data_dir)
+    _feeds(spark, data_dir).load(warehouse)
+    listed = literal_rows(spark, [(symbol, name, None) for symbol, name in late_coins.items()], COINS)
+    insert_absent(warehouse.coins, listed, ["coin_symbol"])
+    loader.replay_quarantine(warehouse)
+    replays = read_load_log(warehouse).where("replayed").select("feed", "response_seq", "replayed")
+    record_key = F.coalesce("transaction_hash", F.col("block_id").cast("string"), F.col("data_date").cast("string"))
+    return lookup(keyed_rows(warehouse), replays, ["feed", "response_seq"]).select(
+        "feed",
+        "coin_symbol",
+        record_key.alias("record_key"),
+        F.coalesce("price_usd", "output_usd").alias("value_usd"),
+        "response_seq",
+        F.isnotnull("replayed").alias("replayed"),
+    )
+
+
+def run_warehouse_tests(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, check_time: datetime = WAREHOUSE_CHECK_TIME
+) -> DataFrame:
+    """The outcome of every source, star and freshness test on a freshly loaded and built warehouse."""
+    warehouse = Warehouse.temporary(spark).initialize(data_dir)
+    _feeds(spark, data_dir).load(warehouse)
+    update_star(warehouse, run_date)
+    report, _ = check_warehouse(warehouse, check_time)
+    return report
+
+
+def publish_star(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, database: Database | None = None
+) -> DataFrame:
+    """Build and publish all six models, and return every column's control totals as read back from the database.
+
+    The default database lives inside this process; on a cluster, pass one that the executors can reach.
+    """
+    star = Star.of_dataset(spark, data_dir, run_date)
+    with scratch_space(spark) as save:
+        built = run_concurrently(spark, [partial(save, star.model(name)) for name in STAR_MODELS])
+        return publish_models(dict(zip(STAR_MODELS, built)), database or Database.embedded(spark))
+
+
 def build_transaction_mart(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, target: str | None = None
 ) -> DataFrame:

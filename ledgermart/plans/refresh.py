@@ -11,19 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.aggregates import usd_sum
-from ledgermart.ingest.loader import load_coins
-from ledgermart.models.star import STAR_MODELS, Star
+from ledgermart.ingest.coin_registry import load_coins
+from ledgermart.models.star_tables import BUILD, built_models, release_star, update_star
 from ledgermart.operators.rows import union_labelled
 from ledgermart.plans.feeds import Feeds
 from ledgermart.session import run_concurrently
-from ledgermart.sources.table import Marks, Table
+from ledgermart.sources.table import Marks
 from ledgermart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 FAILING_ROWS = "star/failing_rows"
 TEST_REPORT = "star/test_report"
-RELEASE = "star/release"
 
 # The amount that serves as each fact's control total.
 _CONTROL_TOTALS = {
@@ -35,45 +34,26 @@ _CONTROL_TOTALS = {
 def run_refresh(feeds: Feeds, coin_list: DataFrame, warehouse: Warehouse, run_date: date) -> DataFrame:
     """Run every stage and report each model's rows, failing rows and control total, and whether it was released.
 
-    Every table is marked with the inputs that it was built from, and is built again only if those have
-    changed. A restart therefore picks up at the first unfinished table.
+    Only the days that have changed are rebuilt. Every table is marked with the inputs that it was built
+    from, so a restart picks up at the first unfinished one.
     """
     load_coins(coin_list, warehouse)
     feeds.load(warehouse)
-    sources = (warehouse.coins, warehouse.blocks, warehouse.transactions, warehouse.quotes)
-    inputs = {"run_date": run_date.isoformat(), "source_versions": [table.version() for table in sources]}
+    update_star(warehouse, run_date)
 
-    star = Star.of_warehouse(warehouse, run_date)
-    _write_outdated(warehouse, {f"star/{name}": partial(star.model, name) for name in STAR_MODELS}, inputs)
-
-    versions = {name: model_table(warehouse, name).version() for name in STAR_MODELS}
-    built = {name: model_table(warehouse, name).read(version) for name, version in versions.items()}
+    built = built_models(warehouse)
     findings = {FAILING_ROWS: partial(_failing_rows, built), TEST_REPORT: partial(_test_report, built)}
-    _write_outdated(warehouse, findings, inputs)
+    _write_outdated(warehouse, findings, {"build": warehouse.pointer(BUILD).version()})
 
     report = warehouse.table(TEST_REPORT).read()
     clean = report.where("failed_rows > 0").isEmpty()
-    release = warehouse.table(RELEASE)
-    if not clean:
+    if clean:
+        release_star(warehouse)
+    else:
         log.warning("the star failed its tests and is not released; see the table %s", FAILING_ROWS)
-    elif release.snapshot().marks != versions:
-        release.replace(report, marks=versions)
     return report.withColumn("released", F.lit(clean))
 
 
-def released_models(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The models as readers should see them: all six from the last build that passed its tests."""
-    versions = warehouse.table(RELEASE).snapshot().marks
-    if not versions:
-        raise LookupError(f"nothing has been released in {warehouse.root}")
-    return {name: model_table(warehouse, name).read(version) for name, version in versions.items()}
-
-
-def model_table(warehouse: Warehouse, name: str) -> Table:
-    """The table with all builds of a model, released or not."""
-    return warehouse.table(f"star/{name}")
-
-
 def _write_outdated(warehouse: Warehouse, plans: Mapping[str, Callable[[], DataFrame]], inputs: Marks) -> None:
     def write(name: str) -> None:
         table = warehouse.table(name)

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from ledgermart.analytics import fees, mining, prices, volume
-from ledgermart.ingest.load_log import read_load_log, requests_to_repeat, summarize_loads
+from ledgermart.ingest.load_log import read_load_log, summarize_loads
 from ledgermart.models.star import Star
 from ledgermart.quality.monitoring import height_gaps
 from ledgermart.quality.reconcile import blocks_against_transactions
@@ -29,10 +29,7 @@ _ON_THE_STAR: dict[str, Callable[[Star], DataFrame]] = {
     "block_height_gaps": lambda star: height_gaps(star.blocks(), star.coins()),
     "reconcile_blocks": lambda star: blocks_against_transactions(star.blocks(), star.transactions()),
 }
-_ON_THE_LOAD_LOG: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "load_row_counts": summarize_loads,
-    "refetch_work_list": requests_to_repeat,
-}
+_ON_THE_LOAD_LOG: dict[str, Callable[[DataFrame], DataFrame]] = {"load_row_counts": summarize_loads}
 REPORT_NAMES = (*_ON_THE_STAR, *_ON_THE_LOAD_LOG)
 
 

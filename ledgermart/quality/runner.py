@@ -23,7 +23,7 @@ from ledgermart.sources.scratch import materialize, scratch_space
 
 log = logging.getLogger(__name__)
 
-_CANNOT_RUN = (PySparkException, Py4JJavaError, KeyError, ValueError)
+_CANNOT_RUN = (PySparkException, Py4JJavaError, LookupError, ValueError, FileNotFoundError)
 _REPORT_COLUMNS = {
     "model_name": "string",
     "test_kind": "string",
@@ -100,7 +100,7 @@ def inspect_test(models: Models, test: DataTest) -> tuple[Outcome, DataFrame]:
 
 def run_dataset_tests(spark: SparkSession, data_dir: str, tests: Sequence[DataTest]) -> SuiteResult:
     """Run tests on a dataset's tables."""
-    tables = _prepared(spark, needed_models(tests, DATASET_TABLES), partial(read_table, spark, data_dir))
+    tables = available_models(spark, needed_models(tests, DATASET_TABLES), partial(read_table, spark, data_dir))
     return run_tests(spark, tables, tests)
 
 
@@ -112,10 +112,10 @@ def run_star_tests(star: Star, tests: Sequence[DataTest]) -> SuiteResult:
         def build(name: str) -> DataFrame:
             return save(star.model(name)) if tests_per_model[name] > 1 else star.model(name)
 
-        return run_tests(star.spark, _prepared(star.spark, needed_models(tests, STAR_MODELS), build), tests)
+        return run_tests(star.spark, available_models(star.spark, needed_models(tests, STAR_MODELS), build), tests)
 
 
-def _prepared(spark: SparkSession, names: Sequence[str], prepare: Callable[[str], DataFrame]) -> Models:
+def available_models(spark: SparkSession, names: Sequence[str], prepare: Callable[[str], DataFrame]) -> Models:
     """The models that can be had. The tests of any other end in ERROR."""
 
     def attempt(name: str) -> DataFrame | None:

@@ -38,6 +38,15 @@ STAR_TESTS = (
     DataTest(_MARKET, "not_negative", "price_usd", tags=_AMOUNTS),
 )
 
+WAREHOUSE_TESTS = (
+    *SOURCE_TESTS,
+    *STAR_TESTS,
+    DataTest("dim_date", "unique", "date_key", tags=_KEYS),
+    DataTest(_COINS, "unique", "crypto_key", tags=_KEYS),
+    DataTest("dim_block", "unique", "block_pk", tags=_KEYS),
+    DataTest(_FACT, "relationships", "block_pk", parent="dim_block", parent_column="block_pk", tags=_LINKS),
+)
+
 NO_NEGATIVE_VALUE = DataTest(
     "current_transactions",
     "singular",

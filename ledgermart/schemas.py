@@ -23,6 +23,7 @@ CHAIN_RESPONSES = {
     "body": "string",
 }
 MARKET_RESPONSES = {name: kind for name, kind in CHAIN_RESPONSES.items() if name != "feed"}
+CHAIN_REQUESTS = {"response_seq": "bigint", "page_no": "bigint"}
 DUMP_LINES = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
 
 # The loader's keyed tables.
@@ -125,6 +126,7 @@ RAW_LEGS = {
 
 DATASET_TABLES = {
     "chain_responses": CHAIN_RESPONSES,
+    "chain_requests": CHAIN_REQUESTS,
     "market_responses": MARKET_RESPONSES,
     "dump_lines": DUMP_LINES,
     "coins": COINS,

@@ -22,6 +22,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A table has a folder per day. Listing a year of them directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # The JVM's own Unicode case rules spare each executor several seconds of building ICU's tables.
     "spark.sql.icu.caseMappings.enabled": "false",
 }

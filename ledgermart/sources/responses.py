@@ -21,7 +21,10 @@ CHAIN_DATE_FORMAT = "%Y-%m-%d"
 MARKET_DATE_FORMAT = "%d-%m-%Y"
 
 REQUEST = ["response_seq", "feed", "coin", "request_date"]
+LOGGED_FIELDS = [*REQUEST, "status", "loaded_at"]
 ARRIVAL_ORDER = ["response_seq", "record_pos"]
+# The failure of a body that could not be parsed and is so large that its size may be why.
+TOO_LARGE = "too_large"
 
 
 def as_market_feed(responses: DataFrame) -> DataFrame:
@@ -53,54 +56,67 @@ def requested_on(day: date, coin_names: Sequence[str]) -> Column:
     return on_day & F.lower("coin").isin([name.lower() for name in coin_names])
 
 
-def open_responses(responses: DataFrame) -> DataFrame:
-    """One row per distinct response, with its parsed ``document``; null if the call or the JSON is bad."""
+def open_responses(responses: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Each row with its ``document``, from which the values of ``keys`` can be read, or else its ``failure``.
+
+    That is ``http_error`` or ``bad_json``, which ``may_be_too_large`` for the parser rather than broken. Bodies are
+    parsed where they are read and never shuffled, so copies are left for later steps to drop from narrow rows.
+    """
     # Without this setting, a key that stands twice in one object makes the whole document unreadable.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    document = F.when(~call_failed(), json_values.parse_document(F.col("body")))
-    distinct = responses.select(*REQUEST, "status", "body").distinct()
-    return distinct.select(*REQUEST, "status", document.alias("document"))
-
-
-def opening_failure() -> Column:
-    """Why an opened response has no document: ``http_error`` or ``bad_json``; null if it has one."""
-    return F.when(call_failed(), "http_error").when(F.col("document").isNull(), "bad_json")
+    document = F.when(~call_failed(), json_values.parse_document(F.col("body"), keys))
+    is_large = F.octet_length("body") > json_values.ALWAYS_READABLE_BYTES
+    opened = responses.select(*LOGGED_FIELDS, document.alias("document"), is_large.alias("is_large"))
+    failure = F.when(call_failed(), "http_error").when(F.col("document").isNull(), "bad_json")
+    return opened.withColumns({"failure": failure, "may_be_too_large": F.col("is_large") & (failure == "bad_json")})
 
 
 def chain_records(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per JSON object in a response's ``data`` array, at index ``record_pos``.
+    """One row per JSON object in a response's ``data`` array, at index ``record_pos``, for every copy that landed.
 
-    Each of the ``fields`` becomes a column of JSON literals.
+    Each of the ``fields`` becomes a column of JSON literals. A response without such an array gives one row that
+    holds only its ``failure``.
     """
     data = json_values.objects_at(F.col("document"), "data", fields)
+    failure = F.when(F.col("may_be_too_large"), TOO_LARGE).otherwise(_chain_failure())
     literals = (json_values.literal_of(F.col("record"), field).alias(field) for field in fields)
     return (
-        open_responses(responses)
-        .select(*REQUEST, F.posexplode(data).alias("record_pos", "record"))
-        .where("record IS NOT NULL")
-        .select(*REQUEST, "record_pos", *literals)
+        open_responses(responses, fields)
+        .withColumn("data", data)
+        .select(*REQUEST, failure.alias("failure"), "data")
+        .select(*REQUEST, "failure", F.posexplode_outer("data").alias("record_pos", "record"))
+        .where("record IS NOT NULL OR failure IS NOT NULL")
+        .select(*REQUEST, "failure", "record_pos", *literals)
     )
 
 
+def distinct_records(records: DataFrame) -> DataFrame:
+    """Rows made from ``chain_records``, without copies and without the rows that stand for failures."""
+    return records.where("record_pos IS NOT NULL").drop("failure").distinct()
+
+
 def describe_chain_responses(responses: DataFrame) -> DataFrame:
     """Say of every chain response whether it holds records, and how many."""
-    opened = open_responses(responses).withColumns(
-        {"failure": opening_failure(), "data": json_values.objects_at(F.col("document"), "data")}
-    )
+    opened = open_responses(responses).withColumn("data", json_values.objects_at(F.col("document"), "data"))
     return opened.select(
         *REQUEST,
-        F.coalesce("failure", F.when(F.isnull("data"), "no_data"), F.lit("ok")).alias("outcome"),
+        F.coalesce(_chain_failure(), F.lit("ok")).alias("outcome"),
         F.zeroifnull(F.array_size("data")).alias("element_count"),
         F.zeroifnull(F.array_size(F.array_compact("data"))).alias("record_count"),
-    )
+    ).distinct()
 
 
 def describe_market_responses(responses: DataFrame) -> DataFrame:
     """Say of every market response whether it holds market data, and which coin its body claims to be about."""
     document = F.col("document")
     readable = F.when(json_values.has_object_at(document, "market_data"), "ok").otherwise("no_market_data")
-    return open_responses(as_market_feed(responses)).select(
+    described = open_responses(as_market_feed(responses), ["id"]).select(
         *REQUEST,
-        F.coalesce(opening_failure(), readable).alias("outcome"),
+        F.coalesce("failure", readable).alias("outcome"),
         json_values.string_value(json_values.literal_at(document, "id")).alias("body_coin"),
     )
+    return described.distinct()
+
+
+def _chain_failure() -> Column:
+    return F.coalesce("failure", F.when(F.isnull("data"), "no_data"))

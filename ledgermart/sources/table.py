@@ -1,64 +1,58 @@
-"""A Parquet table whose writes take effect whole or not at all.
+"""Parquet folders behind a pointer, so that a write takes effect whole or not at all.
 
-Overwriting Parquet in place loses the table if the job fails, and rewrites rows that did not change.
-Here Spark writes new files beside the old ones, and a small numbered JSON file then lists the files that
-make up the table::
-
-    <table>/data/write_id=<random>/part-*.parquet
-    <table>/versions/<n>.json
-
-Until that list appears, readers see the version before. Nothing is ever deleted. A table takes one
-writer at a time.
+Overwriting Parquet in place loses the table if the job fails. Here Spark writes new folders beside the old ones,
+``<table>/data/_write=<random>/_day=<day>/``, and the pointer then names the folders that make up the table. Until it
+moves, readers see the rows from before. Nothing is ever deleted, and a table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import dataclasses
-import json
-from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
-from posixpath import basename
 from typing import Any
-from urllib.parse import unquote, urlsplit
 from uuid import uuid4
-from zlib import crc32
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermart.operators.rows import no_rows
+from ledgermart.operators.rows import no_rows, union_all
 from ledgermart.schemas import Columns, ddl
 from ledgermart.sources import files
+from ledgermart.sources.pointer import Pointer
 
 Marks = Mapping[str, Any]
+# Marks to save, or a function that gives them from the rows as they were just written.
+NewMarks = Marks | Callable[[DataFrame], Marks] | None
+
+NO_DAY = "none"
+_WRITE, _DAY = "_write=", "/_day="
 
 
 @dataclasses.dataclass(frozen=True)
 class Snapshot:
-    """One version of a table; version 0 is a table that does not exist yet.
+    """What a table's pointer holds. ``marks`` are a job's notes on its progress, saved in one step with its rows."""
+
+    version: int = 0
+    columns: Columns = dataclasses.field(default_factory=dict)
+    folders: Sequence[str] = ()
+    marks: Marks = dataclasses.field(default_factory=dict)
 
-    ``files`` are URIs. The table's own are relative to its folder, so that the folder can be moved.
-    ``marks`` are a job's notes on its own progress, saved in the same step as the rows they describe.
-    """
 
-    version: int
-    columns: Columns
-    files: Sequence[str]
-    marks: Marks
-    partition_by: Sequence[str]
-    day_column: str | None
+def day_name(column: str) -> Column:
+    """The name of the day folder in which a date or time belongs."""
+    return F.coalesce(F.col(column).cast("date").cast("string"), F.lit(NO_DAY))
 
 
-def is_seed(uri: str) -> bool:
-    """Whether a snapshot's file came from a seed and so is not the table's own."""
-    return bool(urlsplit(uri).scheme)
+def day_of_folder(folder: str) -> str | None:
+    """The day name of all rows in a folder, or None if the folder may hold any days."""
+    return folder.partition(_DAY)[2] or None
 
 
 class Table:
-    """The table kept in one folder. The layout given here applies when the table is first written.
+    """The table kept in one folder.
 
-    ``partition_by`` names columns to make folders of. With a ``day_column``, each write puts a day's rows
-    together in evenly sized files, splitting busy days, so a correction touches only its own day's files.
+    With a ``day_column``, each write makes a folder per day, so a correction replaces only its own day's folder.
+    ``partition_by`` names further columns to make subfolders of.
     """
 
     def __init__(
@@ -66,104 +60,77 @@ class Table:
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._unwritten = Snapshot(0, {}, [], {}, partition_by, day_column)
+        self._partition_by = partition_by
+        self._day_column = day_column
+        self._pointer = Pointer(spark, f"{self.path}/pointer")
+
+    def version(self) -> int:
+        """How often the table has been written."""
+        return self._pointer.version()
 
     def exists(self) -> bool:
-        """Whether a first version has been written."""
-        return self._has_version(1)
+        """Whether the table has been written."""
+        return self.version() > 0
 
-    def version(self) -> int:
-        """The newest version. Versions have no gaps, so it is found without listing them."""
-        beyond = 1
-        while self._has_version(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._has_version(n)) - 1
-
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """A given version, by default the newest."""
-        version = self.version() if version is None else version
-        if version == 0:
-            return self._unwritten
-        if not self._has_version(version):
-            raise FileNotFoundError(f"{self.path} has no version {version}; its newest is {self.version()}")
-        return Snapshot(**json.loads(files.read_text(self.spark, self._version_path(version))))
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the newest. Later writes do not change the result."""
-        snapshot = self.snapshot(version)
-        if snapshot.version == 0:
+    def snapshot(self) -> Snapshot:
+        """The table as it is now."""
+        return Snapshot(**self._pointer.get())
+
+    def read(self) -> DataFrame:
+        """The table's rows. Later writes do not change the result."""
+        snapshot = self.snapshot()
+        if not snapshot.version:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return self.read_files(snapshot, snapshot.files)
-
-    def read_files(self, snapshot: Snapshot, uris: Collection[str]) -> DataFrame:
-        """The rows in some of a snapshot's files."""
-        if not uris:
-            return no_rows(self.spark, snapshot.columns)
-        paths = map(self.path_of, uris)
-        reader = self.spark.read.schema(ddl(snapshot.columns))
-        if snapshot.partition_by:
-            return reader.option("basePath", f"{self.path}/data").parquet(*paths).select(*snapshot.columns)
-        return reader.parquet(*paths)
-
-    def files_where(self, snapshot: Snapshot, pick: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The files that hold a row which ``pick`` keeps. It sees each row's ``_file_size`` as well.
-
-        Rows carry only a checksum of their file's name, so on rare occasions another file is listed too.
-        """
-        if not snapshot.files:
-            return []
-        rows = self.read_files(snapshot, snapshot.files).withColumns(
-            {"_file_id": F.crc32("_metadata.file_name"), "_file_size": F.col("_metadata.file_size")}
-        )
-        by_id: dict[int, list[str]] = {}
-        for uri in snapshot.files:
-            by_id.setdefault(crc32(basename(uri).encode()), []).append(uri)
-        return [uri for (file_id,) in pick(rows).select("_file_id").distinct().collect() for uri in by_id[file_id]]
-
-    def path_of(self, uri: str) -> str:
-        """Where one of a snapshot's files is."""
-        return unquote(uri) if is_seed(uri) else f"{self.path}/{unquote(uri)}"
-
-    def create(self, columns: Columns, seed: DataFrame | None = None) -> None:
-        """Start the table unless it exists: empty, or as a shallow copy of the Parquet files of ``seed``.
-
-        The seed's files are never changed, but they have to stay in place.
-        """
+        return self.read_folders(snapshot.columns, snapshot.folders)
+
+    def read_folders(self, columns: Columns, folders: Collection[str]) -> DataFrame:
+        """The rows in some folders of this table."""
+        return self.scan(columns, folders).drop("_folder")
+
+    def scan(self, columns: Columns, folders: Collection[str]) -> DataFrame:
+        """Like ``read_folders``, with each row's ``_folder``."""
+        own = [f"{self.path}/data/{folder}" for folder in folders if folder.startswith(_WRITE)]
+        parts = [
+            self.spark.read.schema(ddl(columns)).parquet(seed).select(*columns, F.lit(seed).alias("_folder"))
+            for seed in folders
+            if not seed.startswith(_WRITE)
+        ]
+        if own:
+            reader = self.spark.read.schema(f"{ddl(columns)}, _write string, _day string")
+            folder = F.expr(f"concat_ws('{_DAY}', '{_WRITE}' || _write, _day) AS _folder")
+            parts.append(reader.option("basePath", f"{self.path}/data").parquet(*own).select(*columns, folder))
+        return union_all(parts or [no_rows(self.spark, {**columns, "_folder": "string"})])
+
+    def create(self, columns: Columns, seed: str | None = None) -> None:
+        """Start the table unless it exists: empty, or with the Parquet at ``seed``, which is only ever read."""
         if not self.exists():
-            uris = [] if seed is None else seed.inputFiles()
-            self._commit(dataclasses.replace(self._unwritten, version=1, columns=columns, files=uris))
+            self._commit(Snapshot(1, columns, [seed] if seed else []))
 
-    def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
+    def replace(self, rows: DataFrame, marks: NewMarks = None) -> None:
         """Make ``rows`` the table's whole content."""
-        base = dataclasses.replace(self.snapshot(), columns=dict(rows.dtypes), marks={})
-        self.exchange(base, base.files, rows, marks)
+        self.exchange(Snapshot(self.version()), (), rows, marks)
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
+    def append(self, rows: DataFrame, marks: NewMarks = None) -> None:
         """Add rows, creating the table if need be."""
         self.exchange(self.snapshot(), (), rows, marks)
 
-    def exchange(
-        self, base: Snapshot, retired: Collection[str], rows: DataFrame, marks: Marks | None = None
-    ) -> None:
-        """Write the version after ``base``, with ``rows`` in the place of the ``retired`` files."""
-        columns = base.columns or dict(rows.dtypes)
-        if dict(rows.dtypes) != columns:
-            raise ValueError(f"{self.path} has the columns {ddl(columns)}, not {ddl(dict(rows.dtypes))}")
-        if base.day_column:
-            rows = rows.withColumn("_day", F.col(base.day_column).cast("date")).hint("rebalance", "_day")
-        folder = f"data/write_id=w{uuid4().hex}"
-        rows.select(*columns).write.partitionBy(*base.partition_by).parquet(f"{self.path}/{folder}")
-        written = self.spark.read.schema(ddl(columns)).parquet(f"{self.path}/{folder}").inputFiles()
-        uris = sorted(set(base.files).difference(retired).union(uri[uri.index(folder) :] for uri in written))
-        changes = {"version": base.version + 1, "columns": columns, "files": uris, "marks": marks or base.marks}
-        self._commit(dataclasses.replace(base, **changes))
+    def exchange(self, base: Snapshot, retired: Collection[str], rows: DataFrame, marks: NewMarks = None) -> None:
+        """Put ``rows`` in the place of some of ``base``'s folders. A ``_day`` column names their day folders."""
+        if self._day_column:
+            rows = rows.withColumn("_day", day_name(self._day_column))
+        given = {name: kind for name, kind in rows.dtypes if name != "_day"}
+        columns, days = base.columns or given, ["_day"] if "_day" in rows.columns else []
+        if given != columns:
+            raise ValueError(f"{self.path} has the columns {ddl(columns)}, not {ddl(given)}")
+        folder = f"{_WRITE}w{uuid4().hex}"
+        path, rows = f"{self.path}/data/{folder}", rows.select(*columns, *days)
+        # Rebalancing gathers a day's rows in evenly sized files, and splits a busy day across tasks.
+        (rows.hint("rebalance", "_day") if days else rows).write.partitionBy(*days, *self._partition_by).parquet(path)
+        written = [f"{folder}/{day}" for day in files.names_in(self.spark, path, "_day=*")] if days else [folder]
+        if callable(marks):
+            marks = marks(self.read_folders(columns, written))
+        folders = sorted(set(base.folders).difference(retired).union(written))
+        self._commit(Snapshot(base.version + 1, columns, folders, marks or base.marks))
 
     def _commit(self, snapshot: Snapshot) -> None:
-        text = json.dumps(dataclasses.asdict(snapshot))
-        files.create_text(self.spark, self._version_path(snapshot.version), text)
-
-    def _has_version(self, version: int) -> bool:
-        return files.exists(self.spark, self._version_path(version))
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/versions/{version}.json"
+        self._pointer.set(dataclasses.asdict(snapshot), snapshot.version)

@@ -16,6 +16,7 @@ from ledgermart.rules import DEFAULT_RULES, LoadRules
 from ledgermart.session import run_concurrently
 from ledgermart.sources import files
 from ledgermart.sources.dataset import require_columns, table_path
+from ledgermart.sources.pointer import Pointer
 from ledgermart.sources.scratch import session_folder
 from ledgermart.sources.table import Table
 
@@ -54,6 +55,10 @@ class Warehouse:
         """The table of that name, which need not exist yet."""
         return Table(self.spark, f"{self.root}/{name}", partition_by, day_column)
 
+    def pointer(self, name: str) -> Pointer:
+        """The small value of that name, such as which build is released."""
+        return Pointer(self.spark, f"{self.root}/{name}")
+
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream keeps its progress and state."""
         return f"{self.root}/checkpoints/{stream_name}"
@@ -71,10 +76,10 @@ class Warehouse:
         files.create_text(self.spark, f"{self.root}/{_RULES_FILE}", json.dumps(asdict(rules)))
 
     def initialize(self, data_dir: str | None = None, seeds: Sequence[str] = ALL_SEEDS) -> Warehouse:
-        """Create the loader's tables as shallow copies of a dataset's stored tables.
+        """Create the loader's tables from a dataset's stored tables, which are read but never changed.
 
-        Without a dataset they start empty, and the registry lists just the three chains. Tables that
-        exist already are left as they are.
+        The first load that changes one of a table's rows writes that table out by day. Without a dataset they start
+        empty, and the registry lists just the three chains. Tables that exist already are left as they are.
         """
         if data_dir is None and not self.coins.exists():
             chains = [(symbol, name.capitalize(), None) for name, symbol in CHAIN_SYMBOLS.items()]
@@ -92,8 +97,7 @@ class Warehouse:
         }
         seed = None
         if data_dir is not None:
-            # Every column has to be in the files themselves, so folder names are not read as columns.
-            seed = self.spark.read.option("recursiveFileLookup", True).parquet(table_path(data_dir, seed_name))
-            require_columns(seed, columns, seed_name)
+            seed = files.qualified(self.spark, table_path(data_dir, seed_name))
+            require_columns(self.spark.read.parquet(seed), columns, seed_name)
         for table, table_columns in tables[seed_name].items():
             table.create(table_columns, seed)

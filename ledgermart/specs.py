@@ -10,7 +10,7 @@ import re
 from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
-_NEEDS = re.compile(r"-- needs: (.+)\n(?:--.*\n)*(WITH )?")
+_NEEDS = re.compile(r"-- needs: (.+)\n(?:--.*\n)*( *WITH )?")
 
 
 def has_spec(name: str) -> bool:

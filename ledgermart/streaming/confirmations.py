@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import as_instant
+from ledgermart.operators.merge import range_of
 from ledgermart.operators.rows import union_all
 from ledgermart.schemas import BLOCK_KEY, RAW_BLOCKS, RAW_TRANSACTIONS, ddl
-from ledgermart.sources import files
 from ledgermart.sources.landing import Landing
+from ledgermart.sources.pointer import Pointer
 from ledgermart.sources.warehouse import Warehouse
 from ledgermart.streaming.runs import drain
 
@@ -33,7 +35,8 @@ class Confirmations:
     A transaction matches every version of its block that is loaded at most ``max_wait`` before or after
     it. Rows wait in stream state for that long and no longer. A stateful stream gets no adaptive execution,
     so each block is repeated ``salts`` times and its transactions are dealt out among the repeats, which keeps
-    a flooded block from landing in one task. The first run fixes ``salts``, since waiting rows carry theirs.
+    a flooded block from landing in one task. More repeats spread it further but enlarge every task's state, so by
+    default they grow with the root of the shuffle partitions. The first run fixes them, as waiting rows carry theirs.
     """
 
     transactions: Landing
@@ -41,7 +44,7 @@ class Confirmations:
     warehouse: Warehouse
     max_wait: str = "24 hours"
     allowed_disorder: str = "1 hour"
-    salts: int = 8
+    salts: int | None = None
 
     def follow(self) -> None:
         """Join what has newly landed. Every match, and every wait that has run out, is written once."""
@@ -72,28 +75,40 @@ class Confirmations:
             )
         )
         writer = results.writeStream.format("parquet").option("path", self._settled_path)
-        drain(spark, writer, self.warehouse.checkpoint("confirmations"))
+        if watermark := drain(spark, writer, self.warehouse.checkpoint("confirmations")):
+            self._progress.set({"salts": salts, "watermark": watermark.removesuffix("Z")})
 
     def settled(self) -> DataFrame:
         """The written rows, which are final. A transaction whose block never came has no block columns."""
         return self.warehouse.spark.read.schema(ddl(_RESULT_COLUMNS)).parquet(self._settled_path)
 
     def current(self) -> DataFrame:
-        """The settled rows, plus a row without a block for each transaction that is still waiting."""
+        """The settled rows, plus a row without a block for each transaction that is still waiting.
+
+        Only the transactions whose wait had not run out at the last watermark are read again.
+        """
         settled = self.settled()
         landed = self.transactions.read(self.warehouse.spark, RAW_TRANSACTIONS)
-        arrived = landed.selectExpr("ingest_seq AS tx_seq", "coin_symbol", "tx_hash", "block_id")
-        return union_all([settled, arrived.join(settled, "tx_seq", "left_anti").distinct()])
+        if watermark := self._progress.get().get("watermark"):
+            oldest_open = f"TIMESTAMP_NTZ '{watermark}' - INTERVAL {self.max_wait} - INTERVAL 1 second"
+            landed = landed.where(f"loaded_at >= {oldest_open}")
+        recent = landed.selectExpr("ingest_seq AS tx_seq", "coin_symbol", "tx_hash", "block_id")
+        waiting = recent.join(settled.where(range_of(recent, "tx_seq")), "tx_seq", "left_anti")
+        return union_all([settled, waiting.distinct()])
 
     @property
     def _settled_path(self) -> str:
         return f"{self.warehouse.root}/confirmations"
 
+    @property
+    def _progress(self) -> Pointer:
+        return Pointer(self.warehouse.spark, self.warehouse.checkpoint("confirmation_progress"))
+
     def _fixed_salts(self) -> int:
-        spark, path = self.warehouse.spark, self.warehouse.checkpoint("confirmation_salts")
-        if not files.exists(spark, path):
-            files.create_text(spark, path, str(self.salts))
-        return int(files.read_text(spark, path))
+        if not self._progress.version():
+            partitions = int(self.warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+            self._progress.set({"salts": self.salts or math.ceil(2 * math.sqrt(partitions))})
+        return self._progress.get()["salts"]
 
     def _deliveries(self, source: DataFrame, hash_column: str) -> DataFrame:
         return (

@@ -56,6 +56,7 @@ def write_awkward_dataset(folder, seed=7):
         stored_transactions=[stored_tx(5, "old", 1), stored_tx(9, "kept", 1), stored_tx(7, "unseen", 2)],
         stored_quotes=_stored_quotes(pick),
         chain_responses=_with_copies(_chain_responses()),
+        chain_requests=_with_copies([(1, 7), (3, 7), (4, 1), (5, 8), (6, 1), (7, None), (13, 9), (14, 9), (16, 1)]),
         market_responses=_with_copies(_market_responses()),
         dump_lines=_dump_lines(),
         raw_blocks=_with_copies(_raw_blocks(pick)),
@@ -132,6 +133,9 @@ def _dump_lines():
         *dump_file("bitcoin_x y+%41.tsv", "hash\tunknown\ttime\thash\tblock_id", f"x\t?\t{noon}\tnew\t2", "short"),
         *dump_file("Ethereum_1.tsv", '"hash"\tblock_id\ttime', f"new\t1\t{noon}", f"new\t1\t{noon}"),
         *dump_file("other.tsv", "hash"),
+        *dump_file("_x.tsv", "hash\tsize", "bare\rreturn\t1", "ends in one\r"),
+        *dump_file(".x.tsv", "hash", "hidden"),
+        *dump_file("%5Fx.tsv", "hash", "looks escaped"),
         *dump_file("bitcoin_notes.txt", header, "1\tignored"),
     ]
 

@@ -33,9 +33,17 @@ def test_from_landed_files_to_a_published_mart(spark, warehouse, tmp_path, capsy
         ["build-mart", "--run-date", "2024-01-31"],
         ["read", "marts/fct_transactions", "--output", str(tmp_path / "export")],
         ["publish", "--url", Database.embedded(spark).url],
+        ["publish-star", "--url", Database.embedded(spark).url, "--connections", "2", "--output", f"{tmp_path}/totals"],
+        ["test-warehouse", "--check-time", "2024-01-31T12:00", "--model", "raw_blocks"],
+        ["change-coins", "remove", "--coin-list", str(tmp_path / "coins.csv")],
+        ["replay"],
+        ["refetch-list"],
+        ["nightly", *feeds],
+        ["read-released", "dim_block"],
     ):
         assert main([*command, "--warehouse", warehouse.root]) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "export")), "tx_hash") == [("dumped",), ("landed",)]
+    assert spark.read.parquet(f"{tmp_path}/totals").count() == 52
     assert "|BTC|2024|1|2|0.00|10.00|12|" in capsys.readouterr().out.replace(" ", "")
 
 
@@ -66,19 +74,16 @@ def test_the_streams_follow_their_folders(spark, warehouse, tmp_path):
     assert rows_of(spark.read.parquet(f"{warehouse.root}/confirmations"), "tx_hash", "block_hash") == [("a", "block-1")]
 
 
-def test_dumps_are_stored_followed_and_compacted(spark, warehouse, tmp_path, capsys):
+def test_dumps_are_stored_and_followed(spark, warehouse, tmp_path, capsys):
     (tmp_path / "dumps").mkdir()
     for name in ("a", "b"):
         (tmp_path / f"dumps/bitcoin_{name}.tsv").write_text(f"hash\tfee_usd\n{name}\t1\n{name}\tlots\n")
     for command in (
         ["load-dumps", "--dumps", f"{tmp_path}/dumps"],
         ["follow-dumps", "--dumps", f"{tmp_path}/dumps", "--files-per-batch", "1"],
-        ["compact", "streamed_dumps"],
-        ["obsolete-files", "streamed_dumps", "--keep-from", "4"],
     ):
         assert main([*command, "--warehouse", warehouse.root]) == 0
-    printed = capsys.readouterr().out
-    assert "dump_rows holds 4 rows" in printed and printed.count(".parquet\n") == 4
+    assert "dump_rows holds 4 rows" in capsys.readouterr().out
     staged = rows_of(warehouse.table("streamed_dumps").read(), "tx_hash", "quarantined")
     assert staged == [("a", False), ("a", True), ("b", False), ("b", True)]
 

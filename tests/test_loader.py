@@ -5,11 +5,12 @@ from decimal import Decimal
 
 import pytest
 
+from ledgermart.ingest.coin_registry import change_coins, load_coins
 from ledgermart.ingest.dump_import import IMPORT_QUARANTINE, import_dumps
-from ledgermart.ingest.load_log import LoadLog, read_load_log
-from ledgermart.ingest.loader import load_chain, load_coins, load_market
+from ledgermart.ingest.load_log import LoadLog, read_load_log, read_quarantine, requests_to_repeat
+from ledgermart.ingest.loader import load_chain, load_market, replay_quarantine
 from ledgermart.rules import LoadRules
-from ledgermart.schemas import CHAIN_RESPONSES, COINS, DUMP_LINES, MARKET_RESPONSES
+from ledgermart.schemas import CHAIN_REQUESTS, CHAIN_RESPONSES, COINS, DUMP_LINES, MARKET_RESPONSES
 from ledgermart.sources.dumps import parse_dump_lines
 from ledgermart.sources.warehouse import Warehouse
 from tests.builders import (
@@ -17,6 +18,7 @@ from tests.builders import (
     NOON,
     block_record,
     blocks_page,
+    chain_response,
     dump_file,
     market_response,
     stored_block,
@@ -49,6 +51,7 @@ def assert_pages_are_loaded(warehouse):
     by_id = rows_of(warehouse.transactions.read(), "id", "transaction_hash", "block_height", "time_utc")
     assert [row[0] for row in by_id[:2]] == [3, 7] and len({row[0] for row in by_id}) == 4
     assert [row[1:] for row in by_id] == [("untouched", 1, NOON), ("old", 2, MOVED), ("z", 1, NOON), ("a", 1, NOON)]
+    assert warehouse.transactions.snapshot().marks == {"last_id": by_id[-1][0]}
     assert rows_of(read_load_log(warehouse), "response_seq") == [(seq,) for seq in range(1, 7)]
     assert rows_of(LoadLog(warehouse, "blocks").quarantined(), "response_seq", "reason", "body") == [
         (3, "hash_taken", PAGES[2]["body"])
@@ -158,3 +161,101 @@ def test_the_coin_list_is_written_only_when_it_changes(spark, seeded):
     assert seeded.coins.read().count() == 4
     with pytest.raises(ValueError, match="BTC"):
         load_coins(frame(spark, [*CHAINS, ("BTC", "Other", None)], COINS), seeded)
+
+
+@pytest.mark.parametrize(
+    ("coins", "problem"),
+    [
+        ([*CHAINS, ("XBT", "Bitcoin", None)], "'XBT' needs a name and a symbol of its own"),
+        ([*CHAINS, ("S" * 11, "Long", None)], "too long"),
+        (CHAINS[1:], "'BTC' cannot be removed"),
+    ],
+)
+def test_a_coin_list_that_breaks_a_constraint_is_refused_whole(spark, seeded, coins, problem):
+    with pytest.raises(ValueError, match=problem):
+        load_coins(frame(spark, coins, COINS), seeded)
+    assert seeded.coins.version() == 1
+
+
+def test_coin_changes_are_judged_against_the_starting_registry(spark, seeded, fail_writes):
+    expected = [
+        ("add", "BTC", "Other", "exists"),
+        ("add", "ETC", "Ethereum", "name_taken"),
+        ("add", "N" * 11, "Newcoin", "too_long"),
+        ("add", "NEW", "Newcoin", "added"),
+        ("add", "ONE", "Twin", "conflict"),
+        ("add", "TWO", "Twin", "conflict"),
+        ("add", "UNNAMED", None, "incomplete"),
+        ("remove", "BTC", "Bitcoin", "in_use"),
+        ("remove", "DOGE", "Misspelt", "not_listed"),
+        ("remove", "ETH", "Ethereum", "removed"),
+        ("rename", "DOGE", "Dogecoin", "unknown_action"),
+    ]
+    changes = frame(spark, [row[:3] for row in expected] * 2, {"action": "string", **COINS})
+    fail_writes("coins")
+    with pytest.raises(OSError, match="planted"):
+        change_coins(changes, seeded)
+    assert rows_of(change_coins(changes, seeded)) == sorted(expected)
+    assert rows_of(seeded.coins.read(), "coin_symbol") == [("BTC",), ("DOGE",), ("NEW",)]
+
+
+def test_a_replay_loads_what_can_pass_now_and_undoes_nothing_newer(spark, seeded, fail_writes):
+    pages = [
+        tx_page(1, tx_record("early", 2), tx_record("old", 2, output_total_usd=1)),
+        blocks_page(2, block_record(2)),
+        tx_page(3, tx_record("old", 1, output_total_usd=3)),
+        blocks_page(4, block_record(5), coin="ltc"),
+        tx_page(5, tx_record("lite", 5), coin="ltc"),
+        tx_page(6, tx_record("orphan", 6), coin="ltc"),
+    ]
+    load_chain(frame(spark, pages, CHAIN_RESPONSES), seeded)
+    load_market(frame(spark, [market_response(1, coin="litecoin")], MARKET_RESPONSES), seeded)
+    seeded.coins.append(frame(spark, [("LTC", "Litecoin", None)], COINS))
+    fail_writes("quarantine/transactions")
+    with pytest.raises(OSError, match="planted"):
+        replay_quarantine(seeded)
+    ids = rows_of(seeded.transactions.read(), "transaction_hash", "id")
+    replay_quarantine(seeded)
+    version = seeded.transactions.version()
+    replay_quarantine(seeded)
+
+    stored = seeded.transactions.read()
+    assert seeded.transactions.version() == version and rows_of(stored, "transaction_hash", "id") == ids
+    assert rows_of(stored, "transaction_hash", "output_usd", "response_seq") == [
+        ("early", 10, 1),
+        ("lite", 10, 5),
+        ("old", 3, 3),
+        ("untouched", 1, None),
+    ]
+    assert rows_of(seeded.quotes.read(), "coin_symbol") == [("LTC",)]
+    assert rows_of(read_quarantine(seeded), "response_seq", "reason") == [(6, "missing_block")]
+    assert read_load_log(seeded).count() == 7 and read_load_log(seeded).where("replayed").count() == 4
+
+
+def test_only_a_later_good_answer_for_the_same_page_settles_a_problem(spark, seeded):
+    # The broken bodies are made up for the test.
+    answers = [
+        (1, chain_response(1, "blocks", '{"data": [{"id": 1')),
+        (2, chain_response(2, "blocks", "<html>busy</html>")),
+        (3, blocks_page(3, block_record(3, time="never"))),
+        (4, blocks_page(4, status=500)),
+        (4, blocks_page(5, block_record(4))),
+        (5, blocks_page(6, block_record(5))),
+        (None, tx_page(7, status=429)),
+        (1, tx_page(8)),
+        (None, chain_response(9, "transactions", "{}")),
+    ]
+    load_chain(frame(spark, [response for _, response in answers] * 2, CHAIN_RESPONSES), seeded)
+    requests = frame(spark, [(response["response_seq"], page) for page, response in answers] * 2, CHAIN_REQUESTS)
+    assert rows_of(requests_to_repeat(read_load_log(seeded), requests), "response_seq", "problem", "state") == [
+        (1, "bad_json", "open"),
+        (2, "bad_json", "open"),
+        (3, "not_null", "open"),
+        (7, "http_error", "unconfirmed"),
+        (9, "no_data", "open"),
+    ]
+
+
+def test_a_body_too_large_to_parse_is_quarantined(spark, seeded):
+    load_chain(frame(spark, [blocks_page(1, block_record(2, hash="%" * 7_000_000))], CHAIN_RESPONSES), seeded)
+    assert rows_of(read_quarantine(seeded), "response_seq", "reason") == [(1, "too_large")]

@@ -50,12 +50,15 @@ BLOCK_CASES = {
         "1.004" + "9" * 50: Decimal("1.00"),
         "2.82879384806159e17": Decimal("282879384806159000"),
         '"1E+2"': Decimal(100),
+        '".5"': Decimal("0.5"),
+        '"-5.e1"': -50,
+        '"."': 0,
         "0e400": 0,
         "1e-999999999": 0,
         "1e99999999999": None,
     },
     ("size", "size_kb"): {"64": Decimal("0.063"), "134": Decimal("0.131"), '"big"': 0, "10240000000": None},
-    ("size", "size_bytes"): {"64.9": 64, '"6.49e1"': 64, '"big"': None, "null": None},
+    ("size", "size_bytes"): {"64.9": 64, '"6.49e1"': 64, '"-.5"': 0, '"5."': 5, '"big"': None, "null": None},
     ("hash", "hash"): {'" x "': " x ", "12": None, "1e5": None, '"a\\": 1e5,"': 'a": 1e5,', '":1e5"': ":1e5"},
     ("guessed_miner", "guessed_miner"): {
         "null": None,
@@ -154,3 +157,17 @@ def test_prices_keep_every_digit_and_booleans_are_no_prices(spark):
     }
     responses = frame(spark, [market_response(seq, price) for seq, price in enumerate(cases)], MARKET_RESPONSES)
     assert by_case(cases, normalize_market(responses, frame(spark, CHAINS, COINS)), "outcome", "price_usd") == cases
+
+
+def test_huge_notes_and_wide_spacing_do_not_change_a_quote(spark):
+    exact = "1.234567890123456789012e3"
+    body = market_response(0, price=exact)["body"]
+    bodies = [
+        body.replace('"usd":', f'"usd"{" " * 5000}:'),
+        f'{{"note": "{"中" * 2_300_000}", {body[1:]}',
+        f'{{"notes": ["usd", "\\"{"x" * 21_000_000}"], {body[1:]}',
+        f'{{"note": "{"中" * 2_300_000}\\q", {body[1:]}',
+    ]
+    responses = frame(spark, [market_response(seq, body=text) for seq, text in enumerate(bodies)], MARKET_RESPONSES)
+    quotes = rows_of(normalize_market(responses, frame(spark, CHAINS, COINS)), "response_seq", "outcome", "price_usd")
+    assert quotes == [*((seq, "ok", Decimal(exact)) for seq in range(3)), (3, "bad_json", None)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.ingest import loader
 from ledgermart.ingest.load_log import LoadLog
+from ledgermart.models.star_tables import model_table, released_models
 from ledgermart.plans import refresh
 from ledgermart.plans.backfill import run_backfill
 from ledgermart.plans.daily import run_daily
@@ -78,6 +79,20 @@ def test_a_backfill_resumes_without_redoing_finished_steps(spark, warehouse, tmp
     assert len(steps) == 3
 
 
+def test_a_backfill_after_a_daily_run_loads_what_the_backfill_alone_would(spark, warehouse, tmp_path):
+    pages = [
+        tx_page(1, tx_record("before-its-block", 1)),
+        blocks_page(2, block_record(1), request_date="2024-01-29"),
+        tx_page(3, tx_record("needs-the-missed-day", 1)),
+    ]
+    feeds = landed(spark, tmp_path, pages)
+    run_daily(feeds, warehouse.initialize(), RUN_DATE, retry=AT_ONCE)
+    assert warehouse.transactions.read().isEmpty()
+    summary = run_backfill(feeds, warehouse, date(2024, 1, 29), date(2024, 1, 30))
+    assert rows_of(summary) == [("blocks", "BTC", NOON.date(), 1, 1, 0), ("transactions", "BTC", NOON.date(), 1, 1, 10)]
+    assert rows_of(LoadLog(warehouse, "transactions").quarantined(), "response_seq") == [(1,)]
+
+
 def test_a_refresh_restarts_where_it_stopped_and_releases_only_clean_builds(spark, warehouse, tmp_path, fail_writes):
     coins = frame(spark, CHAINS, COINS)
     feeds = landed(spark, tmp_path / "clean", ONE_DAY, [market_response(1)])
@@ -86,17 +101,17 @@ def test_a_refresh_restarts_where_it_stopped_and_releases_only_clean_builds(spar
     with pytest.raises(OSError, match="planted"):
         refresh.run_refresh(feeds, coins, warehouse, RUN_DATE)
     with pytest.raises(LookupError):
-        refresh.released_models(warehouse)
+        released_models(warehouse)
 
     report = refresh.run_refresh(feeds, coins, warehouse, RUN_DATE)
     assert rows_of(report, "failed_rows", "released") == [(0, True)] * 6
-    assert refresh.model_table(warehouse, "dim_block").version() == 1
+    assert model_table(warehouse, "dim_block").version() == 1
 
     feeds = landed(spark, tmp_path / "faulty", [tx_page(3, tx_record("refund", 1, fee_usd=-1))])
     report = refresh.run_refresh(feeds, coins, warehouse, RUN_DATE)
     assert rows_of(report.where("failed_rows > 0")) == [("fct_transactions_star", 3, 1, Decimal(30), False)]
     assert "refund" in warehouse.table(refresh.FAILING_ROWS).read().first().row_json
-    assert rows_of(refresh.released_models(warehouse)["fct_transactions_star"], "tx_hash") == [("a",), ("b",)]
+    assert rows_of(released_models(warehouse)["fct_transactions_star"], "tx_hash") == [("a",), ("b",)]
 
 
 def test_warehouse_reports_have_the_shape_of_the_ready_made_queries(spark, datasets, warehouse):
@@ -126,13 +141,13 @@ def test_publishing_keeps_every_value_and_replaces_whole_or_not_at_all(spark, mo
     ]
     table = frame(spark, rows, columns)
     database = Database.embedded(spark)
-    database.replace_table("facts", table.limit(1))
-    database.replace_table("facts", table)
+    database.replace_tables({"facts": table.limit(1)})
+    database.replace_tables({"facts": table}, indexed={"facts": "amount"})
 
     write = Database._write
     monkeypatch.setattr(Database, "_write", lambda self, name, part: write(self, name, part.union(part)) // 2)
     with pytest.raises(RuntimeError, match="8 rows reached the database instead of 4"):
-        database.replace_table("facts", table)
+        database.replace_tables({"facts": table})
     assert rows_of(database.read_table(spark, "facts", database.even_slices(table, "amount"))) == rows_of(table)
 
 
@@ -142,8 +157,7 @@ def test_keyed_tables_come_over_from_a_database_unchanged(spark, datasets, tmp_p
     # Derby has no room for 38 digits.
     narrower = {name: F.col(name).cast("decimal(31,18)") for name in QUOTE_MEASURES}
     originals["stored_quotes"] = originals["stored_quotes"].withColumns(narrower)
-    for name, rows in originals.items():
-        database.replace_table(DATABASE_TABLES[name], rows)
+    database.replace_tables({DATABASE_TABLES[name]: rows for name, rows in originals.items()})
     export_database(spark, database, str(tmp_path))
     for name, rows in originals.items():
         assert rows_of(read_table(spark, str(tmp_path), name).drop("size_bytes")) == rows_of(rows)

@@ -42,7 +42,7 @@ def random_body(rng):
 
 
 def python_number(value, whole=False):
-    shape = r" *[+-]?\d+ *" if whole else r" *[+-]?\d+(\.\d+)?([eE][+-]?\d+)? *"
+    shape = r" *[+-]?\d+ *" if whole else r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
     if isinstance(value, str) and re.fullmatch(shape, value):
         return EXACT.create_decimal(value.strip())
     return Decimal(value) if isinstance(value, bool | Decimal) else None

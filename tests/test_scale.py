@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.analytics.queries import top_transactions, tx_volume_over_time
 from ledgermart.defaults import RUN_DATE
+from ledgermart.ingest import queries as ingest
 from ledgermart.models.star import Star
 from ledgermart.operators import ranking
 from ledgermart.operators.joins import lookup
@@ -101,6 +102,14 @@ def test_the_daily_volume_reads_three_columns_and_shuffles_only_totals(spark, da
     assert plan.count("Exchange") == 1 and "partial_sum" in plan
 
 
+@pytest.mark.parametrize("query", [ingest.normalize_blocks, ingest.normalize_transactions, ingest.normalize_market])
+def test_bodies_are_parsed_once_where_they_are_read_and_never_shuffled(spark, datasets, query):
+    plan = plan_of(query(spark, datasets("sf0.001")))
+    parsing = plan[plan.index("parseJson") :]
+    assert plan.count("parseJson") == 1 and "Exchange" not in parsing[: parsing.index("FileScan")]
+    assert not re.search("Exchange.*body", plan)
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, datasets):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(top_transactions(spark, datasets("sf0.001"))))
 
@@ -124,11 +133,11 @@ def test_only_the_range_of_unseen_arrivals_is_scanned(spark, warehouse):
     assert plan_of(unseen).count("GreaterThanOrEqual(id,97)") == 2
 
 
-def test_a_correction_rewrites_only_the_file_of_its_day(spark, warehouse):
+def test_a_correction_rewrites_only_the_folder_of_its_day(spark, warehouse):
     table = warehouse.table("events", day_column="day")
     events = spark.range(1000, numPartitions=4).selectExpr("id", "date_add(DATE '2024-01-01', int(id % 30)) AS day")
     table.replace(events)
-    before = set(table.snapshot().files)
+    before = set(table.snapshot().folders)
     replace_keys(table, events.where("day = '2024-01-09'"), ["id"])
-    assert len(before) > 4 and len(before - set(table.snapshot().files)) == 1
+    assert len(before) == 30 and len(before - set(table.snapshot().folders)) == 1
     assert rows_of(table.read()) == rows_of(events)

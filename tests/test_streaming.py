@@ -1,5 +1,9 @@
-"""Streams that are fed in several parts, with a restart after each, end where one batch would."""
+"""Streams that are fed in several parts, with a restart after each, end where one batch would.
 
+Every part is dated years before the one that came first, as files copied from an archive are.
+"""
+
+import os
 from dataclasses import replace
 from datetime import timedelta
 
@@ -15,6 +19,7 @@ from ledgermart.streaming.dumps import daily_dump_totals, follow_dumps
 from ledgermart.streaming.feed_health import bursts, follow_feed_activity
 from ledgermart.streaming.hourly_volume import follow_hourly_volume
 from ledgermart.streaming.ingest import follow_chain, follow_market
+from ledgermart.streaming.runs import LateRowsError
 from tests.builders import LOADED, raw_block, raw_tx
 from tests.support import assert_matches_sql, rows_of, table_rows, write_parquet
 
@@ -28,7 +33,13 @@ class Feed:
         self.landing = Landing(str(self.folder))
 
     def land(self, rows):
-        write_parquet(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", rows, self.columns)
+        number = len(list(self.folder.iterdir()))
+        write_parquet(self.folder / f"{number}.parquet", rows, self.columns)
+        date_back(self.folder / f"{number}.parquet", years=3 * number)
+
+
+def date_back(path, years):
+    os.utime(path, (path.stat().st_mtime - timedelta(days=365 * years).total_seconds(),) * 2)
 
 
 def cut(data_dir, table, order, parts=3):
@@ -97,7 +108,7 @@ def test_confirmations_do_not_depend_on_batch_cuts(datasets, warehouse, tmp_path
     assert_matches_sql(confirmations.current(), data_dir, spec_sql("stream_confirm_transactions"))
 
 
-def test_a_transaction_waits_exactly_one_day_for_its_block(warehouse, tmp_path, caplog):
+def test_a_transaction_waits_exactly_one_day_for_its_block(warehouse, tmp_path):
     transactions, blocks = Feed(tmp_path, "raw_transactions"), Feed(tmp_path, "raw_blocks")
     confirmations = Confirmations(transactions.landing, blocks.landing, warehouse)
     transactions.land([raw_tx(1, "in-time", block_id=1), raw_tx(2, "too-late", block_id=2)])
@@ -112,10 +123,15 @@ def test_a_transaction_waits_exactly_one_day_for_its_block(warehouse, tmp_path,
     assert rows_of(confirmations.settled(), "tx_seq", "block_seq", "wait_seconds") == settled
     assert rows_of(confirmations.current(), "tx_seq", "block_seq", "wait_seconds") == [*settled, (3, None, None)]
 
-    assert "out of order" not in caplog.text
     transactions.land([raw_tx(4, "a-week-out-of-order")])
-    confirmations.follow()
-    assert "1 rows came too far out of order" in caplog.text
+    with pytest.raises(LateRowsError, match="1 rows came too far out of order"):
+        confirmations.follow()
+
+
+@pytest.mark.parametrize(("partitions", "salts"), [(16, 8), (10_000, 200)])
+def test_a_flooded_block_is_spread_further_on_a_larger_cluster(spark, warehouse, partitions, salts):
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        assert Confirmations(Landing("unread"), Landing("unread"), warehouse)._fixed_salts() == salts
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "awkward"])
@@ -139,6 +155,7 @@ def test_a_dump_file_is_appended_once_even_if_its_batch_is_replayed(warehouse, t
     for entry in (tmp_path / "warehouse/checkpoints/dumps/commits").iterdir():
         entry.unlink()
     (folder / "bitcoin_1.tsv").write_text("fee_usd\thash\n5\tc")
+    date_back(folder / "bitcoin_1.tsv", years=10)
     staged = follow_dumps(str(folder), warehouse)
     assert rows_of(daily_dump_totals(staged.rows())) == [("BTC", None, 3, 2, None, 7)]
     assert rows_of(staged.quarantine()) == [("bitcoin_2.tsv", 4, {"fee_usd": "lots"})]

@@ -3,7 +3,6 @@
 import shutil
 from datetime import date, datetime
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
@@ -15,8 +14,8 @@ from ledgermart.models.incremental import (
 )
 from ledgermart.operators.merge import insert_absent, replace_keys
 from ledgermart.schemas import RAW_TRANSACTIONS
-from ledgermart.sources.table import Table
-from ledgermart.sources.upkeep import compact, obsolete_files
+from ledgermart.session import scoped_settings
+from ledgermart.sources.table import NO_DAY, Table, day_of_folder
 from tests.builders import raw_tx
 from tests.support import frame, rows_of, write_parquet
 
@@ -25,7 +24,7 @@ PAIRS = {"key": "int", "value": "string"}
 
 @pytest.fixture
 def table(spark, tmp_path):
-    """Three rows in three files, under a path that has to be escaped in a URI."""
+    """Three rows in three folders, under a path that has to be escaped in a URI."""
     pairs = Table(spark, str(tmp_path / "päirs 100%"))
     for key in range(3):
         pairs.append(frame(spark, [(key, "old")], PAIRS))
@@ -41,8 +40,10 @@ def test_a_failed_write_leaves_the_earlier_table(spark, table):
 
 
 def test_a_second_writer_and_other_columns_are_refused(spark, table):
+    seen_by_both = table.snapshot()
+    table.exchange(seen_by_both, (), table.read())
     with pytest.raises(FileExistsError):
-        table.exchange(table.snapshot(2), (), table.read())
+        table.exchange(seen_by_both, (), table.read())
     with pytest.raises(ValueError, match="has the columns"):
         table.append(spark.range(1))
 
@@ -52,24 +53,24 @@ def test_a_copy_of_the_folder_is_a_table_of_its_own(spark, table, tmp_path):
     assert rows_of(copy) == rows_of(table.read()) and all("/backup/" in uri for uri in copy.inputFiles())
 
 
-def test_replacing_keys_rewrites_only_their_files(spark, table):
+def test_replacing_keys_rewrites_only_their_folders(spark, table):
     reader, before = table.read(), table.snapshot()
     batch = frame(spark, [(1, "new"), (1, "new"), (5, "new")], PAIRS)
     for _ in range(2):
         replace_keys(table, batch, ["key"])
         assert rows_of(table.read()) == [(0, "old"), (1, "new"), (1, "new"), (2, "old"), (5, "new")]
-    assert len(set(before.files) & set(table.snapshot().files)) == 2
-    assert rows_of(reader) == rows_of(table.read(3)) == [(0, "old"), (1, "old"), (2, "old")]
+    assert len(set(before.folders) & set(table.snapshot().folders)) == 2
+    assert rows_of(reader) == [(0, "old"), (1, "old"), (2, "old")]
 
 
 def test_a_seed_file_with_an_odd_name_is_replaced_but_never_changed(spark, warehouse, tmp_path):
     seed_file = tmp_path / "seed" / "päirs 100%+1.parquet"
     write_parquet(seed_file, [(1, "old"), (2, "old")], PAIRS)
     content, seeded = seed_file.read_bytes(), warehouse.table("seeded")
-    seeded.create(PAIRS, spark.read.parquet(str(seed_file)))
+    seeded.create(PAIRS, str(seed_file))
     replace_keys(seeded, frame(spark, [(1, "new")], PAIRS), ["key"])
     assert rows_of(seeded.read()) == [(1, "new"), (2, "old")]
-    assert seed_file.read_bytes() == content and obsolete_files(seeded, 2) == []
+    assert seed_file.read_bytes() == content
 
 
 def test_inserting_absent_keys_changes_no_stored_row(spark, table):
@@ -78,12 +79,13 @@ def test_inserting_absent_keys_changes_no_stored_row(spark, table):
     assert rows_of(table.read().where("key >= 2")) == [(2, "old"), (3, "new")]
 
 
-def test_compacting_keeps_the_rows_and_frees_the_old_files(table):
-    old_files, rows = sorted(map(str, Path(table.path).rglob("*.parquet"))), rows_of(table.read())
-    assert obsolete_files(table, 3) == []
-    assert (compact(table), compact(table)) == (3, 0)
-    assert rows_of(table.read()) == rows and len(table.snapshot().files) == 1
-    assert obsolete_files(table, 4) == old_files
+def test_the_pointer_names_a_folder_per_day_however_many_files_there_are(spark, warehouse):
+    table = warehouse.table("events", day_column="day")
+    events = spark.range(90).selectExpr("id", "date_add(DATE '2024-01-01', nullif(int(id % 3), 2)) AS day")
+    with scoped_settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        table.replace(events)
+    assert [day_of_folder(folder) for folder in table.snapshot().folders] == ["2024-01-01", "2024-01-02", NO_DAY]
+    assert len(table.read().inputFiles()) == 45 and rows_of(table.read()) == rows_of(events)
 
 
 def test_an_empty_table_takes_every_row_and_a_repeated_append_takes_none(spark, warehouse):
@@ -109,7 +111,7 @@ def test_a_correction_empties_its_old_day_even_across_a_stop(spark, warehouse, f
         update_daily_summary(warehouse, frame(spark, rows, RAW_TRANSACTIONS))
 
     apply((1, "unaffected", 9))
-    unaffected_files = set(summary.snapshot().files)
+    unaffected_folders = set(summary.snapshot().folders)
     apply((5, "moves", 1), (6, "stays", 2), (7, "loses-its-time", 2))
     correction = [(8, "moves", 3), (4, "stays", 4), (9, "loses-its-time", None)]
     fail_writes(DAILY_SUMMARY)
@@ -118,4 +120,4 @@ def test_a_correction_empties_its_old_day_even_across_a_stop(spark, warehouse, f
     for _ in range(2):
         apply(*correction)
         assert rows_of(summary.read()) == [("BTC", date(2024, 1, day), 1, Decimal(10), Decimal(1)) for day in (2, 3, 9)]
-    assert unaffected_files <= set(summary.snapshot().files)
+    assert unaffected_folders <= set(summary.snapshot().folders)
