@@ -8,7 +8,6 @@ words. So the weights have a fixed size, while the table of counts holds the who
 
 from __future__ import annotations
 
-import copy
 import math
 from dataclasses import dataclass
 
@@ -176,7 +175,7 @@ def _train_round(texts: DataFrame, history_words: np.ndarray, maxent: MaxEnt, re
     shared = texts.sparkSession.sparkContext.broadcast(maxent)
 
     def train_replica(batches: Batches) -> Results:
-        start, replica = shared.value, copy.deepcopy(shared.value)
+        start, replica = shared.value, shared.value.replica()
         for batch in text_slices(batches):
             features, cells, _ = _Tokens.of(batch["text"]).as_events(history_words)
             replica.learn(features, cells)

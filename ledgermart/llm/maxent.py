@@ -22,6 +22,7 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _BATCH_TOKENS = 2048
 _LEARNING_RATE = 0.15
+_RUNNING_SUM = np.triu(np.ones((WIDTH, WIDTH), np.float32))
 
 
 @dataclass
@@ -42,37 +43,43 @@ class MaxEnt:
         """The log10 probability of each token's cell, given its history."""
         result = np.zeros(len(cells))
         for batch in _batches(len(cells)):
-            for _, probabilities, outcomes in self._predict(features[:, batch], cells[batch]):
-                result[batch] += np.log10(probabilities[np.arange(len(outcomes)), outcomes])
+            for _, odds, outcomes in self._predict(features[:, batch], cells[batch]):
+                result[batch] += np.log10(odds[np.arange(len(outcomes)), outcomes] / (odds @ _RUNNING_SUM[:, -1]))
         return result
 
     def learn(self, features: np.ndarray, cells: np.ndarray) -> None:
-        """One pass of minibatch gradient descent. A row's rate falls with the root of its number of updates."""
-        order = np.random.default_rng(0).permutation(len(cells))
-        features, cells = features[:, order], cells[order]
-        flat_weights, columns = self.weights.reshape(-1), np.arange(WIDTH)
+        """One pass of minibatch stochastic gradient ascent. A row's rate falls with the root of its number of updates.
+
+        The gradient is the true outcome less the model's expected one. An outcome drawn from the model estimates
+        that expectation without bias, so a token changes two weights per feature instead of all ``WIDTH``.
+        """
+        random = np.random.default_rng(len(cells))
+        order = random.permutation(len(cells))
+        features, cells, flat_weights = features.take(order, axis=1), cells[order], self.weights.reshape(-1)
         for batch in _batches(len(cells)):
-            for rows, gradients, outcomes in self._predict(features[:, batch], cells[batch]):
-                gradients[np.arange(len(outcomes)), outcomes] -= 1
-                for feature_rows in rows:
-                    before = self.updates[feature_rows]
-                    np.add.at(self.updates, feature_rows, 1.0)
-                    after = self.updates[feature_rows]
-                    # The second term keeps a row that fills the batch from overshooting.
-                    rates = -1 / (np.sqrt(after) / _LEARNING_RATE + (after - before))
-                    steps = gradients * rates.astype(np.float32)[:, None]
-                    np.add.at(flat_weights, (WIDTH * feature_rows[:, None] + columns).ravel(), steps.ravel())
+            for rows, odds, outcomes in self._predict(features[:, batch], cells[batch]):
+                running = odds @ _RUNNING_SUM
+                drawn = (running > running[:, -1:] * random.random((len(odds), 1), np.float32)).argmax(axis=1)
+                before = self.updates[rows]
+                np.add.at(self.updates, rows.ravel(), 1.0)
+                after = self.updates[rows]
+                # The second term keeps a row that fills the batch from overshooting.
+                rates = (1 / (np.sqrt(after) / _LEARNING_RATE + (after - before))).astype(np.float32).ravel()
+                np.add.at(flat_weights, (WIDTH * rows + outcomes).ravel(), rates)
+                np.subtract.at(flat_weights, (WIDTH * rows + drawn).ravel(), rates)
+
+    def replica(self) -> MaxEnt:
+        """A copy to train. Arrays that were unpickled miss NumPy's fast scattered addition, so they are made anew."""
+        return MaxEnt(self.prior.astype(np.float32), self.weights.astype(np.float32), self.updates.astype(np.float64))
 
     def _predict(self, features: np.ndarray, cells: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each of the two steps: the weight rows used, the probabilities of all outcomes, and the true ones."""
+        """For each of the two steps: the weight rows used, the odds of all outcomes, and the true outcomes."""
         classes, members = np.divmod(cells, WIDTH)
         class_step = features, self.prior.sum(axis=1), classes
-        member_step = mix64(features + classes.astype(np.uint64)), self.prior[classes], members
+        member_step = mix64(features + classes.astype(np.uint64)), self.prior.take(classes, axis=0), members
         for hashes, prior, outcomes in (class_step, member_step):
             rows = ((hashes >> 32) * len(self.weights) >> 32).astype(np.int64)
-            odds = np.exp(self.weights.take(rows, axis=0).sum(axis=0)) * prior
-            odds /= (odds @ np.ones(WIDTH, np.float32))[:, None]
-            yield rows, odds, outcomes
+            yield rows, np.exp(self.weights.take(rows, axis=0).sum(axis=0)) * prior, outcomes
 
 
 def history_features(symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
