@@ -120,8 +120,8 @@ def _parse(
     if due.isEmpty():
         return None
     to_rows = {
-        schemas.BLOCK_FEED: lambda: normalize.normalize_blocks(due, warehouse.rules),
-        schemas.TRANSACTION_FEED: lambda: normalize.normalize_transactions(due, warehouse.rules),
+        schemas.BLOCK_FEED: lambda: normalize.block_rows_as_landed(due, warehouse.rules),
+        schemas.TRANSACTION_FEED: lambda: normalize.transaction_rows_as_landed(due, warehouse.rules),
         schemas.MARKET_FEED: lambda: normalize.normalize_market(due, warehouse.coins.read()),
     }
     return _Batch(log, due, save(to_rows[feed]()), save, is_replay)

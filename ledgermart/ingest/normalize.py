@@ -2,9 +2,6 @@
 
 The loader is forgiving about numbers: a required number that is absent, null or junk becomes 0. It is not
 forgiving about size: a value too large for its column becomes null, which validation then refuses.
-
-A response that landed twice gives its rows twice, and a chain response that cannot be read gives one row with
-its ``failure``. ``distinct_records`` leaves out both.
 """
 
 from __future__ import annotations
@@ -27,6 +24,7 @@ from ledgermart.sources.responses import (
     LOGGED_FIELDS,
     as_market_feed,
     chain_records,
+    distinct_records,
     open_responses,
     request_day,
 )
@@ -125,6 +123,16 @@ def with_number_texts(
 
 def normalize_blocks(responses: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """One typed row per landed block record, with its place in the arrival order."""
+    return distinct_records(block_rows_as_landed(responses, rules))
+
+
+def normalize_transactions(responses: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """One typed row per landed transaction record that names a block, with its place in the arrival order."""
+    return distinct_records(transaction_rows_as_landed(responses, rules))
+
+
+def block_rows_as_landed(responses: DataFrame, rules: LoadRules) -> DataFrame:
+    """``normalize_blocks`` without a shuffle: copies stay, and an unreadable response gives its ``failure``."""
     miner = F.col("guessed_miner")
     columns = _typed_columns(
         schemas.STORED_BLOCKS,
@@ -136,8 +144,8 @@ def normalize_blocks(responses: DataFrame, rules: LoadRules = DEFAULT_RULES) ->
     return with_number_texts(block_records(responses, rules), BLOCK_NUMBERS).select(*ARRIVAL_ORDER, "failure", *columns)
 
 
-def normalize_transactions(responses: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
-    """One typed row per landed transaction record that names a block, with its place in the arrival order."""
+def transaction_rows_as_landed(responses: DataFrame, rules: LoadRules) -> DataFrame:
+    """Like ``block_rows_as_landed``, for ``normalize_transactions``."""
     reward = F.col("is_coinbase")
     columns = _typed_columns(
         schemas.TRANSACTION_VALUES,

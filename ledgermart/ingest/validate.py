@@ -15,7 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.ingest.normalize import normalize_blocks, normalize_transactions
+from ledgermart.ingest.normalize import block_rows_as_landed, transaction_rows_as_landed
 from ledgermart.operators.joins import lookup
 from ledgermart.operators.rows import union_all
 from ledgermart.operators.versions import earliest
@@ -105,7 +105,7 @@ def dry_run(
 ) -> DataFrame:
     """The verdict that a load would give each chain response, without changing any table."""
     is_block_feed = F.col("feed") == BLOCK_FEED
-    block_rows = materialize(normalize_blocks(responses, rules))
+    block_rows = materialize(block_rows_as_landed(responses, rules))
     stored_owners = stored_blocks.select("hash", *BLOCK_KEY)
     owners = stored_owners.unionByName(new_hash_owners(block_rows, stored_owners))
     block_verdicts = materialize(judge_blocks(responses.where(is_block_feed), block_rows, owners, coins, rules))
@@ -113,7 +113,7 @@ def dry_run(
     sightings = union_all([stored_blocks.select(*BLOCK_KEY), accepted_rows(block_rows, refusals(block_verdicts))])
     first_sighting = F.min_by("response_seq", F.struct("response_seq"))
     blocks = sightings.groupBy(*BLOCK_KEY).agg(first_sighting.alias("first_response_seq"))
-    transaction_rows = normalize_transactions(responses, rules)
+    transaction_rows = transaction_rows_as_landed(responses, rules)
     return block_verdicts.unionByName(
         judge_transactions(responses.where(~is_block_feed), transaction_rows, blocks, coins, rules)
     )
