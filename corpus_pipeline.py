@@ -2,6 +2,10 @@
 
 Each stage takes a session, the documents that the stage before kept, and the dataset folder. Its result is written
 to the shared checkpoint folder and read again, so a lost executor never sends the run back to an earlier stage.
+
+Every stage works on whole texts of any length, takes nulls in any column, and gives no rows for no rows. Where
+copies tie, the least ``doc_id`` wins, and rows without one come last. A repeated row passes the first two stages
+twice and leaves the third once. All stages but the last return their input's columns, whatever those are called.
 """
 
 from __future__ import annotations
