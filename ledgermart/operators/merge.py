@@ -6,7 +6,7 @@ be materialized first.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -26,11 +26,11 @@ def merge(table: Table, keys: DataFrame, resolve: Resolver, marks: NewMarks = No
 
     Only the key columns of the table are scanned in full, and only folders that hold one of the keys are
     rewritten. A row that moves to another day therefore leaves no old version behind, and the bulk of
-    a large table is never written again. Without keys nothing is written.
+    a large table is never written again. Without keys or given marks, nothing is written.
     """
     base = table.snapshot()
     touched = _folders_with_keys(table, base, keys)
-    if not touched and keys.isEmpty():
+    if not touched and not isinstance(marks, Mapping) and keys.isEmpty():
         return
     stored = table.read_folders(base.columns, touched)
     by_key = partial(lookup, table=keys.distinct(), keys=keys.columns)
