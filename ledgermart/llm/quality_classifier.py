@@ -20,11 +20,11 @@ from ledgermart.llm.workers import Batches, Results, map_batches, text_function,
 PASSAGE_WORDS = 64
 
 # ASCII characters have a bucket each, and the bytes of all other characters share 16.
-_BYTE_BUCKETS = np.concatenate([np.arange(128), 128 + np.arange(128) // 8])
+_BYTE_BUCKETS = 128 + 16
 _WORD_BUCKETS = 64
 _LENGTH_BUCKETS = 16
 _REPETITION_MEASURES = 3
-FEATURES = int(_BYTE_BUCKETS[-1]) + 1 + _WORD_BUCKETS + _LENGTH_BUCKETS + _REPETITION_MEASURES + 1
+FEATURES = _BYTE_BUCKETS + _WORD_BUCKETS + _LENGTH_BUCKETS + _REPETITION_MEASURES + 1
 
 
 def train_quality_classifier(
@@ -106,10 +106,13 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     trigrams = mix64(mix64(np.where(places >= 2, np.roll(hashes, 2), 0)) + previous) + hashes
     # A word's bytes include the white space up to the next word of its text.
     spans = np.where(places + 1 < words.counts[owners], np.diff(words.starts, append=0), words.lengths)
-    word_of_byte, place_in_word = enumerate_lists(spans)
-    content = words.data[words.starts[word_of_byte] + place_in_word]
+    edges = np.zeros(len(words.data), np.int8)
+    edges[words.starts] = 1
+    edges[words.starts + spans] -= 1
+    content = words.data[np.cumsum(edges, dtype=np.int8).view(bool)]
+    passage_of_byte = np.repeat(passage_of_word.astype(np.uint32), spans)
     features = [
-        profile(passage_of_word[word_of_byte], _BYTE_BUCKETS[content], _BYTE_BUCKETS[-1] + 1),
+        profile(passage_of_byte, np.where(content < 128, content, 112 + content // 8), _BYTE_BUCKETS),
         profile(passage_of_word, (hashes % _WORD_BUCKETS).astype(np.int64), _WORD_BUCKETS),
         profile(passage_of_word, np.minimum(words.lengths, _LENGTH_BUCKETS) - 1, _LENGTH_BUCKETS),
         share(hashes == previous),
