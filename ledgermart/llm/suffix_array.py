@@ -1,8 +1,9 @@
 """A distributed suffix array with longest common prefixes, over many sequences of integer symbols.
 
 Prefix doubling (Manber and Myers, "Suffix arrays", 1993) *names* every suffix by its first 1, 2, 4, ... symbols, so
-that names sort as the prefixes do. A round sorts only the distinct pairs of names, so a symbol or sequence that
-occurs millions of times costs the sort one row. The rounds end once no name splits any further.
+that names sort as the prefixes do. One round of shuffles can make several doublings, by naming four or more
+consecutive names at once. It sorts only the distinct combinations, so a symbol or sequence that occurs millions of
+times costs the sort one row. The rounds end once no name splits any further.
 """
 
 from __future__ import annotations
@@ -10,13 +11,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.llm.ordering import numbered
 from ledgermart.operators.joins import lookup
 from ledgermart.operators.ranking import with_serial_ids
-from ledgermart.sources.scratch import Materializer
+from ledgermart.sources.scratch import Scratch
 
 _BANDS_PER_PARTITION = 4
 
@@ -30,7 +31,7 @@ class SuffixArray:
     entries: DataFrame
     size: int
 
-    def with_intervals(self, depth: Column) -> DataFrame:
+    def with_intervals(self, depth: int) -> DataFrame:
         """The entries, each with the first rank of its LCP ``interval``: the neighbours that share ``depth`` symbols.
 
         Ranks are cut into bands, and only one row per band is carried across them, so an interval may be any size.
@@ -50,40 +51,51 @@ class SuffixArray:
         )
 
 
-def build_suffix_array(symbols: DataFrame, save: Materializer) -> SuffixArray:
+def build_suffix_array(symbols: DataFrame, save: Scratch, doublings_per_round: int = 2) -> SuffixArray:
     """Sort the suffixes of rows with a ``symbol``, a unique ``position`` and the symbols ``remaining`` from there on.
 
     A sequence has consecutive positions, and a suffix ends where its sequence does.
     """
-    levels = [symbols.select("position", (F.col("position") + F.col("remaining")).alias("end"), F.expr("symbol AS name"))]
+    parts = [f"part_{number}" for number in range(1 << doublings_per_round)]
     in_sequence = Window.partitionBy("end").orderBy("position")
+    names = symbols.selectExpr("position", "position + remaining AS end", "symbol AS name")
+    spellings: list[DataFrame] = []
+    earlier: list[DataFrame] = []
     size = None
     while True:
-        halves = levels[-1].withColumn("next_name", F.lead("name", 1 << (len(levels) - 1)).over(in_sequence))
-        pair = ["name", "next_name"]
-        doubled = save(with_serial_ids(halves.select(*pair).distinct(), pair, "doubled"))
-        size_before, size = size, doubled.count()
+        span = len(parts) ** len(spellings)
+        following = (F.lead("name", number * span).over(in_sequence).alias(part) for number, part in enumerate(parts))
+        prefixes = save(names.select("position", "end", *following), replacing=earlier)
+        spelling = save(with_serial_ids(prefixes.select(*parts).distinct(), parts, "name"))
+        size, size_before = spelling.count(), size
         if size == size_before:
             break
-        levels.append(save(lookup(halves, doubled, pair).selectExpr("position", "end", "doubled AS name")))
+        spellings.append(spelling)
+        names, earlier = lookup(prefixes, spelling, parts), [prefixes]
 
-    names = levels.pop().select("position", "name")
+    names = prefixes.select("position", F.col(parts[0]).alias("name"))
     firsts = names.groupBy("name").agg(F.min("position").alias("position")).join(symbols, "position")
     entries = numbered(firsts, ["name"], "rank", save)
-    with_lcp = entries.join(_common_prefixes(entries, levels), "rank", "left").fillna(0, "lcp")
-    return SuffixArray(names, save(with_lcp), size)
+    with_lcp = entries.join(_common_prefixes(entries, spellings, parts), "rank", "left").fillna(0, "lcp")
+    return SuffixArray(names, save(with_lcp, replacing=spellings), size)
 
 
-def _common_prefixes(entries: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """The ``lcp`` of each ``rank`` that starts like the one before, found bit by bit from the names of each round."""
-    before = entries.selectExpr("rank + 1 AS rank", "symbol", "position AS other", "remaining AS other_remaining")
-    pairs = entries.join(before, ["rank", "symbol"]).selectExpr(
-        "rank", "least(remaining, other_remaining) AS shorter", "position AS own", "other", "0L AS lcp"
-    )
-    for level, names in reversed(list(enumerate(levels))):
+def _common_prefixes(entries: DataFrame, spellings: list[DataFrame], parts: list[str]) -> DataFrame:
+    """The ``lcp`` of each ``rank`` that starts like the one before.
+
+    Two different names are spelled out in those of the round before. Their equal leading parts count in full, and
+    the first parts that differ are spelled out in turn, down to the symbols.
+    """
+    before = entries.selectExpr("rank + 1 AS rank", "symbol", "name AS other")
+    pairs = entries.join(before, ["rank", "symbol"]).selectExpr("rank", "name AS own", "other", "0L AS lcp")
+    for level, spelling in reversed(list(enumerate(spellings))):
         for side in ("own", "other"):
-            pairs = pairs.join(names.selectExpr(f"position AS {side}", f"name AS {side}_name"), side, "left")
-        matched = F.when(F.expr("lcp < shorter AND own_name = other_name"), 1 << level).otherwise(0)
-        advanced = ((F.col(name) + matched).alias(name) for name in ("own", "other", "lcp"))
-        pairs = pairs.select("rank", "shorter", *advanced)
+            spelled = spelling.select(F.col("name").alias(side), F.array(*parts).alias(f"{side}_parts"))
+            pairs = lookup(pairs, spelled, [side])
+        differing = F.zip_with("own_parts", "other_parts", lambda own, other: ~(own == other).eqNullSafe(True))
+        pairs = pairs.withColumn("equal", F.zeroifnull(F.array_position(differing, True) - 1).cast("int")).select(
+            "rank",
+            *(F.get(f"{side}_parts", "equal").alias(side) for side in ("own", "other")),
+            (F.col("lcp") + F.col("equal") * F.lit(len(parts) ** level).cast("long")).alias("lcp"),
+        )
     return pairs.select("rank", "lcp")
