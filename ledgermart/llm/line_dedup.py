@@ -2,7 +2,7 @@
 
 Each line is known by a 64-bit hash. A line that occurs once ends every repeat, so only the stretches of repeated
 lines go into a suffix array. Suffixes that start with the same run are neighbours there and form an LCP interval.
-Its earliest suffix keeps the run, and the others lose it. Everything runs as Spark SQL, and the texts move at most
+Its earliest suffix keeps the run, and the others lose it. Everything runs as Spark SQL, and the texts move
 once, to meet their deletions.
 """
 
@@ -47,7 +47,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line_words:
     }
     columns = {name.lower(): F.col("row")[name].alias(name) for name in docs.columns}
     columns |= {name: value.alias(name) for name, value in changed.items()}
-    return lookup(rows, runs, _DOCUMENT).select(*columns.values())
+    # The deletions grow with the corpus, so they are never broadcast.
+    return lookup(rows, runs.hint("merge"), _DOCUMENT).select(*columns.values())
 
 
 def _lines(docs: DataFrame, long_line_words: int) -> DataFrame:
@@ -74,7 +75,7 @@ def _repeated_stretches(lines: DataFrame, min_lines: int) -> DataFrame:
     in_document = Window.partitionBy(*_DOCUMENT).orderBy("ordinal")
     stretch = Window.partitionBy(*_DOCUMENT, "stretch")
     return (
-        lookup(lines, repeated, ["symbol"], "left_semi")
+        lookup(lines, repeated.hint("merge"), ["symbol"], "left_semi")
         .distinct()
         .withColumn("stretch", F.col("ordinal") - F.row_number().over(in_document))
         .withColumns(
