@@ -12,7 +12,8 @@ from tests.llm.support import plain_tokenizer, prose, tokenizer_file
 
 FRAGMENTS = [
     *(" ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\u00a0", "\u1680", "\u2003", "\u3000", "\x00"),
-    *("a", "The", "'", "'s", "'ll", "t", "1", "42", ".", ",", "!?", "_", "é", "í", "à", "×", "ω", "Я", "中", "\U0001f600"),
+    *("a", "The", "'", "'s", "'ll", "t", "1", "42", ".", ",", "!?", "_"),
+    *("é", "í", "à", "×", "ω", "Я", "中", "\U0001f600"),
     *("<|endoftext|>", "<|", "endoftext", "|>"),
 ]
 TEXTS = st.none() | st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=25).map("".join)
