@@ -29,12 +29,11 @@ _ON_THE_STAR: dict[str, Callable[[Star], DataFrame]] = {
     "block_height_gaps": lambda star: height_gaps(star.blocks(), star.coins()),
     "reconcile_blocks": lambda star: blocks_against_transactions(star.blocks(), star.transactions()),
 }
-_ON_THE_LOAD_LOG: dict[str, Callable[[DataFrame], DataFrame]] = {"load_row_counts": summarize_loads}
-REPORT_NAMES = (*_ON_THE_STAR, *_ON_THE_LOAD_LOG)
+REPORT_NAMES = (*_ON_THE_STAR, "load_row_counts")
 
 
 def run_report(warehouse: Warehouse, name: str, run_date: date) -> DataFrame:
     """A report over everything loaded so far, with the columns of the ready-made query of the same name."""
-    if name in _ON_THE_LOAD_LOG:
-        return _ON_THE_LOAD_LOG[name](read_load_log(warehouse))
+    if name == "load_row_counts":
+        return summarize_loads(read_load_log(warehouse))
     return _ON_THE_STAR[name](Star.of_warehouse(warehouse, run_date))
