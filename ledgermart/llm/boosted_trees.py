@@ -43,13 +43,17 @@ class BoostedTrees:
     trees: list[Tree] = field(default_factory=list)
 
     def probability(self, features: Column) -> Column:
-        """The probability of label 1. ``features`` should be a stored column, as every tree refers to it."""
-        margin = F.aggregate(
-            _literal(self.trees),
-            F.lit(self.base_margin),
-            lambda total, tree: total + F.get(tree["values"], _leaf(tree, features)),
-        )
-        return F.when(features.isNotNull(), 1 / (1 + F.exp(-margin)))
+        """The probability of label 1."""
+
+        def margin(values: Column) -> Column:
+            return F.aggregate(
+                _literal(self.trees),
+                F.lit(self.base_margin),
+                lambda total, tree: total + F.get(tree["values"], _leaf(tree, values)),
+            )
+
+        # Passing the features through a lambda computes them once, and not once for each node visited.
+        return 1 / (1 + F.exp(-F.transform(F.array(features), margin)[0]))
 
 
 def fit_boosted_trees(
