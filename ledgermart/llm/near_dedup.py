@@ -65,7 +65,8 @@ def near_duplicate_groups(
             .drop("last")
         )
         original = F.when(F.col("doc_id").isNotNull(), F.coalesce("original", "doc_id"))
-        signed = lookup(signed, repeated_sets, ["digest"]).withColumn("original", original)
+        # The repeated sets grow with the corpus, so they are never broadcast.
+        signed = lookup(signed, repeated_sets.hint("merge"), ["digest"]).withColumn("original", original)
         labels = signed.where("doc_id = original").select("doc_id", F.inline(F.arrays_zip("region", "tail")))
         members = region_members(labels, save)
         texts = save(_pick(docs, save(members.select("doc_id").distinct()), "left_semi").distinct())
@@ -125,6 +126,7 @@ def _join_split_regions(
     """Check ever more partners per document, until none has any left in another component.
 
     Two large groups that belong together merge on their closest pairs, and their other pairs are never formed.
+    Each pass looks only at the regions in which a document may have more partners than were checked.
     """
 
     def sketch(batches: Batches) -> Results:
@@ -133,9 +135,9 @@ def _join_split_regions(
             yield batch["doc_id"], [len(each) for each in sets], [parity_sketch(each) for each in sets]
 
     sketches = save(map_batches(texts, sketch, "doc_id long, n_shingles long, sketch binary").where("n_shingles > 0"))
-    most = _FIRST_PARTNERS
+    members, most = members.select("region", "region_size", "doc_id"), _FIRST_PARTNERS
     while True:
-        placed = save(_with_component(members.select("region", "region_size", "doc_id"), components))
+        placed = save(_with_component(members, components))
         partners = save(possible_partners(placed, save(split_regions(placed)), sketches, similarity.percent, most))
         most_found = partners.agg(F.max("choice")).first()[0]
         if most_found is None:
@@ -145,6 +147,8 @@ def _join_split_regions(
             components = connected_components(links.union(components.select("root", "node")))
         if most_found < most:
             return components
+        may_have_more = placed.join(partners.where(F.col("choice") == most), "doc_id", "left_semi")
+        members = placed.drop("component").join(may_have_more.select("region").distinct(), "region", "left_semi")
         most *= _PARTNER_GROWTH
 
 
