@@ -45,6 +45,7 @@ _PLACES = "doc_id long, shard long, offset long, n_tokens long"
 # The seed of Spark's xxhash64. On 64-bit integers that hash is one to one, so a fingerprint never misleads.
 _FINGERPRINT_SEED = 42
 _TOKENS_PER_READ = 1 << 20
+_SHARD_BOUND_CHARS = 64
 
 
 @dataclass(frozen=True)
@@ -136,7 +137,9 @@ def write_token_store(
     write_shard = partial(_write_shard, folder=folder, definition=shared_definition, end_id=end_id, id_type=id_type)
 
     by_id = F.asc_nulls_last("doc_id")
-    in_order = docs.select("doc_id", "text").repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
+    # The start of a text sorts as the whole does, and lets the many rows of one id, or of none, span several shards.
+    shards = docs.select("doc_id", "text").repartitionByRange(by_id, F.substring("text", 1, _SHARD_BOUND_CHARS))
+    in_order = shards.sortWithinPartitions(by_id, "text")
     with scratch_space(spark) as save:
         places = save(map_batches(in_order, write_shard, _PLACES))
         places.groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens")).coalesce(1).write.parquet(f"{folder}/shards")

@@ -55,6 +55,16 @@ def test_odd_rows_make_a_round_trip_through_several_shards_and_index_parts(spark
     assert all(store.get(absent) is None for absent in range(1000, 1200))
 
 
+@pytest.mark.parametrize("doc_id", [1, None])
+def test_the_rows_of_one_id_are_spread_over_the_shards_in_order(spark, tmp_path, doc_id):
+    texts = [prose(seed) for seed in range(200)]
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_store(documents(spark, [(doc_id, text) for text in texts]), str(tmp_path))
+    shards = [np.fromfile(shard, "<u2") for shard in sorted(tmp_path.glob("shard-*.bin"))]
+    assert max(map(len, shards)) < sum(map(len, shards)) / 4
+    assert np.concatenate(shards).astype("<u4").tobytes() == b"".join(map(id_bytes, sorted(texts)))
+
+
 def test_large_ids_take_four_bytes(spark, tmp_path):
     store = write_token_store(documents(spark, [(1, None)]), str(tmp_path), end_id=70_000)
     assert store.get(1).tolist() == [70_000]
