@@ -99,12 +99,16 @@ def unordered_pairs(partners: DataFrame) -> DataFrame:
 
 
 def split_regions(members: DataFrame) -> DataFrame:
-    """The regions whose members lie in more than one ``component``: the ``main`` one, and how many are ``outside``."""
+    """The regions whose members lie in more than one ``component``.
+
+    Each has its ``region_size``, its ``main`` component, and the number of members ``outside`` that one.
+    """
     return (
         members.groupBy("region", "component")
         .count()
         .groupBy("region")
         .agg(
+            F.sum("count").alias("region_size"),
             F.max(F.struct("count", "component"))["component"].alias("main"),
             (F.sum("count") - F.max("count")).alias("outside"),
         )
@@ -112,6 +116,11 @@ def split_regions(members: DataFrame) -> DataFrame:
     )
 
 
+def crowded_regions(split: DataFrame) -> DataFrame:
+    """The split regions with more outsiders than one tile holds. Only their tiles can grow faster than their size."""
+    return split.where(F.col("outside") > _TILE_DOCUMENTS).select("region")
+
+
 def possible_partners(members: DataFrame, split: DataFrame, sketches: DataFrame, percent: int, most: int) -> DataFrame:
     """For each ``doc_id`` outside the main component of a split region: its ``most`` closest possible partners.
 

@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.llm.arrays import bounds_of, number_lists
+from ledgermart.llm.crowds import thin_crowds
 from ledgermart.llm.lsh_forest import (
     Forest,
+    crowded_regions,
     likeliest_pairs,
     possible_partners,
     region_members,
@@ -126,7 +128,8 @@ def _join_split_regions(
     """Check ever more partners per document, until none has any left in another component.
 
     Two large groups that belong together merge on their closest pairs, and their other pairs are never formed.
-    Each pass looks only at the regions in which a document may have more partners than were checked.
+    Each pass looks only at the regions in which a document may have more partners than were checked, and thins the
+    crowded ones first.
     """
 
     def sketch(batches: Batches) -> Results:
@@ -135,10 +138,15 @@ def _join_split_regions(
             yield batch["doc_id"], [len(each) for each in sets], [parity_sketch(each) for each in sets]
 
     sketches = save(map_batches(texts, sketch, "doc_id long, n_shingles long, sketch binary").where("n_shingles > 0"))
-    members, most = members.select("region", "region_size", "doc_id"), _FIRST_PARTNERS
+    members, most = members.select("region", "doc_id"), _FIRST_PARTNERS
     while True:
         placed = save(_with_component(members, components))
-        partners = save(possible_partners(placed, save(split_regions(placed)), sketches, similarity.percent, most))
+        split = save(split_regions(placed))
+        crowded = crowded_regions(split)
+        if not crowded.isEmpty():
+            placed = save(thin_crowds(placed, crowded, texts, similarity.shingle_words, similarity.percent, save))
+            split = save(split_regions(placed))
+        partners = save(possible_partners(placed, split, sketches, similarity.percent, most))
         most_found = partners.agg(F.max("choice")).first()[0]
         if most_found is None:
             return components
