@@ -21,12 +21,13 @@ _DOCUMENT = ["doc_id", "digest"]
 _RUNS_TYPE = "array<struct<first_line: int, last_line: int>>"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line_words: int = 50) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, long_line_words: int = 50) -> DataFrame:
     """Delete from each ``text`` the runs of lines that also start at an earlier place, by ``doc_id`` and line.
 
-    A run counts if it has at least ``min_lines`` lines, or is one line of at least ``long_line_words`` words. The
-    first occurrence of a line always stays. Blank lines are ignored in matching, and go only from inside a deleted
-    run. Adds ``removed_runs``, the first and last line of each maximal deleted run from 0, and ``removed_lines``.
+    By default every later copy of a line goes, however short. With a higher ``min_lines``, a run counts only if it
+    has that many lines, or is one line of at least ``long_line_words`` words. The first occurrence of a line always
+    stays. Blank lines are ignored in matching, and go only from inside a deleted run. Adds ``removed_runs``, the
+    first and last line of each maximal deleted run from 0, and ``removed_lines``.
 
     Every row is returned, even if its text is now empty; null and blank texts stay as they are. Rows with the same
     id and text are one document and get the same result. Different texts under one id are ordered by their hash,

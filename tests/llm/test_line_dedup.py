@@ -21,7 +21,7 @@ from tests.llm.support import (
 from tests.support import assert_same_rows, frame, plan_of, rows_of, shared_dataset, table_rows
 
 
-def scanned(rows, min_lines=2, long_line_words=50):
+def scanned(rows, min_lines=1, long_line_words=50):
     """The texts after deleting every window of lines, and every long line, that was seen before."""
     seen = set()
     for doc_id, text in sorted(rows):
@@ -60,7 +60,7 @@ def test_the_query_equals_a_plain_scan(spark):
     assert "Python" not in plan_of(result)
 
 
-@pytest.mark.parametrize("min_lines", [1, 3])
+@pytest.mark.parametrize("min_lines", [1, 2, 3])
 def test_texts_of_few_distinct_lines_equal_a_plain_scan(spark, min_lines):
     chance, lines = random.Random(min_lines), [*"abcde", "a long line", "another long line"]
     rows = [(doc_id, "\n".join(chance.choices(lines, k=chance.randint(1, 12)))) for doc_id in range(60)]
@@ -68,11 +68,22 @@ def test_texts_of_few_distinct_lines_equal_a_plain_scan(spark, min_lines):
     assert rows_of(result, "doc_id", "text", "removed_lines") == list(scanned(rows, min_lines, 3))
 
 
-def test_odd_rows_blank_lines_and_maximal_runs(spark):
+def test_a_short_line_between_unique_ones_stays_only_where_it_first_stands(spark):
+    rows = [(doc_id, f"before {doc_id}\nshare this\nafter {doc_id}") for doc_id in range(12)]
+    result = remove_repeated_lines(documents(spark, [*rows, (12, "twice\nonce\ntwice")]))
+    later = [(doc_id, f"before {doc_id}\nafter {doc_id}") for doc_id in range(1, 12)]
+    assert rows_of(result, "doc_id", "text") == [rows[0], *later, (12, "twice\nonce")]
+
+
+@pytest.mark.parametrize(
+    ("options", "with_solo_line"),
+    [({}, ("own\n\n\nmore", [(2, 5), (8, 8)])), ({"min_lines": 2}, ("own\n\n\nmore\nsolo", [(2, 5)]))],
+)
+def test_odd_rows_blank_lines_and_maximal_runs(spark, options, with_solo_line):
     long_line, many_lines = prose(1, words=50), "\n".join(map(str, range(30_000)))
     cases = [
         (10, f"a\nb\nc\nsolo\n{long_line}", None, []),
-        (11, "own\n\na\n \nb\nc\n\nmore\nsolo", "own\n\n\nmore\nsolo", [(2, 5)]),
+        (11, "own\n\na\n \nb\nc\n\nmore\nsolo", *with_solo_line),
         (12, f"b\nc\nbetween\n{long_line}", "between", [(0, 1), (3, 3)]),
         (12, f"b\nc\nbetween\n{long_line}", "between", [(0, 1), (3, 3)]),
         (12, "another text under that id", None, []),
@@ -84,7 +95,7 @@ def test_odd_rows_blank_lines_and_maximal_runs(spark):
         (None, "a\nb\n", "", [(0, 1)]),
         *((doc_id, text, None, []) for doc_id, text in ODD_DOCUMENTS),
     ]
-    result = remove_repeated_lines(with_clashing_columns(documents(spark, cases), "removed_runs"))
+    result = remove_repeated_lines(with_clashing_columns(documents(spark, cases), "removed_runs"), **options)
     expected = [(doc_id, text if left is None else left, runs) for doc_id, text, left, runs in cases]
     assert_same_rows(rows_of(result, "doc_id", "text", "removed_runs"), expected)
     assert_clashing_columns_are_kept(result)

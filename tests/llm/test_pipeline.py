@@ -49,5 +49,12 @@ def test_every_stage_takes_odd_rows_and_keeps_the_columns(spark, tmp_path):
     assert pack(spark, docs, data_dir).where("piece = 0").count() == counts[3]
 
 
+def test_line_dedup_deletes_later_copies_of_one_short_line(spark, tmp_path):
+    texts = ["first\nshare this", "share this\nsecond", "share this"]
+    docs = frame(spark, [(key, text, "en", "web", len(text)) for key, text in enumerate(texts)], COLUMNS)
+    result = corpus_pipeline.deduplicate_lines(spark, docs, str(tmp_path))
+    assert rows_of(result, "doc_id", "text", "n_chars") == [(0, texts[0], 16), (1, "second", 6)]
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).isEmpty()
