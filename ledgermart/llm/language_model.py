@@ -1,9 +1,10 @@
 """Scoring documents with a hashed maximum-entropy language model that is trained on the corpus itself.
 
 A text's tokens are its words with A-Z in lower case, then one end token; each is known by a 64-bit hash. The model
-predicts a token's *cell* from the three tokens before it. The commonest words have a cell each. All others share
-cells by their first bytes, and divide a cell's probability by their smoothed counts, with one share left for unseen
-words. So the weights have a fixed size, while the table of counts holds the whole vocabulary and stays distributed.
+predicts a token's *leaf* in a tree of words from the three whole tokens before it. Every common word is a leaf. Rare
+words are hashed to about a million further leaves; those that collide divide the leaf's probability by their smoothed
+counts, with one share left for unseen words. So the weights have a bounded size, while the table of counts holds the
+whole vocabulary and stays distributed.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.llm.arrays import binary_lists, bounds_of, enumerate_lists, flat_bytes, mix64, number_lists
-from ledgermart.llm.maxent import CELLS, WIDTH, MaxEnt, history_features
+from ledgermart.llm.arrays import bounds_of, enumerate_lists, flat_bytes, mix64, number_lists
+from ledgermart.llm.maxent import CELLS, FEATURES, WIDTH, MaxEnt, history_features
 from ledgermart.llm.words import split_words
 from ledgermart.llm.workers import Batches, Results, map_batches, map_groups, text_slices
+from ledgermart.session import scoped_settings
 from ledgermart.sources.scratch import materialize, scratch_space
 
 SMOOTHING = 0.1
@@ -28,8 +30,7 @@ SMOOTHING = 0.1
 _END_TOKEN = 0
 _SHARED_CELLS = 256
 _OWN_CELLS = CELLS - _SHARED_CELLS
-# In a history, this many of the commonest words stand for themselves, and any other for its shared cell.
-_HISTORY_WORDS = 2048
+_BUCKETS_PER_CELL = 4096
 _TOKENS_PER_REPLICA = 1 << 23
 _REPLICAS_PER_MERGE = 256
 _ROWS_PER_BLOCK = 2048
@@ -39,26 +40,26 @@ _STEPS = "block long, steps binary"
 
 @dataclass(frozen=True)
 class _Tokens:
-    """The tokens of some texts end to end: their ``words``, their ``shared_cells`` and the texts' ``sizes``."""
+    """The tokens of some texts end to end: their ``words``, their hash ``buckets`` and the texts' ``sizes``."""
 
     words: np.ndarray
-    shared_cells: np.ndarray
+    buckets: np.ndarray
     sizes: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Tokens:
         words = split_words(pc.ascii_lower(texts))
-        ends = np.cumsum(words.counts)
-        spellings = (mix64(words.prefixes(3)) % _SHARED_CELLS).astype(np.int64)
-        hashes = np.insert(words.hashes().view(np.int64), ends, _END_TOKEN)
-        return cls(hashes, _OWN_CELLS + np.insert(spellings, ends, 0), words.counts + 1)
-
-    def as_events(self, common_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's history features, its cell, and its rank among the common words or -1."""
+        ends, hashes = np.cumsum(words.counts), words.hashes()
+        # Words that start alike lie in one cell of the tree, so they share what is learned about the way there.
+        buckets = mix64(words.prefixes(3)) % _SHARED_CELLS * _BUCKETS_PER_CELL + hashes % _BUCKETS_PER_CELL
+        tokens = np.insert(hashes.view(np.int64), ends, _END_TOKEN)
+        return cls(tokens, np.insert(buckets.astype(np.int32), ends, 0), words.counts + 1)
+
+    def as_events(self, common_words: np.ndarray, bucket_leaves: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each token's history features, its leaf, and its rank among the common words or -1."""
         ranks = pc.index_in(self.words, pa.array(common_words)).fill_null(-1).to_numpy()
-        cells = np.where((ranks >= 0) & (ranks < _OWN_CELLS), ranks, self.shared_cells)
-        symbols = np.where((ranks >= 0) & (ranks < _HISTORY_WORDS), CELLS + ranks, self.shared_cells)
-        return history_features(symbols, enumerate_lists(self.sizes)[1]), cells, ranks
+        leaves = np.where(ranks >= 0, ranks, bucket_leaves[self.buckets])
+        return history_features(self.words, enumerate_lists(self.sizes)[1]), leaves, ranks
 
 
 @dataclass(frozen=True)
@@ -70,50 +71,48 @@ class LanguageModel:
     common_words: np.ndarray
     common_counts: np.ndarray
     rare_counts: DataFrame
-    cell_mass: np.ndarray
+    bucket_leaves: np.ndarray
+    leaf_mass: np.ndarray
     maxent: MaxEnt
 
 
 def train_language_model(
-    docs: DataFrame, rounds: int = 3, weight_rows: int = 1 << 17, max_common_words: int = 1 << 20
+    docs: DataFrame, rounds: int = 3, max_weight_rows: int = 1 << 19, max_common_words: int = 1 << 20
 ) -> LanguageModel:
     """Count all tokens, then learn the weights in one pass over all texts, made in ``rounds`` equal shares.
 
     In a round, every task improves a replica of the weights on its own texts, and a shuffle averages the changes
-    (McDonald, Hall and Mann, "Distributed training strategies for the structured perceptron", 2010). A weight row
-    takes 136 bytes. A word is *common* if it makes up at least one in ``max_common_words`` tokens, so no more than
-    that many are ever broadcast.
+    (McDonald, Hall and Mann, "Distributed training strategies for the structured perceptron", 2010). The weight table
+    has a row for each feature of each training token, up to ``max_weight_rows``. A row takes 136 bytes, so by default
+    a copy takes at most 71 MB. A word is *common* if it makes up at least one in ``max_common_words`` tokens, so no
+    more than that many are ever broadcast.
 
     Every row counts, also a repeated one; a null or empty text is one end token. No rows give a model that knows
     no token.
     """
     docs = docs.select("doc_id", "text")
     counts = materialize(
-        map_batches(docs.select("text"), _count_tokens, "word long, cell int, count long")
+        map_batches(docs.select("text"), _count_tokens, "word long, bucket int, count long")
         .groupBy("word")
-        .agg(F.min("cell").alias("cell"), F.sum("count").alias("count"))
+        .agg(F.min("bucket").alias("bucket"), F.sum("count").alias("count"))
     )
-    by_cell = counts.groupBy("cell").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).toArrow()
-    cells, tokens, words = (column.to_numpy() for column in by_cell.columns)
-    train_tokens = int(tokens.sum())
+    train_tokens, distinct_tokens = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     is_common = F.col("count") >= math.ceil(train_tokens / max_common_words)
     common = counts.where(is_common).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    common_words, common_cells, common_counts = (column.to_numpy() for column in common.columns)
-
-    cell_mass = np.where(np.arange(CELLS) < _OWN_CELLS, 0.0, SMOOTHING)
-    cell_mass[cells] += tokens + SMOOTHING * words
-    own_mass = common_counts[:_OWN_CELLS] + SMOOTHING
-    cell_mass[: len(own_mass)] = own_mass
-    np.subtract.at(cell_mass, common_cells[:_OWN_CELLS], own_mass)
+    common_words, common_buckets, common_counts = (column.to_numpy() for column in common.columns)
+    bucket_leaves, leaf_mass, cells = _leaves(common_buckets, common_counts, counts.where(~is_common))
 
-    maxent = MaxEnt.untrained(cell_mass, weight_rows)
+    weight_rows = min(max_weight_rows, max(_ROWS_PER_BLOCK, len(FEATURES) * train_tokens))
+    maxent = MaxEnt.untrained(leaf_mass, weight_rows, cells)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     replicas = max(cores, math.ceil(train_tokens / rounds / _TOKENS_PER_REPLICA))
     for turn in range(rounds):
         share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn).select("text")
-        _train_round(share, common_words[:_HISTORY_WORDS], maxent, replicas)
+        _train_round(share, common_words, bucket_leaves, maxent, replicas)
     rare_counts = counts.where(~is_common).select("word", "count")
-    return LanguageModel(train_tokens, int(words.sum()), common_words, common_counts, rare_counts, cell_mass, maxent)
+    return LanguageModel(
+        train_tokens, distinct_tokens, common_words, common_counts, rare_counts, bucket_leaves, leaf_mass, maxent
+    )
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -126,15 +125,17 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     spark = docs.sparkSession
     # Rank -1 takes the last entry: a rare word's count is joined in afterwards.
     log_counts = np.append(np.log10(model.common_counts + SMOOTHING), 0.0)
-    shared = spark.sparkContext.broadcast((model.common_words, log_counts, model.cell_mass, model.maxent))
+    shared = spark.sparkContext.broadcast(
+        (model.common_words, model.bucket_leaves, log_counts, model.leaf_mass, model.maxent)
+    )
 
     def score(batches: Batches) -> Results:
-        common_words, log_counts, cell_mass, maxent = shared.value
+        common_words, bucket_leaves, log_counts, leaf_mass, maxent = shared.value
         for batch in text_slices(batches):
             tokens = _Tokens.of(batch["text"])
-            features, cells, ranks = tokens.as_events(common_words)
+            features, leaves, ranks = tokens.as_events(common_words, bucket_leaves)
             bounds, rare = bounds_of(tokens.sizes), np.flatnonzero(ranks < 0)
-            per_count = maxent.log_probabilities(features, cells) - np.log10(cell_mass[cells])
+            per_count = maxent.log_probabilities(features, leaves) - np.log10(leaf_mass[leaves])
             sums = (np.add.reduceat(terms, bounds[:-1]) for terms in (per_count, log_counts[ranks]))
             yield batch["doc_id"], tokens.sizes, *sums, number_lists(tokens.words[rare], np.searchsorted(rare, bounds))
 
@@ -165,32 +166,56 @@ def _count_tokens(batches: Batches) -> Results:
     for batch in text_slices(batches):
         tokens = _Tokens.of(batch["text"])
         distinct = pa.array(tokens.words).dictionary_encode()
-        numbers, cells = distinct.indices.to_numpy(), np.empty(len(distinct.dictionary), np.int32)
-        cells[numbers] = tokens.shared_cells
-        yield distinct.dictionary, cells, np.bincount(numbers)
+        numbers, buckets = distinct.indices.to_numpy(), np.empty(len(distinct.dictionary), np.int32)
+        buckets[numbers] = tokens.buckets
+        yield distinct.dictionary, buckets, np.bincount(numbers)
+
 
+def _leaves(common_buckets: np.ndarray, common_counts: np.ndarray, rare: DataFrame) -> tuple[np.ndarray, ...]:
+    """The leaf of each bucket, and the mass and the cell of each leaf.
 
-def _train_round(texts: DataFrame, history_words: np.ndarray, maxent: MaxEnt, replicas: int) -> None:
+    The leaves are the common words, the buckets that hold rare words, and one per shared cell for its empty buckets.
+    """
+    by_bucket = rare.groupBy("bucket").agg(F.sum("count") + SMOOTHING * F.count("*")).toArrow().sort_by("bucket")
+    buckets, rare_mass = (column.to_numpy() for column in by_bucket.columns)
+    mass = np.concatenate([common_counts, rare_mass, np.zeros(_SHARED_CELLS)]) + SMOOTHING
+    cells = _OWN_CELLS + np.append(np.append(common_buckets, buckets) // _BUCKETS_PER_CELL, np.arange(_SHARED_CELLS))
+    # The commonest words have a cell each, so they take the fewest steps.
+    commonest = np.arange(min(_OWN_CELLS, len(common_counts)))
+    cells[commonest] = commonest
+    bucket_leaves = np.arange(len(mass) - _SHARED_CELLS, len(mass), dtype=np.int32).repeat(_BUCKETS_PER_CELL)
+    bucket_leaves[buckets] = len(common_counts) + np.arange(len(buckets))
+    return bucket_leaves, mass, cells
+
+
+def _train_round(
+    texts: DataFrame, common_words: np.ndarray, bucket_leaves: np.ndarray, maxent: MaxEnt, replicas: int
+) -> None:
     """Move the model by the replicas' mean change, each weighing in on a row by how often it updated that row."""
-    shared = texts.sparkSession.sparkContext.broadcast(maxent)
+    shared = texts.sparkSession.sparkContext.broadcast((common_words, bucket_leaves, maxent))
 
     def train_replica(batches: Batches) -> Results:
-        start, replica = shared.value, shared.value.replica()
+        common_words, bucket_leaves, start = shared.value
+        replica = start.replica()
         for batch in text_slices(batches):
-            features, cells, _ = _Tokens.of(batch["text"]).as_events(history_words)
-            replica.learn(features, cells)
-        steps = np.empty(len(start.weights), _STEP_TYPE)
-        steps["updates"], steps["change"] = replica.updates - start.updates, replica.weights - start.weights
-        bounds = np.append(np.arange(0, len(steps), _ROWS_PER_BLOCK), len(steps))
-        yield np.arange(len(bounds) - 1), binary_lists(steps, bounds)
+            features, leaves, _ = _Tokens.of(batch["text"]).as_events(common_words, bucket_leaves)
+            replica.learn(features, leaves)
+        for block, first in enumerate(range(0, len(start.weights), _ROWS_PER_BLOCK)):
+            rows = slice(first, first + _ROWS_PER_BLOCK)
+            steps = np.empty(len(start.weights[rows]), _STEP_TYPE)
+            steps["updates"] = replica.updates[rows] - start.updates[rows]
+            steps["change"] = replica.weights[rows] - start.weights[rows]
+            yield [block], [steps.tobytes()]
 
     blocks = math.ceil(len(maxent.weights) / _ROWS_PER_BLOCK)
-    steps = map_batches(texts.coalesce(replicas), train_replica, _STEPS)
-    while replicas > 1:
-        replicas = math.ceil(replicas / _REPLICAS_PER_MERGE)
-        dealt = steps.withColumn("merger", F.spark_partition_id() % replicas)
-        steps = map_groups(dealt, ["block", "merger"], _average_steps, _STEPS, blocks * replicas)
-    merged = flat_bytes(steps.toArrow().sort_by("block")["steps"].combine_chunks())[0].view(_STEP_TYPE)
+    # The shuffled changes are read once, and would otherwise stay on disk until the next garbage collection.
+    with scoped_settings(texts.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        steps = map_batches(texts.coalesce(replicas), train_replica, _STEPS)
+        while replicas > 1:
+            replicas = math.ceil(replicas / _REPLICAS_PER_MERGE)
+            dealt = steps.withColumn("merger", F.spark_partition_id() % replicas)
+            steps = map_groups(dealt, ["block", "merger"], _average_steps, _STEPS, blocks * replicas)
+        merged = flat_bytes(steps.toArrow().sort_by("block")["steps"].combine_chunks())[0].view(_STEP_TYPE)
     shared.destroy()
     if len(merged):
         maxent.weights += merged["change"]

@@ -1,19 +1,20 @@
 """A maximum-entropy next-token model with hashed features, for one batch of tokens at a time.
 
-A token is predicted in two steps, first its class and then its cell within the class, so each softmax has ``WIDTH``
-outcomes instead of ``WIDTH`` squared (Goodman, "Classes for fast maximum entropy training", 2001). Every feature of
-the history is hashed to one row of a weight table, which holds a weight per outcome. The weights tilt the cells'
-prior, so a table of zeros is the unigram model.
+A token is a leaf of a tree and is predicted in steps: its class, its cell within the class, and then its way down
+the cell's Huffman tree. So each softmax has ``WIDTH`` outcomes, however many leaves there are (Goodman, "Classes for
+fast maximum entropy training", 2001). At every node, each feature of the history is hashed to one row of a weight
+table, which holds a weight per outcome. The weights tilt the leaves' prior, so a table of zeros is the unigram model.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-from ledgermart.llm.arrays import mix64
+from ledgermart.llm.arrays import bounds_of, mix64
 
 WIDTH = 32
 CELLS = WIDTH * WIDTH
@@ -27,37 +28,43 @@ _RUNNING_SUM = np.triu(np.ones((WIDTH, WIDTH), np.float32))
 
 @dataclass
 class MaxEnt:
-    """The ``prior`` mass of each class's cells, the ``weights``, and each weight row's number of ``updates``."""
+    """The ``prior`` mass of each node's outcomes, the ``weights``, and each weight row's number of ``updates``.
+
+    A leaf or node hangs in a *slot*: its parent's number times ``WIDTH``, plus its outcome there. Node 0 is the root.
+    """
 
     prior: np.ndarray
+    leaf_slots: np.ndarray
+    node_slots: np.ndarray
     weights: np.ndarray
     updates: np.ndarray
 
     @classmethod
-    def untrained(cls, cell_mass: np.ndarray, rows: int) -> MaxEnt:
-        """The model that predicts every cell in proportion to its mass."""
-        prior = (cell_mass / cell_mass.sum()).astype(np.float32).reshape(WIDTH, WIDTH)
-        return cls(prior, np.zeros((rows, WIDTH), np.float32), np.zeros(rows))
-
-    def log_probabilities(self, features: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        """The log10 probability of each token's cell, given its history."""
-        result = np.zeros(len(cells))
-        for batch in _batches(len(cells)):
-            for _, odds, outcomes in self._predict(features[:, batch], cells[batch]):
-                result[batch] += np.log10(odds[np.arange(len(outcomes)), outcomes] / (odds @ _RUNNING_SUM[:, -1]))
+    def untrained(cls, leaf_mass: np.ndarray, rows: int, cells: np.ndarray | None = None) -> MaxEnt:
+        """The model that predicts every leaf in proportion to its mass. Without ``cells``, each has its own."""
+        tree = _grow_tree(leaf_mass / leaf_mass.sum(), np.arange(len(leaf_mass)) if cells is None else cells)
+        return cls(*tree, np.zeros((rows, WIDTH), np.float32), np.zeros(rows))
+
+    def log_probabilities(self, features: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """The log10 probability of each token's leaf, given its history."""
+        result = np.zeros(len(leaves))
+        for batch in _batches(len(leaves)):
+            for tokens, _, odds, outcomes in self._predict(features[:, batch], leaves[batch]):
+                shares = odds[np.arange(len(outcomes)), outcomes] / (odds @ _RUNNING_SUM[:, -1])
+                result[batch.start + tokens] += np.log10(shares)
         return result
 
-    def learn(self, features: np.ndarray, cells: np.ndarray) -> None:
+    def learn(self, features: np.ndarray, leaves: np.ndarray) -> None:
         """One pass of minibatch stochastic gradient ascent. A row's rate falls with the root of its number of updates.
 
         The gradient is the true outcome less the model's expected one. An outcome drawn from the model estimates
         that expectation without bias, so a token changes two weights per feature instead of all ``WIDTH``.
         """
-        random = np.random.default_rng(len(cells))
-        order = random.permutation(len(cells))
-        features, cells, flat_weights = features.take(order, axis=1), cells[order], self.weights.reshape(-1)
-        for batch in _batches(len(cells)):
-            for rows, odds, outcomes in self._predict(features[:, batch], cells[batch]):
+        random = np.random.default_rng(len(leaves))
+        order = random.permutation(len(leaves))
+        features, leaves, flat_weights = features.take(order, axis=1), leaves[order], self.weights.reshape(-1)
+        for batch in _batches(len(leaves)):
+            for _, rows, odds, outcomes in self._predict(features[:, batch], leaves[batch]):
                 running = odds @ _RUNNING_SUM
                 drawn = (running > running[:, -1:] * random.random((len(odds), 1), np.float32)).argmax(axis=1)
                 before = self.updates[rows]
@@ -70,20 +77,22 @@ class MaxEnt:
 
     def replica(self) -> MaxEnt:
         """A copy to train. Arrays that were unpickled miss NumPy's fast scattered addition, so they are made anew."""
-        return MaxEnt(self.prior.astype(np.float32), self.weights.astype(np.float32), self.updates.astype(np.float64))
-
-    def _predict(self, features: np.ndarray, cells: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each of the two steps: the weight rows used, the odds of all outcomes, and the true outcomes."""
-        classes, members = np.divmod(cells, WIDTH)
-        class_step = features, self.prior.sum(axis=1), classes
-        member_step = mix64(features + classes.astype(np.uint64)), self.prior.take(classes, axis=0), members
-        for hashes, prior, outcomes in (class_step, member_step):
+        return replace(self, weights=self.weights.astype(np.float32), updates=self.updates.astype(np.float64))
+
+    def _predict(self, features: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each step towards the root: the tokens that take it, their weight rows, all odds, and the outcomes."""
+        tokens, slots = np.arange(len(leaves)), self.leaf_slots[leaves]
+        while len(tokens):
+            nodes, outcomes = np.divmod(slots, WIDTH)
+            hashes = mix64(features.take(tokens, axis=1) + nodes.astype(np.uint64))
             rows = ((hashes >> 32) * len(self.weights) >> 32).astype(np.int64)
-            yield rows, np.exp(self.weights.take(rows, axis=0).sum(axis=0)) * prior, outcomes
+            odds = np.exp(self.weights.take(rows, axis=0).sum(axis=0)) * self.prior.take(nodes, axis=0)
+            yield tokens, rows, odds, outcomes
+            tokens, slots = tokens[nodes > 0], self.node_slots[nodes[nodes > 0]]
 
 
 def history_features(symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """One hash per feature and token, from the tokens' positive ``symbols`` and their ``places`` in their texts."""
+    """One hash per feature and token, from the tokens' nonzero ``symbols`` and their ``places`` in their texts."""
     features = np.empty((len(FEATURES), len(symbols)), np.uint64)
     for number, distances in enumerate(FEATURES):
         hashes = np.full(len(symbols), (number + 1) << 32, np.uint64)
@@ -93,5 +102,26 @@ def history_features(symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
     return features
 
 
+def _grow_tree(mass: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The prior, the leaves' slots and the nodes' slots. Within a cell, the lightest leaves lie deepest."""
+    leaves, sizes = len(mass), np.bincount(cells, minlength=CELLS)
+    nodes = 1 + WIDTH + ((sizes + WIDTH - 3) // (WIDTH - 1)).sum()
+    prior, slots = np.zeros((nodes, WIDTH)), np.zeros(leaves + nodes, np.int32)
+    node = 1 + WIDTH
+    for cell, members in enumerate(np.split(np.argsort(cells), bounds_of(sizes)[1:-1])):
+        heap = sorted(zip(mass[members].tolist(), members.tolist()))
+        while len(heap) > 1:
+            # Only the first node may be partly empty, so that all those above it are full.
+            masses, children = zip(*(heapq.heappop(heap) for _ in range((len(heap) - 2) % (WIDTH - 1) + 2)))
+            prior[node, : len(masses)] = masses
+            slots[list(children)] = WIDTH * node + np.arange(len(children))
+            heapq.heappush(heap, (sum(masses), leaves + node))
+            node += 1
+        for cell_mass, top in heap:
+            prior.flat[WIDTH + cell], slots[top] = cell_mass, WIDTH + cell
+    prior[0], slots[leaves + 1 : leaves + 1 + WIDTH] = prior[1 : 1 + WIDTH].sum(axis=1), np.arange(WIDTH)
+    return prior.astype(np.float32), slots[:leaves], slots[leaves:]
+
+
 def _batches(size: int) -> Iterator[slice]:
     return (slice(start, start + _BATCH_TOKENS) for start in range(0, size, _BATCH_TOKENS))

@@ -59,6 +59,31 @@ def test_word_order_and_words_further_back_are_learned(spark):
     assert matching[4] > max(mismatched[4], reversed_order[4]) + 0.5
 
 
+@pytest.mark.parametrize("max_common_words", [1 << 20, 1])
+def test_uncommon_words_that_start_alike_are_told_apart_as_history_and_as_outcome(spark, max_common_words):
+    commoner = " ".join(f"w{number}" for number in range(2100))
+    pairs = ["thermal w1", "theatre w2", "w3 thermal", "w4 theatre"]
+    swapped = ["theatre w1", "thermal w2", "w3 theatre", "w4 thermal"]
+    training = documents(spark, enumerate([commoner] * 90 + pairs * 40)).coalesce(1)
+    model = train_language_model(training, rounds=1, max_common_words=max_common_words)
+    scored = score_documents(documents(spark, enumerate(pairs + swapped)), model)
+    scores = [score for _, score in rows_of(scored, "doc_id", "score")]
+    assert all(right > wrong + 0.5 for right, wrong in zip(scores[:4], scores[4:]))
+
+
+def test_leaves_that_share_cells_start_at_their_mass_and_sum_to_one_after_training():
+    chance = np.random.default_rng(0)
+    cells = np.repeat([0, 5, 40, 41, 42, CELLS - 1], [1, 2, 32, 33, 63, 3000])
+    leaves, all_leaves = chance.zipf(1.2, 20_000) % len(cells), np.arange(len(cells))
+    mass = np.bincount(leaves, minlength=len(cells)) + 0.1
+    features = history_features(leaves + 1, np.arange(len(leaves)))
+    same_history = np.repeat(features[:, [500]], len(cells), axis=1)
+    model = MaxEnt.untrained(mass, 512, cells)
+    assert 10 ** model.log_probabilities(same_history, all_leaves) == pytest.approx(mass / mass.sum(), rel=1e-4)
+    model.learn(features, leaves)
+    assert (10 ** model.log_probabilities(same_history, all_leaves)).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_odd_rows_get_exact_counts_through_the_join_for_rare_words(spark):
     training = [*ODD_DOCUMENTS, (8, "THE the The end")]
     asked = [*training, (9, prose(1, vocabulary=9000)), (9, "another text under that id")]
