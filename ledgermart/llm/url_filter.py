@@ -56,15 +56,15 @@ def label_by_host_words(pages: DataFrame, words: Sequence[str] = ABUSE_WORDS) ->
 
 
 def train_url_model(labelled: DataFrame, max_examples: int = 1_000_000, trees: int = 10, depth: int = 3) -> UrlModel:
-    """Learn from rows with a ``url`` and a boolean ``blocked``, or from a sample of about ``max_examples`` of them.
+    """Learn from rows with a ``url`` and a boolean ``blocked``.
 
-    Rows without a label are passed over, and repeated rows count once. Without any, every URL scores 0.5.
+    The suffix statistics count all of them, and the trees are fitted on at most about ``max_examples``. Rows without
+    a label are passed over, and repeated rows count once. Without any, every URL scores 0.5.
     """
     labelled = labelled.select("url", F.col("blocked").cast("int").alias("label")).dropna(subset="label")
     one_in = max(1, math.ceil(labelled.count() / max_examples))
-    sample = labelled.where(F.pmod(F.xxhash64("url"), F.lit(one_in)) == 0).distinct()
     with scratch_space(labelled.sparkSession) as save:
-        parsed = save(_parse(sample, F.col("label")))
+        parsed = _parse(save(labelled.distinct()), F.col("label"))
         size, block_rate = parsed.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.5))).first()
         suffixes = materialize(
             parsed.groupBy("suffix").agg(
@@ -72,7 +72,8 @@ def train_url_model(labelled: DataFrame, max_examples: int = 1_000_000, trees: i
                 ((F.sum("label") + _SUFFIX_PRIOR * block_rate) / (F.count("*") + _SUFFIX_PRIOR)).alias("suffix_rate"),
             )
         )
-        examples = save(_with_features(parsed, suffixes, block_rate).select("features", "label"))
+        sample = parsed.where(F.pmod(F.xxhash64("url"), F.lit(one_in)) == 0)
+        examples = save(_with_features(sample, suffixes, block_rate).select("features", "label"))
         return UrlModel(fit_boosted_trees(examples, trees, depth), suffixes, block_rate)
 
 

@@ -56,6 +56,17 @@ def test_held_out_urls_are_judged_right(spark):
     assert rows_of(judged.select("blocked", "verdict").distinct()) == [(False, "allow"), (True, "block")]
 
 
+def test_suffix_statistics_count_the_urls_outside_the_sample_of_the_trees(spark):
+    # The URLs and their suffixes are made up for the test.
+    common = [(f"https://site.example/{number}", False) for number in range(170)]
+    rare = [(f"https://site.rare{number}/", True) for number in range(30)]
+    model = train_url_model(frame(spark, common + rare * 2, LABELLED), max_examples=20, trees=1, depth=1)
+    found = {suffix: rest for suffix, *rest in rows_of(model.suffixes, "suffix", "suffix_share", "suffix_rate")}
+    assert found.pop("example") == pytest.approx([170 / 200, 3 / 190])
+    assert found == {f"rare{number}": pytest.approx([1 / 200, 4 / 21]) for number in range(30)}
+    assert model.block_rate == pytest.approx(30 / 200)
+
+
 def test_boosting_learns_what_no_single_tree_can(spark):
     points = np.random.default_rng(0).random((4000, 3))
     rows = spark.createDataFrame(pa.table({"features": points.tolist(), "label": (points.sum(axis=1) > 1.5) * 1}))
