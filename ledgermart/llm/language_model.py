@@ -10,6 +10,7 @@ whole vocabulary and stays distributed.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.llm.arrays import bounds_of, enumerate_lists, flat_bytes, mix64, number_lists
+from ledgermart.llm.arrays import bounds_of, enumerate_lists, mix64, number_lists
 from ledgermart.llm.maxent import CELLS, FEATURES, WIDTH, MaxEnt, history_features
 from ledgermart.llm.words import split_words
 from ledgermart.llm.workers import Batches, Results, map_batches, map_groups, text_slices
@@ -32,10 +33,11 @@ _SHARED_CELLS = 256
 _OWN_CELLS = CELLS - _SHARED_CELLS
 _BUCKETS_PER_CELL = 4096
 _TOKENS_PER_REPLICA = 1 << 23
+_TOKENS_PER_COPIED_ROW = 4
 _REPLICAS_PER_MERGE = 256
 _ROWS_PER_BLOCK = 2048
 _STEP_TYPE = np.dtype([("updates", "<f4"), ("change", "<f2", WIDTH)])
-_STEPS = "block long, steps binary"
+_STEPS = "block long, rows int, nonzero binary, values binary"
 
 
 @dataclass(frozen=True)
@@ -84,8 +86,8 @@ def train_language_model(
     In a round, every task improves a replica of the weights on its own texts, and a shuffle averages the changes
     (McDonald, Hall and Mann, "Distributed training strategies for the structured perceptron", 2010). The weight table
     has a row for each feature of each training token, up to ``max_weight_rows``. A row takes 136 bytes, so by default
-    a copy takes at most 71 MB. A word is *common* if it makes up at least one in ``max_common_words`` tokens, so no
-    more than that many are ever broadcast.
+    a copy takes at most 71 MB; a replica sends only the weights that its texts changed. A word is *common* if it makes
+    up at least one in ``max_common_words`` tokens, so no more than that many are ever broadcast.
 
     Every row counts, also a repeated one; a null or empty text is one end token. No rows give a model that knows
     no token.
@@ -104,8 +106,7 @@ def train_language_model(
 
     weight_rows = min(max_weight_rows, max(_ROWS_PER_BLOCK, len(FEATURES) * train_tokens))
     maxent = MaxEnt.untrained(leaf_mass, weight_rows, cells)
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    replicas = max(cores, math.ceil(train_tokens / rounds / _TOKENS_PER_REPLICA))
+    replicas = _count_replicas(train_tokens / rounds, weight_rows, docs.sparkSession.sparkContext.defaultParallelism)
     for turn in range(rounds):
         share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn).select("text")
         _train_round(share, common_words, bucket_leaves, maxent, replicas)
@@ -188,6 +189,15 @@ def _leaves(common_buckets: np.ndarray, common_counts: np.ndarray, rare: DataFra
     return bucket_leaves, mass, cells
 
 
+def _count_replicas(tokens: float, weight_rows: int, cores: int) -> int:
+    """How many tasks share a round's tokens: enough to bound each one's work, and more while there are cores for them.
+
+    Each costs a copy of the weights and a shuffle of its changes, so a core is only taken if the tokens outweigh that.
+    """
+    worth_a_copy = math.ceil(tokens / (_TOKENS_PER_COPIED_ROW * weight_rows))
+    return max(1, min(cores, worth_a_copy), math.ceil(tokens / _TOKENS_PER_REPLICA))
+
+
 def _train_round(
     texts: DataFrame, common_words: np.ndarray, bucket_leaves: np.ndarray, maxent: MaxEnt, replicas: int
 ) -> None:
@@ -205,7 +215,7 @@ def _train_round(
             steps = np.empty(len(start.weights[rows]), _STEP_TYPE)
             steps["updates"] = replica.updates[rows] - start.updates[rows]
             steps["change"] = replica.weights[rows] - start.weights[rows]
-            yield [block], [steps.tobytes()]
+            yield from _pack_steps(block, steps)
 
     blocks = math.ceil(len(maxent.weights) / _ROWS_PER_BLOCK)
     # The shuffled changes are read once, and would otherwise stay on disk until the next garbage collection.
@@ -215,17 +225,34 @@ def _train_round(
             replicas = math.ceil(replicas / _REPLICAS_PER_MERGE)
             dealt = steps.withColumn("merger", F.spark_partition_id() % replicas)
             steps = map_groups(dealt, ["block", "merger"], _average_steps, _STEPS, blocks * replicas)
-        merged = flat_bytes(steps.toArrow().sort_by("block")["steps"].combine_chunks())[0].view(_STEP_TYPE)
+        merged = steps.toArrow()
     shared.destroy()
-    if len(merged):
-        maxent.weights += merged["change"]
-        maxent.updates += merged["updates"]
+    for block, mean in zip(merged["block"].to_pylist(), _unpack_steps(merged)):
+        rows = slice(block * _ROWS_PER_BLOCK, (block + 1) * _ROWS_PER_BLOCK)
+        maxent.weights[rows] += mean["change"]
+        maxent.updates[rows] += mean["updates"]
 
 
 def _average_steps(block: pa.RecordBatch) -> Results:
-    steps = flat_bytes(block["steps"])[0].view(_STEP_TYPE).reshape(block.num_rows, -1)
+    steps = np.stack(list(_unpack_steps(block)))
     mean = np.empty(steps.shape[1], _STEP_TYPE)
     mean["updates"] = steps["updates"].sum(axis=0)
     shares = steps["updates"] / np.maximum(mean["updates"], 1)
     mean["change"] = sum(share[:, None] * change for share, change in zip(shares, steps["change"]))
-    yield block["block"][:1], [mean.tobytes()]
+    yield from _pack_steps(block["block"][0].as_py(), mean)
+
+
+def _pack_steps(block: int, steps: np.ndarray) -> Results:
+    """A block's steps as their nonzero pairs of bytes and a bitmap of where those lie, or nothing if all are zero."""
+    pairs = steps.view(np.uint16)
+    nonzero = pairs != 0
+    if nonzero.any():
+        yield [block], [len(steps)], [np.packbits(nonzero).tobytes()], [pairs.compress(nonzero).tobytes()]
+
+
+def _unpack_steps(packed: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
+    for rows, nonzero, values in zip(packed["rows"], packed["nonzero"], packed["values"]):
+        steps = np.zeros(rows.as_py(), _STEP_TYPE)
+        places = np.flatnonzero(np.unpackbits(np.frombuffer(nonzero.as_buffer(), np.uint8)).view(bool))
+        steps.view(np.uint16)[places] = np.frombuffer(values.as_buffer(), np.uint16)
+        yield steps

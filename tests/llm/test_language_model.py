@@ -7,10 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ledgermart.llm import language_model
 from ledgermart.llm.language_model import score_documents, train_language_model
-from ledgermart.llm.maxent import CELLS, MaxEnt, history_features
+from ledgermart.llm.maxent import CELLS, FEATURES, MaxEnt, history_features
 from ledgermart.llm.queries import language_model_scores
 from ledgermart.llm.words import split_words
+from ledgermart.llm.workers import map_batches
 from ledgermart.specs import spec_sql
 from tests.llm.support import (
     ODD_DOCUMENTS,
@@ -84,6 +86,56 @@ def test_leaves_that_share_cells_start_at_their_mass_and_sum_to_one_after_traini
     assert (10 ** model.log_probabilities(same_history, all_leaves)).sum() == pytest.approx(1, abs=1e-5)
 
 
+@pytest.fixture
+def sent_steps(monkeypatch):
+    """Collects what the replicas send to be averaged, as one Arrow table per round."""
+    sent = []
+
+    def collecting(rows, compute, schema):
+        result = map_batches(rows, compute, schema)
+        if "block" in result.columns:
+            sent.append(result.toArrow())
+        return result
+
+    monkeypatch.setattr(language_model, "map_batches", collecting)
+    return sent
+
+
+def test_what_the_replicas_send_follows_their_texts_and_not_the_size_of_the_weight_table(spark, sent_steps):
+    for count in (150, 750):
+        training = documents(spark, [(seed, prose(seed)) for seed in range(count)])
+        assert len(train_language_model(training, max_weight_rows=1 << 15).maxent.weights) == 1 << 15
+    few_texts, five_times_as_many = np.reshape([steps.nbytes for steps in sent_steps], (2, -1)).sum(axis=1)
+    assert five_times_as_many > 2 * few_texts
+
+
+@pytest.mark.parametrize(("count", "replicas"), [(100, 1), (250, 2)])
+def test_replicas_are_added_with_the_tokens_and_learn_from_every_one(spark, sent_steps, count, replicas):
+    training = documents(spark, [(seed, prose(seed, vocabulary=500)) for seed in range(count)])
+    model = train_language_model(training, rounds=1, max_weight_rows=2048)
+    assert sent_steps[0]["block"].to_pylist() == [0] * min(replicas, spark.sparkContext.defaultParallelism)
+    # So few words have a cell each, which a token reaches in two steps.
+    assert model.maxent.updates.sum() == 2 * len(FEATURES) * 61 * count
+
+
+@pytest.mark.parametrize("texts", [[], [prose(1, 900)], [prose(1, 900), None, prose(2, 70_000)]], ids=len)
+def test_a_round_moves_every_weight_by_the_weighted_mean_of_the_replicas(spark, texts):
+    model = train_language_model(documents(spark, [(1, prose(0, 2000))]), rounds=1, max_weight_rows=4099)
+    start = model.maxent.replica()
+    updates, weighted_changes = np.zeros_like(start.updates), np.zeros(start.weights.shape)
+    for text in texts:
+        replica, tokens = start.replica(), language_model._Tokens.of(pa.array([text], pa.string()))
+        replica.learn(*tokens.as_events(model.common_words, model.bucket_leaves)[:2])
+        updates += replica.updates - start.updates
+        weighted_changes += (replica.updates - start.updates)[:, None] * (replica.weights - start.weights)
+
+    one_per_task = spark.sparkContext.parallelize([(text,) for text in texts], len(texts) or 1).toDF("text string")
+    language_model._train_round(one_per_task, model.common_words, model.bucket_leaves, model.maxent, len(texts) or 1)
+    assert (model.maxent.updates == start.updates + updates).all()
+    mean_change = weighted_changes / np.maximum(updates, 1)[:, None]
+    np.testing.assert_allclose(model.maxent.weights - start.weights, mean_change, rtol=1e-3, atol=1e-4)
+
+
 def test_odd_rows_get_exact_counts_through_the_join_for_rare_words(spark):
     training = [*ODD_DOCUMENTS, (8, "THE the The end")]
     asked = [*training, (9, prose(1, vocabulary=9000)), (9, "another text under that id")]
