@@ -9,14 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgermart.operators.merge import absent_from, merge
 from ledgermart.operators.ranking import with_serial_ids
 from ledgermart.operators.rows import union_all
 from ledgermart.operators.versions import earliest
-from ledgermart.sources.scratch import scratch_space
 from ledgermart.sources.table import Marks, Table
 
 
@@ -29,15 +28,17 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[s
     if "id" not in table.snapshot().columns:
         merge(table, rows.select(*keys), lambda stored: _winners(stored, _with_lineage(rows), keys, order))
         return
-    last_id = _last_id(table)
-    with scratch_space(table.spark) as save:
+    last_id, written = _last_id(table), Observation()
 
-        def resolve(stored: DataFrame) -> DataFrame:
-            winners = save(_winners(stored, _with_lineage(rows), keys, order))
-            new = with_serial_ids(winners.where("id IS NULL"), ["first_arrival"], "id", last_id)
-            return winners.where("id IS NOT NULL").unionByName(new)
+    def resolve(stored: DataFrame) -> DataFrame:
+        winners = _winners(stored, _with_lineage(rows), keys, order)
+        # New keys have no id, so they sort first and take the lowest numbers.
+        numbered = with_serial_ids(winners, ["id", "first_arrival"], "next_id", last_id)
+        # The write itself reports the greatest id. A maximum stays right if a task runs twice.
+        greatest_id = F.greatest(F.max("id"), F.lit(last_id)).alias("last_id")
+        return numbered.withColumn("id", F.coalesce("id", "next_id")).observe(written, greatest_id)
 
-        merge(table, rows.select(*keys), resolve, partial(_id_mark, at_least=last_id))
+    merge(table, rows.select(*keys), resolve, lambda _: written.get)
 
 
 def insert_new(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:

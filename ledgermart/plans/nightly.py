@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from ledgermart.models.star_tables import BUILD, built_models, model_table, upda
 from ledgermart.operators.joins import lookup
 from ledgermart.operators.rows import union_labelled
 from ledgermart.plans.feeds import Feeds
+from ledgermart.schemas import Columns
+from ledgermart.sources.table import Table, day_of_folder
 from ledgermart.sources.warehouse import Warehouse
 
 # The columns by which each model's rows are summarized, and the amount that is added up.
@@ -40,23 +43,16 @@ def run_nightly(feeds: Feeds, warehouse: Warehouse, run_date: date) -> DataFrame
     now = warehouse.pointer(BUILD).get()
 
     def marked_rows(name: str) -> DataFrame:
-        """Only the folders that were exchanged are compared."""
-        columns, folders = now[name]["columns"], set(now[name]["folders"])
-        earlier = set(before[name]["folders"]) if before else set()
-        kept, added, retired = (
-            model_table(warehouse, name).read_folders(columns, part).drop(_NOT_COMPARED)
-            for part in (folders & earlier, folders - earlier, earlier - folders)
-        )
-        as_before = F.lit(True).alias("as_before")
-        compared = lookup(added, retired.distinct().select("*", as_before), added.columns)
-        return kept.select("*", as_before).unionByName(compared).selectExpr("as_before", *_SUMMARIZED.get(name, []))
+        earlier = before[name]["folders"] if before else ()
+        compared = _compare_with_earlier(model_table(warehouse, name), earlier, **now[name])
+        return compared.selectExpr("as_before", *_SUMMARIZED.get(name, []))
 
     totals = (
         union_labelled("model_name", {name: marked_rows(name) for name in STAR_MODELS})
         .groupBy("model_name", "coin_symbol", "crypto_key", "date_key")
         .agg(
             F.count("*").alias("row_count"),
-            F.count_if(F.isnull("as_before")).alias("changed_rows"),
+            F.count_if(~F.col("as_before")).alias("changed_rows"),
             F.coalesce(F.sum("cents").cast("decimal(38,18)"), F.sum("price")).alias("usd_total"),
         )
     )
@@ -64,3 +60,26 @@ def run_nightly(feeds: Feeds, warehouse: Warehouse, run_date: date) -> DataFrame
     return lookup(lookup(totals, dates, ["date_key"]), coins, ["crypto_key"]).selectExpr(
         "model_name", "coalesce(coin_symbol, symbol) AS symbol", "full_date", "row_count", "changed_rows", "usd_total"
     )
+
+
+def _compare_with_earlier(
+    model: Table, earlier: Collection[str], columns: Columns, folders: Collection[str]
+) -> DataFrame:
+    """The rows in a model's ``folders``, each marked ``as_before`` if the ``earlier`` folders hold an equal row.
+
+    Equal rows have the same day, so only days whose folder was exchanged are compared. Their old and new rows are
+    grouped in one pass, and each group then gives back its new rows.
+    """
+    added, retired = set(folders) - set(earlier), set(earlier) - set(folders)
+    days = set(map(day_of_folder, added)) & set(map(day_of_folder, retired))
+    exchanged = {folder for folder in added | retired if day_of_folder(folder) in days}
+    is_added = F.col("_folder").isin(added)
+    settled = model.scan(columns, set(folders) - exchanged).withColumn("as_before", ~is_added)
+    compared = (
+        model.scan(columns, exchanged)
+        .groupBy(*(name for name in columns if name != _NOT_COMPARED))
+        .agg(F.bool_or(~is_added).alias("as_before"), F.count_if(is_added).cast("int").alias("copies"))
+        .withColumn("as_before", F.explode(F.array_repeat("as_before", F.col("copies"))))
+        .drop("copies")
+    )
+    return settled.select(*compared.columns).unionByName(compared)

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from ledgermart.schemas import DATASET_TABLES, ddl
+from ledgermart.session import scoped_settings
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -67,6 +68,26 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plans_run_by(spark, action):
+    """The final physical plan of every query that an action runs, as a list of each plan's steps."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def last_query():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    before = last_query()
+    with scoped_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        action()
+    plans = [store.planGraph(query).allNodes() for query in range(before + 1, last_query() + 1)]
+    return [[steps.apply(index).desc() for index in range(steps.size())] for steps in plans]
+
+
+def scans_of(plans, path):
+    """The file scans in ``plans_run_by`` whose location has ``path`` in it."""
+    return [step for plan in plans for step in plan if step.startswith("FileScan") and path in step]
+
+
 def run_sql(data_dir, sql):
     """Run SQL on DuckDB over a dataset; gives the columns with their Spark types, and the rows."""
     with duckdb.connect() as connection:
