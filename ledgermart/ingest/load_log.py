@@ -10,6 +10,7 @@ from ledgermart.operators.merge import insert_absent, merge, replace_keys, unsee
 from ledgermart.operators.rows import no_rows, union_all
 from ledgermart.schemas import CHAIN_RESPONSES, FEEDS, MARKET_FEED, Columns
 from ledgermart.sources.responses import LOGGED_FIELDS, call_failed, request_day
+from ledgermart.sources.scratch import scratch_space
 from ledgermart.sources.table import Table
 from ledgermart.sources.warehouse import Warehouse
 
@@ -61,11 +62,12 @@ class LoadLog:
         The quarantine changes last, so a replay that stops earlier finds its responses there again.
         """
         revised = verdicts.withColumn("replayed", F.col("verdict") == "loaded").select(*_LOG_COLUMNS)
-        as_before = refused.intersect(responses.select("response_seq", "reason"))
-        changed = revised.join(as_before, "response_seq", "left_anti")
-        still_refused = _with_bodies(refused.subtract(as_before), responses)
-        replace_keys(self.entries, changed, ["response_seq"])
-        merge(self.quarantine, changed.select("response_seq"), lambda stored: still_refused)
+        earlier = responses.select("response_seq", "reason")
+        still_refused = _with_bodies(refused.subtract(earlier), responses)
+        with scratch_space(self.entries.spark) as save:
+            changed = save(revised.join(refused.intersect(earlier), "response_seq", "left_anti"))
+            replace_keys(self.entries, changed, ["response_seq"])
+            merge(self.quarantine, changed.select("response_seq"), lambda stored: still_refused)
 
 
 def read_load_log(warehouse: Warehouse) -> DataFrame:
@@ -74,8 +76,11 @@ def read_load_log(warehouse: Warehouse) -> DataFrame:
 
 
 def read_quarantine(warehouse: Warehouse) -> DataFrame:
-    """The responses of all feeds that were set aside."""
-    return union_all(LoadLog(warehouse, feed).quarantined() for feed in FEEDS)
+    """The responses of all feeds that were set aside.
+
+    ``feed`` is a constant in each part, so a filter on it drops the other feeds' tables from the plan.
+    """
+    return union_all(LoadLog(warehouse, feed).quarantined().withColumn("feed", F.lit(feed)) for feed in FEEDS)
 
 
 def summarize_loads(verdicts: DataFrame) -> DataFrame:

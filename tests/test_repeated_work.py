@@ -2,13 +2,14 @@
 
 from datetime import date, datetime
 
-from ledgermart.ingest.loader import load_chain
+from ledgermart.ingest.load_log import read_load_log, read_quarantine
+from ledgermart.ingest.loader import load_chain, replay_quarantine
 from ledgermart.models.star_tables import update_star
 from ledgermart.plans.feeds import Feeds
 from ledgermart.plans.nightly import run_nightly
-from ledgermart.schemas import CHAIN_RESPONSES, MARKET_RESPONSES
+from ledgermart.schemas import CHAIN_RESPONSES, COINS, MARKET_RESPONSES
 from ledgermart.session import scoped_settings
-from tests.builders import CHAINS, stored_block, stored_tx, tx_page, tx_record
+from tests.builders import CHAINS, block_record, blocks_page, stored_block, stored_tx, tx_page, tx_record
 from tests.support import frame, plan_of, plans_run_by, rows_of, scans_of, write_dataset
 
 EVE, RUN_DATE = date(2024, 1, 30), date(2024, 1, 31)
@@ -68,3 +69,31 @@ def test_the_nightly_summary_compares_in_one_scan_and_counts_copies_and_nulls(sp
     summary = run_nightly(feeds, warehouse, RUN_DATE).where("model_name = 'fct_transactions_star'")
     assert rows_of(summary.drop("model_name")) == [("BTC", date(2024, 1, 3), 1, 1, 10), ("BTC", EVE, 5, 1, 12)]
     assert plan_of(summary).count("FileScan parquet [transaction_pk") == 1
+
+
+def test_one_feed_of_the_quarantine_is_read_without_the_others(warehouse):
+    load(warehouse.initialize(), blocks_page(1, block_record(1, hash=None)), tx_page(2, tx_record("orphan", 1)))
+    refused = read_quarantine(warehouse).where("feed = 'blocks'")
+    assert rows_of(refused, "response_seq", "feed", "reason") == [(1, "blocks", "not_null")]
+    assert plan_of(refused).count("FileScan") == 1
+
+
+def test_a_replay_finds_the_changed_verdicts_once_among_copies_and_null_keys(spark, warehouse):
+    pages = [
+        tx_page(1, tx_record("early", 1)),
+        blocks_page(2, block_record(1)),
+        tx_page(3, tx_record(None, 1)),
+        tx_page(4, tx_record("other-reason", 1), coin="ltc"),
+    ]
+    load(warehouse.initialize(), *pages, *pages)
+    warehouse.coins.append(frame(spark, [("LTC", "Litecoin", None)], COINS))
+    plans = plans_run_by(spark, lambda: replay_quarantine(warehouse))
+    assert rows_of(read_quarantine(warehouse), "response_seq", "reason") == [(3, "not_null"), (4, "missing_block")]
+    assert rows_of(read_load_log(warehouse), "response_seq", "reason", "replayed") == [
+        (1, None, True),
+        (2, None, False),
+        (3, "not_null", False),
+        (4, "missing_block", False),
+    ]
+    log_updates = [plan for plan in plans if scans_of([plan], f"{warehouse.root}/load_log/")]
+    assert log_updates and not scans_of(log_updates, f"{warehouse.root}/quarantine/")
