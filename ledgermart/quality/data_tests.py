@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.operators.joins import lookup, missing_keys
+from ledgermart.operators.rows import union_all
 from ledgermart.sources.scratch import materialize
 
 Models = Mapping[str, DataFrame]
@@ -82,12 +83,45 @@ def needed_models(tests: Sequence[DataTest], known: Iterable[str]) -> list[str]:
     return [name for name in known if name in named or any(test.kind == "singular" for test in tests)]
 
 
+def count_links_and_rules(models: Models, links: Sequence[DataTest], rules: Sequence[DataTest]) -> Sequence[int]:
+    """The failures of one model's ``relationships`` tests, then those of its row rules, from a single scan.
+
+    Each row stands once for every link, with only that link's key. One grouping then brings a key's rows and its
+    parents together, so there is no join, and each task passes on a hot key only once.
+    """
+    model, link = models[links[0].model], F.col("_link")
+    keys, parents, orphans = {}, [], []
+    for number, test in enumerate(links):
+        key = {f"_key_{number}_{index}": F.expr(column) for index, column in enumerate(_as_list(test.column))}
+        parent = models[test.parent].selectExpr(*_as_list(test.parent_column)).toDF(*key)
+        if parent.dtypes != model.withColumns(key).select(*key).dtypes:
+            raise ValueError(f"{test.label} differs in type from its parent, so the two cannot be grouped together")
+        keys |= {name: F.when(link == number, value) for name, value in key.items()}
+        parents.append(parent.withColumns({"_link": F.lit(number), "_is_parent": F.lit(True)}))
+        orphans.append(F.when(_is_filled(key) & ~F.col("_has_parent"), F.col("_rows")))
+
+    faults = {f"_fault_{number}": test.fails() for number, test in enumerate(rules)}
+    per_link = model.withColumn("_link", F.explode(F.lit(list(range(len(links))))))
+    children = per_link.withColumns(keys | faults).select("_link", *keys, *faults, F.lit(False).alias("_is_parent"))
+    per_key = union_all([children, *parents]).groupBy("_link", *keys).agg(
+        F.bool_or("_is_parent").alias("_has_parent"),
+        F.count_if(~F.col("_is_parent")).alias("_rows"),
+        *(F.count_if(name).alias(name) for name in faults),
+    )
+    failures = [*orphans, *(F.when(link == 0, F.col(name)) for name in faults)]
+    return per_key.agg(*(F.zeroifnull(F.sum(rows)) for rows in failures)).first()
+
+
 def _as_list(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
 
 
+def _is_filled(columns: Iterable[str]) -> Column:
+    return F.expr(" AND ".join(f"({column}) IS NOT NULL" for column in columns))
+
+
 def _filled(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.where(" AND ".join(f"({column}) IS NOT NULL" for column in columns))
+    return rows.where(_is_filled(columns))
 
 
 def _repeated_values(test: DataTest, models: Models) -> DataFrame:

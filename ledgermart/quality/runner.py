@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.models.star import STAR_MODELS, Star
 from ledgermart.operators.rows import literal_rows
-from ledgermart.quality.data_tests import DataTest, Models, needed_models
+from ledgermart.quality.data_tests import DataTest, Models, count_links_and_rules, needed_models
 from ledgermart.schemas import DATASET_TABLES
 from ledgermart.session import run_concurrently
 from ledgermart.sources.dataset import read_table
@@ -76,16 +77,20 @@ class SuiteResult:
 def run_tests(spark: SparkSession, models: Models, tests: Sequence[DataTest]) -> SuiteResult:
     """Count every test's failures. No test stops another, whether it fails or cannot run.
 
-    All row rules of a model share one scan. Each other test is a job of its own, and the jobs run side by
-    side. Only the counts leave the cluster.
+    All row rules of a model share one scan, and so do its ``relationships`` tests if it has several. Each other test
+    is a job of its own, and the jobs run side by side. Only the counts leave the cluster.
     """
-    shared_scans = defaultdict(list)
+    rules, links = defaultdict(list), defaultdict(list)
     for test in tests:
         if test.is_row_rule:
-            shared_scans[test.model].append(test)
-    jobs = [*shared_scans.values(), *([test] for test in tests if not test.is_row_rule)]
+            rules[test.model].append(test)
+        elif test.kind == "relationships":
+            links[test.model].append(test)
+    shared_scans = rules | {model: group + rules.get(model, []) for model, group in links.items() if len(group) > 1}
+    jobs = [*shared_scans.values(), *([test] for test in tests if test not in shared_scans.get(test.model, []))]
     counted = run_concurrently(spark, [partial(_run_together, models, job) for job in jobs])
-    result = SuiteResult(spark, [outcome for outcomes in counted for outcome in outcomes])
+    order = [*chain(*rules.values()), *(test for test in tests if not test.is_row_rule)]
+    result = SuiteResult(spark, sorted(chain(*counted), key=lambda outcome: order.index(outcome.test)))
     log.info("%d data tests ran and %s", len(tests), "passed" if result.passed else "did not all pass")
     return result
 
@@ -130,13 +135,17 @@ def available_models(spark: SparkSession, names: Sequence[str], prepare: Callabl
 
 
 def _run_together(models: Models, tests: Sequence[DataTest]) -> list[Outcome]:
+    links, rules = [test for test in tests if not test.is_row_rule], [test for test in tests if test.is_row_rule]
     try:
         if len(tests) == 1:
             return [Outcome(tests[0], tests[0].failures(models).count())]
+        if links:
+            return list(map(Outcome, links + rules, count_links_and_rules(models, links, rules)))
         counts = models[tests[0].model].agg(*(F.count_if(test.fails()) for test in tests)).first()
         return [Outcome(test, count) for test, count in zip(tests, counts)]
     except _CANNOT_RUN as error:
         if len(tests) > 1:
-            return [outcome for test in tests for outcome in _run_together(models, [test])]
+            parts = [rules, *([test] for test in links)] if links and rules else [[test] for test in tests]
+            return [outcome for part in parts for outcome in _run_together(models, part)]
         log.error("%s could not run: %r", tests[0], error)
         return [Outcome(tests[0], None)]

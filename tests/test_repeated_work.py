@@ -2,17 +2,43 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from ledgermart.ingest.load_log import read_load_log, read_quarantine
 from ledgermart.ingest.loader import load_chain, replay_quarantine
 from ledgermart.models.star_tables import update_star
 from ledgermart.plans.feeds import Feeds
 from ledgermart.plans.nightly import run_nightly
+from ledgermart.quality.data_tests import DataTest
+from ledgermart.quality.runner import run_tests
 from ledgermart.schemas import CHAIN_RESPONSES, COINS, MARKET_RESPONSES
 from ledgermart.session import scoped_settings
 from tests.builders import CHAINS, block_record, blocks_page, stored_block, stored_tx, tx_page, tx_record
-from tests.support import frame, plan_of, plans_run_by, rows_of, scans_of, write_dataset
+from tests.support import frame, plan_of, plans_run_by, rows_of, scans_of, write_dataset, write_parquet
 
 EVE, RUN_DATE = date(2024, 1, 30), date(2024, 1, 31)
+PAYMENT_TESTS = [
+    DataTest("payments", "not_null", "coin"),
+    DataTest("payments", "not_negative", "fee"),
+    DataTest("payments", "relationships", "upper(coin)", parent="blocks", parent_column="coin"),
+    DataTest("payments", "relationships", ["coin", "height"], parent="blocks", parent_column=["coin", "height"]),
+    DataTest("payments", "relationships", "height", parent="blocks", parent_column="height"),
+]
+
+
+@pytest.fixture
+def models(spark, tmp_path):
+    payments = [("BTC", 1, 5), ("btc", 1, -5), ("XYZ", 2, 0), ("XYZ", 2, 0), ("", None, -1), (None, 7, None)]
+    write_parquet(tmp_path / "payments.parquet", payments, {"coin": "string", "height": "int", "fee": "int"})
+    blocks = [("BTC", 1, "1"), ("BTC", 1, "01"), (None, 2, None)]
+    return {
+        "payments": spark.read.parquet(str(tmp_path / "payments.parquet")),
+        "blocks": frame(spark, blocks, {"coin": "string", "height": "int", "height_text": "string"}),
+    }
+
+
+def failures(spark, models, tests=PAYMENT_TESTS):
+    return [outcome.failures for outcome in run_tests(spark, models, tests).outcomes]
 
 
 def seed(warehouse, folder, transactions):
@@ -97,3 +123,20 @@ def test_a_replay_finds_the_changed_verdicts_once_among_copies_and_null_keys(spa
     ]
     log_updates = [plan for plan in plans if scans_of([plan], f"{warehouse.root}/load_log/")]
     assert log_updates and not scans_of(log_updates, f"{warehouse.root}/quarantine/")
+
+
+def test_the_links_and_row_rules_of_a_model_share_one_scan(spark, models):
+    assert len(scans_of(plans_run_by(spark, lambda: failures(spark, models)), "payments.parquet")) == 1
+
+
+def test_shared_counts_equal_the_failing_rows_with_nulls_copies_and_empty_tables(spark, models):
+    assert failures(spark, models) == [test.failures(models).count() for test in PAYMENT_TESTS] == [1, 2, 3, 3, 1]
+    assert failures(spark, models | {"blocks": models["blocks"].limit(0)}) == [1, 2, 5, 4, 5]
+    assert failures(spark, {name: rows.limit(0) for name, rows in models.items()}) == [0] * 5
+
+
+def test_a_link_that_cannot_share_the_scan_changes_no_other_count(spark, models):
+    no_parent = DataTest("payments", "relationships", "coin", parent="absent", parent_column="coin")
+    other_type = DataTest("payments", "relationships", "height", parent="blocks", parent_column="height_text")
+    assert failures(spark, models, [*PAYMENT_TESTS, no_parent]) == [1, 2, 3, 3, 1, None]
+    assert failures(spark, models, [*PAYMENT_TESTS, other_type]) == [1, 2, 3, 3, 1, 3]
